@@ -1,0 +1,51 @@
+"""Smaller inputs for trial runs: the first posts in file order, or a sample of whole authors."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ripplecast.sources.lines import position_columns
+
+LINES_PER_PAGE = 10_000
+_HASH_RANGE = 2**32
+
+
+def first_posts(posts: DataFrame, limit: int, per: Sequence[str] = ()) -> DataFrame:
+    """The first ``limit`` posts in file order, overall or ``per`` group, with their ``post_no``.
+
+    Spark trims small limits on the map side. For larger ones the budget is first shared out over
+    pages of consecutive lines, so that no task sorts more than a page of posts.
+    """
+    order = [name for name in position_columns(posts) if name not in per]
+    if "line_no" not in order:
+        raise ValueError("File order needs posts with a line_no, as the loaders give them")
+    if limit < 0:
+        raise ValueError(f"A limit cannot be negative: {limit}")
+    if limit <= int(posts.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        number = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
+        return posts.withColumn("post_no", number).where(F.col("post_no") <= limit)
+
+    paged = posts.withColumn("page", F.expr(f"line_no DIV {LINES_PER_PAGE}"))
+    page = [*per, *order[:-1], "page"]
+    sizes = paged.groupBy(*page).agg(F.count("*").alias("posts"))
+    if not per:
+        # Every page holds a post, so pages beyond these cannot get any of the budget.
+        sizes = sizes.orderBy(*page).limit(limit)
+    earlier = F.sum("posts").over(Window.partitionBy(*per).orderBy(*page)) - F.col("posts")
+    open_pages = sizes.select(*page, earlier.alias("earlier")).where(F.col("earlier") < limit)
+    number = F.col("earlier") + F.row_number().over(Window.partitionBy(*page).orderBy("line_no"))
+    return (
+        paged.join(open_pages, page)
+        .select(*posts.columns, number.cast("int").alias("post_no"))
+        .where(F.col("post_no") <= limit)
+    )
+
+
+def sample_by_author(posts: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """All posts of a share of the authors.
+
+    The choice depends on the author and the seed alone, so it agrees across tables and runs.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), "uid"), F.lit(_HASH_RANGE))
+    return posts.where(F.isnotnull("uid") & (draw < fraction * _HASH_RANGE))

@@ -1,0 +1,137 @@
+"""Joins and repartitioning that stay balanced when one key holds a third of the rows."""
+
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
+
+from ripplecast.sources.storage import Storage, checkpoint_and_measure
+
+ROWS_PER_SALT = 50_000
+MAX_SALTS = 100_000
+# A key that is not among this many hottest holds under 0.01% of the rows and needs no salt.
+MAX_HOT_KEYS = 10_000
+
+
+class LookupTable:
+    """A table with one row per key, computed once and then attached to any number of rows.
+
+    Its size is measured while it is checkpointed. It is broadcast only if it fits under
+    ``spark.sql.autoBroadcastJoinThreshold``; otherwise the join shuffles, with hot keys salted.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str] = ("uid",)):
+        self.keys = list(keys)
+        self.table, size = checkpoint_and_measure(
+            table, rows=F.count("*"), bytes=F.sum(_row_bytes(table.schema))
+        )
+        self.row_count = size["rows"]
+        limit = byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+        self.fits_broadcast = (size["bytes"] or 0) <= limit
+
+    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Joins ``rows`` to the table; ``how`` is left, inner, left_semi or left_anti."""
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        return salted_join(rows, self.table, self.keys, how)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """An equi-join that splits each hot key of ``rows`` over many tasks.
+
+    Only the rows of ``table`` with a hot key are copied, once per salt. Null keys are split too.
+    """
+    hot = _hot_keys(rows, keys, rows_per_salt)
+    copied = (
+        _with_salt_count(table, hot, keys)
+        .withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1))"))
+        .drop("_salts")
+    )
+    return _with_salt(rows, hot, keys).join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def shuffle_rows(
+    rows: DataFrame, keys: Sequence[str], partitions: int, rows_per_salt: int = 1000
+) -> DataFrame:
+    """Deals rows to even partitions in a pseudo-random order that follows from ``keys``.
+
+    The deal does not depend on how the input is laid out, except that a key with over
+    ``rows_per_salt`` rows is split.
+    """
+    place = F.xxhash64(*keys, "_salt")
+    salted = _with_salt(rows, _hot_keys(rows, keys, rows_per_salt), keys)
+    return salted.repartition(partitions, place).sortWithinPartitions(place).drop("_salt")
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Repartitions a source that is too small to give every core a split, before heavy row work.
+
+    A large source is returned as it is, so no shuffle is added at scale.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = rows.inputFiles()
+    if not 0 < len(files) < cores:
+        return rows
+    size = sum(Storage(spark, path).size(path) for path in map(unquote, files))
+    if size > cores * byte_setting(spark, "spark.sql.files.maxPartitionBytes"):
+        return rows
+    return rows.repartition(cores)
+
+
+def task_count(spark: SparkSession) -> int:
+    """Partitions for a step whose work far exceeds its bytes, which Spark would coalesce."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A size setting such as ``64m`` or ``-1``, in bytes."""
+    setting = spark.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
+def _row_bytes(schema: StructType) -> Column:
+    """The size of a row of scalars, strings and arrays of numbers in Spark's row format."""
+    sizes = [f"{16 + 8 * len(schema)}L"]
+    for field in schema:
+        if isinstance(field.dataType, StringType):
+            sizes.append(f"coalesce(octet_length(`{field.name}`) + 8L, 0)")
+        elif isinstance(field.dataType, ArrayType):
+            sizes.append(f"coalesce(array_size(`{field.name}`) * 8L + 16, 0)")
+    return F.expr(" + ".join(sizes))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
+    """The hash of each hot key and its number of salts: at most ``MAX_HOT_KEYS`` pairs of longs."""
+    return F.broadcast(
+        rows.groupBy(F.xxhash64(*keys).alias("_key"))
+        .agg(F.expr(f"least(ceil(count(*) / {rows_per_salt}), {MAX_SALTS}) AS _salts"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"), "_key")
+        .limit(MAX_HOT_KEYS)
+    )
+
+
+def _with_salt_count(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    keyed = rows.withColumn("_key", F.xxhash64(*keys))
+    return keyed.join(hot, "_key", "left").drop("_key").fillna(1, ["_salts"])
+
+
+def _with_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # The input partition spreads even identical rows. Unlike a random number, it is the same when
+    # a lost task runs again.
+    identity = ["mid"] if "mid" in rows.columns else rows.columns
+    spread = F.xxhash64(F.spark_partition_id(), *identity)
+    counted = _with_salt_count(rows, hot, keys)
+    return counted.withColumn("_salt", F.pmod(spread, "_salts")).drop("_salts")

@@ -1,0 +1,118 @@
+"""Shared storage: listings, small files, work folders and reliable checkpoints.
+
+Nothing here deletes anything. Work goes to the folder named by ``spark.checkpoint.dir``, which
+outlives any executor.
+"""
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator, Sequence
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
+
+
+class Storage:
+    """The Hadoop file system that holds ``location``, for metadata and small files only."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def is_file(self, path: str) -> bool:
+        """Whether ``path`` exists and is not a folder."""
+        return self._files.isFile(self._path(path))
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or under a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
+    def glob(self, pattern: str, files_only: bool = False) -> Iterator[str]:
+        """The paths that match, last name first, fetched as they are consumed."""
+        matches = self._files.globStatus(self._path(pattern)) or []
+        for index in reversed(range(len(matches))):
+            match = matches[index]
+            if not files_only or match.isFile():
+                yield match.getPath().toString()
+
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._files.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Creates a small UTF-8 file that appears whole or not at all."""
+        if self.is_file(path):
+            raise FileExistsError(path)
+        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._files.rename(draft, self._path(path)):
+            raise OSError(f"Could not create {path}")
+
+
+def escape_glob(path: str) -> str:
+    """``path`` as a pattern that matches only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="ripplecast-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_work_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Computes ``rows`` once, into the shared folder, and cuts their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, as Parquet: smaller for many rows, and readers can skip columns."""
+    folder = new_work_folder(rows.sparkSession, "staged")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def observe(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """Asks the next action on the returned rows to compute ``aggregates`` along the way."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return rows.observe(observation, *named), observation
+
+
+def checkpoint_and_measure(
+    rows: DataFrame, /, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`checkpoint`, with the values of ``aggregates`` taken in the same pass."""
+    observed, observation = observe(rows, **aggregates)
+    return checkpoint(observed), observation.get
+
+
+def local_rows(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
+    """A few computed rows as a DataFrame. Through Arrow, reading them starts no Python task."""
+    declared = StructType.fromDDL(schema)
+    columns = {name: [row[at] for row in rows] for at, name in enumerate(declared.names)}
+    return spark.createDataFrame(pa.table(columns), declared)
