@@ -92,6 +92,7 @@ class _History:
             raise ValueError("Under signed deviations the best prediction is always 0, 0, 0")
         triplets = checkpoint(
             posts.where("uid IS NOT NULL")
+            .withColumns({count: F.col(count).cast("bigint") for count in COUNTS})
             .groupBy("uid", *COUNTS)
             .agg(F.sum(metric.weight()).alias("weight"), F.count("*").alias("copies"))
         )
@@ -162,6 +163,8 @@ class _History:
             {"tile": every_tile("tiles"), "box_tile": own_tile(PREDICTIONS, "box_tiles")}
         )
         tasks, keys = task_count(boxes.sparkSession), ["uid", "tile", "box_tile"]
+        # Both sides descend from one table, and a cogroup needs columns that it can tell apart.
+        right = right.toDF(*right.columns)
         left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (left, right))
         schema = f"uid string, {_TRIPLET_SCHEMA}, passed_weight bigint, bound bigint"
         return (
