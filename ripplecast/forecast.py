@@ -5,7 +5,7 @@ output folder. A rerun replaces both at once, and a run that stops leaves the la
 """
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,7 +18,6 @@ from ripplecast.models.experiments import train_text_predictor
 from ripplecast.models.sgd import SgdSettings
 from ripplecast.operators.blending import BLEND_WEIGHT
 from ripplecast.operators.folds import Folds, split_by_time, stack_folds
-from ripplecast.operators.limits import first_posts
 from ripplecast.operators.predictors import (
     DEFAULT_RULE,
     HISTORY_CANDIDATES,
@@ -30,14 +29,15 @@ from ripplecast.operators.predictors import (
     quantile_predictions,
 )
 from ripplecast.operators.scoring import SCORES, score_candidates
-from ripplecast.operators.skew import LookupTable
 from ripplecast.schema import COUNTS, POST_KEY, PREDICTIONS
+from ripplecast.skew import LookupTable
 from ripplecast.sources.ingest import load_labeled_files, load_unlabeled_files
-from ripplecast.sources.lines import WHOLE_FILE, position_columns
+from ripplecast.sources.lines import WHOLE_FILE
+from ripplecast.sources.positions import position_columns, up_to_row
 from ripplecast.sources.reports import write_report
 from ripplecast.sources.results import write_results
-from ripplecast.sources.storage import stage
 from ripplecast.sources.versions import VersionedFolder
+from ripplecast.storage import stage
 
 RESULT_FOLDER = "result"
 REPORT_FILE = "validation_report.json"
@@ -132,11 +132,16 @@ def run_forecast_from_files(
 
     ``labeled_path`` names delivery folders that hold ``whole_file`` or its shards. Loaded posts and
     quarantined lines are kept under ``labeled/`` and ``unlabeled/`` in the output folder. With
-    ``strict``, a rejected line fails the run.
+    ``strict``, a rejected line fails the run. Row caps end the loads early.
     """
-    labeled = load_labeled_files(spark, labeled_path, f"{output_dir}/labeled", strict, whole_file)
-    unlabeled = load_unlabeled_files(spark, unlabeled_path, f"{output_dir}/unlabeled", strict)
-    return run_forecast(labeled.posts, unlabeled.posts, output_dir, cutoff, options)
+    labeled = load_labeled_files(
+        spark, labeled_path, f"{output_dir}/labeled", strict, options.max_labeled_rows, whole_file
+    )
+    unlabeled = load_unlabeled_files(
+        spark, unlabeled_path, f"{output_dir}/unlabeled", strict, options.max_unlabeled_rows
+    )
+    already_capped = replace(options, max_labeled_rows=None, max_unlabeled_rows=None)
+    return run_forecast(labeled.posts, unlabeled.posts, output_dir, cutoff, already_capped)
 
 
 def current_report(spark: SparkSession, output_dir: str) -> dict[str, Any]:
@@ -146,7 +151,8 @@ def current_report(spark: SparkSession, output_dir: str) -> dict[str, Any]:
 
 
 def _capped(posts: DataFrame, limit: int | None) -> DataFrame:
-    return posts if limit is None else stage(first_posts(posts, limit).drop("post_no"))
+    kept = None if limit is None else up_to_row(posts, limit)
+    return posts if kept is None else posts.where(kept)
 
 
 def _score(validation: DataFrame, candidates: list[str], metric: Metric) -> Scores:

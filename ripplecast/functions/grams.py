@@ -2,11 +2,13 @@
 
 A post has about two grams per character. Spark could count them per post only by shuffling a row
 for each gram, or in interpreted array lambdas; array arithmetic on the Arrow batch needs neither.
-A gram is one int64 ``code`` with 21 bits for each code point, plus one so that none is 0.
+The grams are those of ``text.char_ngrams``. Each is one int64 ``code`` with 21 bits for each code
+point, plus one so that none is 0.
 """
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +19,8 @@ from ripplecast.schema import TEXT_BUCKETS
 
 CHARACTERS_PER_SLICE = 1_000_000
 _POINT_BITS = 21
+# Whether each code point is white space. None is beyond U+3000.
+_IS_SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
 
 
 class GramCounts(NamedTuple):
@@ -29,9 +33,9 @@ class GramCounts(NamedTuple):
 
 
 class TextVectors(NamedTuple):
-    """One entry per text and occupied bucket, in that order; ``value`` has length 1 per text."""
+    """One entry per text and occupied bucket, in that order; text ``i`` has ``sizes[i]``."""
 
-    row: np.ndarray
+    sizes: np.ndarray
     bucket: np.ndarray
     count: np.ndarray
     value: np.ndarray
@@ -41,7 +45,7 @@ def text_slices(texts: pa.Array) -> list[slice]:
     """Runs of whole texts with about a million characters each, which bounds working memory."""
     page = np.cumsum(pc.utf8_length(texts).to_numpy(), dtype=np.int64) // CHARACTERS_PER_SLICE
     edges = [0, *(np.flatnonzero(np.diff(page)) + 1).tolist(), len(texts)]
-    return [slice(start, stop) for start, stop in zip(edges, edges[1:])]
+    return [slice(start, stop) for start, stop in pairwise(edges)]
 
 
 def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,9 +56,8 @@ def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def gram_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row and the code of every 2-gram and 3-gram in non-null texts."""
-    joined = "".join(texts.to_numpy(zero_copy_only=False))
-    points = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.int64) + 1
-    rows = np.repeat(np.arange(len(texts)), pc.utf8_length(texts).to_numpy())
+    rows, points = _code_points(texts)
+    points = points.astype(np.int64) + 1
     pairs = points[:-1] << _POINT_BITS | points[1:]
     triples = pairs[:-1] << _POINT_BITS | points[2:]
     is_pair, is_triple = rows[:-1] == rows[1:], rows[:-2] == rows[2:]
@@ -75,11 +78,12 @@ def gram_strings(codes: np.ndarray) -> pa.StringArray:
 
 
 def count_grams(texts: pa.Array) -> GramCounts:
-    """How often each text holds each of its grams."""
+    """How often each text holds each of its grams, ordered by gram and then by text."""
     rows, codes = gram_codes(texts)
     numbered = pc.dictionary_encode(codes)
-    entries, counts = np.unique(rows << 32 | numbered.indices.to_numpy(), return_counts=True)
-    return GramCounts(entries >> 32, entries & 0xFFFFFFFF, counts, numbered.dictionary.to_numpy())
+    grams = numbered.indices.to_numpy().astype(np.int64)
+    entries, counts = np.unique(grams << 32 | rows, return_counts=True)
+    return GramCounts(entries & 0xFFFFFFFF, entries >> 32, counts, numbered.dictionary.to_numpy())
 
 
 def mixed_buckets(codes: np.ndarray) -> np.ndarray:
@@ -87,18 +91,15 @@ def mixed_buckets(codes: np.ndarray) -> np.ndarray:
     mixed = codes.view(np.uint64)
     mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
-    return (mixed >> 48).view(np.int64)
+    return (mixed >> 48).astype(np.uint16)
 
 
 def md5_buckets(codes: np.ndarray) -> np.ndarray:
     """The first two bytes of each gram's MD5: slower, but any tool can reproduce it."""
     numbered = pc.dictionary_encode(codes)
     grams = gram_strings(numbered.dictionary.to_numpy()).cast(pa.binary())
-    digests = b"".join(
-        hashlib.md5(gram, usedforsecurity=False).digest()
-        for gram in grams.to_numpy(zero_copy_only=False)
-    )
-    return np.frombuffer(digests, ">u2")[::8].astype(np.int64)[numbered.indices.to_numpy()]
+    digests = b"".join([hashlib.md5(gram).digest() for gram in np.asarray(grams)])
+    return np.frombuffer(digests, ">u2")[::8].astype(np.uint16)[numbered.indices.to_numpy()]
 
 
 GRAM_HASHES = {"mix": mixed_buckets, "md5": md5_buckets}
@@ -108,8 +109,27 @@ DEFAULT_GRAM_HASH = "mix"
 def hash_texts(texts: pa.Array, gram_hash: str = DEFAULT_GRAM_HASH) -> TextVectors:
     """Each text's gram counts per bucket, and those counts scaled to Euclidean length 1."""
     rows, codes = gram_codes(texts)
-    cells = rows * TEXT_BUCKETS + GRAM_HASHES[gram_hash](codes)
+    narrowest = np.uint32 if len(texts) * TEXT_BUCKETS <= 2**32 else np.int64
+    cells = rows.astype(narrowest) * TEXT_BUCKETS + GRAM_HASHES[gram_hash](codes)
     entries, counts = np.unique(cells, return_counts=True)
-    rows, buckets = entries >> 16, entries & TEXT_BUCKETS - 1
-    lengths = np.sqrt(np.bincount(rows, np.square(counts, dtype=np.float64)))
-    return TextVectors(rows, buckets, counts, counts / lengths[rows])
+    sizes = np.bincount(entries // TEXT_BUCKETS, minlength=len(texts))
+    lengths = np.sqrt(row_sums(counts * counts, sizes))
+    return TextVectors(sizes, entries.astype(np.uint16), counts, counts / lengths.repeat(sizes))
+
+
+def row_sums(entries: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sum of each row's entries, where row ``i`` owns the next ``sizes[i]`` of them."""
+    sums, filled = np.zeros(len(sizes), entries.dtype), sizes > 0
+    sums[filled] = np.add.reduceat(entries, (sizes.cumsum() - sizes)[filled])
+    return sums
+
+
+def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and code point of every character, a run of white space counting as one space."""
+    joined = "".join(texts.to_numpy(zero_copy_only=False))
+    points = np.frombuffer(joined.encode("utf-32-le"), "<i4").copy()
+    rows = np.arange(len(texts), dtype=np.int32).repeat(pc.utf8_length(texts).to_numpy())
+    is_space = _IS_SPACE.take(points, mode="clip")
+    followed = np.flatnonzero(is_space[:-1] & is_space[1:] & (rows[:-1] == rows[1:]))
+    points[followed] = ord(" ")
+    return np.delete(rows, followed + 1), np.delete(points, followed + 1)

@@ -1,19 +1,35 @@
 """Signals and character n-grams of a post's text. Null text counts as empty."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What each text signal matches. \p{Nd} is any Unicode digit, full-width ones included; the three
-# words of stock_tag mean "stocks", "personal finance" and "red envelope".
-SIGNAL_PATTERNS = {
-    "digit": r"\p{Nd}",
-    "url": r"https?://|t\.cn/",
-    "mention": "@",
-    "hashtag": "#",
-    "bracket_emoji": r"\[[^\]]++\]",
-    "exclam": "[!！]",
-    "question": "[?？]",
-    "stock_tag": r"s[zh]\p{Nd}+|股票|理财|红包",
+
+class Form(NamedTuple):
+    """One way to write a signal: fixed characters, then perhaps a regular expression."""
+
+    start: str
+    rest: str = ""
+
+
+# The forms of each text signal, no two of which can overlap. \p{Nd} is any Unicode digit,
+# full-width ones included; the three words mean "stocks", "personal finance" and "red envelope".
+SIGNALS = {
+    "digit": [Form("", r"\p{Nd}")],
+    "url": [Form("http://"), Form("https://"), Form("t.cn/")],
+    "mention": [Form("@")],
+    "hashtag": [Form("#")],
+    "bracket_emoji": [Form("[", r"[^\]]++\]")],
+    "exclam": [Form("!"), Form("！")],
+    "question": [Form("?"), Form("？")],
+    "stock_tag": [
+        Form("sz", r"\p{Nd}"),
+        Form("sh", r"\p{Nd}"),
+        Form("股票"),
+        Form("理财"),
+        Form("红包"),
+    ],
 }
 FLAGGED_SIGNALS = ["url", "mention", "hashtag"]
 
@@ -26,14 +42,16 @@ def text_or_empty(text: Column | str = "content") -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def text_counts(text: Column | str = "content") -> dict[str, Column]:
-    """The length in code points and each signal's non-overlapping matches, by column name."""
-    text = text_or_empty(text)
-    matches = {
-        f"{signal}_count": F.regexp_count(text, F.lit(pattern))
-        for signal, pattern in SIGNAL_PATTERNS.items()
-    }
-    return {"content_len": F.length(text), **matches}
+def signal_count(signal: str, text: str = "content") -> Column:
+    """The non-overlapping, case-sensitive occurrences of a signal in the named column."""
+    counts = " + ".join(_occurrences(form, f"`{text}`") for form in SIGNALS[signal])
+    return F.expr(f"coalesce(int({counts}), 0)")
+
+
+def text_counts(text: str = "content") -> dict[str, Column]:
+    """The length in code points and the count of each signal, by column name."""
+    counts = {f"{signal}_count": signal_count(signal, text) for signal in SIGNALS}
+    return {"content_len": F.length(text_or_empty(text)), **counts}
 
 
 def text_flags() -> dict[str, Column]:
@@ -41,27 +59,26 @@ def text_flags() -> dict[str, Column]:
     return {f"contains_{signal}": F.expr(f"int({signal}_count > 0)") for signal in FLAGGED_SIGNALS}
 
 
-def signals_present(text: Column | str = "content") -> dict[str, Column]:
-    """Whether the text holds each signal at all, by signal name."""
-    text = text_or_empty(text)
-    return {signal: text.rlike(pattern) for signal, pattern in SIGNAL_PATTERNS.items()}
-
-
-def gram_text(text: Column | str = "content") -> Column:
-    """The text that n-grams are cut from: each run of two or more white spaces is one space."""
-    return F.regexp_replace(text_or_empty(text), WHITE_SPACE_RUN, " ")
-
-
 def char_ngrams(text: Column | str = "content") -> Column:
     """All overlapping 2-grams and 3-grams of code points, as an array in no particular order.
 
-    Cutting the text into adjacent pieces once per offset takes linear time. ``substring`` at every
-    position would not, since it walks UTF-8 from the start.
+    Each run of two or more white spaces first becomes one space. Cutting the text into adjacent
+    pieces once per offset takes linear time; ``substring`` at every position would not, since it
+    walks UTF-8 from the start.
     """
-    text = gram_text(text)
+    text = F.regexp_replace(text_or_empty(text), WHITE_SPACE_RUN, " ")
     pieces = [
         F.regexp_extract_all(F.substr(text, F.lit(offset + 1)), F.lit("(?s)" + "." * length), 0)
         for length in GRAM_LENGTHS
         for offset in range(length)
     ]
     return F.concat(*pieces)
+
+
+def _occurrences(form: Form, text: str) -> str:
+    """Fixed characters are found in the raw bytes, which spares most texts a regular expression."""
+    if form.rest:
+        matches = rf"regexp_count({text}, r'\Q{form.start}\E{form.rest}')"
+        return f"if(contains({text}, '{form.start}'), {matches}, 0)"
+    removed = f"octet_length({text}) - octet_length(replace({text}, '{form.start}'))"
+    return f"({removed}) DIV {len(form.start.encode())}"

@@ -6,6 +6,7 @@ and only vectors the size of the model come back.
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripplecast.functions.counts import engagement_weight, log_target
-from ripplecast.functions.grams import DEFAULT_GRAM_HASH, hash_texts, sliced
-from ripplecast.functions.text import gram_text
+from ripplecast.functions.grams import DEFAULT_GRAM_HASH, hash_texts, row_sums, sliced
+from ripplecast.functions.text import text_or_empty
 from ripplecast.models.loss import TYPICAL_CURVATURE, invert, penalties
 from ripplecast.operators.features import numeric_values
 from ripplecast.operators.folds import EmptyFoldError
@@ -31,7 +32,7 @@ _STORED_TYPES = {
     "numeric": np.float32,
     "labels": np.float64,
     "weight": np.float32,
-    "entries": np.int32,
+    "sizes": np.int32,
     "bucket": np.uint16,
     "value": np.float32,
 }
@@ -40,12 +41,12 @@ Batches = Iterator[pa.RecordBatch]
 
 
 class Block(NamedTuple):
-    """Some training rows. Text entry ``i`` puts ``value[i]`` in ``bucket[i]`` of ``row[i]``."""
+    """Some training rows. Row ``i`` owns the next ``sizes[i]`` text buckets and values."""
 
     dense: np.ndarray
     labels: np.ndarray
     weight: np.ndarray
-    row: np.ndarray
+    sizes: np.ndarray
     bucket: np.ndarray
     value: np.ndarray
 
@@ -82,15 +83,16 @@ class TrainingBlocks:
     def __init__(self, features: DataFrame, block_rows: int, gram_hash: str | None = None):
         def pack(batches: Batches) -> Batches:
             for batch in sliced(batches):
-                edges = np.linspace(0, len(batch), math.ceil(len(batch) / block_rows) + 1, dtype=int)
-                parts = [batch[start:stop] for start, stop in zip(edges, edges[1:])]
+                blocks = math.ceil(len(batch) / block_rows)
+                edges = np.linspace(0, len(batch), blocks + 1, dtype=int)
+                parts = [batch[start:stop] for start, stop in pairwise(edges)]
                 yield pa.RecordBatch.from_pylist([_pack(part, gram_hash) for part in parts])
 
         self._blocks = features.select(
             numeric_values().alias("numeric"),
             F.array(*map(log_target, COUNTS)).alias("labels"),
             engagement_weight().alias("weight"),
-            (gram_text() if gram_hash else F.lit("")).alias("text"),
+            (text_or_empty() if gram_hash else F.lit("")).alias("text"),
         ).mapInArrow(pack, ", ".join(f"{name} binary" for name in _STORED_TYPES))
 
     def __enter__(self) -> "TrainingBlocks":
@@ -128,7 +130,8 @@ class TrainingBlocks:
         while nodes > FAN_IN:
             nodes = math.ceil(nodes / FAN_IN)
             children = sums.withColumn("parent", F.expr(f"node DIV {FAN_IN}"))
-            sums = children.repartition(nodes, "parent").groupBy("parent").applyInArrow(branch, schema)
+            siblings = children.repartition(nodes, "parent").groupBy("parent")
+            sums = siblings.applyInArrow(branch, schema)
         return add(sums.toArrow()).astype(np.float64)
 
     def moments(self) -> Moments:
@@ -140,8 +143,8 @@ class TrainingBlocks:
             for block in blocks:
                 rows += len(block.weight)
                 products += (block.dense.T * block.weight) @ np.hstack([block.dense, block.labels])
-                mass = block.weight * np.bincount(block.row, block.value, len(block.weight))
-                text += np.bincount(block.bucket, block.value * mass[block.row], TEXT_BUCKETS)
+                mass = block.weight * row_sums(block.value, block.sizes)
+                np.add.at(text, block.bucket, block.value * mass.repeat(block.sizes))
             return np.concatenate([[rows], text, products.ravel()])
 
         (rows,), text, products = np.split(self.total(summarize), [1, 1 + TEXT_BUCKETS])
@@ -157,7 +160,7 @@ def _pack(rows: pa.RecordBatch, gram_hash: str | None) -> dict[str, bytes]:
         "numeric": rows["numeric"].flatten().to_numpy(),
         "labels": rows["labels"].flatten().to_numpy(),
         "weight": rows["weight"].to_numpy(),
-        "entries": np.bincount(text.row, minlength=len(rows)),
+        "sizes": text.sizes,
         "bucket": text.bucket,
         "value": text.value,
     }
@@ -171,7 +174,7 @@ def _unpack(stored: dict[str, bytes]) -> Block:
         dense=np.hstack([np.ones((rows, 1)), arrays["numeric"].reshape(rows, -1)]),
         labels=arrays["labels"].reshape(rows, -1),
         weight=arrays["weight"].astype(np.float64),
-        row=np.repeat(np.arange(rows), arrays["entries"]),
+        sizes=arrays["sizes"],
         bucket=arrays["bucket"].astype(np.intp),
-        value=arrays["value"].astype(np.float64),
+        value=arrays["value"],
     )

@@ -19,7 +19,6 @@ from ripplecast.models.sgd import SgdSettings, fit_text_models
 from ripplecast.operators.features import feature_table
 from ripplecast.operators.folds import Folds
 from ripplecast.operators.profiles import author_profiles
-from ripplecast.operators.skew import LookupTable
 from ripplecast.schema import (
     AUTHOR_FEATURES,
     CALENDAR_FEATURES,
@@ -27,7 +26,8 @@ from ripplecast.schema import (
     TARGETS,
     TEXT_FEATURES,
 )
-from ripplecast.sources.storage import local_rows
+from ripplecast.skew import LookupTable
+from ripplecast.storage import local_rows
 
 ABLATIONS = {
     "all": NUMERIC_FEATURES,
@@ -71,22 +71,23 @@ def search_text_settings(
     profiles = LookupTable(author_profiles(folds.fit))
     grid = [SgdSettings(*values) for values in product(penalties, step_sizes, seeds)]
     fits = fit_text_models(feature_table(folds.fit, profiles), folds.fit_rows, grid)
+    summaries = [
+        (no, each.penalty, each.step_size, each.seed, max(fit.epochs), fmean(fit.objectives))
+        for no, (each, fit) in enumerate(zip(grid, fits))
+    ]
     trained = local_rows(
         folds.fit.sparkSession,
-        [
-            (number, each.penalty, each.step_size, each.seed, max(fit.epochs), fmean(fit.objectives))
-            for number, (each, fit) in enumerate(zip(grid, fits))
-        ],
+        summaries,
         "model_no int, penalty double, step_size double, seed int, epochs int, objective double",
     )
-    scored = score_side_by_side(feature_table(folds.validation, profiles), [fit.model for fit in fits])
-    weight = metric.weight()
+    validation = feature_table(folds.validation, profiles)
+    passed_weight = F.sum(metric.weight() * metric.passes().cast("int"))
     validated = (
-        with_predictions(scored)
+        with_predictions(score_side_by_side(validation, [fit.model for fit in fits]))
         .groupBy("model_no")
         .agg(
             F.avg(sum(map(post_loss, TARGETS)) / len(TARGETS)).alias("validation_loss"),
-            (F.sum(weight * metric.passes().cast("int")) / F.sum(weight)).alias("indicator_precision"),
+            (passed_weight / F.sum(metric.weight())).alias("indicator_precision"),
         )
     )
     best_first = Window.orderBy(F.desc("indicator_precision"), "validation_loss", "model_no")
@@ -113,13 +114,16 @@ def ablate_features(folds: Folds, variants: Mapping[str, Sequence[str]] = ABLATI
     """Per named set of features and target, the converged objective and the validation loss."""
     profiles = LookupTable(author_profiles(folds.fit))
     fits = fit_numeric_models(feature_table(folds.fit, profiles), list(variants.values()))
-    scored = score_side_by_side(feature_table(folds.validation, profiles), [fit.model for fit in fits])
-    means = scored.groupBy("model_no").agg(*[F.avg(post_loss(name)).alias(name) for name in TARGETS])
-    losses = sorted(means.collect())
+    validation = feature_table(folds.validation, profiles)
+    scored = score_side_by_side(validation, [fit.model for fit in fits])
+    mean_losses = [F.avg(post_loss(target)).alias(target) for target in TARGETS]
+    losses = sorted(scored.groupBy("model_no").agg(*mean_losses).collect())
     rows = [
         (variant, target, len(names), objective, loss[target])
         for (variant, names), fit, loss in zip(variants.items(), fits, losses)
         for target, objective in zip(TARGETS, fit.objectives)
     ]
-    schema = "variant string, target_name string, features int, objective double, validation_loss double"
+    schema = (
+        "variant string, target_name string, features int, objective double, validation_loss double"
+    )
     return local_rows(folds.fit.sparkSession, rows, schema)

@@ -9,14 +9,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplecast.functions.counts import clip_round, engagement_weight, inverse_log_target, log_target
-from ripplecast.functions.grams import hash_texts, text_slices
-from ripplecast.functions.text import gram_text
+from ripplecast.functions.counts import (
+    clip_round,
+    engagement_weight,
+    inverse_log_target,
+    log_target,
+)
+from ripplecast.functions.grams import hash_texts, row_sums, text_slices
+from ripplecast.functions.text import text_or_empty
 from ripplecast.models.blocks import DENSE_WIDTH
 from ripplecast.models.loss import huber_loss
 from ripplecast.operators.features import numeric_values
 from ripplecast.schema import MODEL_WIDTH, PREDICTIONS, TARGETS, per_target
-from ripplecast.sources.storage import local_rows
+from ripplecast.storage import local_rows
 
 SCORE_COLUMNS = per_target("{}_score")
 # The hash of a weight table that does not name one.
@@ -40,10 +45,14 @@ class LinearModel:
         if "gram_hash" not in table.columns:
             table = table.withColumn("gram_hash", F.lit(STORED_GRAM_HASH))
         weights = np.zeros((len(TARGETS), 1 + MODEL_WIDTH))
-        known = F.col("target_name").isin(TARGETS) & F.col("feature_index").between(-1, MODEL_WIDTH - 1)
-        stored = table.where(known).limit(weights.size + 1).toArrow()
+        stored = (
+            table.where(F.col("target_name").isin(TARGETS))
+            .where(F.col("feature_index").between(-1, MODEL_WIDTH - 1))
+            .limit(weights.size + 1)  # One more than a model can have is sure to be a repeat.
+            .toArrow()
+        )
         targets = pc.index_in(stored["target_name"], pa.array(TARGETS)).to_numpy()
-        cells = np.ravel_multi_index((targets, stored["feature_index"].to_numpy() + 1), weights.shape)
+        cells = targets * weights.shape[1] + stored["feature_index"].to_numpy() + 1
         if len(np.unique(cells)) < len(cells):
             raise ValueError("The weight table gives some feature of a target more than once")
         weights.flat[cells] = stored["weight"].to_numpy()
@@ -111,8 +120,8 @@ def _linear_scores(models: Sequence[LinearModel]) -> Column:
         for part in text_slices(texts) if gram_hash else ():
             text = hash_texts(texts[part], gram_hash)
             for found, row in zip(scores[:, part], weights[:, DENSE_WIDTH:]):
-                found += np.bincount(text.row, text.value * row[text.bucket], len(found))
+                found += row_sums(text.value * row.take(text.bucket), text.sizes)
         offsets = np.arange(0, scores.size + 1, len(weights), dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, scores.T.ravel())
 
-    return linear_scores(numeric_values(), gram_text() if gram_hash else F.lit(""))
+    return linear_scores(numeric_values(), text_or_empty() if gram_hash else F.lit(""))

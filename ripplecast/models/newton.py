@@ -86,7 +86,7 @@ def fit_numeric_models(
             if not active:
                 break
         else:
-            raise NotConvergedError(f"{len(active)} fits are still moving after {max_passes} passes")
+            raise NotConvergedError(f"{len(active)} fits still move after {max_passes} passes")
     return [
         NumericFit(
             model=LinearModel(np.array([search.weights for search in searches])),
@@ -129,7 +129,7 @@ class _Search:
         return weights
 
 
-def _sum_derivatives(blocks: TrainingBlocks, trials: Sequence[tuple[int, np.ndarray]]) -> np.ndarray:
+def _sum_derivatives(blocks: TrainingBlocks, trials: list[tuple[int, np.ndarray]]) -> np.ndarray:
     """One Spark job: the ``_SUMS`` of each pair of target and weights."""
 
     def summarize(partition: Iterator[Block]) -> np.ndarray:

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from ripplecast.functions.grams import DEFAULT_GRAM_HASH
+from ripplecast.functions.grams import DEFAULT_GRAM_HASH, row_sums
 from ripplecast.models.blocks import DENSE_WIDTH, Block, Moments, TrainingBlocks
 from ripplecast.models.linear import LinearModel
 from ripplecast.models.loss import (
@@ -25,8 +25,8 @@ from ripplecast.models.loss import (
     huber_slopes,
     penalties,
 )
-from ripplecast.operators.skew import shuffle_rows
 from ripplecast.schema import LABELED_COLUMNS, TARGETS, TEXT_BUCKETS
+from ripplecast.skew import shuffle_rows
 
 # A partition needs enough rows to descend on, and few enough to be a task of ordinary length.
 MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 5_000, 250_000
@@ -76,18 +76,19 @@ def fit_text_models(
     All settings and targets share each pass over the data.
     """
     cores = features.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(rows // MIN_PARTITION_ROWS, cores), math.ceil(rows / MAX_PARTITION_ROWS), 1)
+    fewest = max(math.ceil(rows / MAX_PARTITION_ROWS), 1)
+    partitions = max(min(rows // MIN_PARTITION_ROWS, cores), fewest)
     batch_rows = min(max(rows // partitions // SHUFFLE_WINDOW, MIN_BATCH_ROWS), MAX_BATCH_ROWS)
     steps_per_epoch = math.ceil(rows / partitions / batch_rows)
 
     shuffled = shuffle_rows(features, LABELED_COLUMNS, partitions)
     with TrainingBlocks(shuffled, batch_rows, gram_hash) as blocks:
-        moments = blocks.moments()
-        grid = [[_Run(each, target, moments) for target in range(len(TARGETS))] for each in settings]
+        moments, targets = blocks.moments(), range(len(TARGETS))
+        grid = [[_Run(each, target, moments) for target in targets] for each in settings]
         while active := [run for runs in grid for run in runs if not run.is_done]:
             outcomes = _run_epoch(blocks, [run.next_epoch(steps_per_epoch) for run in active])
             for run, outcome in zip(active, outcomes / moments.rows):
-                run.conclude_epoch(mean_loss=outcome[0], mixed=outcome[1:])
+                run.conclude_epoch(mean_loss=outcome[0], change=outcome[1:])
     return [
         TextFit(
             settings=each,
@@ -99,11 +100,22 @@ def fit_text_models(
     ]
 
 
+class _Weights(NamedTuple):
+    """One target's weights. Those of the text are single precision, to fit a processor's cache."""
+
+    dense: np.ndarray
+    text: np.ndarray
+
+    def scores(self, block: Block) -> np.ndarray:
+        text_scores = row_sums(block.value * self.text.take(block.bucket), block.sizes)
+        return block.dense @ self.dense + text_scores
+
+
 class _Epoch(NamedTuple):
     """What a task needs to run one epoch of one target's model."""
 
     target: int
-    weights: np.ndarray
+    start: _Weights
     penalty: float
     step_size: float
     steps_before: int
@@ -125,9 +137,10 @@ class _Run:
         self._text_moments = moments.text
 
     def next_epoch(self, steps_per_epoch: int) -> _Epoch:
+        dense, text = np.split(self._trial, [DENSE_WIDTH])
         return _Epoch(
             target=self._target,
-            weights=self._trial,
+            start=_Weights(dense, text.astype(np.float32)),
             penalty=self._settings.penalty,
             step_size=self._step_size,
             steps_before=self.epochs * steps_per_epoch,
@@ -136,16 +149,19 @@ class _Run:
             text_moments=self._text_moments,
         )
 
-    def conclude_epoch(self, mean_loss: float, mixed: np.ndarray) -> None:
+    def conclude_epoch(self, mean_loss: float, change: np.ndarray) -> None:
         """Takes the loss of the weights that the epoch began with, and the mean change to them."""
-        objective = float(mean_loss + self._settings.penalty / 2 * self._trial[1:] @ self._trial[1:])
+        settings = self._settings
+        objective = float(mean_loss + settings.penalty / 2 * np.square(self._trial[1:]).sum())
         gain = self.objective - objective
         if gain >= 0:
-            self.best, self.objective, self._trial = self._trial, objective, self._trial + mixed
+            self.best, self.objective = self._trial, objective
+            self._trial = self.best + change
         else:
-            self._trial, self._step_size = (self.best + self._trial) / 2, self._step_size / 2
+            self._trial = (self.best + self._trial) / 2
+            self._step_size /= 2
         self.epochs += 1
-        self.is_done = abs(gain) < self._settings.tolerance or self.epochs == self._settings.max_epochs
+        self.is_done = abs(gain) < settings.tolerance or self.epochs == settings.max_epochs
 
 
 class _Descent:
@@ -153,8 +169,10 @@ class _Descent:
 
     def __init__(self, epoch: _Epoch):
         self._epoch, self._random = epoch, np.random.default_rng(epoch.seed)
-        self._weights, self._sum = epoch.weights.copy(), np.zeros_like(epoch.weights)
-        self._text_scale = 1 / (TYPICAL_CURVATURE * epoch.text_moments + epoch.penalty)
+        self._weights = _Weights(*map(np.copy, epoch.start))
+        self._average = _Weights(*map(np.copy, epoch.start))
+        text_curvature = TYPICAL_CURVATURE * epoch.text_moments + epoch.penalty
+        self._text_scale = (1 / text_curvature).astype(np.float32)
         self._steps, self._rows, self._loss = 0, 0, 0.0
 
     def visit(self, window: Sequence[Block]) -> None:
@@ -162,31 +180,33 @@ class _Descent:
         full_rows = max(len(block.weight) for block in window)
         for at in self._random.permutation(len(window)):
             block = window[at]
-            self._rows += len(block.weight)
-            self._loss += block.weight @ huber_losses(self._residuals(block, self._epoch.weights))
-            self._step(block, full_rows)
+            labels = block.labels[:, self._epoch.target]
+            self._rows += len(labels)
+            self._loss += block.weight @ huber_losses(self._epoch.start.scores(block) - labels)
+            slopes = block.weight * huber_slopes(self._weights.scores(block) - labels)
+            self._step(block, slopes / full_rows, self._epoch.penalty * len(labels) / full_rows)
 
     def outcome(self) -> np.ndarray:
         """The summed starting loss, then the averaged change times the number of rows."""
-        average = self._sum / max(self._steps * (self._steps + 1) / 2, 1)
-        return np.concatenate([[self._loss], self._rows * (average - self._epoch.weights)])
+        change = np.concatenate(self._average) - np.concatenate(self._epoch.start)
+        return np.append(self._loss, self._rows * change)
 
-    def _residuals(self, block: Block, weights: np.ndarray) -> np.ndarray:
-        text = block.value * weights[DENSE_WIDTH:].take(block.bucket)
-        scores = block.dense @ weights[:DENSE_WIDTH] + np.bincount(block.row, text, len(block.weight))
-        return scores - block.labels[:, self._epoch.target]
-
-    def _step(self, block: Block, full_rows: int) -> None:
-        epoch = self._epoch
+    def _step(self, block: Block, slopes: np.ndarray, penalty: float) -> None:
         self._steps += 1
-        step = epoch.step_size / (epoch.steps_before + self._steps) ** 0.25
-        slopes = block.weight * huber_slopes(self._residuals(block, self._weights)) * step / full_rows
-        decay = epoch.penalty * step * len(slopes) / full_rows
-        dense, text = self._weights[:DENSE_WIDTH], self._weights[DENSE_WIDTH:]
-        dense -= epoch.dense_scale @ (slopes @ block.dense + penalties(decay, DENSE_WIDTH) * dense)
-        pull = np.bincount(block.bucket, block.value * slopes.take(block.row), TEXT_BUCKETS)
-        text -= (decay * text + pull) * self._text_scale
-        self._sum += self._steps * self._weights
+        step = self._epoch.step_size / (self._epoch.steps_before + self._steps) ** 0.25
+        dense, text = self._weights
+
+        dense_gradient = slopes @ block.dense + penalties(penalty, DENSE_WIDTH) * dense
+        dense -= step * self._epoch.dense_scale @ dense_gradient
+
+        text_gradient = penalty * text
+        pulls = block.value * slopes.astype(np.float32).repeat(block.sizes)
+        np.add.at(text_gradient, block.bucket, pulls)
+        text -= step * self._text_scale * text_gradient
+
+        # An average of the iterates in which each weighs as much as its step number.
+        for average, current in zip(self._average, self._weights):
+            average += (current - average) * (2 / (self._steps + 1))
 
 
 def _run_epoch(blocks: TrainingBlocks, epochs: Sequence[_Epoch]) -> np.ndarray:

@@ -4,13 +4,11 @@ Forecasters and submissions are *sources* of predictions. There are a handful of
 posts there are, so one post's predictions from all sources fit in a row.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ripplecast.operators.skew import salted_join
 from ripplecast.schema import COUNTS, POST_KEY, PREDICTIONS
+from ripplecast.skew import balanced_join
 
 
 class MisalignedForecastsError(ValueError):
@@ -27,25 +25,19 @@ def distinct_forecasts(forecasts: DataFrame) -> DataFrame:
     return forecasts.select("forecaster", *POST_KEY, *PREDICTIONS).distinct()
 
 
-def match_forecasts(labeled: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """One row per labeled row and forecaster that predicted it.
+def matched_panels(labeled: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Each labeled row that anyone forecast, with a ``panel`` of its forecasts ordered by name.
 
-    Both sides reach the join straight from a shuffle, which lets adaptive execution split the
-    partition of a post that repeats many times.
+    Resent forecasts merge on the map side, and the panels arrive partitioned for the join.
     """
-    return labeled.select(*POST_KEY, *COUNTS).join(distinct_forecasts(forecasts), POST_KEY)
-
+    panel = F.sort_array(F.collect_set(F.struct("forecaster", *PREDICTIONS)))
+    panels = forecasts.groupBy(*POST_KEY).agg(panel.alias("panel"))
+    return balanced_join(identified(labeled).select(*POST_KEY, *COUNTS), panels, POST_KEY)
 
-def panel(source: str, fields: Sequence[str] = PREDICTIONS) -> Column:
-    """An aggregate: one struct of ``fields`` per source, ordered by the source's name."""
-    return F.sort_array(F.collect_set(F.struct(source, *fields)))
 
-
-def matched_panels(labeled: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Each post's true counts beside the ``panel`` of its forecasts; repeats become ``copies``."""
-    truths = identified(labeled).groupBy(*POST_KEY, *COUNTS).agg(F.count("*").alias("copies"))
-    panels = forecasts.groupBy(*POST_KEY).agg(panel("forecaster").alias("panel"))
-    return truths.join(panels, POST_KEY).select(*COUNTS, "copies", "panel")
+def match_forecasts(labeled: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """One row per labeled row and forecaster that predicted it."""
+    return matched_panels(labeled, forecasts).select(*POST_KEY, *COUNTS, F.inline("panel"))
 
 
 def source_pairs(panels: DataFrame, source: str) -> DataFrame:
@@ -111,4 +103,4 @@ def align_predictions(posts: DataFrame, predictions: DataFrame) -> DataFrame:
     checked = {
         name: F.expr(f"if(found = 1, {name}, raise_error({complaint}))") for name in PREDICTIONS
     }
-    return salted_join(posts, counted, POST_KEY).withColumns(checked).drop("found")
+    return balanced_join(posts, counted, POST_KEY, "left").withColumns(checked).drop("found")

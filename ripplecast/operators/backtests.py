@@ -1,12 +1,16 @@
 """The history predictors replayed over time. All periods are computed together, not in a loop."""
 
+from collections.abc import Mapping
+from datetime import date, datetime
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ripplecast.functions.calendar import Moment, month_start, wall_clock
 from ripplecast.functions.metric import DEFAULT_METRIC, Metric
 from ripplecast.operators import histograms as H
-from ripplecast.operators.folds import DEFAULT_CUTOFF, validation_fold
+from ripplecast.operators.folds import DEFAULT_CUTOFF, is_recent, validation_fold
 from ripplecast.operators.predictors import (
     DEFAULT_RULE,
     HISTORY_CANDIDATES,
@@ -18,9 +22,15 @@ from ripplecast.operators.predictors import (
     scale_quantiles,
 )
 from ripplecast.operators.profiles import SETTLING_DAYS, count_quantiles
-from ripplecast.operators.scoring import TALLIES, mark_selected, score_candidates, tally, with_scores
-from ripplecast.operators.skew import LookupTable
+from ripplecast.operators.scoring import (
+    TALLIES,
+    mark_selected,
+    score_candidates,
+    tally,
+    with_scores,
+)
 from ripplecast.schema import COUNTS, PREDICTIONS
+from ripplecast.skew import LookupTable
 
 
 def monthly_backtest(
@@ -31,39 +41,18 @@ def monthly_backtest(
     timed = posts.where("post_time IS NOT NULL").select(
         "uid", "post_time", *COUNTS, month_start().alias("month_start")
     )
-    authored = timed.where("uid IS NOT NULL")
-
-    earlier = Window.partitionBy("uid").orderBy("month_start").rowsBetween(Window.unboundedPreceding, -1)
-    running_means = [
-        round_mean(F.sum(count).over(earlier) / F.sum("posts").over(earlier)).alias(name)
-        for count, name in zip(COUNTS, candidate_columns("mean"))
-    ]
-    means = (
-        authored.groupBy(*keys)
-        .agg(F.count("*").alias("posts"), *[F.sum(count).alias(count) for count in COUNTS])
-        .select(*keys, *running_means)
-    )
-
-    # One entry per calendar month: the month, and the latest time before it.
-    calendar = (
-        timed.groupBy("month_start")
-        .agg(F.max("post_time").alias("end"))
-        .select("month_start", F.lag("end").over(Window.orderBy("month_start")).alias("fit_end"))
-        .agg(F.collect_list(F.struct("month_start", "fit_end")))
-        .scalar()
-    )
-    recent = (
-        authored.select("uid", "post_time", *COUNTS, calendar.alias("calendar"))
-        .select("uid", "post_time", *COUNTS, F.inline("calendar"))
-        .where(f"post_time BETWEEN fit_end - make_dt_interval({rule.recent_days}) AND fit_end")
-    )
-    quantiles = count_quantiles(H.histogram(recent, keys, COUNTS), keys, rule.level)
-    candidates = means.join(as_candidate(scale_quantiles(quantiles, rule), "quantile"), keys, "left")
+    # One row per calendar month. A month's fit ends with the last post of the month before it.
+    months = sorted(timed.groupBy("month_start").agg(F.max("post_time").alias("end")).collect())
+    fit_ends = {month.month_start: before.end for before, month in pairwise(months)}
 
-    first_month = timed.agg(F.min("month_start")).scalar()
-    predicted = predict_by_author(
-        timed.where(F.col("month_start") > first_month), LookupTable(candidates, keys)
+    authored = timed.where("uid IS NOT NULL")
+    recent = H.histogram(_recent_before(authored, fit_ends, rule.recent_days), keys, COUNTS)
+    quantiles = scale_quantiles(count_quantiles(recent, keys, rule.level), rule)
+    candidates = _means_before(authored).join(
+        as_candidate(quantiles.select(*keys, *PREDICTIONS), "quantile"), keys, "left"
     )
+    scored = timed.where(F.col("month_start").isin(list(fit_ends)))
+    predicted = predict_by_author(scored, LookupTable(candidates, keys))
     scores = score_candidates(predicted, HISTORY_CANDIDATES, ["month_start"], metric)
     return mark_selected(scores, HISTORY_CANDIDATES, ["month_start"])
 
@@ -110,3 +99,26 @@ def daily_backtest(
             *[F.sum(name).alias(name) for name in TALLIES],
         )
     )
+
+
+def _means_before(posts: DataFrame) -> DataFrame:
+    """Per author and active month, the mean predictor from running sums over earlier months."""
+    timeline = Window.partitionBy("uid").orderBy("month_start")
+    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    means = [
+        round_mean(F.sum(count).over(earlier) / F.sum("posts").over(earlier)).alias(name)
+        for count, name in zip(COUNTS, candidate_columns("mean"))
+    ]
+    return (
+        posts.groupBy("uid", "month_start")
+        .agg(F.count("*").alias("posts"), *[F.sum(count).alias(count) for count in COUNTS])
+        .select("uid", "month_start", *means)
+    )
+
+
+def _recent_before(posts: DataFrame, fit_ends: Mapping[date, datetime], days: int) -> DataFrame:
+    """Each post once for every later ``month_start`` whose recent window holds it."""
+    entries = ", ".join(f"struct('{month}', '{end}')" for month, end in fit_ends.items())
+    fits = F.expr(f"array({entries})").cast("array<struct<month_start date, end timestamp_ntz>>")
+    is_inside = is_recent(days, F.col("end")) & (F.col("post_time") <= F.col("end"))
+    return posts.select("uid", "post_time", *COUNTS, F.inline(fits)).where(is_inside)

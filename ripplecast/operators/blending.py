@@ -19,9 +19,10 @@ from ripplecast.operators.alignment import (
 from ripplecast.operators.folds import EmptyFoldError
 from ripplecast.operators.scoring import score, tally
 from ripplecast.schema import COUNTS, POST_KEY, PREDICTIONS
+from ripplecast.skew import balanced_join
 from ripplecast.sources.results import publish_results
-from ripplecast.sources.storage import checkpoint, checkpoint_and_measure, local_rows
 from ripplecast.sources.versions import VersionedFolder
+from ripplecast.storage import checkpoint, checkpoint_and_measure, local_rows
 
 BLEND_WEIGHT = 0.35
 # How many blends one pass of the greedy search may score in order to look several votes ahead.
@@ -68,7 +69,7 @@ def search_blend_weights(
     trials = (
         source_pairs(panels, "forecaster")
         .groupBy(*pair, *COUNTS, *map(F.expr, sides))
-        .agg(F.sum("copies").alias("copies"))
+        .agg(F.count("*").alias("copies"))
         .withColumn("right_pct", F.explode(F.lit(list(percents))))
         .withColumns(_blend_sides(F.expr("right_pct / 100D")))
     )
@@ -97,7 +98,7 @@ def greedy_blend(
         matched_panels(labeled, forecasts)
         .where(F.size("panel") == everyone)
         .groupBy(*COUNTS, "panel")
-        .agg(F.sum("copies").alias("copies")),
+        .agg(F.count("*").alias("copies")),
         names=F.max("panel.forecaster"),
     )
     names = measured["names"]
@@ -151,7 +152,8 @@ def export_best(
     winner = best_forecaster(validation, forecasts, metric)
     own = distinct_forecasts(forecasts.where(F.col("forecaster") == winner)).drop("forecaster")
     added = {"forecaster": F.lit(winner), "has_forecast": F.isnotnull(PREDICTIONS[0])}
-    predicted = posts.join(own, POST_KEY, "left").withColumns(added).fillna(0, PREDICTIONS)
+    paired = balanced_join(posts, own, POST_KEY, "left")
+    predicted = paired.withColumns(added).fillna(0, PREDICTIONS)
     publish_results(predicted, output_dir, single_file)
     return predicted
 
@@ -178,11 +180,9 @@ def _score_blends(cases: DataFrame, blends: list[Votes], metric: Metric) -> dict
     """Scores blends, each given as its voters' seats in the panel, in one pass."""
     seats = F.from_json(F.lit(json.dumps(blends)), "array<array<int>>")
     voters = [f"get(panel, get(seats, {vote}))" for vote in range(len(blends[-1]))]
+    sums = [" + ".join(f"coalesce({voter}.{name}, 0L)" for voter in voters) for name in PREDICTIONS]
     means = {
-        name: clip_round(
-            F.expr(" + ".join(f"coalesce({voter}.{name}, 0L)" for voter in voters)) / F.size("seats")
-        )
-        for name in PREDICTIONS
+        name: clip_round(F.expr(total) / F.size("seats")) for name, total in zip(PREDICTIONS, sums)
     }
     trials = cases.select("*", F.posexplode(seats).alias("blend", "seats")).withColumns(means)
     return {blends[row.blend]: row for row in score(trials, ["blend"], metric, "copies").collect()}

@@ -7,8 +7,8 @@ from ripplecast.functions.counts import log_target
 from ripplecast.functions.text import text_or_empty
 from ripplecast.operators.features import numeric_values
 from ripplecast.operators.folds import stack_folds
-from ripplecast.operators.skew import LookupTable
 from ripplecast.schema import COUNTS, NUMERIC_FEATURES, TARGETS
+from ripplecast.skew import LookupTable
 
 
 def repeated_post_ids(labeled: DataFrame, unlabeled: DataFrame) -> DataFrame:

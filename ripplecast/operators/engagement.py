@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripplecast.functions.counts import total_interactions
-from ripplecast.functions.text import signals_present
+from ripplecast.functions.text import SIGNALS, signal_count
 from ripplecast.operators import histograms as H
 from ripplecast.operators.profiles import authored
-from ripplecast.operators.skew import LookupTable, use_all_cores
 from ripplecast.schema import COUNTS, TARGETS
+from ripplecast.skew import LookupTable, use_all_cores
 
 ALL_VALUES = -1
 
@@ -63,7 +63,7 @@ def signal_summary(posts: DataFrame) -> DataFrame:
 
     Posts are first summed by their combination of signals, of which there are at most 256.
     """
-    signals = signals_present()
+    signals = {signal: signal_count(signal) > 0 for signal in SIGNALS}
     rows = use_all_cores(with_residuals(posts).select("content", "total", "residual"))
     combinations = (
         rows.withColumns(signals)

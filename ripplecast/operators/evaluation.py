@@ -24,8 +24,8 @@ from ripplecast.operators.scoring import (
     weighted_precision,
     with_scores,
 )
-from ripplecast.operators.skew import task_count
 from ripplecast.schema import COUNTS, POST_KEY, PREDICTIONS, TARGETS, per_target
+from ripplecast.skew import task_count
 
 # The largest true total of each engagement band but the last, which is open.
 BAND_LIMITS = (0, 5, 10, 50, 100)
@@ -175,7 +175,7 @@ def head_to_head(panels: DataFrame, metric: Metric = DEFAULT_METRIC) -> DataFram
         ),
     )
     patterns = panels.groupBy(verdicts.alias("panel")).agg(
-        F.sum("copies").alias("posts"), F.sum(metric.weight() * F.col("copies")).alias("weight")
+        F.count("*").alias("posts"), F.sum(metric.weight()).alias("weight")
     )
     outcomes = {
         "both": "first.passed AND second.passed",

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ripplecast.functions.calendar import calendar_parts
 from ripplecast.functions.text import text_counts, text_flags
-from ripplecast.operators.skew import LookupTable, use_all_cores
 from ripplecast.schema import NUMERIC_FEATURES
+from ripplecast.skew import LookupTable, use_all_cores
 
 
 def with_post_features(posts: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ripplecast.functions.calendar import Moment, wall_clock
 from ripplecast.functions.counts import total_interactions
-from ripplecast.sources.storage import observe
 from ripplecast.sources.versions import VersionedFolder
+from ripplecast.storage import observe
 
 DEFAULT_CUTOFF = "2015-07-01"
 
@@ -86,13 +86,21 @@ def stack_folds(**folds: DataFrame) -> DataFrame:
     return union_posts(*[rows.withColumn("fold", F.lit(name)) for name, rows in folds.items()])
 
 
+def is_recent(days: Column | int, end: Column | Moment) -> Column:
+    """Whether a post is at most ``days`` older than ``end``, time of day kept."""
+    latest = end if isinstance(end, Column) else wall_clock(end)
+    return F.col("post_time") >= latest - F.make_dt_interval(F.lit(days))
+
+
 def recent_window(posts: DataFrame, days: int, end: Moment | None = None) -> DataFrame:
-    """The posts at most ``days`` older than the latest post of any author, time of day kept.
+    """The posts at most ``days`` older than the latest post of any author.
 
-    Pass that latest time as ``end`` if it is known, to save a pass over the time column.
+    Pass that latest time as ``end`` if it is known, to save a pass over the time column. Either
+    way it is a constant in the filter, so the scan skips older files.
     """
-    latest = posts.agg(F.max("post_time")).scalar() if end is None else wall_clock(end)
-    return posts.where(F.col("post_time") >= latest - F.make_dt_interval(F.lit(days)))
+    if end is None:
+        (end,) = posts.agg(F.max("post_time")).first()
+    return posts.limit(0) if end is None else posts.where(is_recent(days, end))
 
 
 def store_folds(posts: DataFrame, output_dir: str, cutoff: Moment = DEFAULT_CUTOFF) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ripplecast.operators.alignment import identified
 from ripplecast.operators.profiles import author_profiles
-from ripplecast.operators.skew import LookupTable
 from ripplecast.schema import COUNTS, LABELED_COLUMNS, POST_KEY
+from ripplecast.skew import LookupTable
 from ripplecast.sources.keyed_table import KeyedTable
 from ripplecast.sources.versions import VersionedFolder
 

@@ -1,25 +1,26 @@
 """Statistics of character n-grams over a whole table of posts.
 
 Each task reduces its own texts before anything is shuffled, so a gram that every post holds costs
-one row per batch rather than one per post.
+one row per task rather than one per post. Grams travel as integer codes and are spelled out last.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripplecast.functions.calendar import month_start
 from ripplecast.functions.grams import GRAM_HASHES, count_grams, gram_codes, gram_strings, sliced
-from ripplecast.functions.text import gram_text
+from ripplecast.functions.text import text_or_empty
 from ripplecast.operators.engagement import with_residuals
-from ripplecast.operators.skew import task_count, use_all_cores
 from ripplecast.schema import NUMERIC_FEATURES
-from ripplecast.sources.storage import checkpoint_and_measure
+from ripplecast.skew import task_count, use_all_cores
+from ripplecast.storage import checkpoint_and_measure
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -29,25 +30,8 @@ _SKETCH_BITS = 14
 
 def gram_frequencies(posts: DataFrame) -> DataFrame:
     """Per gram, its ``occurrences`` and the number of ``posts`` that hold it."""
-
-    def count_batches(batches: Batches) -> Batches:
-        for batch in sliced(batches):
-            found = count_grams(batch["text"])
-            yield pa.record_batch(
-                {
-                    "gram": gram_strings(found.codes),
-                    "occurrences": np.bincount(found.gram, found.count).astype(np.int64),
-                    "posts": np.bincount(found.gram),
-                }
-            )
-
-    return (
-        _texts(posts)
-        .mapInArrow(count_batches, "gram string, occurrences bigint, posts bigint")
-        .groupBy("gram")
-        .agg(F.sum("occurrences").alias("occurrences"), F.sum("posts").alias("posts"))
-        .selectExpr("gram", "length(gram) AS gram_length", "occurrences", "posts")
-    )
+    spelled = _code_frequencies(posts).withColumn("gram", _spelled("code"))
+    return spelled.selectExpr("gram", "length(gram) AS gram_length", "occurrences", "posts")
 
 
 def frequent_grams(posts: DataFrame, share: float = 0.0005, error: float = 0.0001) -> DataFrame:
@@ -61,24 +45,25 @@ def frequent_grams(posts: DataFrame, share: float = 0.0005, error: float = 0.000
     def summarize(batches: Batches) -> Batches:
         codes, counts, total = np.empty(0, np.int64), np.empty(0, np.int64), 0
         for batch in sliced(batches):
-            arrived = gram_codes(batch["text"])[1]
+            _, arrived = gram_codes(batch["text"])
             merged, seen = np.unique(np.concatenate([codes, arrived]), return_counts=True)
             seen[np.searchsorted(merged, codes)] += counts - 1
             if len(seen) > counters:
                 seen -= np.sort(seen)[-counters - 1]
             codes, counts, total = merged[seen > 0], seen[seen > 0], total + len(arrived)
-        # The row without a gram carries the exact total.
-        grams = pa.concat_arrays([gram_strings(codes), pa.nulls(1, pa.string())])
-        yield pa.record_batch({"gram": grams, "seen": np.append(counts, total)})
+        # No gram has the code 0, so that row can carry the exact total.
+        yield pa.record_batch({"code": np.append(codes, 0), "seen": np.append(counts, total)})
 
-    summaries = _texts(posts).mapInArrow(summarize, "gram string, seen bigint")
+    summaries = _texts(posts).mapInArrow(summarize, "code bigint, seen bigint")
     merged, measured = checkpoint_and_measure(
-        summaries.groupBy("gram").agg(F.sum("seen").alias("estimated_occurrences")),
-        total=F.expr("coalesce(sum(if(gram IS NULL, estimated_occurrences, 0)), 0)"),
+        summaries.groupBy("code").agg(F.sum("seen").alias("seen")),
+        total=F.expr("coalesce(sum(if(code = 0, seen, 0)), 0)"),
     )
-    is_frequent = F.col("estimated_occurrences") >= (share - error / 2) * measured["total"]
-    return merged.where(F.isnotnull("gram") & is_frequent).withColumn(
-        "total_occurrences", F.lit(measured["total"]).cast("bigint")
+    is_frequent = F.col("seen") >= (share - error / 2) * measured["total"]
+    return merged.where((F.col("code") != 0) & is_frequent).select(
+        _spelled("code").alias("gram"),
+        F.col("seen").alias("estimated_occurrences"),
+        F.lit(measured["total"]).cast("bigint").alias("total_occurrences"),
     )
 
 
@@ -92,7 +77,8 @@ def monthly_cardinalities(posts: DataFrame) -> DataFrame:
         for batch in sliced(batches):
             for month in pc.unique(batch["month"]):
                 chosen = pc.is_in(batch["month"], pa.repeat(month, 1))
-                codes = pc.unique(gram_codes(batch["text"].filter(chosen))[1])
+                codes = np.sort(gram_codes(batch["text"].filter(chosen))[1])
+                codes = codes[np.diff(codes, prepend=0) > 0]
                 yield pa.record_batch({"month": pa.repeat(month, len(codes)), "code": codes})
 
     dated = posts.withColumn("month", month_start())
@@ -132,19 +118,19 @@ def gram_lift(posts: DataFrame, min_posts: int = 20) -> DataFrame:
     """
     by_author = (
         with_residuals(posts)
-        .select("uid", "content", "residual")
-        .withColumn("spread", F.xxhash64("content", F.spark_partition_id()))
+        .select("uid", "residual", text_or_empty().alias("text"))
+        .withColumn("spread", F.xxhash64("text", F.spark_partition_id()))
         .repartitionByRange(task_count(posts.sparkSession), "uid", "spread")
         .sortWithinPartitions("uid")
-        .select("uid", "residual", gram_text().alias("text"))
     )
-    schema = "gram string, posts bigint, residual double, authors bigint, edge_uid string"
+    schema = "code bigint, posts bigint, residual double, authors bigint, edge_uid string"
     sums = [F.sum(name).alias(name) for name in ("posts", "residual", "authors")]
     return (
         by_author.mapInArrow(_sum_grams_by_author, schema)
-        .groupBy("gram")
+        .groupBy("code")
         .agg(*sums, F.count_distinct("edge_uid").alias("edge_authors"))
         .where(F.col("posts") >= min_posts)
+        .withColumn("gram", _spelled("code"))
         .selectExpr(
             "gram", "posts", "authors + edge_authors AS authors", "exp(residual / posts) AS lift"
         )
@@ -152,21 +138,24 @@ def gram_lift(posts: DataFrame, min_posts: int = 20) -> DataFrame:
 
 
 def explain_buckets(weights: DataFrame, posts: DataFrame, gram_hash: str = "md5") -> DataFrame:
-    """Each text weight of a stored model with the grams of ``posts`` that fall into its bucket."""
+    """Each text weight of a stored model with the grams of ``posts`` that fall into its bucket.
+
+    Grams are counted first, so each different one is hashed once.
+    """
 
     @F.arrow_udf("bigint")
-    def bucket_of(grams: pa.Array) -> pa.Array:
-        # A 3-gram also holds two 2-grams, whose codes are smaller than its own.
-        codes = np.zeros(len(grams), np.int64)
-        np.maximum.at(codes, *gram_codes(grams))
-        return pa.array(GRAM_HASHES[gram_hash](codes))
+    def bucket_of(codes: pa.Array) -> pa.Array:
+        return pa.array(GRAM_HASHES[gram_hash](codes.to_numpy()), pa.int64())
 
     first_bucket = len(NUMERIC_FEATURES)
+    text_weights = weights.where(F.col("feature_index") >= first_bucket)
     top = F.expr("min(struct(-occurrences AS rank, gram))")
     buckets = (
-        gram_frequencies(posts)
-        .withColumn("feature_index", bucket_of("gram") + first_bucket)
-        .join(weights.select("feature_index"), "feature_index", "left_semi")
+        _code_frequencies(posts)
+        # Unless it is marked so, Spark moves the join, and the hashing with it, before the count.
+        .withColumn("feature_index", bucket_of.asNondeterministic()("code") + first_bucket)
+        .join(text_weights, "feature_index", "left_semi")
+        .withColumn("gram", _spelled("code"))
         .groupBy("feature_index")
         .agg(
             F.count("*").alias("distinct_grams"),
@@ -176,36 +165,61 @@ def explain_buckets(weights: DataFrame, posts: DataFrame, gram_hash: str = "md5"
         )
     )
     return (
-        weights.where(F.col("feature_index") >= first_bucket)
-        .join(buckets, "feature_index", "left")
+        text_weights.join(buckets, "feature_index", "left")
         .select("target_name", "feature_index", "weight", *buckets.columns[1:])
         .fillna(0)
     )
 
 
 def _texts(posts: DataFrame, *others: str) -> DataFrame:
-    spread = use_all_cores(posts.select(*others, "content"))
-    return spread.select(*others, gram_text().alias("text"))
+    return use_all_cores(posts.select(*others, text_or_empty().alias("text")))
+
+
+def _spelled(code: str) -> Column:
+    @F.arrow_udf("string")
+    def spell_grams(codes: pa.Array) -> pa.Array:
+        return gram_strings(codes.to_numpy())
+
+    return spell_grams(code)
+
+
+def _code_frequencies(posts: DataFrame) -> DataFrame:
+    def count_batches(batches: Batches) -> Batches:
+        for batch in sliced(batches):
+            found = count_grams(batch["text"])
+            yield pa.record_batch(
+                {
+                    "code": found.codes,
+                    "occurrences": np.bincount(found.gram, found.count).astype(np.int64),
+                    "posts": np.bincount(found.gram),
+                }
+            )
+
+    return (
+        _texts(posts)
+        .mapInArrow(count_batches, "code bigint, occurrences bigint, posts bigint")
+        .groupBy("code")
+        .agg(F.sum("occurrences").alias("occurrences"), F.sum("posts").alias("posts"))
+    )
 
 
 def _sum_grams_by_author(batches: Batches) -> Batches:
     """Per gram, the sums of a batch's first author, of its inner ones and of its last."""
     for batch in sliced(batches):
-        author = pc.dictionary_encode(batch["uid"]).indices.to_numpy().astype(np.int64)
+        author = pc.dictionary_encode(batch["uid"]).indices.to_numpy()
         edges = sorted({0, *np.searchsorted(author, [1, author[-1]]).tolist(), len(batch)})
-        for start, stop in zip(edges, edges[1:]):
+        for start, stop in pairwise(edges):
             part, is_inner = batch[start:stop], start > 0 and stop < len(batch)
             found = count_grams(part["text"])
-            uses, _ = np.unique(found.gram << 32 | author[start + found.row], return_counts=True)
+            is_first_use = np.diff(found.gram << 32 | author[start + found.row], prepend=-1) > 0
+            residuals = np.bincount(found.gram, part["residual"].to_numpy()[found.row])
             edge_uid = pa.scalar(None, pa.string()) if is_inner else part["uid"][0]
             yield pa.record_batch(
                 {
-                    "gram": gram_strings(found.codes),
+                    "code": found.codes,
                     "posts": np.bincount(found.gram),
-                    "residual": pa.array(
-                        np.bincount(found.gram, part["residual"].to_numpy()[found.row]), "double"
-                    ),
-                    "authors": np.bincount(uses >> 32) * is_inner,
+                    "residual": pa.array(residuals, pa.float64()),
+                    "authors": np.bincount(found.gram[is_first_use]) * is_inner,
                     "edge_uid": pa.repeat(edge_uid, len(found.codes)),
                 }
             )

@@ -12,8 +12,8 @@ from ripplecast.functions.calendar import Moment
 from ripplecast.functions.counts import clip_round, scale_prediction
 from ripplecast.operators.folds import recent_window
 from ripplecast.operators.profiles import author_quantiles
-from ripplecast.operators.skew import LookupTable
 from ripplecast.schema import COUNTS, PREDICTIONS, TARGETS, per_target
+from ripplecast.skew import LookupTable
 
 HISTORY_CANDIDATES = ["mean", "quantile"]
 

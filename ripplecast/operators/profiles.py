@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ripplecast.functions.calendar import month_start
 from ripplecast.functions.counts import total_interactions
 from ripplecast.operators import histograms as H
-from ripplecast.operators.skew import salted_join
 from ripplecast.schema import AUTHOR_FEATURES, COUNTS, POST_KEY, TARGETS
+from ripplecast.skew import salted_join
 
 # The column behind each measure that a profile describes.
 MEASURES = {**dict(zip(TARGETS, COUNTS)), "total": "total"}
@@ -115,7 +115,7 @@ def point_in_time_profiles(posts: DataFrame, settling_days: int = SETTLING_DAYS)
         ]
     )
     return (
-        salted_join(dated.select(*POST_KEY, "post_time", "day_no"), daily, keys)
+        salted_join(dated.select(*POST_KEY, "post_time", "day_no"), daily, keys, "left")
         .fillna(0, AUTHOR_FEATURES)
         .select(*POST_KEY, "post_time", *AUTHOR_FEATURES)
     )

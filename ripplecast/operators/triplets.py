@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from ripplecast.functions.counts import double_literal
 from ripplecast.functions.metric import DEFAULT_METRIC, Metric
 from ripplecast.operators import histograms as H
-from ripplecast.operators.skew import LookupTable, task_count
 from ripplecast.schema import COUNTS, PREDICTIONS, per_target
-from ripplecast.sources.storage import checkpoint, checkpoint_and_measure
+from ripplecast.skew import LookupTable, task_count
+from ripplecast.storage import checkpoint, checkpoint_and_measure
 
 TILE_SIZE = 2048
 # How many moves ahead one pass explores for a wide author: 833 triplets.
@@ -214,7 +214,8 @@ def _climb_in_passes(history: _History, radius: int) -> DataFrame:
 
     def walk(near: pa.Table) -> pa.Table:
         before = near.slice(0, 1).to_pylist()[0]
-        weights = dict(zip(map(tuple, _matrix(near, PREDICTIONS)), near["passed_weight"].to_numpy()))
+        weighed = map(tuple, _matrix(near, PREDICTIONS))
+        weights = dict(zip(weighed, near["passed_weight"].to_numpy()))
         *peak, moves, first, last = _climb(
             np.array(before["origin"]),
             lambda points: np.array([weights[tuple(point)] for point in points]),

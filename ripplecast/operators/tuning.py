@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ripplecast.functions.calendar import wall_clock
 from ripplecast.functions.counts import clip_round, scale_prediction
 from ripplecast.functions.metric import DEFAULT_METRIC, Metric
 from ripplecast.operators import histograms as H
-from ripplecast.operators.folds import Folds, recent_window
+from ripplecast.operators.folds import Folds, is_recent, recent_window
 from ripplecast.operators.predictors import (
     DEFAULT_RULE,
     QuantileRule,
@@ -17,8 +16,8 @@ from ripplecast.operators.predictors import (
     quantile_predictions,
 )
 from ripplecast.operators.scoring import score
-from ripplecast.operators.skew import LookupTable, task_count
 from ripplecast.schema import COUNTS, PREDICTIONS, TARGETS, per_target
+from ripplecast.skew import LookupTable, task_count
 
 
 def search_quantile_windows(
@@ -31,19 +30,19 @@ def search_quantile_windows(
     """Ranks every pair of quantile level and look-back length by its validation score."""
     grid = ["quantile_pct", "recent_days"]
     days = F.explode(F.lit(list(windows)))
-    window_start = wall_clock(folds.fit_end) - F.make_dt_interval("recent_days")
     recent = (
         recent_window(folds.fit, max(windows), folds.fit_end)
         .where("uid IS NOT NULL")
         .withColumn("recent_days", days)
-        .where(F.col("post_time") >= window_start)
+        .where(is_recent(F.col("recent_days"), folds.fit_end))
     )
     keys = ["uid", "recent_days"]
     levels = [
         F.array(*[H.quantile(count, percent / 100) for percent in percents]).alias(f"{name}_levels")
         for name, count in zip(TARGETS, COUNTS)
     ]
-    quantiles = LookupTable(H.ranked_histogram(recent, keys, COUNTS).groupBy(*keys).agg(*levels), keys)
+    ranked = H.ranked_histogram(recent, keys, COUNTS)
+    quantiles = LookupTable(ranked.groupBy(*keys).agg(*levels), keys)
 
     outcomes = folds.validation.groupBy("uid", *COUNTS).agg(F.count("*").alias("copies"))
     predictions = {

@@ -8,20 +8,23 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripplecast.functions.grams import DEFAULT_GRAM_HASH, count_grams, hash_texts, text_slices
-from ripplecast.functions.text import gram_text, text_or_empty
+from ripplecast.functions.grams import (
+    DEFAULT_GRAM_HASH,
+    count_grams,
+    hash_texts,
+    row_sums,
+    text_slices,
+)
+from ripplecast.functions.text import text_or_empty
 from ripplecast.operators.features import numeric_values
-from ripplecast.operators.skew import use_all_cores
 from ripplecast.schema import MODEL_WIDTH, NUMERIC_FEATURES
+from ripplecast.skew import use_all_cores
 
 Vectorizer = Estimator | Transformer
 
-_VECTOR_FIELDS = "buckets array<int>, bucket_counts array<int>, bucket_values array<double>"
-
-
-def gram_count(text: str = "content") -> Column:
-    """The number of 2-grams and 3-grams in a text, which follows from its length."""
-    return F.greatest(F.length(gram_text(text)) * 2 - 3, F.lit(0))
+_VECTOR_FIELDS = (
+    "gram_count int, buckets array<int>, bucket_counts array<int>, bucket_values array<double>"
+)
 
 
 def distinct_gram_count(text: str = "content") -> Column:
@@ -33,42 +36,39 @@ def distinct_gram_count(text: str = "content") -> Column:
         counts = [np.bincount(count_grams(part).row, minlength=len(part)) for part in parts]
         return pa.array(np.concatenate(counts), pa.int32())
 
-    return count_distinct(gram_text(text))
+    return count_distinct(text_or_empty(text))
 
 
 def text_vector(
     text: str = "content", gram_hash: str = DEFAULT_GRAM_HASH, first_bucket: int = 0
 ) -> Column:
-    """A struct of a text's ascending ``buckets``, ``bucket_counts`` and unit ``bucket_values``.
+    """A struct: ``gram_count``, ascending ``buckets``, ``bucket_counts``, unit ``bucket_values``.
 
     Hashing needs no vocabulary, so this is a plain map: no shuffle, and the same in every fold.
     """
 
     def vectorize(texts: pa.Array) -> pa.StructArray:
         vectors = hash_texts(texts, gram_hash)
-        offsets = np.searchsorted(vectors.row, np.arange(len(texts) + 1)).astype(np.int32)
+        offsets = np.append(0, vectors.sizes).cumsum(dtype=np.int32)
         entries = {
-            "buckets": (vectors.bucket + first_bucket).astype(np.int32),
+            "buckets": vectors.bucket.astype(np.int32) + first_bucket,
             "bucket_counts": vectors.count.astype(np.int32),
             "bucket_values": vectors.value,
         }
         lists = [pa.ListArray.from_arrays(offsets, values) for values in entries.values()]
-        return pa.StructArray.from_arrays(lists, list(entries))
+        totals = pa.array(row_sums(entries["bucket_counts"], vectors.sizes))
+        return pa.StructArray.from_arrays([totals, *lists], ["gram_count", *entries])
 
     @F.arrow_udf(_VECTOR_FIELDS)
     def hashed_grams(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([vectorize(texts[part]) for part in text_slices(texts)])
 
-    return hashed_grams(gram_text(text))
+    return hashed_grams(text_or_empty(text))
 
 
 def with_text_vectors(posts: DataFrame, gram_hash: str = DEFAULT_GRAM_HASH) -> DataFrame:
-    """Adds ``gram_count``, ``distinct_grams`` and the three arrays of :func:`text_vector`."""
-    added = {
-        "gram_count": gram_count(),
-        "distinct_grams": distinct_gram_count(),
-        "vector": text_vector(gram_hash=gram_hash),
-    }
+    """Adds ``distinct_grams`` and the fields of :func:`text_vector`."""
+    added = {"distinct_grams": distinct_gram_count(), "vector": text_vector(gram_hash=gram_hash)}
     return use_all_cores(posts).withColumns(added).select("*", "vector.*").drop("vector")
 
 
@@ -80,7 +80,7 @@ def design_matrix(features: DataFrame, gram_hash: str = DEFAULT_GRAM_HASH) -> Da
     """
     text = text_vector(gram_hash=gram_hash, first_bucket=len(NUMERIC_FEATURES))
     parts = {
-        "gram_count": gram_count(),
+        "gram_count": F.col("text.gram_count"),
         "numeric_values": numeric_values(),
         "text_indices": F.col("text.buckets"),
         "text_values": F.col("text.bucket_values"),
@@ -138,7 +138,7 @@ def vector_parts(vector: str) -> list[Column]:
 
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """An ML vector. Spark has no cast from the struct that stores one, but Arrow carries it over."""
+    """An ML vector. Spark cannot cast the struct that stores one, but Arrow carries it over."""
 
     @F.arrow_udf(VectorUDT())
     def as_vector(stored: pa.Array) -> pa.Array:

@@ -6,8 +6,8 @@ from ripplecast.operators import profiles
 from ripplecast.operators.folds import fit_fold, recent_window
 from ripplecast.operators.history import ProfileStore, recounted
 from ripplecast.operators.predictors import DEFAULT_RULE
-from ripplecast.sources.storage import new_work_folder
 from ripplecast.sources.tables import read_table
+from ripplecast.storage import new_work_folder
 
 
 def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

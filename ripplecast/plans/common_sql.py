@@ -116,14 +116,17 @@ PROFILE = f"""
 
 MATCHED = f"""
     labeled AS {numbered("labeled_posts")},
-    forecasts AS (SELECT DISTINCT forecaster, uid, mid, {PREDICTION_COLUMNS} FROM outside_forecasts),
+    forecasts AS (
+        SELECT DISTINCT forecaster, uid, mid, {PREDICTION_COLUMNS} FROM outside_forecasts),
     matched AS (FROM labeled JOIN forecasts USING (uid, mid))"""
 
 CURRENT_REPORTS = """
     reports AS (
         FROM post_feed WHERE uid IS NOT NULL AND mid IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY uid, mid ORDER BY counted_at DESC, feed_id DESC) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY uid, mid ORDER BY counted_at DESC, feed_id DESC) = 1)"""
 
 RESIDUALS = f"""(
-    SELECT *, {TOTAL} AS total, ln(1 + total) - avg(ln(1 + total)) OVER (PARTITION BY uid) AS residual
+    SELECT *, {TOTAL} AS total,
+           ln(1 + total) - avg(ln(1 + total)) OVER (PARTITION BY uid) AS residual
     FROM labeled_posts WHERE uid IS NOT NULL)"""

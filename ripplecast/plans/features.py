@@ -1,7 +1,6 @@
 """Queries that build model input from posts and examine it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ripplecast.functions.counts import engagement_weight, log_target, total_interactions
 from ripplecast.operators import features, vectors

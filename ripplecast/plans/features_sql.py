@@ -1,11 +1,19 @@
 """DuckDB statements of the queries in :mod:`ripplecast.plans.features`."""
 
-from ripplecast.functions.text import SIGNAL_PATTERNS
 from ripplecast.plans.common_sql import CUTOFF, PROFILE, RESIDUALS, TOTAL, WEIGHT, each
 from ripplecast.schema import NUMERIC_FEATURES
 
-# DuckDB's regular expressions never backtrack, and so have no possessive quantifiers.
-_PATTERNS = {signal: pattern.replace("++", "+") for signal, pattern in SIGNAL_PATTERNS.items()}
+# Each text signal as one regular expression.
+_PATTERNS = {
+    "digit": r"\p{Nd}",
+    "url": r"https?://|t\.cn/",
+    "mention": "@",
+    "hashtag": "#",
+    "bracket_emoji": r"\[[^\]]+\]",
+    "exclam": "[!！]",
+    "question": "[?？]",
+    "stock_tag": r"s[zh]\p{Nd}+|股票|理财|红包",
+}
 _FEATURE_NAMES = ", ".join(f'"{name}"' for name in NUMERIC_FEATURES)
 _COMPLETED = ", ".join(f'coalesce("{name}", 0)::FLOAT AS "{name}"' for name in NUMERIC_FEATURES)
 _SIGNAL_COUNTS = ", ".join(

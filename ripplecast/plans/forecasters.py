@@ -7,8 +7,8 @@ from ripplecast.operators.alignment import alignment_problems, match_forecasts,
 from ripplecast.operators.folds import union_posts, validation_fold
 from ripplecast.schema import POST_KEY
 from ripplecast.sources.results import result_line
-from ripplecast.sources.storage import new_work_folder
 from ripplecast.sources.tables import read_table
+from ripplecast.storage import new_work_folder
 
 
 def post_precision(spark: SparkSession, data_dir: str) -> DataFrame:

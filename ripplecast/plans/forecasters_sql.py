@@ -144,5 +144,6 @@ winner AS (
     FROM forecasts LEFT JOIN (FROM labeled WHERE post_time >= {CUTOFF}) USING (uid, mid)
     GROUP BY forecaster ORDER BY coalesce({PASSED_WEIGHT}, 0) DESC, forecaster DESC LIMIT 1)
 SELECT uid, mid, forecaster, like_pred IS NOT NULL AS has_forecast,
-       concat(uid, chr(9), mid, chr(9), concat_ws(',', {each("coalesce({t}_pred, 0)")})) AS line_text
+       concat(uid, chr(9), mid, chr(9),
+              concat_ws(',', {each("coalesce({t}_pred, 0)")})) AS line_text
 FROM (FROM unlabeled_posts, winner) LEFT JOIN forecasts USING (forecaster, uid, mid)"""

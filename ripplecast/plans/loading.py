@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ripplecast.operators.diagnostics import repeated_post_ids
 from ripplecast.operators.folds import stack_folds, store_folds, summarize_folds
 from ripplecast.operators.history import PostHistory
-from ripplecast.operators.limits import first_posts, sample_by_author
+from ripplecast.operators.sampling import sample_by_author
 from ripplecast.schema import LABELED_COLUMNS, POST_KEY
 from ripplecast.sources.ingest import load_labeled_files, load_quoted_files, load_unlabeled_files
 from ripplecast.sources.lines import read_deliveries
+from ripplecast.sources.positions import first_per_group
 from ripplecast.sources.records import accepted_posts, audit_files, parse_lines
-from ripplecast.sources.storage import new_work_folder
 from ripplecast.sources.tables import read_table, table_path
+from ripplecast.storage import new_work_folder
 
 
 def ingest_labeled_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def audit_labeled_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def head_posts(spark: SparkSession, data_dir: str, limit: int = 400) -> DataFrame:
     """A preview of each delivery: its first valid posts, counted across its shards."""
     lines = read_deliveries(spark, table_path(data_dir, "labeled_lines"))
-    first = first_posts(accepted_posts(parse_lines(lines, LABELED_COLUMNS)), limit, ["folder"])
+    first = first_per_group(accepted_posts(parse_lines(lines, LABELED_COLUMNS)), limit, ["folder"])
     return first.select("folder", "post_no", "file_name", "line_no", *POST_KEY, "post_time")
 
 

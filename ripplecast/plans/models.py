@@ -8,8 +8,8 @@ from ripplecast.operators.features import feature_table
 from ripplecast.operators.folds import both_folds, fit_fold, split_by_time, stack_folds
 from ripplecast.operators.profiles import author_profiles
 from ripplecast.schema import COUNTS, POST_KEY, PREDICTIONS
-from ripplecast.sources.storage import new_work_folder
 from ripplecast.sources.tables import read_table
+from ripplecast.storage import new_work_folder
 
 
 def apply_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:

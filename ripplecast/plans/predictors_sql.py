@@ -43,7 +43,8 @@ SELECT uid, {PREDICTION_COLUMNS}, count(*) OVER (PARTITION BY uid) AS candidates
 FROM (SELECT DISTINCT uid, {each("{t}_count AS {t}_pred")} FROM labeled_posts)
 JOIN labeled_posts USING (uid)
 GROUP BY uid, {PREDICTION_COLUMNS}
-QUALIFY row_number() OVER (PARTITION BY uid ORDER BY passed_weight DESC, {PREDICTION_COLUMNS}) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY uid ORDER BY passed_weight DESC, {PREDICTION_COLUMNS}) = 1"""
 
 COMPARE_CANDIDATES = f"WITH {holdout()} FROM scores"
 
@@ -83,11 +84,13 @@ predicted AS (
     FROM validation LEFT JOIN recent USING (month_start, uid))
 SELECT month_start, model, {POST_TALLIES}, {INDICATOR},
        row_number() OVER (
-           PARTITION BY month_start ORDER BY indicator_precision DESC, model DESC) = 1 AS is_selected
+           PARTITION BY month_start ORDER BY indicator_precision DESC, model DESC
+       ) = 1 AS is_selected
 FROM predicted GROUP BY month_start, model"""
 
 BACKTEST_DAILY_REFRESH = f"""
-WITH scored AS (SELECT *, post_time::DATE AS post_date FROM labeled_posts WHERE post_time >= {CUTOFF}),
+WITH scored AS (
+    SELECT *, post_time::DATE AS post_date FROM labeled_posts WHERE post_time >= {CUTOFF}),
 nightly AS (
     SELECT uid, post_date, {SORTED_COUNTS}
     FROM (SELECT DISTINCT uid, post_date FROM scored) JOIN labeled_posts USING (uid)
@@ -109,7 +112,8 @@ trials AS (
     SELECT *, {scaled_quantiles("(quantile_pct / 100::DOUBLE)")}
     FROM (FROM validation, levels, lengths) LEFT JOIN windows USING (uid, recent_days))
 SELECT quantile_pct, recent_days, {PASSED_POSTS}, {INDICATOR},
-       row_number() OVER (ORDER BY indicator_precision DESC, quantile_pct, recent_days)::INT AS place
+       row_number() OVER (
+           ORDER BY indicator_precision DESC, quantile_pct, recent_days)::INT AS place
 FROM trials GROUP BY quantile_pct, recent_days"""
 
 TUNE_SCALE_FACTORS = f"""

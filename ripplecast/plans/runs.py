@@ -8,8 +8,8 @@ from ripplecast.operators.predictors import HISTORY_CANDIDATES, candidate_column
 from ripplecast.operators.scoring import SCORES
 from ripplecast.schema import COUNTS, POST_KEY, PREDICTIONS
 from ripplecast.sources.reports import read_report
-from ripplecast.sources.storage import new_work_folder
 from ripplecast.sources.tables import read_table, table_path
+from ripplecast.storage import new_work_folder
 
 TRIAL_OPTIONS = RunOptions(max_labeled_rows=200_000, max_unlabeled_rows=50_000)
 _FOLD_SIZES = ["train_rows", "validation_rows", "predict_rows"]

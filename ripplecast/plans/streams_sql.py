@@ -25,7 +25,8 @@ STREAM_LATEST_COUNTS = f"""
 WITH {CURRENT_REPORTS}
 SELECT uid, mid, feed_id, counted_at, post_time, {COUNT_COLUMNS}, sent AS reports
 FROM reports
-JOIN (SELECT uid, mid, count(DISTINCT feed_id) AS sent FROM post_feed GROUP BY ALL) USING (uid, mid)"""
+JOIN (SELECT uid, mid, count(DISTINCT feed_id) AS sent FROM post_feed GROUP BY ALL)
+    USING (uid, mid)"""
 
 STREAM_DAILY_ENGAGEMENT = f"""
 WITH {CURRENT_REPORTS}

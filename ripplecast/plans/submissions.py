@@ -8,8 +8,8 @@ from ripplecast.operators.submissions import (
     submission_differences,
 )
 from ripplecast.sources.results import publish_results
-from ripplecast.sources.storage import checkpoint, new_work_folder
 from ripplecast.sources.tables import read_table
+from ripplecast.storage import checkpoint, new_work_folder
 
 
 def validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,9 @@ def char_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_text_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's text as a sparse unit vector of hashed n-grams."""
-    posts = read_table(spark, data_dir, "labeled_posts")
-    return with_text_vectors(posts.select(*POST_KEY, "content"))
+    arrays = ["buckets", "bucket_counts", "bucket_values"]
+    hashed = with_text_vectors(read_table(spark, data_dir, "labeled_posts"))
+    return hashed.select(*POST_KEY, "content", "gram_count", "distinct_grams", *arrays)
 
 
 def approx_frequent_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:

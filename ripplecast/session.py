@@ -9,7 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark reports average block sizes, which would hide that skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # For tables whose size has been measured. Estimates keep Spark's lower default.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     # Outputs have at most three partitions (folds, or accepted and rejected): no need to sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

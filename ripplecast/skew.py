@@ -1,26 +1,37 @@
 """Joins and repartitioning that stay balanced when one key holds a third of the rows."""
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from ripplecast.sources.storage import Storage, checkpoint_and_measure
+from ripplecast.storage import Storage, checkpoint_and_measure, local_rows
 
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 100_000
 # A key that is not among this many hottest holds under 0.01% of the rows and needs no salt.
 MAX_HOT_KEYS = 10_000
 
+# Spark's broadcast limits for estimated and for measured sizes. The second defaults to the first.
+_ESTIMATED_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+# How many rows per salt the search for hot keys looks at. Salts decide where rows go, not whether.
+_PROBES_PER_SALT = 100
+_MIN_TASK_BYTES = 128 * 1024
+_BATCHES_PER_MERGE = 64
+
 
 class LookupTable:
     """A table with one row per key, computed once and then attached to any number of rows.
 
-    Its size is measured while it is checkpointed. It is broadcast only if it fits under
-    ``spark.sql.autoBroadcastJoinThreshold``; otherwise the join shuffles, with hot keys salted.
+    Its size is measured while it is checkpointed. It is broadcast only if it fits under the
+    session's broadcast threshold; otherwise the join shuffles, with hot keys salted.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str] = ("uid",)):
@@ -29,28 +40,46 @@ class LookupTable:
             table, rows=F.count("*"), bytes=F.sum(_row_bytes(table.schema))
         )
         self.row_count = size["rows"]
-        limit = byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-        self.fits_broadcast = (size["bytes"] or 0) <= limit
+        spark = table.sparkSession
+        limit = _MEASURED_LIMIT if spark.conf.get(_MEASURED_LIMIT, None) else _ESTIMATED_LIMIT
+        self.fits_broadcast = (size["bytes"] or 0) <= _byte_setting(spark, limit)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Joins ``rows`` to the table; ``how`` is left, inner, left_semi or left_anti."""
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        return salted_join(rows, self.table, self.keys, how)
+        return salted_join(rows, self.table.hint("merge"), self.keys, how)
+
+
+def balanced_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join of ``rows``, whose keys may be hot, with a table of a few rows per key.
+
+    A table that Spark reckons small enough to broadcast is left to Spark, as ``rows`` then stay
+    where they are. Any other goes through :func:`salted_join`.
+    """
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(estimate)) <= _byte_setting(table.sparkSession, _ESTIMATED_LIMIT):
+        return rows.join(table, list(keys), how)
+    return salted_join(rows, table, keys, how)
 
 
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    how: str = "left",
+    how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """An equi-join that splits each hot key of ``rows`` over many tasks.
+    """A shuffle join that splits each hot key of ``rows``, null included, over many tasks.
 
-    Only the rows of ``table`` with a hot key are copied, once per salt. Null keys are split too.
+    Only the rows of ``table`` with a hot key are copied, once per salt. Finding those keys takes
+    one pass over the key columns of ``rows``, right away.
     """
     hot = _hot_keys(rows, keys, rows_per_salt)
+    if hot is None:
+        return rows.join(table, list(keys), how)
     copied = (
         _with_salt_count(table, hot, keys)
         .withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1))"))
@@ -64,14 +93,32 @@ def shuffle_rows(
 ) -> DataFrame:
     """Deals rows to even partitions in a pseudo-random order that follows from ``keys``.
 
-    The deal does not depend on how the input is laid out, except that a key with over
-    ``rows_per_salt`` rows is split.
+    The deal does not depend on how the input is laid out, except that a key with about
+    ``rows_per_salt`` rows or more is split.
     """
+    hot = _hot_keys(rows, keys, rows_per_salt)
+    salted = rows.withColumn("_salt", F.expr("0L")) if hot is None else _with_salt(rows, hot, keys)
     place = F.xxhash64(*keys, "_salt")
-    salted = _with_salt(rows, _hot_keys(rows, keys, rows_per_salt), keys)
     return salted.repartition(partitions, place).sortWithinPartitions(place).drop("_salt")
 
 
+def merge_copies(rows: DataFrame) -> DataFrame:
+    """Merges equal rows within each task into one with their number of ``copies``.
+
+    This is the map side of an aggregation alone. It needs neither shuffle nor state, so a stream
+    can do it ahead of a join.
+    """
+    columns = rows.columns
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, _BATCHES_PER_MERGE)):
+            groups = pa.Table.from_batches(held).group_by(columns, use_threads=False)
+            counted = groups.aggregate([([], "count_all")])
+            yield from counted.rename_columns([*columns, "copies"]).to_batches()
+
+    return rows.mapInArrow(merge, StructType(list(rows.schema)).add("copies", "long"))
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Repartitions a source that is too small to give every core a split, before heavy row work.
 
@@ -80,12 +127,13 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = rows.inputFiles()
-    if not 0 < len(files) < cores:
+    if len(files) >= cores:
         return rows
     size = sum(Storage(spark, path).size(path) for path in map(unquote, files))
-    if size > cores * byte_setting(spark, "spark.sql.files.maxPartitionBytes"):
+    if size > cores * _byte_setting(spark, "spark.sql.files.maxPartitionBytes"):
         return rows
-    return rows.repartition(cores)
+    tasks = min(cores, math.ceil(size / _MIN_TASK_BYTES))
+    return rows.repartition(tasks) if tasks > len(files) else rows
 
 
 def task_count(spark: SparkSession) -> int:
@@ -94,7 +142,7 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def byte_setting(spark: SparkSession, name: str) -> int:
+def _byte_setting(spark: SparkSession, name: str) -> int:
     """A size setting such as ``64m`` or ``-1``, in bytes."""
     setting = spark.conf.get(name).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
@@ -112,15 +160,22 @@ def _row_bytes(schema: StructType) -> Column:
     return F.expr(" + ".join(sizes))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame | None:
     """The hash of each hot key and its number of salts: at most ``MAX_HOT_KEYS`` pairs of longs."""
-    return F.broadcast(
-        rows.groupBy(F.xxhash64(*keys).alias("_key"))
-        .agg(F.expr(f"least(ceil(count(*) / {rows_per_salt}), {MAX_SALTS}) AS _salts"))
+    share = min(_PROBES_PER_SALT / rows_per_salt, 1.0)
+    salts = F.least(F.ceil(F.count("*") / (share * rows_per_salt)), F.lit(MAX_SALTS))
+    hottest = (
+        rows.select(*keys)
+        .sample(share, seed=0)
+        .groupBy(F.xxhash64(*keys).alias("_key"))
+        .agg(salts.alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), "_key")
-        .limit(MAX_HOT_KEYS)
+        .take(MAX_HOT_KEYS)
     )
+    if not hottest:
+        return None
+    return F.broadcast(local_rows(rows.sparkSession, hottest, "_key bigint, _salts bigint"))
 
 
 def _with_salt_count(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -132,6 +187,6 @@ def _with_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFram
     # The input partition spreads even identical rows. Unlike a random number, it is the same when
     # a lost task runs again.
     identity = ["mid"] if "mid" in rows.columns else rows.columns
-    spread = F.xxhash64(F.spark_partition_id(), *identity)
+    spread = F.xxhash64(*identity) % MAX_SALTS + F.spark_partition_id()
     counted = _with_salt_count(rows, hot, keys)
     return counted.withColumn("_salt", F.pmod(spread, "_salts")).drop("_salts")

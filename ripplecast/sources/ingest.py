@@ -9,10 +9,12 @@ from pyspark.sql.types import StructType
 
 from ripplecast.functions.calendar import calendar_parts
 from ripplecast.schema import LABELED_COLUMNS, UNLABELED_COLUMNS
-from ripplecast.sources.lines import WHOLE_FILE, position_columns, read_deliveries, read_lines
-from ripplecast.sources.records import parse_lines, parse_quoted_files
-from ripplecast.sources.storage import observe
+from ripplecast.skew import use_all_cores
+from ripplecast.sources.lines import WHOLE_FILE, read_deliveries, read_lines
+from ripplecast.sources.positions import position_columns, up_to_row
+from ripplecast.sources.records import accepted_posts, parse_lines, parse_quoted_files
 from ripplecast.sources.versions import Version, VersionedFolder
+from ripplecast.storage import observe
 
 
 class RejectedRecordsError(ValueError):
@@ -32,18 +34,26 @@ def load_labeled_files(
     path: str,
     output_dir: str,
     strict: bool = False,
+    max_posts: int | None = None,
     whole_file: str = WHOLE_FILE,
 ) -> Load:
-    """Loads delivery folders of labeled posts, whole or sharded, into one table."""
-    records = parse_lines(read_deliveries(spark, path, whole_file), LABELED_COLUMNS)
+    """Loads delivery folders of labeled posts, whole or sharded, into one table.
+
+    With ``max_posts`` the load ends at that many valid posts, counted in file order.
+    """
+    records = _parse(read_deliveries(spark, path, whole_file), LABELED_COLUMNS, max_posts)
     return store_records(records, output_dir, strict)
 
 
 def load_unlabeled_files(
-    spark: SparkSession, path: str, output_dir: str, strict: bool = False
+    spark: SparkSession,
+    path: str,
+    output_dir: str,
+    strict: bool = False,
+    max_posts: int | None = None,
 ) -> Load:
     """Loads files of posts to predict, adding the calendar parts of their times."""
-    records = parse_lines(read_lines(spark, path), UNLABELED_COLUMNS)
+    records = _parse(read_lines(spark, path), UNLABELED_COLUMNS, max_posts)
     return store_records(records.withColumns(calendar_parts()), output_dir, strict)
 
 
@@ -54,7 +64,7 @@ def load_quoted_files(
     columns: Sequence[str] = LABELED_COLUMNS,
 ) -> Load:
     """Loads whole files in the quoted dialect, as ``read_whole_files`` gives them."""
-    return store_records(parse_quoted_files(files, columns), output_dir, strict)
+    return store_records(parse_quoted_files(use_all_cores(files), columns), output_dir, strict)
 
 
 def store_records(records: DataFrame, output_dir: str, strict: bool = False) -> Load:
@@ -93,3 +103,19 @@ def read_load(spark: SparkSession, paths: Sequence[str], schema: StructType) ->
         posts=stored.where("reason IS NULL").drop("reason", "line_text"),
         quarantine=rejected.select(*position_columns(stored), "line_text", "reason"),
     )
+
+
+def _parse(lines: DataFrame, columns: Sequence[str], max_posts: int | None) -> DataFrame:
+    """The records up to the ``max_posts``-th valid one, found in a growing share of the lines."""
+    if max_posts is None:
+        return parse_lines(lines, columns)
+    asked = 2 * max_posts
+    while True:
+        leading = up_to_row(lines, asked)
+        records = parse_lines(lines if leading is None else lines.where(leading), columns)
+        kept = up_to_row(accepted_posts(records), max_posts)
+        if kept is not None:
+            return records.where(kept)
+        if leading is None:
+            return records
+        asked *= 4

@@ -8,18 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ripplecast.operators.skew import LookupTable
-from ripplecast.sources.storage import Storage, escape_glob, stage
+from ripplecast.skew import LookupTable
+from ripplecast.sources.positions import FILE_COLUMNS
 from ripplecast.sources.tables import TABLE_SCHEMAS, is_table
+from ripplecast.storage import Storage, escape_glob, stage
 
 WHOLE_FILE = "labeled.txt"
-FILE_COLUMNS = ["folder", "file_name"]
-POSITION_COLUMNS = [*FILE_COLUMNS, "line_no"]
-
-
-def position_columns(rows: DataFrame) -> list[str]:
-    """The columns that order ``rows`` as their files did; none if they come from no files."""
-    return [name for name in POSITION_COLUMNS if name in rows.columns]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -81,7 +75,7 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def located_lines(text: DataFrame) -> DataFrame:
-    """Gives the rows of a text scan, batch or streaming, their file and the offset of their split."""
+    """Gives the rows of a text scan, batch or streaming, their file and their split's offset."""
     path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
     return text.select(
         F.regexp_extract(path, "(.*)/", 1).alias("folder"),

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from ripplecast.functions.fields import parse_count, parse_text, parse_time
 from ripplecast.functions.text import text_or_empty
 from ripplecast.schema import COUNTS, LABELED_COLUMNS
-from ripplecast.sources.lines import FILE_COLUMNS, WHOLE_FILE, mark_chosen_files
+from ripplecast.sources.lines import WHOLE_FILE, mark_chosen_files
+from ripplecast.sources.positions import FILE_COLUMNS
 
 # A record gets the first of these that applies.
 REASONS = ["empty", "unclosed_quote", "long", "bad_count", "bad_time"]

@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ripplecast.sources.storage import Storage
+from ripplecast.storage import Storage
 
 REPORT_SCHEMA = """
     train_rows bigint, validation_rows bigint, predict_rows bigint,

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplecast.schema import POST_KEY, PREDICTIONS
-from ripplecast.sources.lines import position_columns, read_lines
-from ripplecast.sources.storage import observe
+from ripplecast.sources.lines import read_lines
+from ripplecast.sources.positions import position_columns
 from ripplecast.sources.versions import VersionedFolder
+from ripplecast.storage import observe
 
 _WELL_FORMED = r"\A[^\t]++\t[^\t]++\t\d{1,9},\d{1,9},\d{1,9}\z"
 
@@ -56,11 +57,18 @@ def read_submissions(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame
 
 def parse_result_lines(lines: DataFrame) -> DataFrame:
     """Adds ``is_well_formed``, the ids and the predictions; a malformed line gets nulls."""
-    ids = {name: f"split_part(line_text, '\\t', {at})" for at, name in enumerate(POST_KEY, 1)}
-    numbers = {
-        name: f"try_cast(split_part(substring_index(line_text, '\\t', -1), ',', {at}) AS int)"
-        for at, name in enumerate(PREDICTIONS, 1)
-    }
+    uid, mid, numbers = _three_parts("line_text", "\\t")
+    fields = zip([*POST_KEY, *PREDICTIONS], [uid, mid, *map(_as_int, _three_parts(numbers, ","))])
     return lines.withColumn("is_well_formed", F.col("line_text").rlike(_WELL_FORMED)).withColumns(
-        {name: F.expr(f"if(is_well_formed, {cut}, NULL)") for name, cut in (ids | numbers).items()}
+        {name: F.expr(f"if(is_well_formed, {field}, NULL)") for name, field in fields}
     )
+
+
+def _three_parts(text: str, separator: str) -> list[str]:
+    # Several times faster than split_part, which compiles a pattern for every row.
+    first, first_two, last = (f"substring_index({text}, '{separator}', {n})" for n in (1, 2, -1))
+    return [first, f"substring_index({first_two}, '{separator}', -1)", last]
+
+
+def _as_int(text: str) -> str:
+    return f"try_cast({text} AS int)"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ripplecast.sources.storage import Storage
+from ripplecast.storage import Storage
 
 _COUNTS = "forward_count int, comment_count int, like_count int"
 _LINE = "file_name string, line_no bigint, line_text string"

@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from ripplecast.sources.storage import Storage, escape_glob
+from ripplecast.storage import Storage, escape_glob
 
 COMMIT_FILE = "_COMMIT.json"
 _DIGITS = 8

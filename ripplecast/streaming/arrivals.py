@@ -9,8 +9,8 @@ from ripplecast.operators.predictors import (
     predict_by_author,
     quantile_predictions,
 )
-from ripplecast.operators.skew import LookupTable
 from ripplecast.schema import POST_KEY, PREDICTIONS, UNLABELED_COLUMNS
+from ripplecast.skew import LookupTable
 from ripplecast.sources.ingest import Load, read_load, write_records
 from ripplecast.sources.lines import located_lines, number_lines
 from ripplecast.sources.records import parse_lines

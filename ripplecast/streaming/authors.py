@@ -1,21 +1,22 @@
 """Jobs that keep per-author tables current as labeled posts arrive."""
 
-from datetime import datetime, timedelta
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ripplecast.functions.calendar import wall_clock
+from ripplecast.operators.folds import is_recent
 from ripplecast.operators.predictors import DEFAULT_RULE, QuantileRule, quantile_predictions
 from ripplecast.operators.profiles import MEASURES, authored
-from ripplecast.operators.skew import LookupTable
 from ripplecast.schema import COUNTS, PREDICTIONS, TARGETS
-from ripplecast.sources.storage import observe
+from ripplecast.skew import LookupTable
 from ripplecast.sources.versions import VersionedFolder
+from ripplecast.storage import observe
 from ripplecast.streaming.runner import UpsertJob, holds_batch
 
 # The end of a log without posts. Times are noted as ISO text, which sorts as they do.
-_BEFORE_ALL = "0100-01-01 00:00:00"
+_BEFORE_ALL = "0001-01-01 00:00:00"
 
 
 class AuthorProfiles(UpsertJob):
@@ -28,34 +29,35 @@ class AuthorProfiles(UpsertJob):
     keys = ["uid"]
 
     def transform(self, posts: DataFrame) -> DataFrame:
-        return (
-            authored(posts)
-            .groupBy("uid")
-            .agg(
-                F.count("*").alias("uid_post_count"),
-                *[F.avg(column).alias(f"uid_{name}_mean") for name, column in MEASURES.items()],
-                *[F.median(column).alias(f"uid_{name}_median") for name, column in MEASURES.items()],
-                *[F.max(MEASURES[name]).alias(f"uid_{name}_max") for name in TARGETS],
-                F.expr("count_if(total > 0) / count(*) AS uid_nonzero_rate"),
-            )
-        )
+        statistics = [
+            F.count("*").alias("uid_post_count"),
+            *[F.avg(column).alias(f"uid_{name}_mean") for name, column in MEASURES.items()],
+            *[F.median(column).alias(f"uid_{name}_median") for name, column in MEASURES.items()],
+            *[F.max(MEASURES[name]).alias(f"uid_{name}_max") for name in TARGETS],
+            F.expr("count_if(total > 0) / count(*) AS uid_nonzero_rate"),
+        ]
+        return authored(posts).groupBy("uid").agg(*statistics)
 
 
 class RecentQuantiles(UpsertJob):
     """Each author's recent-quantile prediction, as the window follows the latest post of all.
 
-    The window also moves for silent authors, which keyed state would not notice. So posts are kept
-    in a log with one version per micro-batch, and versions that have left the window are no longer
-    read. Only authors who gain or lose a post are recomputed; one who has none left is removed.
+    The window also moves for silent authors, which keyed state would not notice, and one author's
+    window may be too large for a state row. So posts are kept in a log that gains a part with each
+    micro-batch. Once it has ``max_parts`` they are merged, without the posts that have expired.
+    Only authors who gain or lose a post are recomputed; one who has none left is removed.
     """
 
     keys = ["uid"]
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, root: str, rule: QuantileRule = DEFAULT_RULE):
+    def __init__(
+        self, spark: SparkSession, root: str, rule: QuantileRule = DEFAULT_RULE, max_parts: int = 16
+    ):
         super().__init__(spark, root)
         self.log = VersionedFolder(spark, f"{root}/log")
         self._rule = rule
+        self._max_parts = max_parts
 
     def transform(self, posts: DataFrame) -> DataFrame:
         return posts.where("post_time IS NOT NULL").select("uid", "post_time", *COUNTS)
@@ -63,32 +65,36 @@ class RecentQuantiles(UpsertJob):
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         if not holds_batch(self.log, batch_id):
             self._append_to_log(batch, batch_id)
-        version = self.log.current()
-        ends = version.notes["ends"]
-        earlier_end = max([_BEFORE_ALL, *(end for name, end in ends.items() if name != version.name)])
-        end = max(ends.values())
-
-        reader = self.spark.read.schema(batch.schema)
-        logged = reader.parquet(*[f"{self.log.root}/{name}" for name in ends])
-        time = F.col("post_time")
-        left_window = (time >= wall_clock(self._start(earlier_end))) & (time < wall_clock(self._start(end)))
-        touched = reader.parquet(version.path).unionByName(logged.where(left_window))
-        authors = LookupTable(touched.select("uid").dropna().distinct())
-
-        current = quantile_predictions(authors.attach(logged, "left_semi"), self._rule, end)
-        changes = authors.table.join(current, "uid", "left").select("uid", "recent_posts", *PREDICTIONS)
-        self.table.upsert(changes, delete_where=F.isnull("recent_posts"), batch_id=batch_id)
+        notes, days = self.log.current().notes, self._rule.recent_days
+        logged = self._read_log(notes["parts"], batch.schema)
+        was_inside, is_inside = (is_recent(days, notes[end]) for end in ("previous_end", "end"))
+
+        entered = self._read_log(notes["parts"][-1:], batch.schema).where(is_inside)
+        expired = logged.where(was_inside & ~is_inside)
+        authors = LookupTable(entered.unionByName(expired).select("uid").dropna().distinct())
+
+        theirs = authors.attach(logged, "left_semi")
+        current = quantile_predictions(theirs, self._rule, notes["end"])
+        self.table.upsert(
+            authors.table.join(current, "uid", "left").select("uid", "recent_posts", *PREDICTIONS),
+            delete_where=F.isnull("recent_posts"),
+            batch_id=batch_id,
+        )
 
     def _append_to_log(self, batch: DataFrame, batch_id: int) -> None:
-        """Notes the latest time of the new version, and of each that was in the window before."""
         before = self.log.latest()
-        ends = before.notes["ends"] if before else {}
-        start = self._start(max(ends.values(), default=_BEFORE_ALL))
-        with self.log.publish(batch_id=batch_id) as version:
-            observed, observation = observe(batch, end=F.max("post_time").cast("string"))
-            observed.write.parquet(version.path)
-            live = {name: end for name, end in ends.items() if datetime.fromisoformat(end) >= start}
-            version.notes["ends"] = {**live, version.name: observation.get["end"] or _BEFORE_ALL}
-
-    def _start(self, end: str) -> datetime:
-        return datetime.fromisoformat(end) - timedelta(days=self._rule.recent_days)
+        parts, end = (before.notes["parts"], before.notes["end"]) if before else ([], _BEFORE_ALL)
+        with self.log.publish(batch_id=batch_id, previous_end=end) as version:
+            if len(parts) >= self._max_parts:
+                is_inside = is_recent(self._rule.recent_days, end)
+                earlier = self._read_log(parts, batch.schema).where(is_inside)
+                earlier.write.parquet(f"{version.path}/earlier")
+                parts = [f"{version.name}/earlier"]
+            observed, latest = observe(batch, time=F.max("post_time").cast("string"))
+            observed.write.parquet(f"{version.path}/new")
+            version.notes["parts"] = [*parts, f"{version.name}/new"]
+            version.notes["end"] = max(end, latest.get["time"] or end)
+
+    def _read_log(self, parts: Sequence[str], schema: StructType) -> DataFrame:
+        paths = [f"{self.log.root}/{part}" for part in parts]
+        return self.spark.read.schema(schema).parquet(*paths)

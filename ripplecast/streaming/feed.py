@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ripplecast.functions.counts import total_interactions
 from ripplecast.operators.alignment import identified
 from ripplecast.operators.history import current_report, current_reports
-from ripplecast.operators.skew import LookupTable
 from ripplecast.schema import COUNTS, POST_KEY, TARGETS
+from ripplecast.skew import LookupTable
 from ripplecast.sources.keyed_table import KeyedTable
 from ripplecast.sources.versions import VersionedFolder
 from ripplecast.streaming.runner import UpsertJob, holds_batch

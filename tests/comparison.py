@@ -31,7 +31,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     for name in actual.column_names:
         if actual[name].equals(expected[name]):
             continue
-        for at, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+        pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
+        for at, (got, wanted) in enumerate(pairs):
             is_close = (
                 name in floating
                 and None not in (got, wanted)

@@ -6,8 +6,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ripplecast.sources.storage import local_rows
 from ripplecast.sources.tables import TABLE_SCHEMAS
+from ripplecast.storage import local_rows
 
 
 def labeled(spark: SparkSession, *posts: tuple) -> DataFrame:

@@ -4,18 +4,17 @@ import math
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from ripplecast.operators.features import feature_table
 from ripplecast.operators.folds import fit_fold, recent_window
-from ripplecast.operators.limits import sample_by_author
 from ripplecast.operators.predictors import mean_predictions, quantile_predictions
 from ripplecast.operators.profiles import author_profiles, author_quantiles, point_in_time_profiles
+from ripplecast.operators.sampling import sample_by_author
 from ripplecast.plans.authors import approx_author_quantiles
 from ripplecast.plans.loading import sample_authors
 from ripplecast.schema import COUNTS, LABELED_COLUMNS, NUMERIC_FEATURES, PREDICTIONS
-from ripplecast.sources.storage import local_rows
 from ripplecast.sources.tables import read_table
+from ripplecast.storage import local_rows
 from tests import brute_force
 from tests.golden import HISTORY
 from tests.rows import bag, dicts, labeled, unlabeled

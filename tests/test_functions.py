@@ -13,7 +13,7 @@ from ripplecast.functions.calendar import calendar_parts
 from ripplecast.functions.metric import DEFAULT_METRIC
 from ripplecast.operators.scoring import score, weighted_precision
 from ripplecast.schema import COUNTS, PREDICTIONS
-from ripplecast.sources.storage import local_rows
+from ripplecast.storage import local_rows
 from tests import brute_force
 from tests.awkward import LARGEST
 from tests.rows import dicts
@@ -82,7 +82,7 @@ def test_calendar_parts_follow_the_wall_clock(spark):
     ],
 )
 def test_text_counts(evaluate, column, content, expected):
-    found = evaluate(lambda x: text.text_counts(x)[column], [content, "", None], "string")
+    found = evaluate(lambda _: text.text_counts("x")[column], [content, "", None], "string")
     assert found == [expected, 0, 0]
 
 

@@ -18,8 +18,8 @@ from ripplecast.operators.predictors import candidate_columns
 from ripplecast.operators.profiles import author_profiles
 from ripplecast.plans import models, runs
 from ripplecast.schema import COUNTS, NUMERIC_FEATURES, POST_KEY, PREDICTIONS, TARGETS
-from ripplecast.sources.storage import local_rows
 from ripplecast.sources.tables import TABLE_SCHEMAS, read_table
+from ripplecast.storage import local_rows
 from tests import brute_force
 from tests.rows import bag, dicts, labeled
 
@@ -35,7 +35,8 @@ def _weights(rows):
 
 
 def _mean_loss(rows, target, scores, loss=_huber):
-    return np.mean(_weights(rows) * loss(scores - np.log1p(rows[f"{target}_count"].to_numpy(float))))
+    labels = np.log1p(rows[f"{target}_count"].to_numpy(float))
+    return np.mean(_weights(rows) * loss(scores - labels))
 
 
 def _constant_loss(rows, target, loss=_huber):
@@ -75,7 +76,8 @@ def fit_rows(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("scale", "folds"), [("sf0.001", ["fit"]), ("sf0.01", ["fit"]), ("sf0.1", ["fit", "validation"])]
+    ("scale", "folds"),
+    [("sf0.001", ["fit"]), ("sf0.01", ["fit"]), ("sf0.1", ["fit", "validation"])],
 )
 def test_the_regressors_clearly_beat_the_best_constant(spark, tables_root, scale, folds):
     scored = models.fit_huber_regressors(spark, f"{tables_root}/{scale}").toArrow().to_pandas()

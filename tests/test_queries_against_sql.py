@@ -56,12 +56,15 @@ def test_on_awkward_tables(spark, awkward_dir, configure, name):
 )
 def test_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, configure, name):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.autoBroadcastJoinThreshold", -1)
     _check(spark, name, awkward_dir)
 
 
 @pytest.fixture(scope="module")
 def history_only_dir(awkward_tables, tmp_path_factory):
-    kept = {name: rows if name.startswith("labeled") else [] for name, rows in awkward_tables.items()}
+    kept = {
+        name: rows if name.startswith("labeled") else [] for name, rows in awkward_tables.items()
+    }
     return awkward.write_tables(kept, tmp_path_factory.mktemp("history-only"))
 
 

@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from ripplecast.operators.limits import first_posts
 from ripplecast.operators.submissions import check_submissions, final_predictions
 from ripplecast.schema import LABELED_COLUMNS, POST_KEY, PREDICTIONS
 from ripplecast.sources.ingest import (
@@ -16,6 +15,7 @@ from ripplecast.sources.ingest import (
     load_unlabeled_files,
 )
 from ripplecast.sources.lines import read_deliveries, read_lines, read_whole_files
+from ripplecast.sources.positions import first_per_group, up_to_row
 from ripplecast.sources.results import publish_results, read_submissions
 from ripplecast.sources.tables import table_path
 from ripplecast.sources.versions import VersionedFolder
@@ -40,7 +40,8 @@ def test_text_files_load_like_the_line_table_captured_from_them(
     for path, lines in files.items():
         _write(path, *lines)
     from_files = load_labeled_files(spark, f"{tmp_path}/in/*", f"{tmp_path}/a")
-    from_table = load_labeled_files(spark, table_path(awkward_dir, "labeled_lines"), f"{tmp_path}/b")
+    line_table = table_path(awkward_dir, "labeled_lines")
+    from_table = load_labeled_files(spark, line_table, f"{tmp_path}/b")
     for actual, expected in [
         (from_files.posts, from_table.posts),
         (from_files.quarantine, from_table.quarantine),
@@ -134,7 +135,19 @@ def test_first_posts_follow_file_order(spark, limit, per):
     expected = Counter(
         (*post, number) for group in groups.values() for number, post in enumerate(group[:limit], 1)
     )
-    assert bag(first_posts(posts.repartition(5), limit, per)) == expected
+    assert bag(first_per_group(posts.repartition(5), limit, per)) == expected
+    if not per:
+        kept = up_to_row(posts.repartition(5), limit)
+        assert bag(posts if kept is None else posts.where(kept)) == Counter(r[:3] for r in expected)
+
+
+@pytest.mark.parametrize(("max_posts", "last_line"), [(0, 0), (1, 1), (2, 31), (3, 32), (9, 33)])
+def test_a_capped_load_ends_at_its_last_post(spark, tmp_path, max_posts, last_line):
+    _write(tmp_path / "labeled.txt", GOOD_LINE, *["bad"] * 29, GOOD_LINE, GOOD_LINE, "bad")
+    load = load_labeled_files(spark, str(tmp_path), f"{tmp_path}/out", max_posts=max_posts)
+    assert load.posts.count() == min(max_posts, 3)
+    seen = bag(load.posts, "line_no") + bag(load.quarantine, "line_no")
+    assert seen == Counter((number,) for number in range(1, last_line + 1))
 
 
 def test_result_files_round_trip(spark, tmp_path):

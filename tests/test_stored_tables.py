@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from ripplecast.operators.history import PostHistory, ProfileStore
 from ripplecast.operators.profiles import author_profiles
 from ripplecast.sources.keyed_table import KeyedTable
-from ripplecast.sources.storage import Storage, local_rows, new_work_folder, shared_folder, stage
 from ripplecast.sources.tables import read_table
+from ripplecast.storage import Storage, local_rows, new_work_folder, shared_folder, stage
 from tests.rows import bag
 
 

@@ -9,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 from ripplecast.plans import streams_sql
 from ripplecast.schema import COUNTS
 from ripplecast.sources.results import result_line
-from ripplecast.sources.storage import Storage
 from ripplecast.sources.tables import stream_table, table_path
+from ripplecast.storage import Storage
 from ripplecast.streaming.arrivals import IngestPosts, PredictPosts, stream_text_files
 from ripplecast.streaming.authors import AuthorProfiles, RecentQuantiles
 from ripplecast.streaming.feed import DailyEngagement, LatestCounts
@@ -76,8 +76,9 @@ def _post(uid, month, day, count, **others):
     return {"uid": uid, "mid": "m", "post_time": time, **dict.fromkeys(COUNTS, count), **others}
 
 
-def test_the_window_moves_for_silent_authors_and_takes_late_posts(spark, tmp_path, deliver):
-    job = RecentQuantiles(spark, f"{tmp_path}/job")
+@pytest.mark.parametrize("max_parts", [2, 16])
+def test_the_window_moves_for_silent_authors_too(spark, tmp_path, deliver, max_parts):
+    job = RecentQuantiles(spark, f"{tmp_path}/job", max_parts=max_parts)
 
     def after(*posts):
         deliver("labeled_posts", list(posts))

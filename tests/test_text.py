@@ -22,11 +22,12 @@ from ripplecast.sources.tables import read_table
 from tests import brute_force
 from tests.rows import bag, dicts, labeled
 
-TEXTS = st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from("a\x00\U0010ffff")))
+EDGE_CHARACTERS = st.sampled_from("a\x00\U0010ffff\ufeff \t\x1f\u2028\u3000\u3001")
+TEXTS = st.lists(st.lists(st.characters(codec="utf-8") | EDGE_CHARACTERS).map("".join))
 
 
-def _runs(content):
-    return [content[at : at + size] for size in (2, 3) for at in range(len(content) - size + 1)]
+def _numbered_grams(texts):
+    return [(row, gram) for row, each in enumerate(texts) for gram in brute_force.grams(each)]
 
 
 @given(TEXTS)
@@ -35,21 +36,21 @@ def test_batch_counting_matches_slicing_each_text(texts):
     found = grams.count_grams(pa.array(texts, pa.string()))
     names = grams.gram_strings(found.codes).to_pylist()
     counted = {(row, names[gram]): n for row, gram, n in zip(found.row, found.gram, found.count)}
-    assert counted == Counter((row, gram) for row, each in enumerate(texts) for gram in _runs(each))
+    assert counted == Counter(_numbered_grams(texts))
 
 
 @given(TEXTS)
 @settings(database=None, deadline=None)
 def test_md5_buckets_match_hashing_each_gram(texts):
     found = grams.hash_texts(pa.array(texts, pa.string()), "md5")
-    expected = Counter(
-        (row, brute_force.md5_bucket(gram)) for row, each in enumerate(texts) for gram in _runs(each)
-    )
-    assert dict(zip(zip(found.row, found.bucket), found.count)) == expected
+    expected = Counter((row, brute_force.md5_bucket(gram)) for row, gram in _numbered_grams(texts))
+    rows = np.arange(len(texts)).repeat(found.sizes)
+    assert dict(zip(zip(rows, found.bucket), found.count)) == expected
 
 
 def test_the_default_hash_spreads_similar_grams_evenly():
-    pairs = [chr(0x4E00 + first) + chr(0x4E00 + second) for first in range(512) for second in range(512)]
+    ideographs = [chr(0x4E00 + at) for at in range(512)]
+    pairs = [first + second for first in ideographs for second in ideographs]
     loads = np.bincount(grams.hash_texts(pa.array(pairs)).bucket, minlength=TEXT_BUCKETS)
     assert loads.var() == pytest.approx(loads.mean(), rel=0.05)
 
