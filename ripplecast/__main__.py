@@ -1,17 +1,55 @@
-"""The forecast run from the command line: ``python -m ripplecast --help``."""
+"""The command line: ``python -m ripplecast --help``."""
 
 import argparse
 import json
 from collections.abc import Sequence
 
 from ripplecast.forecast import RunOptions, run_forecast_from_files
+from ripplecast.plans import all_queries
 from ripplecast.session import build_session
 from ripplecast.sources.lines import WHOLE_FILE
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Runs on delivered files and prints the report."""
-    given = _parser().parse_args(arguments)
+    """Carries out one command."""
+    parser = argparse.ArgumentParser(
+        prog="ripplecast", description="Analyze and forecast the engagement of posts."
+    )
+    parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    forecast = commands.add_parser("forecast", help="predict new posts from delivered files")
+    forecast.set_defaults(command=_forecast)
+    _add_forecast_arguments(forecast)
+
+    query = commands.add_parser("query", help="run a ready-made query on the standard tables")
+    query.set_defaults(command=_query)
+    query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
+    query.add_argument("tables", help="folder of the standard Parquet tables")
+    query.add_argument("output", nargs="?", help="new Parquet folder; without it, show a few rows")
+
+    commands.add_parser("list", help="describe the ready-made queries").set_defaults(command=_list)
+
+    given = parser.parse_args(arguments)
+    given.command(given)
+
+
+def _add_forecast_arguments(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
+    add("labeled", help="delivery folder of labeled posts, or a pattern of such folders")
+    add("unlabeled", help="file, folder or pattern of the posts to predict")
+    add("output", help="folder for the result, the report and quarantined lines")
+    add("--cutoff", required=True, help="where the validation fold starts, such as 2015-07-01")
+    add("--whole-file", default=WHOLE_FILE, help="name of the labeled file in a delivery")
+    add("--strict", action="store_true", help="fail on a bad line instead of quarantining it")
+    add("--text-model", action="store_true", help="also try a blend with the text regressors")
+    add("--seed", type=int, default=RunOptions.seed, help="seed of the text regressors")
+    add("--max-labeled-rows", type=int, help="trial run on the first labeled posts")
+    add("--max-unlabeled-rows", type=int, help="trial run on the first posts to predict")
+    add("--single-file", action="store_true", help="write the result as one part file")
+
+
+def _forecast(given: argparse.Namespace) -> None:
     options = RunOptions(
         text_model=given.text_model,
         seed=given.seed,
@@ -32,24 +70,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     print(json.dumps(run.report, ensure_ascii=False, indent=2))
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="ripplecast", description="Forecast the forwards, comments and likes of new posts."
-    )
-    add = parser.add_argument
-    add("labeled", help="delivery folder of labeled posts, or a pattern of such folders")
-    add("unlabeled", help="file, folder or pattern of the posts to predict")
-    add("output", help="folder for the result, the report and quarantined lines")
-    add("--cutoff", required=True, help="where the validation fold starts, such as 2015-07-01")
-    add("--whole-file", default=WHOLE_FILE, help="name of the labeled file in a delivery")
-    add("--strict", action="store_true", help="fail on a bad line instead of quarantining it")
-    add("--text-model", action="store_true", help="also try a blend with the text regressors")
-    add("--seed", type=int, default=RunOptions.seed, help="seed of the text regressors")
-    add("--max-labeled-rows", type=int, help="trial run on the first labeled posts")
-    add("--max-unlabeled-rows", type=int, help="trial run on the first posts to predict")
-    add("--single-file", action="store_true", help="write the result as one part file")
-    add("--master", help="Spark master, if spark-submit does not set it")
-    return parser
+def _query(given: argparse.Namespace) -> None:
+    result = all_queries()[given.name](build_session(given.master), given.tables)
+    if given.output:
+        result.write.parquet(given.output)
+    else:
+        result.show()
+
+
+def _list(_: argparse.Namespace) -> None:
+    for name, query in all_queries().items():
+        print(f"{name:32}{query.__doc__.splitlines()[0]}")
 
 
 if __name__ == "__main__":

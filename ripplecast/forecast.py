@@ -77,6 +77,11 @@ class ForecastRun:
         """The rows of the unlabeled posts, which the result holds."""
         return self.posts.where("fold = 'unlabeled'")
 
+    @property
+    def validation(self) -> DataFrame:
+        """The rows of the validation posts, which also have their true counts."""
+        return self.posts.where("fold = 'validation'")
+
 
 def run_forecast(
     labeled: DataFrame,

@@ -1,11 +1,12 @@
-"""Training rows packed into cached blocks of arrays, and sums over all of those blocks.
+"""Training rows packed into cached blocks of arrays, and aggregates over all of those blocks.
 
 Features are derived and hashed once. Each pass of a solver then copies raw bytes into its tasks,
-and only vectors the size of the model come back.
+and only arrays the size of the model come back.
 """
 
 import math
-from collections.abc import Callable, Iterator
+import pickle
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,16 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripplecast.functions.counts import engagement_weight, log_target
-from ripplecast.functions.grams import DEFAULT_GRAM_HASH, hash_texts, row_sums, sliced
+from ripplecast.functions.grams import DEFAULT_GRAM_HASH, hash_texts, sliced
 from ripplecast.functions.text import text_or_empty
-from ripplecast.models.loss import TYPICAL_CURVATURE, invert, penalties
 from ripplecast.operators.features import numeric_values
 from ripplecast.operators.folds import EmptyFoldError
-from ripplecast.schema import COUNTS, NUMERIC_FEATURES, TARGETS, TEXT_BUCKETS
+from ripplecast.schema import COUNTS, NUMERIC_FEATURES
 
 # The intercept's constant 1, then the numeric features.
 DENSE_WIDTH = 1 + len(NUMERIC_FEATURES)
-# How many partial sums meet in one place.
+# How many partial results meet in one place.
 FAN_IN = 16
 
 _STORED_TYPES = {
@@ -38,6 +38,7 @@ _STORED_TYPES = {
 }
 
 Batches = Iterator[pa.RecordBatch]
+Summary = tuple[np.ndarray, ...]
 
 
 class Block(NamedTuple):
@@ -51,26 +52,9 @@ class Block(NamedTuple):
     value: np.ndarray
 
 
-class Moments(NamedTuple):
-    """Weighted mean products of the features with each other and with the labels.
-
-    ``text`` holds the row sums of the text features' matrix, which bound it from above.
-    """
-
-    rows: int
-    dense: np.ndarray
-    labels: np.ndarray
-    text: np.ndarray
-
-    def inverse_curvature(self, penalty: float, columns: np.ndarray) -> np.ndarray:
-        """Roughly the inverse Hessian of the objective in some dense ``columns``."""
-        curvature = TYPICAL_CURVATURE * self.dense[np.ix_(columns, columns)]
-        return invert(curvature + np.diag(penalties(penalty, len(columns))))
-
-    def ridge_weights(self, target: int, penalty: float, columns: np.ndarray) -> np.ndarray:
-        """The least-squares fit on those columns, from which the robust solvers start."""
-        pull = TYPICAL_CURVATURE * self.labels[columns, target]
-        return self.inverse_curvature(penalty, columns) @ pull
+def add_summaries(parts: Sequence[Summary]) -> Summary:
+    """The sums of the corresponding arrays."""
+    return tuple(map(sum, zip(*parts)))
 
 
 class TrainingBlocks:
@@ -102,56 +86,39 @@ class TrainingBlocks:
     def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
 
-    def total(
-        self, summarize: Callable[[Iterator[Block]], np.ndarray], dtype: type = np.float64
-    ) -> np.ndarray:
-        """The sum over all partitions of ``summarize(blocks)``, flattened.
+    def aggregate(
+        self,
+        summarize: Callable[[Iterator[Block]], Summary],
+        merge: Callable[[Sequence[Summary]], Summary] = add_summaries,
+    ) -> Summary:
+        """One Spark job: every partition's ``summarize(blocks)``, merged.
 
-        Partial sums are added in a tree and in a fixed order, so no node receives more than
+        Summaries are merged in a tree and in a fixed order, so no node receives more than
         ``FAN_IN`` of them and a rerun gives the same bits.
         """
 
-        def add(parts: pa.Table) -> np.ndarray:
-            vectors = parts.sort_by("node")["sum"]
-            return sum(np.frombuffer(vector.as_buffer(), dtype) for vector in vectors)
+        def merged(parts: pa.Table) -> Summary:
+            ordered = parts.sort_by("node")["summary"]
+            return merge([pickle.loads(summary.as_buffer()) for summary in ordered])
 
         def leaf(batches: Batches) -> Batches:
             blocks = (_unpack(stored) for batch in batches for stored in batch.to_pylist())
-            vector = summarize(blocks).astype(dtype).tobytes()
-            yield pa.record_batch({"node": [TaskContext.get().partitionId()], "sum": [vector]})
+            summary = pickle.dumps(summarize(blocks))
+            yield pa.record_batch({"node": [TaskContext.get().partitionId()], "summary": [summary]})
 
         def branch(parent: tuple[pa.Scalar], parts: pa.Table) -> pa.Table:
-            return pa.table({"node": [parent[0].as_py()], "sum": [add(parts).tobytes()]})
+            return pa.table({"node": [parent[0].as_py()], "summary": [pickle.dumps(merged(parts))]})
 
         if not self._partitions:
             raise EmptyFoldError("There are no posts to train on")
-        schema = "node bigint, sum binary"
-        sums, nodes = self._blocks.mapInArrow(leaf, schema), self._partitions
+        schema = "node bigint, summary binary"
+        level, nodes = self._blocks.mapInArrow(leaf, schema), self._partitions
         while nodes > FAN_IN:
             nodes = math.ceil(nodes / FAN_IN)
-            children = sums.withColumn("parent", F.expr(f"node DIV {FAN_IN}"))
+            children = level.withColumn("parent", F.expr(f"node DIV {FAN_IN}"))
             siblings = children.repartition(nodes, "parent").groupBy("parent")
-            sums = siblings.applyInArrow(branch, schema)
-        return add(sums.toArrow()).astype(np.float64)
-
-    def moments(self) -> Moments:
-        """One pass that tells the solvers the scale and correlation of the features."""
-        width = DENSE_WIDTH + len(TARGETS)
-
-        def summarize(blocks: Iterator[Block]) -> np.ndarray:
-            rows, products, text = 0, np.zeros((DENSE_WIDTH, width)), np.zeros(TEXT_BUCKETS)
-            for block in blocks:
-                rows += len(block.weight)
-                products += (block.dense.T * block.weight) @ np.hstack([block.dense, block.labels])
-                mass = block.weight * row_sums(block.value, block.sizes)
-                np.add.at(text, block.bucket, block.value * mass.repeat(block.sizes))
-            return np.concatenate([[rows], text, products.ravel()])
-
-        (rows,), text, products = np.split(self.total(summarize), [1, 1 + TEXT_BUCKETS])
-        if not rows:
-            raise EmptyFoldError("There are no posts to train on")
-        dense, labels = np.hsplit(products.reshape(DENSE_WIDTH, width) / rows, [DENSE_WIDTH])
-        return Moments(int(rows), dense, labels, text / rows)
+            level = siblings.applyInArrow(branch, schema)
+        return merged(level.toArrow())
 
 
 def _pack(rows: pa.RecordBatch, gram_hash: str | None) -> dict[str, bytes]:
@@ -160,9 +127,7 @@ def _pack(rows: pa.RecordBatch, gram_hash: str | None) -> dict[str, bytes]:
         "numeric": rows["numeric"].flatten().to_numpy(),
         "labels": rows["labels"].flatten().to_numpy(),
         "weight": rows["weight"].to_numpy(),
-        "sizes": text.sizes,
-        "bucket": text.bucket,
-        "value": text.value,
+        **text._asdict(),
     }
     return {name: arrays[name].astype(kind).tobytes() for name, kind in _STORED_TYPES.items()}
 

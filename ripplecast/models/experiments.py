@@ -1,7 +1,7 @@
 """Training on a time split, and experiments that train many models side by side.
 
 Author features always come from the fit fold, so validation counts never reach a model. A fit
-post's features do include its own counts; ``point_in_time_profiles`` is the leak-free alternative.
+post's features do include its own counts; :func:`compare_training_histories` shows the cost.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,9 +16,9 @@ from ripplecast.functions.metric import DEFAULT_METRIC, Metric
 from ripplecast.models.linear import LinearModel, post_loss, score_side_by_side, with_predictions
 from ripplecast.models.newton import fit_numeric_models
 from ripplecast.models.sgd import SgdSettings, fit_text_models
-from ripplecast.operators.features import feature_table
+from ripplecast.operators.features import complete_features, feature_table, with_post_features
 from ripplecast.operators.folds import Folds
-from ripplecast.operators.profiles import author_profiles
+from ripplecast.operators.profiles import author_profiles, point_in_time_profiles
 from ripplecast.schema import (
     AUTHOR_FEATURES,
     CALENDAR_FEATURES,
@@ -53,7 +53,7 @@ class TextPredictor:
 def train_text_predictor(folds: Folds, settings: SgdSettings = SgdSettings()) -> TextPredictor:
     """Trains the three regressors on the fit fold's numeric and hashed text features."""
     profiles = LookupTable(author_profiles(folds.fit))
-    (fit,) = fit_text_models(feature_table(folds.fit, profiles), folds.fit_rows, [settings])
+    (fit,) = fit_text_models(folds.fit, profiles, folds.fit_rows, [settings])
     return TextPredictor(fit.model, profiles)
 
 
@@ -70,7 +70,7 @@ def search_text_settings(
     """
     profiles = LookupTable(author_profiles(folds.fit))
     grid = [SgdSettings(*values) for values in product(penalties, step_sizes, seeds)]
-    fits = fit_text_models(feature_table(folds.fit, profiles), folds.fit_rows, grid)
+    fits = fit_text_models(folds.fit, profiles, folds.fit_rows, grid)
     summaries = [
         (no, each.penalty, each.step_size, each.seed, max(fit.epochs), fmean(fit.objectives))
         for no, (each, fit) in enumerate(zip(grid, fits))
@@ -80,16 +80,7 @@ def search_text_settings(
         summaries,
         "model_no int, penalty double, step_size double, seed int, epochs int, objective double",
     )
-    validation = feature_table(folds.validation, profiles)
-    passed_weight = F.sum(metric.weight() * metric.passes().cast("int"))
-    validated = (
-        with_predictions(score_side_by_side(validation, [fit.model for fit in fits]))
-        .groupBy("model_no")
-        .agg(
-            F.avg(sum(map(post_loss, TARGETS)) / len(TARGETS)).alias("validation_loss"),
-            (passed_weight / F.sum(metric.weight())).alias("indicator_precision"),
-        )
-    )
+    validated = _validate(folds, profiles, [fit.model for fit in fits], metric)
     best_first = Window.orderBy(F.desc("indicator_precision"), "validation_loss", "model_no")
     return (
         trained.join(validated, "model_no")
@@ -127,3 +118,41 @@ def ablate_features(folds: Folds, variants: Mapping[str, Sequence[str]] = ABLATI
         "variant string, target_name string, features int, objective double, validation_loss double"
     )
     return local_rows(folds.fit.sparkSession, rows, schema)
+
+
+def compare_training_histories(folds: Folds, metric: Metric = DEFAULT_METRIC) -> DataFrame:
+    """The numeric regressors trained on two kinds of author ``history``, and validated alike.
+
+    Under ``whole_fold`` a training post's profile includes its own counts, which teaches a model to
+    trust the profiles of occasional authors too much. Under ``point_in_time`` it holds only what
+    was known on the post's day. Losses and objectives are means over the three targets.
+    """
+    profiles = LookupTable(author_profiles(folds.fit))
+    tables = {
+        "whole_fold": feature_table(folds.fit, profiles),
+        "point_in_time": complete_features(point_in_time_profiles(with_post_features(folds.fit))),
+    }
+    fits = [fit_numeric_models(table)[0] for table in tables.values()]
+    trained = local_rows(
+        folds.fit.sparkSession,
+        [(no, name, fmean(fit.objectives)) for no, (name, fit) in enumerate(zip(tables, fits))],
+        "model_no int, history string, objective double",
+    )
+    validated = _validate(folds, profiles, [fit.model for fit in fits], metric)
+    return trained.join(validated, "model_no").drop("model_no")
+
+
+def _validate(
+    folds: Folds, profiles: LookupTable, models: Sequence[LinearModel], metric: Metric
+) -> DataFrame:
+    """Per ``model_no``, the mean loss and the score on the validation fold, in one pass."""
+    scored = score_side_by_side(feature_table(folds.validation, profiles), models)
+    passed_weight = F.sum(metric.weight() * metric.passes().cast("int"))
+    return (
+        with_predictions(scored)
+        .groupBy("model_no")
+        .agg(
+            F.avg(sum(map(post_loss, TARGETS)) / len(TARGETS)).alias("validation_loss"),
+            (passed_weight / F.sum(metric.weight())).alias("indicator_precision"),
+        )
+    )

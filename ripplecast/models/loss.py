@@ -34,9 +34,3 @@ def huber_losses(residuals: np.ndarray) -> np.ndarray:
 def penalties(penalty: float, size: int) -> np.ndarray:
     """The penalty of each of ``size`` weights, the first of which is the intercept."""
     return np.where(np.arange(size) > 0, penalty, 0.0)
-
-
-def invert(curvature: np.ndarray) -> np.ndarray:
-    """The inverse of a positive matrix over features whose scales differ by orders of magnitude."""
-    scales = np.sqrt(np.outer(curvature.diagonal(), curvature.diagonal()))
-    return np.linalg.pinv(curvature / scales, rtol=1e-14, hermitian=True) / scales

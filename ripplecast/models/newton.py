@@ -8,20 +8,21 @@ a little converges fast, and each pass tries several amounts side by side.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from ripplecast.models.blocks import DENSE_WIDTH, Block, Moments, TrainingBlocks
+from ripplecast.models.blocks import DENSE_WIDTH, Block, Summary, TrainingBlocks
 from ripplecast.models.linear import LinearModel
 from ripplecast.models.loss import (
     DEFAULT_PENALTY,
     HUBER_WIDTH,
     huber_losses,
     huber_slopes,
-    invert,
     penalties,
 )
+from ripplecast.models.scales import Start, measure_scales
 from ripplecast.schema import NUMERIC_FEATURES, TARGETS
 
 BLOCK_ROWS = 2048
@@ -29,17 +30,6 @@ DAMPINGS = (1.0, 0.2, 0.02)
 # An objective this close to its minimum has converged, however small it is.
 NEGLIGIBLE = 1e-8
 
-_SQUARE = (DENSE_WIDTH, DENSE_WIDTH)
-# What a pass sums for one trial: the loss, its gradient, its Hessian, and the borrowed curvature.
-_SUMS = np.dtype(
-    [
-        ("loss", float),
-        ("gradient", float, DENSE_WIDTH),
-        ("hessian", float, _SQUARE),
-        ("borrowed", float, _SQUARE),
-    ]
-)
-
 
 class NotConvergedError(RuntimeError):
     """The solver used up its passes."""
@@ -67,22 +57,16 @@ def fit_numeric_models(
     ``tolerance``.
     """
     with TrainingBlocks(features, BLOCK_ROWS) as blocks:
-        moments = blocks.moments()
-        grid = [
-            [_Search(names, target, penalty, moments) for target in range(len(TARGETS))]
-            for names in feature_sets
-        ]
+        scales, targets = measure_scales(blocks), range(len(TARGETS))
+        starts = [scales.start(penalty, names) for names in feature_sets]
+        grid = [[_Search(start, target, penalty) for target in targets] for start in starts]
         active = [search for searches in grid for search in searches]
         for _ in range(max_passes):
-            trials = [(search.target, trial) for search in active for trial in search.trials]
-            means = (_sum_derivatives(blocks, trials) / moments.rows).view(_SUMS)
-            for search, found in zip(active, means.reshape(len(active), -1)):
-                search.advance(found)
-            active = [
-                search
-                for search in active
-                if search.promised_gain > max(tolerance * search.objective, NEGLIGIBLE)
-            ]
+            trials = [trial for search in active for trial in search.trials]
+            found = iter(_mean_derivatives(blocks, trials, scales.rows))
+            for search in active:
+                search.advance([next(found) for _ in search.trials])
+            active = [search for search in active if not search.has_converged(tolerance)]
             if not active:
                 break
         else:
@@ -91,61 +75,84 @@ def fit_numeric_models(
         NumericFit(
             model=LinearModel(np.array([search.weights for search in searches])),
             objectives=[search.objective for search in searches],
-            rows=moments.rows,
+            rows=scales.rows,
         )
         for searches in grid
     ]
 
 
+class _Trial(NamedTuple):
+    """Weights for one target, and the directions in which they may move."""
+
+    target: int
+    weights: np.ndarray
+    basis: np.ndarray
+
+
+class _Derivatives(NamedTuple):
+    """A trial's mean loss and, along its directions, the slope and both kinds of curvature."""
+
+    loss: float
+    gradient: np.ndarray
+    hessian: np.ndarray
+    borrowed: np.ndarray
+
+
 class _Search:
     """One target's weights on one set of features, from pass to pass."""
 
-    def __init__(self, names: Sequence[str], target: int, penalty: float, moments: Moments):
-        self._columns = np.array([0, *(1 + NUMERIC_FEATURES.index(name) for name in names)])
+    def __init__(self, start: Start, target: int, penalty: float):
         self._penalties = penalties(penalty, DENSE_WIDTH)
-        self.target, self.weights = target, np.zeros(DENSE_WIDTH)
-        self.objective = self.promised_gain = np.inf
-        self.trials = [self._moved(moments.ridge_weights(target, penalty, self._columns))]
+        self.weights = start.weights[target]
+        self.objective = self._promised_gain = np.inf
+        self.trials = [_Trial(target, self.weights, start.basis)]
 
-    def advance(self, found: np.ndarray) -> None:
+    def advance(self, found: Sequence[_Derivatives]) -> None:
         """Moves to the best trial, given each one's derivatives, and proposes the next trials."""
-        objectives = found["loss"] + np.square(self.trials) @ self._penalties / 2
-        best = objectives.argmin()
-        self.weights, self.objective = self.trials[best], float(objectives[best])
-
-        gradient = (found["gradient"][best] + self._penalties * self.weights)[self._columns]
-        hessian = found["hessian"][best] + np.diag(self._penalties)
-        kept = np.ix_(self._columns, self._columns)
-        steps = [
-            -invert((hessian + damping * found["borrowed"][best])[kept]) @ gradient
-            for damping in DAMPINGS
+        objectives = [
+            derivatives.loss + np.square(trial.weights) @ self._penalties / 2
+            for trial, derivatives in zip(self.trials, found)
         ]
-        self.trials = [self._moved(step) for step in steps]
-        self.promised_gain = -gradient @ steps[-1] / 2
+        best = np.argmin(objectives)
+        (target, self.weights, basis), here = self.trials[best], found[best]
+        self.objective = float(objectives[best])
+
+        gradient = here.gradient + (self._penalties * self.weights) @ basis
+        hessian = here.hessian + (basis.T * self._penalties) @ basis
+        steps = [-np.linalg.solve(hessian + share * here.borrowed, gradient) for share in DAMPINGS]
+        self.trials = [_Trial(target, self.weights + basis @ step, basis) for step in steps]
+        self._promised_gain = -gradient @ steps[-1] / 2
 
-    def _moved(self, step: np.ndarray) -> np.ndarray:
-        weights = self.weights.copy()
-        weights[self._columns] += step
-        return weights
+    def has_converged(self, tolerance: float) -> bool:
+        return self._promised_gain <= max(tolerance * self.objective, NEGLIGIBLE)
 
 
-def _sum_derivatives(blocks: TrainingBlocks, trials: list[tuple[int, np.ndarray]]) -> np.ndarray:
-    """One Spark job: the ``_SUMS`` of each pair of target and weights."""
+def _mean_derivatives(
+    blocks: TrainingBlocks, trials: Sequence[_Trial], rows: int
+) -> list[_Derivatives]:
+    """One Spark job for all trials."""
 
-    def summarize(partition: Iterator[Block]) -> np.ndarray:
-        sums = np.zeros(len(trials), _SUMS)
+    def summarize(partition: Iterator[Block]) -> Summary:
+        sums = [0.0] * (len(trials) * len(_Derivatives._fields))
         for block in partition:
-            for total, (target, weights) in zip(sums, trials):
-                residuals = block.dense @ weights - block.labels[:, target]
-                near = np.abs(residuals) <= HUBER_WIDTH
-                curvature = block.weight * HUBER_WIDTH / np.maximum(np.abs(residuals), HUBER_WIDTH)
-                scaled = block.dense * np.sqrt(curvature)[:, None]
-                inner = scaled[near]
-                hessian = inner.T @ inner
-                total["loss"] += block.weight @ huber_losses(residuals)
-                total["gradient"] += (block.weight * huber_slopes(residuals)) @ block.dense
-                total["hessian"] += hessian
-                total["borrowed"] += scaled.T @ scaled - hessian
-        return sums.view(float)
-
-    return blocks.total(summarize)
+            found = (part for trial in trials for part in _summed_derivatives(block, trial))
+            sums = [total + part for total, part in zip(sums, found)]
+        return tuple(sums)
+
+    means = (total / rows for total in blocks.aggregate(summarize))
+    return [_Derivatives(*(next(means) for _ in _Derivatives._fields)) for _ in trials]
+
+
+def _summed_derivatives(block: Block, trial: _Trial) -> _Derivatives:
+    residuals = block.dense @ trial.weights - block.labels[:, trial.target]
+    directions = block.dense @ trial.basis
+    curvature = block.weight * HUBER_WIDTH / np.maximum(np.abs(residuals), HUBER_WIDTH)
+    scaled = directions * np.sqrt(curvature)[:, None]
+    inner = scaled[np.abs(residuals) <= HUBER_WIDTH]
+    hessian = inner.T @ inner
+    return _Derivatives(
+        loss=block.weight @ huber_losses(residuals),
+        gradient=(block.weight * huber_slopes(residuals)) @ directions,
+        hessian=hessian,
+        borrowed=scaled.T @ scaled - hessian,
+    )

@@ -16,17 +16,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from ripplecast.functions.grams import DEFAULT_GRAM_HASH, row_sums
-from ripplecast.models.blocks import DENSE_WIDTH, Block, Moments, TrainingBlocks
+from ripplecast.models.blocks import DENSE_WIDTH, Block, Summary, TrainingBlocks
 from ripplecast.models.linear import LinearModel
-from ripplecast.models.loss import (
-    DEFAULT_PENALTY,
-    TYPICAL_CURVATURE,
-    huber_losses,
-    huber_slopes,
-    penalties,
-)
+from ripplecast.models.loss import DEFAULT_PENALTY, huber_losses, huber_slopes, penalties
+from ripplecast.models.scales import FeatureScales, measure_scales
+from ripplecast.operators.features import complete_features, with_post_features
 from ripplecast.schema import LABELED_COLUMNS, TARGETS, TEXT_BUCKETS
-from ripplecast.skew import shuffle_rows
+from ripplecast.skew import LookupTable, shuffle_rows
 
 # A partition needs enough rows to descend on, and few enough to be a task of ordinary length.
 MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 5_000, 250_000
@@ -66,29 +62,32 @@ class TextFit:
 
 
 def fit_text_models(
-    features: DataFrame,
+    posts: DataFrame,
+    profiles: LookupTable,
     rows: int,
     settings: Sequence[SgdSettings],
     gram_hash: str = DEFAULT_GRAM_HASH,
 ) -> list[TextFit]:
-    """Trains a model per setting on a labeled feature table of about ``rows`` posts.
+    """Trains a model per setting on about ``rows`` labeled posts and their authors' profiles.
 
     All settings and targets share each pass over the data.
     """
-    cores = features.sparkSession.sparkContext.defaultParallelism
+    cores = posts.sparkSession.sparkContext.defaultParallelism
     fewest = max(math.ceil(rows / MAX_PARTITION_ROWS), 1)
     partitions = max(min(rows // MIN_PARTITION_ROWS, cores), fewest)
     batch_rows = min(max(rows // partitions // SHUFFLE_WINDOW, MIN_BATCH_ROWS), MAX_BATCH_ROWS)
     steps_per_epoch = math.ceil(rows / partitions / batch_rows)
 
-    shuffled = shuffle_rows(features, LABELED_COLUMNS, partitions)
-    with TrainingBlocks(shuffled, batch_rows, gram_hash) as blocks:
-        moments, targets = blocks.moments(), range(len(TARGETS))
-        grid = [[_Run(each, target, moments) for target in targets] for each in settings]
+    posts = posts.select(*LABELED_COLUMNS)
+    shuffled = shuffle_rows(profiles.attach(posts), posts, partitions)
+    features = complete_features(with_post_features(shuffled))
+    with TrainingBlocks(features, batch_rows, gram_hash) as blocks:
+        scales, targets = measure_scales(blocks), range(len(TARGETS))
+        grid = [[_Run(each, target, scales) for target in targets] for each in settings]
         while active := [run for runs in grid for run in runs if not run.is_done]:
             outcomes = _run_epoch(blocks, [run.next_epoch(steps_per_epoch) for run in active])
-            for run, outcome in zip(active, outcomes / moments.rows):
-                run.conclude_epoch(mean_loss=outcome[0], change=outcome[1:])
+            for run, loss, *change in zip(active, *outcomes):
+                run.conclude_epoch(loss / scales.rows, np.concatenate(change) / scales.rows)
     return [
         TextFit(
             settings=each,
@@ -120,21 +119,19 @@ class _Epoch(NamedTuple):
     step_size: float
     steps_before: int
     seed: tuple[int, int]
-    dense_scale: np.ndarray
-    text_moments: np.ndarray
+    dense_basis: np.ndarray
+    text_curvature: np.ndarray
 
 
 class _Run:
     """One target's model under one setting, from epoch to epoch."""
 
-    def __init__(self, settings: SgdSettings, target: int, moments: Moments):
-        columns = np.arange(DENSE_WIDTH)
-        start = moments.ridge_weights(target, settings.penalty, columns)
-        self.best = self._trial = np.concatenate([start, np.zeros(TEXT_BUCKETS)])
+    def __init__(self, settings: SgdSettings, target: int, scales: FeatureScales):
+        start = scales.start(settings.penalty)
+        self.best = self._trial = np.concatenate([start.weights[target], np.zeros(TEXT_BUCKETS)])
         self.objective, self.epochs, self.is_done = math.inf, 0, False
         self._settings, self._target, self._step_size = settings, target, settings.step_size
-        self._dense_scale = moments.inverse_curvature(settings.penalty, columns)
-        self._text_moments = moments.text
+        self._dense_basis, self._text_curvature = start.basis, scales.text_curvature
 
     def next_epoch(self, steps_per_epoch: int) -> _Epoch:
         dense, text = np.split(self._trial, [DENSE_WIDTH])
@@ -145,8 +142,8 @@ class _Run:
             step_size=self._step_size,
             steps_before=self.epochs * steps_per_epoch,
             seed=(self._settings.seed + self._target, self.epochs),
-            dense_scale=self._dense_scale,
-            text_moments=self._text_moments,
+            dense_basis=self._dense_basis,
+            text_curvature=self._text_curvature,
         )
 
     def conclude_epoch(self, mean_loss: float, change: np.ndarray) -> None:
@@ -171,8 +168,7 @@ class _Descent:
         self._epoch, self._random = epoch, np.random.default_rng(epoch.seed)
         self._weights = _Weights(*map(np.copy, epoch.start))
         self._average = _Weights(*map(np.copy, epoch.start))
-        text_curvature = TYPICAL_CURVATURE * epoch.text_moments + epoch.penalty
-        self._text_scale = (1 / text_curvature).astype(np.float32)
+        self._text_scale = (1 / (epoch.text_curvature + epoch.penalty)).astype(np.float32)
         self._steps, self._rows, self._loss = 0, 0, 0.0
 
     def visit(self, window: Sequence[Block]) -> None:
@@ -186,18 +182,18 @@ class _Descent:
             slopes = block.weight * huber_slopes(self._weights.scores(block) - labels)
             self._step(block, slopes / full_rows, self._epoch.penalty * len(labels) / full_rows)
 
-    def outcome(self) -> np.ndarray:
-        """The summed starting loss, then the averaged change times the number of rows."""
-        change = np.concatenate(self._average) - np.concatenate(self._epoch.start)
-        return np.append(self._loss, self._rows * change)
+    def outcome(self) -> Summary:
+        """The summed starting loss, then the dense and the text change times the number of rows."""
+        changes = (self._rows * (new - old) for new, old in zip(self._average, self._epoch.start))
+        return np.array(self._loss), *changes
 
     def _step(self, block: Block, slopes: np.ndarray, penalty: float) -> None:
         self._steps += 1
         step = self._epoch.step_size / (self._epoch.steps_before + self._steps) ** 0.25
-        dense, text = self._weights
+        (dense, text), basis = self._weights, self._epoch.dense_basis
 
         dense_gradient = slopes @ block.dense + penalties(penalty, DENSE_WIDTH) * dense
-        dense -= step * self._epoch.dense_scale @ dense_gradient
+        dense -= step * (basis @ (dense_gradient @ basis))
 
         text_gradient = penalty * text
         pulls = block.value * slopes.astype(np.float32).repeat(block.sizes)
@@ -209,14 +205,14 @@ class _Descent:
             average += (current - average) * (2 / (self._steps + 1))
 
 
-def _run_epoch(blocks: TrainingBlocks, epochs: Sequence[_Epoch]) -> np.ndarray:
-    """One Spark job: a row of summed :meth:`_Descent.outcome` per epoch given."""
+def _run_epoch(blocks: TrainingBlocks, epochs: Sequence[_Epoch]) -> Summary:
+    """One Spark job: the summed parts of :meth:`_Descent.outcome`, each with a row per epoch."""
 
-    def descend(partition: Iterator[Block]) -> np.ndarray:
+    def descend(partition: Iterator[Block]) -> Summary:
         descents = [_Descent(epoch) for epoch in epochs]
         while window := list(islice(partition, SHUFFLE_WINDOW)):
             for descent in descents:
                 descent.visit(window)
-        return np.array([descent.outcome() for descent in descents])
+        return tuple(map(np.stack, zip(*(descent.outcome() for descent in descents))))
 
-    return blocks.total(descend, np.float32).reshape(len(epochs), -1)
+    return blocks.aggregate(descend)

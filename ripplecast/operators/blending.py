@@ -57,25 +57,32 @@ def blend_two(
 
 
 def search_blend_weights(
-    panels: DataFrame, percents: Sequence[int] = range(0, 101, 5), metric: Metric = DEFAULT_METRIC
+    rows: DataFrame,
+    left: Sequence[str],
+    right: Sequence[str],
+    keys: Sequence[str] = (),
+    percents: Sequence[int] = range(0, 101, 5),
+    metric: Metric = DEFAULT_METRIC,
 ) -> DataFrame:
-    """Scores each two forecasters' blend at every weight; ties for best go to the smallest.
+    """Per group, the score of two sets of prediction columns blended at every ``right_pct``.
 
-    Posts that agree in truth and both predictions are counted together before the grid multiplies
-    them.
+    Ties for ``is_best`` go to the smallest weight. Posts that agree in truth and both predictions
+    are counted together before the grid multiplies them.
     """
-    pair = ["left_forecaster", "right_forecaster"]
-    sides = [f"{side}.{name} AS {side}_{name}" for side in _SIDES for name in PREDICTIONS]
+    renamed = [
+        F.col(column).alias(f"{side}_{name}")
+        for side, columns in zip(_SIDES, [left, right])
+        for name, column in zip(PREDICTIONS, columns)
+    ]
     trials = (
-        source_pairs(panels, "forecaster")
-        .groupBy(*pair, *COUNTS, *map(F.expr, sides))
+        rows.groupBy(*keys, *COUNTS, *renamed)
         .agg(F.count("*").alias("copies"))
         .withColumn("right_pct", F.explode(F.lit(list(percents))))
         .withColumns(_blend_sides(F.expr("right_pct / 100D")))
     )
-    best_first = Window.partitionBy(*pair).orderBy(F.desc("passed_weight"), "right_pct")
-    return score(trials, [*pair, "right_pct"], metric, "copies").select(
-        *pair,
+    best_first = Window.partitionBy(*keys).orderBy(F.desc("passed_weight"), "right_pct")
+    return score(trials, [*keys, "right_pct"], metric, "copies").select(
+        *keys,
         "right_pct",
         "total_posts",
         "passed_posts",
@@ -84,6 +91,13 @@ def search_blend_weights(
     )
 
 
+def search_pair_weights(panels: DataFrame, metric: Metric = DEFAULT_METRIC) -> DataFrame:
+    """:func:`search_blend_weights` for each two forecasters, on the posts that both cover."""
+    left, right = ([f"{side}.{name}" for name in PREDICTIONS] for side in _SIDES)
+    pairs, keys = source_pairs(panels, "forecaster"), ["left_forecaster", "right_forecaster"]
+    return search_blend_weights(pairs, left, right, keys, metric=metric)
+
+
 def greedy_blend(
     labeled: DataFrame, forecasts: DataFrame, votes: int = 10, metric: Metric = DEFAULT_METRIC
 ) -> DataFrame:

@@ -11,8 +11,7 @@ from ripplecast.skew import LookupTable, use_all_cores
 
 def with_post_features(posts: DataFrame) -> DataFrame:
     """Adds what a post says about itself: calendar parts, text counts and text flags."""
-    own = {**calendar_parts(), **text_counts()}
-    return use_all_cores(posts).withColumns(own).withColumns(text_flags())
+    return posts.withColumns({**calendar_parts(), **text_counts()}).withColumns(text_flags())
 
 
 def complete_features(rows: DataFrame) -> DataFrame:
@@ -32,7 +31,7 @@ def feature_table(posts: DataFrame, profiles: DataFrame | LookupTable) -> DataFr
     Text features come before the join, so a shuffle carries the text only if a later step reads it.
     """
     lookup = profiles if isinstance(profiles, LookupTable) else LookupTable(profiles)
-    return complete_features(lookup.attach(with_post_features(posts)))
+    return complete_features(lookup.attach(with_post_features(use_all_cores(posts))))
 
 
 def numeric_values() -> Column:

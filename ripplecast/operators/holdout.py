@@ -9,12 +9,14 @@ from ripplecast.operators.predictors import (
     DEFAULT_RULE,
     HISTORY_CANDIDATES,
     QuantileRule,
+    as_candidate,
     candidate_columns,
     history_candidates,
     predict_by_author,
 )
 from ripplecast.operators.scoring import mark_selected, score_candidates
-from ripplecast.schema import COUNTS
+from ripplecast.operators.triplets import best_observed_triplets, climb_triplets
+from ripplecast.schema import COUNTS, PREDICTIONS
 
 
 def validation_predictions(folds: Folds, rule: QuantileRule = DEFAULT_RULE) -> DataFrame:
@@ -31,6 +33,23 @@ def candidate_scores(
     return mark_selected(scores, HISTORY_CANDIDATES)
 
 
+def triplet_scores(
+    folds: Folds, rule: QuantileRule = DEFAULT_RULE, metric: Metric = DEFAULT_METRIC
+) -> DataFrame:
+    """Like :func:`candidate_scores`, with the two predictors that are fitted to the metric itself.
+
+    On their own history those look better than they are; the validation fold is the fair test.
+    """
+    searches = {"best_triplet": best_observed_triplets, "climbed_triplet": climb_triplets}
+    candidates = history_candidates(folds.fit, rule, folds.fit_end)
+    for name, search in searches.items():
+        found = search(folds.fit, metric).select("uid", *PREDICTIONS)
+        candidates = candidates.join(as_candidate(found, name), "uid")
+    predicted = predict_by_author(folds.validation.select("uid", *COUNTS), candidates)
+    names = [*HISTORY_CANDIDATES, *searches]
+    return mark_selected(score_candidates(predicted, names, (), metric), names)
+
+
 def segment_scores(
     folds: Folds, rule: QuantileRule = DEFAULT_RULE, metric: Metric = DEFAULT_METRIC
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ripplecast.functions.calendar import month_start
 from ripplecast.functions.counts import total_interactions
 from ripplecast.operators import histograms as H
-from ripplecast.schema import AUTHOR_FEATURES, COUNTS, POST_KEY, TARGETS
+from ripplecast.schema import AUTHOR_FEATURES, COUNTS, TARGETS
 from ripplecast.skew import salted_join
 
 # The column behind each measure that a profile describes.
@@ -80,19 +80,16 @@ def point_in_time_profiles(posts: DataFrame, settling_days: int = SETTLING_DAYS)
 
     Only posts that had ``settling_days`` full days to collect their counts take part, so neither
     a post's own counts nor later ones leak in. The running statistics slide over the author's
-    daily histogram, not over posts, and are evaluated once per day.
+    daily histogram, not over posts, and are evaluated once per day. With no history all are 0.
     """
-    dated = (
-        authored(posts)
-        .where("post_time IS NOT NULL")
-        .withColumn("day_no", F.unix_date(F.to_date("post_time")))
-    )
+    dated = posts.withColumn("day_no", F.unix_date(F.to_date("post_time")))
+    history = authored(dated).where("post_time IS NOT NULL")
     keys = ["uid", "day_no"]
     settled = (
         "OVER (PARTITION BY uid, measure ORDER BY day_no "
         f"RANGE BETWEEN UNBOUNDED PRECEDING AND {settling_days + 1} PRECEDING)"
     )
-    running = H.histogram(dated, keys, list(MEASURES.values())).selectExpr(
+    running = H.histogram(history, keys, list(MEASURES.values())).selectExpr(
         *keys,
         "measure",
         f"sum(frequency) {settled} AS size",
@@ -114,11 +111,7 @@ def point_in_time_profiles(posts: DataFrame, settling_days: int = SETTLING_DAYS)
             for name, (measure, formula) in statistics.items()
         ]
     )
-    return (
-        salted_join(dated.select(*POST_KEY, "post_time", "day_no"), daily, keys, "left")
-        .fillna(0, AUTHOR_FEATURES)
-        .select(*POST_KEY, "post_time", *AUTHOR_FEATURES)
-    )
+    return salted_join(dated, daily, keys, "left").fillna(0, AUTHOR_FEATURES).drop("day_no")
 
 
 def monthly_drift(history: DataFrame) -> DataFrame:

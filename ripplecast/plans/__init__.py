@@ -3,3 +3,22 @@
 A module ``<topic>_sql`` restates the queries of ``<topic>`` in plain DuckDB SQL. The tests compare
 the two.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of every topic, by name."""
+    names = [module.name for module in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    topics = [import_module(name) for name in names if not name.endswith("_sql")]
+    return {
+        name: query
+        for topic in topics
+        for name, query in inspect.getmembers(topic, inspect.isfunction)
+        if query.__module__ == topic.__name__ and not name.startswith("_")
+    }

@@ -6,6 +6,7 @@ from ripplecast.operators import profiles
 from ripplecast.operators.folds import fit_fold, recent_window
 from ripplecast.operators.history import ProfileStore, recounted
 from ripplecast.operators.predictors import DEFAULT_RULE
+from ripplecast.schema import AUTHOR_FEATURES, POST_KEY
 from ripplecast.sources.tables import read_table
 from ripplecast.storage import new_work_folder
 
@@ -28,7 +29,8 @@ def approx_author_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_author_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labeled post with the author statistics known on its day, for leak-free training."""
-    return profiles.point_in_time_profiles(read_table(spark, data_dir, "labeled_posts"))
+    posts = read_table(spark, data_dir, "labeled_posts").dropna(subset=["uid", "post_time"])
+    return profiles.point_in_time_profiles(posts).select(*POST_KEY, "post_time", *AUTHOR_FEATURES)
 
 
 def author_monthly_drift(spark: SparkSession, data_dir: str) -> DataFrame:

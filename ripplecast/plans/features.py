@@ -9,6 +9,7 @@ from ripplecast.operators.engagement import calendar_summary, signal_summary
 from ripplecast.operators.folds import both_folds, fit_fold, stack_folds, union_posts
 from ripplecast.operators.profiles import author_profiles
 from ripplecast.schema import COUNTS, NUMERIC_FEATURES, POST_KEY, TARGETS, UNLABELED_COLUMNS
+from ripplecast.skew import use_all_cores
 from ripplecast.sources.tables import read_table
 
 _ROW_IDS = ["fold", *POST_KEY, "post_time"]
@@ -17,7 +18,7 @@ _ROW_IDS = ["fold", *POST_KEY, "post_time"]
 def post_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labeled post's calendar parts, text pattern counts and text flags."""
     posts = read_table(spark, data_dir, "labeled_posts").select(*UNLABELED_COLUMNS)
-    return features.with_post_features(posts).drop("content")
+    return features.with_post_features(use_all_cores(posts)).drop("content")
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def blend_forecasts(
 
 def tune_blend_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of every two forecasters' blend, at weights in steps of 5%."""
-    return blending.search_blend_weights(matched_panels(*_inputs(spark, data_dir)))
+    return blending.search_pair_weights(matched_panels(*_inputs(spark, data_dir)))
 
 
 def greedy_forecast_blend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,3 +51,9 @@ def fit_huber_to_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What calendar, text and author features each contribute to the numeric regressors."""
     return experiments.ablate_features(split_by_time(read_table(spark, data_dir, "labeled_posts")))
+
+
+def score_leak_free_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the regressors validate better if trained on what was known on each post's day."""
+    folds = split_by_time(read_table(spark, data_dir, "labeled_posts"))
+    return experiments.compare_training_histories(folds)

@@ -57,6 +57,12 @@ def compare_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("model", *_POST_TALLIES, *SCORES, "is_selected")
 
 
+def score_triplet_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do triplets fitted to the metric beat the mean and the quantile on posts they never saw?"""
+    scores = holdout.triplet_scores(_folds(spark, data_dir))
+    return scores.select("model", *_POST_TALLIES, *SCORES, "is_selected")
+
+
 def score_by_author_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both predictors on the posts of unseen, lapsed and active authors."""
     scores = holdout.segment_scores(_folds(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ripplecast.forecast import ForecastRun, RunOptions, run_forecast, run_forecast_from_files
+from ripplecast.operators.blending import search_blend_weights
 from ripplecast.operators.folds import DEFAULT_CUTOFF
 from ripplecast.operators.predictors import HISTORY_CANDIDATES, candidate_columns
 from ripplecast.operators.scoring import SCORES
@@ -22,7 +23,7 @@ def forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same run from delivered lines, with each prediction's position in the input."""
+    """The default run from delivered lines, with each prediction's position in the input."""
     run = _run_on_lines(spark, data_dir, RunOptions())
     return run.predictions.select("file_name", "line_no", *POST_KEY, "model", *PREDICTIONS)
 
@@ -34,6 +35,12 @@ def forecast_run_with_text_model(spark: SparkSession, data_dir: str) -> DataFram
     return run.posts.select("fold", *POST_KEY, *COUNTS, *inputs, "model", *PREDICTIONS)
 
 
+def tune_text_blend_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much weight the text model deserves beside the history winner, in steps of 5%."""
+    run = _run_on_tables(spark, data_dir, RunOptions(text_model=True))
+    return search_blend_weights(run.validation, *map(candidate_columns, ["base", "text"]))
+
+
 def forecast_run_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of a trial run on the first 200,000 labeled and 50,000 unlabeled posts."""
     run = _run_on_lines(spark, data_dir, TRIAL_OPTIONS)

@@ -89,14 +89,15 @@ def salted_join(
 
 
 def shuffle_rows(
-    rows: DataFrame, keys: Sequence[str], partitions: int, rows_per_salt: int = 1000
+    rows: DataFrame, source: DataFrame, partitions: int, rows_per_salt: int = 1000
 ) -> DataFrame:
-    """Deals rows to even partitions in a pseudo-random order that follows from ``keys``.
+    """Deals ``rows``, which add columns to ``source``, to even partitions in pseudo-random order.
 
-    The deal does not depend on how the input is laid out, except that a key with about
-    ``rows_per_salt`` rows or more is split.
+    The deal follows from the values of the source's columns and not from how the input is laid out,
+    except that about ``rows_per_salt`` or more copies of a row are split.
     """
-    hot = _hot_keys(rows, keys, rows_per_salt)
+    keys = source.columns
+    hot = _hot_keys(source, keys, rows_per_salt)
     salted = rows.withColumn("_salt", F.expr("0L")) if hot is None else _with_salt(rows, hot, keys)
     place = F.xxhash64(*keys, "_salt")
     return salted.repartition(partitions, place).sortWithinPartitions(place).drop("_salt")

@@ -136,5 +136,14 @@ def test_row_caps_count_good_lines_across_shards_before_the_split(spark, files):
 
 
 def test_the_command_line_prints_the_report(spark, files, capsys):
-    main([*files, "--cutoff", CUTOFF])
+    main(["forecast", *files, "--cutoff", CUTOFF])
     assert result_lines(json.loads(capsys.readouterr().out)["submission_path"]) == RESULT
+
+
+def test_the_command_line_lists_queries_and_writes_their_results(
+    spark, awkward_dir, tmp_path, capsys
+):
+    main(["list"])
+    assert "time_split" in capsys.readouterr().out
+    main(["query", "time_split", awkward_dir, f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 3

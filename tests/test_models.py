@@ -9,9 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ripplecast.models.blocks import FAN_IN, TrainingBlocks
-from ripplecast.models.experiments import ABLATIONS, train_text_predictor
+from ripplecast.models.experiments import (
+    ABLATIONS,
+    compare_training_histories,
+    train_text_predictor,
+)
 from ripplecast.models.linear import SCORE_COLUMNS, LinearModel
 from ripplecast.models.newton import NotConvergedError, fit_numeric_models
+from ripplecast.models.scales import measure_scales
 from ripplecast.operators.features import feature_table
 from ripplecast.operators.folds import EmptyFoldError, both_folds, fit_fold, split_by_time
 from ripplecast.operators.predictors import candidate_columns
@@ -21,6 +26,7 @@ from ripplecast.schema import COUNTS, NUMERIC_FEATURES, POST_KEY, PREDICTIONS, T
 from ripplecast.sources.tables import TABLE_SCHEMAS, read_table
 from ripplecast.storage import local_rows
 from tests import brute_force
+from tests.awkward import LARGEST
 from tests.rows import bag, dicts, labeled
 
 PENALTY = 0.0005
@@ -118,6 +124,18 @@ def test_each_ablation_is_within_a_percent_of_its_minimum(spark, data_dir, fit_r
         assert 0 <= row.validation_loss < np.inf
 
 
+def test_a_few_enormous_counts_do_not_stall_the_solver(spark, sample_dir):
+    enormous = {
+        name: F.expr(f"if(pmod(hash(mid), 700) <= {at // 2}, {LARGEST}, {name})")
+        for at, name in enumerate(COUNTS)
+    }
+    posts = read_table(spark, sample_dir, "labeled_posts").withColumns(enormous)
+    features = _features(fit_fold(posts))
+    (fit,), rows = fit_numeric_models(features), features.toPandas()
+    for target, objective in zip(TARGETS, fit.objectives):
+        assert objective <= 1.003 * _lowest_objective(rows, target, NUMERIC_FEATURES)
+
+
 def test_the_solver_says_when_it_cannot_finish(spark, awkward_posts):
     with pytest.raises(NotConvergedError):
         fit_numeric_models(_features(awkward_posts), max_passes=1)
@@ -130,7 +148,8 @@ def test_sums_over_many_partitions_go_through_a_tree(awkward_posts):
     found = []
     for partitions in (1, FAN_IN + 3):
         with TrainingBlocks(features.repartition(partitions), 64, "mix") as blocks:
-            found.append(blocks.moments())
+            rows, triangle, text_curvature = measure_scales(blocks)
+            found.append([rows, triangle.T @ triangle, text_curvature])
     for few, many in zip(*found):
         assert np.allclose(few, many, rtol=1e-9)
 
@@ -205,3 +224,34 @@ def test_the_run_exports_the_blend_only_if_it_validates_no_worse(spark, data_dir
     assert bases == bag(plain.drop("model"))
     assert {row["model"] for row in rows} == {"blend" if winner == "blend" else plain.first().model}
     assert all(list(brute_force.predictions(row)) == row[winner] for row in rows)
+
+
+def test_each_weight_of_the_text_blend_is_scored_as_by_hand(spark, awkward_dir):
+    run = runs.forecast_run_with_text_model(spark, awkward_dir).where("fold = 'validation'")
+    sides = [F.array(*names) for names in (COUNTS, *map(candidate_columns, ["base", "text"]))]
+    posts = run.select(*sides).collect()
+
+    def score(share):
+        passed = 0
+        for true, base, text in posts:
+            blend = [round((1 - share) * left + share * right) for left, right in zip(base, text)]
+            passed += brute_force.passed_weight(blend, [true])
+        return passed / sum(brute_force.weight(true) for true, _, _ in posts)
+
+    expected = {percent: score(percent / 100) for percent in range(0, 101, 5)}
+    rows = runs.tune_text_blend_weight(spark, awkward_dir).collect()
+    assert {row.right_pct: row.indicator_precision for row in rows} == expected
+    assert [row.right_pct for row in rows if row.is_best] == [max(expected, key=expected.get)]
+
+
+def test_leak_free_training_wins_where_an_authors_one_post_says_nothing(spark):
+    random = Random(2)
+    posts = [
+        (f"u{author}", None, time, [random.randrange(40)] * 3)
+        for author in range(400)
+        for time in ("2015-06-01", "2015-07-01")
+    ]
+    compared = compare_training_histories(split_by_time(labeled(spark, *posts)))
+    leak_free, leaking = compared.orderBy("history").collect()
+    assert leaking.objective < leak_free.objective
+    assert leaking.validation_loss > 1.3 * leak_free.validation_loss

@@ -1,7 +1,6 @@
 """Every ready-made query that SQL can state returns what DuckDB computes from that SQL."""
 
-import inspect
-import pkgutil
+from datetime import datetime
 from importlib import import_module
 
 import pytest
@@ -12,13 +11,9 @@ from tests.comparison import assert_same_rows, run_sql
 
 
 def _stated_queries():
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if module.name.endswith("_sql"):
-            continue
-        statements = vars(import_module(f"{module.name}_sql"))
-        for name, query in inspect.getmembers(import_module(module.name), inspect.isfunction):
-            if query.__module__ == module.name and name.upper() in statements:
-                yield name, (query, statements[name.upper()])
+    for name, query in plans.all_queries().items():
+        if sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None):
+            yield name, (query, sql)
 
 
 STATED = dict(_stated_queries())
@@ -92,3 +87,20 @@ def history_only_dir(awkward_tables, tmp_path_factory):
 )
 def test_when_all_but_the_history_is_empty(spark, history_only_dir, name):
     _check(spark, name, history_only_dir)
+
+
+@pytest.mark.parametrize("time", [None, datetime(2015, 7, 5)])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "author_recent_quantiles",
+        "predict_recent_quantile",
+        "backtest_monthly",
+        "backtest_daily_refresh",
+        "feature_drift",
+        "stream_recent_quantiles",
+    ],
+)
+def test_when_no_post_is_older_than_another(spark, awkward_tables, tmp_path, name, time):
+    posts = [{**post, "post_time": time} for post in awkward_tables["labeled_posts"]]
+    _check(spark, name, awkward.write_tables({**awkward_tables, "labeled_posts": posts}, tmp_path))

@@ -58,7 +58,7 @@ def test_copies_of_one_post_are_matched_by_several_tasks(spark, many_tasks):
 
 
 def test_shuffled_copies_fill_even_partitions(rows):
-    shuffled = shuffle_rows(rows, ["uid", "mid"], partitions=10, rows_per_salt=100)
+    shuffled = shuffle_rows(rows, rows, partitions=10, rows_per_salt=100)
     assert bag(shuffled) == bag(rows)
     assert _largest_share(shuffled) < 1 / 5
 

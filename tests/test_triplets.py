@@ -6,10 +6,15 @@ from random import Random
 
 import pytest
 
+from ripplecast.operators.folds import fit_fold, validation_fold
 from ripplecast.operators.triplets import best_observed_triplets, climb_triplets
-from ripplecast.plans.predictors import climb_author_triplets
+from ripplecast.plans.predictors import (
+    climb_author_triplets,
+    compare_candidates,
+    score_triplet_predictors,
+)
 from ripplecast.sources.tables import read_table
-from tests.brute_force import counts_by_author, passed_weight, quantile, weight
+from tests.brute_force import counts, counts_by_author, passed_weight, quantile, weight
 from tests.rows import bag, dicts, labeled
 
 
@@ -67,3 +72,17 @@ def test_climbed_triplets_of_the_sample(spark, sample_dir):
 @pytest.mark.parametrize("search", [best_observed_triplets, climb_triplets])
 def test_posts_without_authors_give_no_rows(spark, search):
     assert search(labeled(spark, (None, "m", None, (1, 1, 1)))).isEmpty()
+
+
+def test_triplets_of_the_fit_fold_are_scored_on_the_validation_fold(
+    spark, awkward_dir, awkward_posts
+):
+    history = counts_by_author(dicts(fit_fold(awkward_posts)))
+    held_out = [(post["uid"], counts(post)) for post in dicts(validation_fold(awkward_posts))]
+    expected = bag(compare_candidates(spark, awkward_dir), "model", "indicator_precision")
+    for name, solve in [("best_triplet", _best), ("climbed_triplet", _climbed)]:
+        found = {uid: solve(truths)[:3] for uid, truths in history.items()}
+        passed = sum(passed_weight(found.get(uid, (0, 0, 0)), [true]) for uid, true in held_out)
+        expected[name, passed / sum(weight(true) for _, true in held_out)] += 1
+    scores = score_triplet_predictors(spark, awkward_dir)
+    assert bag(scores, "model", "indicator_precision") == expected
