@@ -16,20 +16,18 @@ from pyspark.sql import functions as F
 
 from ripplecast.functions.counts import double_literal
 from ripplecast.functions.metric import DEFAULT_METRIC, Metric
+from ripplecast.functions.outcomes import Outcomes, climb, floored_medians
 from ripplecast.operators import histograms as H
 from ripplecast.schema import COUNTS, PREDICTIONS, per_target
 from ripplecast.skew import LookupTable, task_count
-from ripplecast.storage import checkpoint, checkpoint_and_measure
+from ripplecast.storage import checkpoint, stage
 
-TILE_SIZE = 2048
-# How many moves ahead one pass explores for a wide author: 833 triplets.
-CLIMB_RADIUS = 8
+TILE_SIZE = 16_384
+# How many moves ahead one pass explores for a wide author: 6,017 triplets.
+CLIMB_RADIUS = 16
 
 _LOW, _HIGH = per_target("{}_low"), per_target("{}_high")
 _TRIPLET_SCHEMA = ", ".join(per_target("{}_pred bigint"))
-# Staying comes first and the six moves follow in ascending order, so the first maximum is the one
-# that the tie rules ask for.
-_STEPS = np.array([[0, 0, 0], [-1, 0, 0], [0, -1, 0], [0, 0, -1], [0, 0, 1], [0, 1, 0], [1, 0, 0]])
 
 
 def best_observed_triplets(
@@ -39,7 +37,7 @@ def best_observed_triplets(
 
     def solve(tile: np.ndarray) -> list[int]:
         triplets, weights = tile[:, :3], tile[:, 3]
-        passed = _passed_weight(metric, triplets, weights, triplets, triplets)
+        passed = Outcomes(triplets, weights, metric).passed_weight(triplets)
         return [*triplets[passed.argmax()], len(tile), passed.max(), weights.sum()]
 
     history = _History.of(posts, metric, tile_size)
@@ -64,9 +62,9 @@ def climb_triplets(
 
     def solve(tile: np.ndarray) -> list[int]:
         triplets, weights, copies = tile[:, :3], tile[:, 3], tile[:, 4]
-        start = np.array([_floored_median(values, copies) for values in triplets.T])
-        found = _climb(start, lambda near: _passed_weight(metric, triplets, weights, near, near))
-        return [*found, weights.sum()]
+        weigh = Outcomes(triplets, weights, metric).passed_weight
+        peak, *progress = climb(floored_medians(triplets, copies), weigh)
+        return [*peak, *progress, weights.sum()]
 
     history = _History.of(posts, metric, tile_size)
     figures = ["moves", "start_weight", "passed_weight", "total_weight"]
@@ -137,11 +135,11 @@ class _History:
         metric = self.metric
 
         def weigh_tiles(tile: pa.Table, probes: pa.Table) -> pa.Table:
-            triplets, weights = _matrix(tile, COUNTS), tile["weight"].to_numpy()
+            outcomes = Outcomes(_matrix(tile, COUNTS), tile["weight"].to_numpy(), metric)
             point, low, high = (_matrix(probes, names) for names in (PREDICTIONS, _LOW, _HIGH))
-            passed = bound = _passed_weight(metric, triplets, weights, point, point)
+            passed = bound = outcomes.passed_weight(point)
             if (low != high).any():
-                bound = _passed_weight(metric, triplets, weights, low, high)
+                bound = outcomes.passable_weight(low, high)
             keys = {name: probes[name] for name in ["uid", *PREDICTIONS]}
             return pa.table({**keys, "passed_weight": passed, "bound": bound})
 
@@ -184,7 +182,7 @@ def _branch_and_bound(history: _History) -> DataFrame:
     """
     truths = history.wide_triplets()
     live = truths.select("uid", *COUNTS).toDF("uid", *PREDICTIONS)
-    cell, width = per_target("{}_cell"), 0.125
+    cell, width = per_target("{}_cell"), 0.25
     offset = double_literal(history.metric.offset)
     while not live.groupBy("uid").count().where(F.col("count") > 2 * history.tile_size).isEmpty():
         grid = {
@@ -204,7 +202,7 @@ def _branch_and_bound(history: _History) -> DataFrame:
         weighed = checkpoint(history.weigh(truths, boxes.drop(*cell)))
         promising = weighed.join(_leaders(weighed), "uid").where(_merit("bound") <= F.col("leader"))
         kept = live.withColumns(grid).join(promising.withColumns(grid), ["uid", *cell], "left_semi")
-        live, width = checkpoint(kept.drop(*cell)), width / 2
+        live, width = stage(kept.drop(*cell)), width / 2
     leaders = _leaders(history.weigh(truths, _as_boxes(live))).select("uid", "leader.*")
     return leaders.withColumn("passed_weight", -F.col("minus_weight"))
 
@@ -216,7 +214,7 @@ def _climb_in_passes(history: _History, radius: int) -> DataFrame:
         before = near.slice(0, 1).to_pylist()[0]
         weighed = map(tuple, _matrix(near, PREDICTIONS))
         weights = dict(zip(weighed, near["passed_weight"].to_numpy()))
-        *peak, moves, first, last = _climb(
+        peak, moves, first, last = climb(
             np.array(before["origin"]),
             lambda points: np.array([weights[tuple(point)] for point in points]),
             radius,
@@ -238,7 +236,7 @@ def _climb_in_passes(history: _History, radius: int) -> DataFrame:
         .agg(*starts, F.expr("0L AS moves"), F.expr("0L AS start_weight"))
     )
     settled = []
-    while True:
+    while not climbing.isEmpty():
         origins = climbing.withColumn("origin", F.array(*PREDICTIONS))
         near = origins
         for axis, name in enumerate(PREDICTIONS):
@@ -246,17 +244,15 @@ def _climb_in_passes(history: _History, radius: int) -> DataFrame:
             near = near.withColumn(name, F.expr(f"explode(sequence({reach}))"))
         distance = " + ".join(f"abs({name} - origin[{at}])" for at, name in enumerate(PREDICTIONS))
         near = near.where(f"{distance} <= {radius}").select("uid", *PREDICTIONS)
-        walked, measured = checkpoint_and_measure(
+        walked = stage(
             history.weigh(truths, _as_boxes(near))
             .join(origins.select("uid", "origin", "moves", "start_weight"), "uid")
             .groupBy("uid")
-            .applyInArrow(walk, schema),
-            unfinished=F.count_if("goes_on"),
+            .applyInArrow(walk, schema)
         )
         settled.append(walked.where("NOT goes_on"))
-        if not measured["unfinished"]:
-            return reduce(DataFrame.unionByName, settled)
         climbing = walked.where("goes_on")
+    return reduce(DataFrame.unionByName, settled)
 
 
 def _as_boxes(points: DataFrame) -> DataFrame:
@@ -275,40 +271,3 @@ def _leaders(weighed: DataFrame) -> DataFrame:
 
 def _matrix(table: pa.Table, names: Sequence[str]) -> np.ndarray:
     return np.column_stack([table[name].to_numpy() for name in names])
-
-
-def _passed_weight(
-    metric: Metric, truths: np.ndarray, weights: np.ndarray, low: np.ndarray, high: np.ndarray
-) -> np.ndarray:
-    """Per box from ``low`` to ``high``, the weight of the truths that its nearest point passes."""
-    precision = np.ones((len(low), len(truths)))
-    for axis, share in enumerate(metric.shares):
-        true = truths[:, axis].astype(np.float64)
-        nearest = np.minimum(np.maximum(true, low[:, axis, None]), high[:, axis, None])
-        precision -= np.abs((nearest - true) / (true + metric.offset)) * share
-    return (precision > metric.threshold) @ weights
-
-
-def _floored_median(values: np.ndarray, copies: np.ndarray) -> int:
-    order = values.argsort()
-    reached = copies[order].cumsum()
-    middle = reached.searchsorted([(reached[-1] - 1) // 2, reached[-1] // 2], side="right")
-    return values[order[middle]].sum() // 2
-
-
-def _climb(
-    start: np.ndarray, weigh: Callable[[np.ndarray], np.ndarray], max_moves: int | None = None
-) -> list[int]:
-    """The final triplet, the number of moves, and the first and the final weight."""
-    point, weights = start, []
-    while True:
-        near = point + _STEPS
-        near = near[near.min(axis=1) >= 0]
-        passed = weigh(near)
-        best = passed.argmax()
-        weights = weights or [passed[0]]
-        if best > 0:
-            point = near[best]
-            weights.append(passed[best])
-        if best == 0 or len(weights) - 1 == max_moves:
-            return [*point, len(weights) - 1, weights[0], weights[-1]]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from ripplecast.storage import Storage, checkpoint_and_measure, local_rows
+from ripplecast.storage import Storage, checkpoint_and_measure, is_local, local_rows
 
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 100_000
@@ -80,8 +80,10 @@ def salted_join(
     hot = _hot_keys(rows, keys, rows_per_salt)
     if hot is None:
         return rows.join(table, list(keys), how)
+    # Equal keys hash alike only if their types agree.
+    retyped = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     copied = (
-        _with_salt_count(table, hot, keys)
+        _with_salt_count(retyped, hot, keys)
         .withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1))"))
         .drop("_salts")
     )
@@ -138,9 +140,11 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a step whose work far exceeds its bytes, which Spark would coalesce."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    """Partitions for a step that Spark must not size by its bytes, or cannot resize later."""
+    cores, setting = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    if is_local(spark) and spark.conf.get(setting, None) is None:
+        return cores
+    return max(cores, int(spark.conf.get(setting)))
 
 
 def _byte_setting(spark: SparkSession, name: str) -> int:

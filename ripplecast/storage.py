@@ -65,12 +65,17 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ripplecast-")
     if not context.getCheckpointDir():
@@ -90,7 +95,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, as Parquet: smaller for many rows, and readers can skip columns."""
+    """Like :func:`checkpoint`, as Parquet: smaller for many rows, and readers can skip columns.
+
+    Loops must use this. A checkpoint keeps its size estimate, which every join multiplies, until
+    planning takes longer than the work.
+    """
     folder = new_work_folder(rows.sparkSession, "staged")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

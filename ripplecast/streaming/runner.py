@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ripplecast.skew import task_count
 from ripplecast.sources.keyed_table import KeyedTable
 from ripplecast.sources.versions import VersionedFolder
 
@@ -44,7 +45,8 @@ class StreamJob(ABC):
             .foreachBatch(self._commit_once)
             .trigger(**trigger)
         )
-        with _defaults(self.spark, _STATE_DEFAULTS):
+        state_partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        with _defaults(self.spark, _STATE_DEFAULTS | state_partitions):
             return writer.start()
 
     def catch_up(self, *sources: DataFrame) -> DataFrame:

@@ -4,10 +4,18 @@ import math
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
 
+from ripplecast.functions.metric import DEFAULT_METRIC
+from ripplecast.functions.outcomes import Outcomes
 from ripplecast.operators.folds import fit_fold, validation_fold
-from ripplecast.operators.triplets import best_observed_triplets, climb_triplets
+from ripplecast.operators.triplets import (
+    CLIMB_RADIUS,
+    TILE_SIZE,
+    best_observed_triplets,
+    climb_triplets,
+)
 from ripplecast.plans.predictors import (
     climb_author_triplets,
     compare_candidates,
@@ -44,6 +52,14 @@ def _expected(posts, solve):
     return Counter((uid, *solve(truths)) for uid, truths in counts_by_author(dicts(posts)).items())
 
 
+@pytest.mark.parametrize("largest", [8, 60, 5000])
+def test_pruning_changes_no_passed_weight(largest):
+    truths, predictions = np.random.default_rng(largest).integers(0, largest, (2, 500, 3))
+    outcomes = Outcomes(truths, np.array([weight(true) for true in truths]), DEFAULT_METRIC)
+    expected = [passed_weight(predicted, truths.tolist()) for predicted in predictions.tolist()]
+    assert outcomes.passed_weight(predictions).tolist() == expected
+
+
 @pytest.fixture(scope="module")
 def posts(spark, awkward_posts):
     """The awkward posts, and an author with hundreds of different triplets."""
@@ -52,18 +68,26 @@ def posts(spark, awkward_posts):
     return awkward_posts.union(labeled(spark, *[("varied", None, None, each) for each in varied]))
 
 
-@pytest.mark.parametrize("tile_size", [2048, 100, 16])
+@pytest.mark.parametrize("tile_size", [TILE_SIZE, 100, 16])
 def test_best_observed_triplets(posts, tile_size):
     assert bag(best_observed_triplets(posts, tile_size=tile_size)) == _expected(posts, _best)
 
 
-@pytest.mark.parametrize(("tile_size", "radius"), [(2048, 8), (100, 8), (16, 2)])
+@pytest.mark.parametrize(("tile_size", "radius"), [(TILE_SIZE, 8), (100, CLIMB_RADIUS), (16, 2)])
 def test_climbed_triplets(posts, tile_size, radius):
     expected = _expected(posts, _climbed)
     assert max(row[4] for row in expected) > 2
     assert bag(climb_triplets(posts, tile_size=tile_size, radius=radius)) == expected
 
 
+def test_a_climb_of_many_passes_finishes(spark):
+    forwards = [0] * 99 + list(range(100, 200))
+    posts = labeled(spark, *[("a", None, None, (count, 0, 0)) for count in forwards])
+    expected = _expected(posts, _climbed)
+    assert min(row[4] for row in expected) > 15
+    assert bag(climb_triplets(posts, tile_size=64, radius=1)) == expected
+
+
 def test_climbed_triplets_of_the_sample(spark, sample_dir):
     expected = _expected(read_table(spark, sample_dir, "labeled_posts"), _climbed)
     assert bag(climb_author_triplets(spark, sample_dir)) == expected
