@@ -44,8 +44,8 @@ def text_or_empty(text: Column | str = "content") -> Column:
 
 def signal_count(signal: str, text: str = "content") -> Column:
     """The non-overlapping, case-sensitive occurrences of a signal in the named column."""
-    counts = " + ".join(_occurrences(form, f"`{text}`") for form in SIGNALS[signal])
-    return F.expr(f"coalesce(int({counts}), 0)")
+    filled = f"coalesce(`{text}`, '')"
+    return F.expr(" + ".join(_occurrences(form, filled) for form in SIGNALS[signal]))
 
 
 def text_counts(text: str = "content") -> dict[str, Column]:
@@ -80,5 +80,6 @@ def _occurrences(form: Form, text: str) -> str:
     if form.rest:
         matches = rf"regexp_count({text}, r'\Q{form.start}\E{form.rest}')"
         return f"if(contains({text}, '{form.start}'), {matches}, 0)"
-    removed = f"octet_length({text}) - octet_length(replace({text}, '{form.start}'))"
-    return f"({removed}) DIV {len(form.start.encode())}"
+    one_byte_shorter = " " * (len(form.start.encode()) - 1)
+    shortened = f"replace({text}, '{form.start}', '{one_byte_shorter}')"
+    return f"(octet_length({text}) - octet_length({shortened}))"

@@ -26,7 +26,7 @@ from ripplecast.schema import (
     TARGETS,
     TEXT_FEATURES,
 )
-from ripplecast.skew import LookupTable
+from ripplecast.skew import LookupTable, use_all_cores
 from ripplecast.storage import local_rows
 
 ABLATIONS = {
@@ -128,9 +128,10 @@ def compare_training_histories(folds: Folds, metric: Metric = DEFAULT_METRIC) ->
     was known on the post's day. Losses and objectives are means over the three targets.
     """
     profiles = LookupTable(author_profiles(folds.fit))
+    as_known = use_all_cores(point_in_time_profiles(folds.fit))
     tables = {
         "whole_fold": feature_table(folds.fit, profiles),
-        "point_in_time": complete_features(point_in_time_profiles(with_post_features(folds.fit))),
+        "point_in_time": complete_features(with_post_features(as_known)),
     }
     fits = [fit_numeric_models(table)[0] for table in tables.values()]
     trained = local_rows(

@@ -16,13 +16,17 @@ def with_post_features(posts: DataFrame) -> DataFrame:
 
 def complete_features(rows: DataFrame) -> DataFrame:
     """Puts all thirty features last, in order and as floats; absent, null and NaN become 0."""
-    present = rows.columns
-    features = [
-        f"coalesce(nanvl(float({name}), 0F), 0F) AS {name}" if name in present else f"0F AS {name}"
-        for name in NUMERIC_FEATURES
-    ]
-    others = [f"`{name}`" for name in present if name not in NUMERIC_FEATURES]
-    return rows.selectExpr(*others, *features)
+    types = dict(rows.dtypes)
+
+    def completed(name: str) -> str:
+        if name not in types:
+            return f"0F AS {name}"
+        # Testing integers for NaN too would make the generated method too large to be compiled.
+        value = f"nanvl({name}, 0F)" if types[name] in ("float", "double") else name
+        return f"coalesce(float({value}), 0F) AS {name}"
+
+    others = [f"`{name}`" for name in types if name not in NUMERIC_FEATURES]
+    return rows.selectExpr(*others, *map(completed, NUMERIC_FEATURES))
 
 
 def feature_table(posts: DataFrame, profiles: DataFrame | LookupTable) -> DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, Pipeline, Transformer
-from pyspark.ml.feature import IDF, HashingTF, Normalizer, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, RegexTokenizer
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,26 +76,12 @@ def design_matrix(features: DataFrame, gram_hash: str = DEFAULT_GRAM_HASH) -> Da
     """Adds to a feature table one sparse ``features`` vector of 65,566 entries per post.
 
     Entries 0 to 29 are the unscaled numeric features and the rest the text vector. The same
-    numbers come as plain arrays too: ``numeric_values``, ``text_indices`` and ``text_values``.
+    comes in plain columns too: ``size``, ``numeric_values``, ``text_indices`` and ``text_values``.
     """
     text = text_vector(gram_hash=gram_hash, first_bucket=len(NUMERIC_FEATURES))
-    parts = {
-        "gram_count": F.col("text.gram_count"),
-        "numeric_values": numeric_values(),
-        "text_indices": F.col("text.buckets"),
-        "text_values": F.col("text.bucket_values"),
-    }
-    vector = _sparse_vector(
-        MODEL_WIDTH,
-        indices=F.expr(f"concat(sequence(0, {len(NUMERIC_FEATURES) - 1}), text_indices)"),
-        values=F.expr("concat(CAST(numeric_values AS array<double>), text_values)"),
-    )
-    return (
-        features.withColumn("text", text)
-        .withColumns(parts)
-        .withColumn("features", vector)
-        .drop("text", *NUMERIC_FEATURES)
-    )
+    hashed = features.withColumn("text", text).withColumn("gram_count", F.col("text.gram_count"))
+    entries = F.col("text.buckets"), F.col("text.bucket_values")
+    return _assemble(hashed, F.lit(MODEL_WIDTH), *entries).drop("text")
 
 
 def fit_vectorizer(vectorizer: Vectorizer, fit_posts: DataFrame) -> Transformer:
@@ -111,14 +97,17 @@ def custom_design_matrix(features: DataFrame, vectorizer: Transformer) -> DataFr
     ``vectorizer`` reads ``content``, which is never null, and adds a vector ``text_vector``.
     """
     vectorized = vectorizer.transform(features.withColumn("content", text_or_empty()))
-    assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, "text_vector"], outputCol="features")
-    kept = [name for name in features.columns if name not in NUMERIC_FEATURES]
-    return assembler.transform(vectorized).select(*kept, "features")
+    unwrapped = vectorized.select(*features.columns, F.unwrap_udt("text_vector").alias("text"))
+    # A dense vector stores neither its size nor indices.
+    first = len(NUMERIC_FEATURES)
+    size = F.coalesce("text.size", F.size("text.values")) + first
+    indices = F.transform("text.values", lambda _, at: F.nvl(F.get("text.indices", at), at) + first)
+    return _assemble(unwrapped, size, indices, F.col("text.values")).drop("text")
 
 
 def token_tfidf(buckets: int = 2**14) -> Pipeline:
     """An alternative vectorizer: unit TF-IDF of emoticons, tags, words and single ideographs."""
-    tokens = r"\[[^\[\]]++\]|#[^#]++#|\p{IsHan}|[\p{L}\p{Nd}&&\P{IsHan}]++"
+    tokens = r"\[[^\[\]]++\]|#[^#]++#|\p{Lo}|[\p{Ll}\p{Nd}]++"
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="content", outputCol="tokens", pattern=tokens, gaps=False),
@@ -129,21 +118,24 @@ def token_tfidf(buckets: int = 2**14) -> Pipeline:
     )
 
 
-def vector_parts(vector: str) -> list[Column]:
-    """The ``size``, ``indices`` and ``values`` of an ML vector, sparse or dense."""
-    stored = F.unwrap_udt(vector)
-    size = F.coalesce(stored["size"], F.size(stored["values"]))
-    indices = F.coalesce(stored["indices"], F.sequence(F.lit(0), size - 1))
-    return [size.alias("size"), indices.alias("indices"), stored["values"].alias("values")]
-
-
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """An ML vector. Spark cannot cast the struct that stores one, but Arrow carries it over."""
-
+def _assemble(
+    features: DataFrame, size: Column, text_indices: Column, text_values: Column
+) -> DataFrame:
+    # Spark cannot cast the struct that stores a sparse vector to one, but Arrow carries it over.
     @F.arrow_udf(VectorUDT())
     def as_vector(stored: pa.Array) -> pa.Array:
         return stored
 
-    fields = {"type": F.lit(0).cast("tinyint"), "size": F.lit(size)}
-    fields.update(indices=indices, values=values)
-    return as_vector(F.struct(*[field.alias(name) for name, field in fields.items()]))
+    stored = F.expr(
+        f"""struct(0Y AS type, size,
+                   concat(sequence(0, {len(NUMERIC_FEATURES) - 1}), text_indices) AS indices,
+                   concat(CAST(numeric_values AS array<double>), text_values) AS values)"""
+    )
+    parts = {
+        "size": size,
+        "numeric_values": numeric_values(),
+        "text_indices": text_indices,
+        "text_values": text_values,
+    }
+    with_parts = features.withColumns(parts).drop(*NUMERIC_FEATURES)
+    return with_parts.withColumn("features", as_vector(stored))

@@ -13,6 +13,7 @@ from ripplecast.skew import use_all_cores
 from ripplecast.sources.tables import read_table
 
 _ROW_IDS = ["fold", *POST_KEY, "post_time"]
+_ENTRIES = ["numeric_values", "text_indices", "text_values"]
 
 
 def post_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,20 +40,17 @@ def training_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse model input of all folds as arrays: numeric features, then hashed text."""
     matrix = vectors.design_matrix(_features_of_all_folds(spark, data_dir))
-    return matrix.select(*_ROW_IDS, "gram_count", "numeric_values", "text_indices", "text_values")
+    return matrix.select(*_ROW_IDS, "gram_count", *_ENTRIES)
 
 
 def design_matrix_custom_vectorizer(
     spark: SparkSession, data_dir: str, vectorizer: vectors.Vectorizer | None = None
 ) -> DataFrame:
-    """The model input with the caller's vectorizer, by default TF-IDF learned from the fit fold.
-
-    Each vector comes as its ``size`` and the ``indices`` and ``values`` of its entries.
-    """
+    """The model input with the caller's vectorizer, by default TF-IDF learned from the fit fold."""
     fit_posts = fit_fold(read_table(spark, data_dir, "labeled_posts"))
     fitted = vectors.fit_vectorizer(vectorizer or vectors.token_tfidf(), fit_posts)
     matrix = vectors.custom_design_matrix(_features_of_all_folds(spark, data_dir), fitted)
-    return matrix.select(*_ROW_IDS, *vectors.vector_parts("features"))
+    return matrix.select(*_ROW_IDS, "size", *_ENTRIES)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

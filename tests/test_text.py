@@ -8,8 +8,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, Transformer
 from pyspark.ml.feature import CountVectorizer, Tokenizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from ripplecast.functions import grams
@@ -158,12 +159,23 @@ def test_a_custom_vectorizer_learns_from_the_fit_posts_only(spark):
     assert found == {"new": [0, 1], "blank": [0, 0]}
 
 
+def test_a_custom_vectorizer_may_give_dense_vectors(spark):
+    class Length(Transformer):
+        def _transform(self, posts):
+            entries = F.array(F.lit(7), F.length("content"))
+            return posts.withColumn("text_vector", array_to_vector(entries))
+
+    posts = labeled(spark, ("a", "m", None, (0, 0, 0))).withColumn("content", F.lit("abc"))
+    matrix = vectors.custom_design_matrix(feature_table(posts, author_profiles(posts)), Length())
+    assert list(matrix.first().features.toArray()[30:]) == [7, 3]
+
+
 def test_the_token_vectorizer_gives_unit_text_vectors_in_all_folds(spark, awkward_dir):
     rows = features.design_matrix_custom_vectorizer(spark, awkward_dir).collect()
     numeric = Counter()
     for row in rows:
         dense = np.zeros(row.size)
-        dense[row.indices] = row["values"]
+        dense[:30], dense[row.text_indices] = row.numeric_values, row.text_values
         numeric[(*row[:4], *dense[:30])] += 1
         assert round(np.linalg.norm(dense[30:]), 9) in (0, 1)
     assert len({row.size for row in rows}) == 1
