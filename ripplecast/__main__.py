@@ -42,6 +42,7 @@ def _add_forecast_arguments(parser: argparse.ArgumentParser) -> None:
     add("--cutoff", required=True, help="where the validation fold starts, such as 2015-07-01")
     add("--whole-file", default=WHOLE_FILE, help="name of the labeled file in a delivery")
     add("--strict", action="store_true", help="fail on a bad line instead of quarantining it")
+    add("--quoted", action="store_true", help="fields in quotes may hold tabs and line breaks")
     add("--text-model", action="store_true", help="also try a blend with the text regressors")
     add("--seed", type=int, default=RunOptions.seed, help="seed of the text regressors")
     add("--max-labeled-rows", type=int, help="trial run on the first labeled posts")
@@ -65,6 +66,7 @@ def _forecast(given: argparse.Namespace) -> None:
         given.cutoff,
         options,
         strict=given.strict,
+        quoted=given.quoted,
         whole_file=given.whole_file,
     )
     print(json.dumps(run.report, ensure_ascii=False, indent=2))

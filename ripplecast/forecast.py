@@ -130,20 +130,34 @@ def run_forecast_from_files(
     output_dir: str,
     cutoff: Moment,
     options: RunOptions = RunOptions(),
+    *,
     strict: bool = False,
+    quoted: bool = False,
     whole_file: str = WHOLE_FILE,
 ) -> ForecastRun:
     """Loads delivered files and runs on them; the result keeps the order of the unlabeled lines.
 
     ``labeled_path`` names delivery folders that hold ``whole_file`` or its shards. Loaded posts and
     quarantined lines are kept under ``labeled/`` and ``unlabeled/`` in the output folder. With
-    ``strict``, a rejected line fails the run. Row caps end the loads early.
+    ``strict``, a rejected line fails the run. With ``quoted``, fields in quotes may hold tabs and
+    line breaks. Row caps end the loads early.
     """
     labeled = load_labeled_files(
-        spark, labeled_path, f"{output_dir}/labeled", strict, options.max_labeled_rows, whole_file
+        spark,
+        labeled_path,
+        f"{output_dir}/labeled",
+        strict=strict,
+        quoted=quoted,
+        max_posts=options.max_labeled_rows,
+        whole_file=whole_file,
     )
     unlabeled = load_unlabeled_files(
-        spark, unlabeled_path, f"{output_dir}/unlabeled", strict, options.max_unlabeled_rows
+        spark,
+        unlabeled_path,
+        f"{output_dir}/unlabeled",
+        strict=strict,
+        quoted=quoted,
+        max_posts=options.max_unlabeled_rows,
     )
     already_capped = replace(options, max_labeled_rows=None, max_unlabeled_rows=None)
     return run_forecast(labeled.posts, unlabeled.posts, output_dir, cutoff, already_capped)

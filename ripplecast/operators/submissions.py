@@ -9,7 +9,7 @@ from ripplecast.functions.counts import clip_round
 from ripplecast.operators.alignment import for_each_source, identified, source_pairs
 from ripplecast.operators.folds import union_posts
 from ripplecast.schema import POST_KEY, PREDICTIONS, TARGETS
-from ripplecast.skew import balanced_join
+from ripplecast.skew import LookupTable
 from ripplecast.sources.results import parse_result_lines
 from ripplecast.storage import checkpoint
 
@@ -57,7 +57,7 @@ def check_submissions(lines: DataFrame, posts: DataFrame) -> SubmissionCheck:
     faulty = listings.where(listed).selectExpr(*_LISTING, reason).where("reason IS NOT NULL")
     problems = union_posts(
         parsed.where("NOT is_well_formed").withColumn("reason", F.lit("malformed")),
-        balanced_join(parsed, faulty, _LISTING),
+        LookupTable(faulty, _LISTING).attach(parsed, "inner"),
         listings.where("lines = 0").withColumn("reason", F.lit("missing")),
     ).select("submission", "reason", *POST_KEY, "file_name", "line_no", "line_text")
     return SubmissionCheck(summary.withColumn("is_valid", is_valid), problems)

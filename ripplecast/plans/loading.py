@@ -7,7 +7,7 @@ from ripplecast.operators.folds import stack_folds, store_folds, summarize_folds
 from ripplecast.operators.history import PostHistory
 from ripplecast.operators.sampling import sample_by_author
 from ripplecast.schema import LABELED_COLUMNS, POST_KEY
-from ripplecast.sources.ingest import load_labeled_files, load_quoted_files, load_unlabeled_files
+from ripplecast.sources.ingest import load_archive, load_labeled_files, load_unlabeled_files
 from ripplecast.sources.lines import read_deliveries
 from ripplecast.sources.positions import first_per_group
 from ripplecast.sources.records import accepted_posts, audit_files, parse_lines
@@ -30,7 +30,7 @@ def ingest_unlabeled_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_quoted_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed posts of archived files whose quoted text may hold tabs and line breaks."""
     files = read_table(spark, data_dir, "quoted_files")
-    return load_quoted_files(files, new_work_folder(spark, "quoted")).posts
+    return load_archive(files, new_work_folder(spark, "quoted")).posts.drop("line_no")
 
 
 def audit_labeled_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 from ripplecast.functions.calendar import calendar_parts
 from ripplecast.schema import LABELED_COLUMNS, UNLABELED_COLUMNS
 from ripplecast.skew import use_all_cores
-from ripplecast.sources.lines import WHOLE_FILE, read_deliveries, read_lines
+from ripplecast.sources.lines import WHOLE_FILE, quoted_lines, read_deliveries, read_lines
 from ripplecast.sources.positions import position_columns, up_to_row
-from ripplecast.sources.records import accepted_posts, parse_lines, parse_quoted_files
+from ripplecast.sources.records import accepted_posts, parse_lines
 from ripplecast.sources.versions import Version, VersionedFolder
 from ripplecast.storage import observe
 
@@ -33,7 +33,9 @@ def load_labeled_files(
     spark: SparkSession,
     path: str,
     output_dir: str,
+    *,
     strict: bool = False,
+    quoted: bool = False,
     max_posts: int | None = None,
     whole_file: str = WHOLE_FILE,
 ) -> Load:
@@ -41,30 +43,28 @@ def load_labeled_files(
 
     With ``max_posts`` the load ends at that many valid posts, counted in file order.
     """
-    records = _parse(read_deliveries(spark, path, whole_file), LABELED_COLUMNS, max_posts)
-    return store_records(records, output_dir, strict)
+    lines = read_deliveries(spark, path, whole_file, quoted)
+    return store_records(_parse(lines, LABELED_COLUMNS, quoted, max_posts), output_dir, strict)
 
 
 def load_unlabeled_files(
     spark: SparkSession,
     path: str,
     output_dir: str,
+    *,
     strict: bool = False,
+    quoted: bool = False,
     max_posts: int | None = None,
 ) -> Load:
     """Loads files of posts to predict, adding the calendar parts of their times."""
-    records = _parse(read_lines(spark, path), UNLABELED_COLUMNS, max_posts)
+    records = _parse(read_lines(spark, path, quoted), UNLABELED_COLUMNS, quoted, max_posts)
     return store_records(records.withColumns(calendar_parts()), output_dir, strict)
 
 
-def load_quoted_files(
-    files: DataFrame,
-    output_dir: str,
-    strict: bool = False,
-    columns: Sequence[str] = LABELED_COLUMNS,
-) -> Load:
-    """Loads whole files in the quoted dialect, as ``read_whole_files`` gives them."""
-    return store_records(parse_quoted_files(use_all_cores(files), columns), output_dir, strict)
+def load_archive(files: DataFrame, output_dir: str, *, strict: bool = False) -> Load:
+    """Loads a table with the ``file_name`` and whole ``body`` of quoted labeled files."""
+    records = parse_lines(quoted_lines(use_all_cores(files)), LABELED_COLUMNS, quoted=True)
+    return store_records(records, output_dir, strict)
 
 
 def store_records(records: DataFrame, output_dir: str, strict: bool = False) -> Load:
@@ -105,14 +105,16 @@ def read_load(spark: SparkSession, paths: Sequence[str], schema: StructType) ->
     )
 
 
-def _parse(lines: DataFrame, columns: Sequence[str], max_posts: int | None) -> DataFrame:
+def _parse(
+    lines: DataFrame, columns: Sequence[str], quoted: bool, max_posts: int | None
+) -> DataFrame:
     """The records up to the ``max_posts``-th valid one, found in a growing share of the lines."""
     if max_posts is None:
-        return parse_lines(lines, columns)
+        return parse_lines(lines, columns, quoted)
     asked = 2 * max_posts
     while True:
         leading = up_to_row(lines, asked)
-        records = parse_lines(lines if leading is None else lines.where(leading), columns)
+        records = parse_lines(lines if leading is None else lines.where(leading), columns, quoted)
         kept = up_to_row(accepted_posts(records), max_posts)
         if kept is not None:
             return records.where(kept)

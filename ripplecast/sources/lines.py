@@ -1,13 +1,15 @@
 """Delivered text files as line tables: ``folder, file_name, line_no, line_text``.
 
 Every reader takes either text files or a Parquet line table that was captured from them earlier.
+With ``quoted``, a "line" is a whole record of the quoted dialect, which may hold line breaks.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ripplecast.functions.quoting import split_records
 from ripplecast.skew import LookupTable
 from ripplecast.sources.positions import FILE_COLUMNS
 from ripplecast.sources.tables import TABLE_SCHEMAS, is_table
@@ -16,14 +18,16 @@ from ripplecast.storage import Storage, escape_glob, stage
 WHOLE_FILE = "labeled.txt"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, quoted: bool = False) -> DataFrame:
     """The lines of a text file, folder or pattern, or the rows of a line table of one folder."""
     if is_table(path):
         return spark.read.schema(TABLE_SCHEMAS["unlabeled_lines"]).parquet(path)
-    return read_text_files(spark, [path])
+    return _read_text_files(spark, [path], quoted)
 
 
-def read_deliveries(spark: SparkSession, path: str, whole_file: str = WHOLE_FILE) -> DataFrame:
+def read_deliveries(
+    spark: SparkSession, path: str, whole_file: str = WHOLE_FILE, quoted: bool = False
+) -> DataFrame:
     """The lines that count in one or more delivery folders, or in a line table of them.
 
     A folder delivers its whole file or, failing that, the file's shards. Leftovers and backups
@@ -41,7 +45,7 @@ def read_deliveries(spark: SparkSession, path: str, whole_file: str = WHOLE_FILE
         chosen += [file for file in files if file.rpartition("/")[0] not in served]
     if not chosen:
         raise FileNotFoundError(f"Neither {whole_file} nor its shards are in {path}")
-    return read_text_files(spark, [escape_glob(file) for file in chosen])
+    return _read_text_files(spark, [escape_glob(file) for file in chosen], quoted)
 
 
 def delivered_lines(lines: DataFrame, whole_file: str = WHOLE_FILE) -> DataFrame:
@@ -63,45 +67,54 @@ def mark_chosen_files(files: DataFrame, whole_file: str = WHOLE_FILE) -> DataFra
     return files.withColumn("is_chosen", F.coalesce(preference == best, F.lit(False)))
 
 
-def read_text_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Text files as a line table. A large file is read by many tasks."""
-    return number_lines(located_lines(spark.read.text(list(paths))))
-
-
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One ``body`` per file, for dialects in which a record can span lines."""
-    located = located_lines(spark.read.text(path, wholetext=True))
-    return located.select(*FILE_COLUMNS, F.col("line_text").alias("body"))
+def quoted_lines(files: DataFrame) -> DataFrame:
+    """The numbered records in the ``body`` of each file of the quoted dialect."""
+    names = files.drop("body").columns
+    records = files.select(*names, F.posexplode(split_records("body")))
+    return records.selectExpr(*names, "pos + 1L AS line_no", "col AS line_text")
 
 
 def located_lines(text: DataFrame) -> DataFrame:
     """Gives the rows of a text scan, batch or streaming, their file and their split's offset."""
-    path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
-    return text.select(
-        F.regexp_extract(path, "(.*)/", 1).alias("folder"),
-        F.substring_index(path, "/", -1).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+    return text.selectExpr(
+        "_metadata.file_path AS uri",
+        "_metadata.file_block_start AS split_start",
+        "value AS line_text",
     )
 
 
 def number_lines(located: DataFrame) -> DataFrame:
-    """Numbers the rows of :func:`located_lines` within each file, from 1, without sorting them.
+    """The line table of the rows of :func:`located_lines`, numbered from 1 without sorting them.
 
     A task counts its own lines, and a running sum over the splits of a file gives each split its
     first number. The lines are staged once so that both steps see the same splits.
     """
     staged = stage(located.withColumn("counter", F.monotonically_increasing_id()))
-    split = [*FILE_COLUMNS, "split_start"]
-    so_far = Window.partitionBy(*FILE_COLUMNS).orderBy("split_start")
-    shifts = (
+    split = ["uri", "split_start"]
+    so_far = F.sum("lines").over(Window.partitionBy("uri").orderBy("split_start"))
+    splits = (
         staged.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.max("counter").alias("last"))
-        .select(*split, (F.sum("lines").over(so_far) - F.col("last")).alias("shift"))
-    )
-    return staged.join(shifts, split).selectExpr(
-        *FILE_COLUMNS, "counter + shift AS line_no", "line_text"
+        .select(*split, *_file_columns(), (so_far - F.col("last")).alias("shift"))
     )
+    shifted = LookupTable(splits, split).attach(staged, "inner")
+    return shifted.selectExpr(*FILE_COLUMNS, "counter + shift AS line_no", "line_text")
+
+
+def _read_text_files(spark: SparkSession, paths: Sequence[str], quoted: bool) -> DataFrame:
+    """Many tasks share a large plain file. A quoted one can only be read from its start."""
+    located = located_lines(spark.read.text(list(paths), wholetext=quoted))
+    if quoted:
+        return quoted_lines(located.select(*_file_columns(), F.col("line_text").alias("body")))
+    return number_lines(located)
+
+
+def _file_columns() -> list[Column]:
+    path = F.expr("url_decode(replace(uri, '+', '%2B'))")
+    return [
+        F.regexp_extract(path, "(.*)/", 1).alias("folder"),
+        F.substring_index(path, "/", -1).alias("file_name"),
+    ]
 
 
 def _shard_prefixes(whole_file: str) -> list[str]:

@@ -10,6 +10,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ripplecast.skew import LookupTable
+
 FILE_COLUMNS = ["folder", "file_name"]
 POSITION_COLUMNS = [*FILE_COLUMNS, "line_no"]
 LINES_PER_PAGE = 50_000
@@ -58,8 +60,8 @@ def first_per_group(rows: DataFrame, limit: int, per: Sequence[str]) -> DataFram
     pages = _with_earlier_rows(_page_sizes(rows, [*per, *files]), per, files)
     number = F.col("earlier") + F.row_number().over(Window.partitionBy(*page).orderBy(line))
     return (
-        _with_page(rows)
-        .join(pages.where(F.col("earlier") < limit), page)
+        LookupTable(pages.where(F.col("earlier") < limit), page)
+        .attach(_with_page(rows), "inner")
         .select(*rows.columns, number.cast("int").alias("post_no"))
         .where(F.col("post_no") <= limit)
     )

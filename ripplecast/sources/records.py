@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripplecast.functions.fields import parse_count, parse_text, parse_time
+from ripplecast.functions.quoting import is_unclosed, split_fields, unquote
 from ripplecast.functions.text import text_or_empty
 from ripplecast.schema import COUNTS, LABELED_COLUMNS
 from ripplecast.sources.lines import WHOLE_FILE, mark_chosen_files
@@ -26,32 +27,19 @@ _FIELD_PARSERS = {
     "content": lambda field: text_or_empty(parse_text(field)),
 }
 
-# The quoted dialect. Possessive quantifiers keep matching linear and its stack flat.
-_QUOTED = r'(?:[^"]++|"")*+'
-_PLAIN = r"[^\t\r\n]*+"
-_FIELD = rf'(?>"{_QUOTED}"?+{_PLAIN}|{_PLAIN})'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:\t{_FIELD})*+"
 
+def parse_lines(lines: DataFrame, columns: Sequence[str], quoted: bool = False) -> DataFrame:
+    """Adds the typed ``columns`` and a ``reason`` to each line.
 
-def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Adds the typed ``columns`` and a ``reason`` to each line. Quotes are ordinary characters."""
-    fields = F.split("line_text", "\t", len(columns) + 1)
-    return _typed_records(_with_fields(lines, fields), columns, unclosed=F.lit(False))
-
-
-def parse_quoted_files(files: DataFrame, columns: Sequence[str] = LABELED_COLUMNS) -> DataFrame:
-    """Cuts each ``body`` into records like those of :func:`parse_lines`, without the empty ones.
-
-    A field that starts with a quote may hold tabs and line breaks up to the next undoubled quote,
-    and text after that quote is appended.
+    Unless the lines are records of the ``quoted`` dialect, quotes are ordinary characters.
     """
-    found = F.explode(F.regexp_extract_all("body", F.lit(_RECORD), 0))
-    records = files.withColumn("line_text", found).drop("body")
-    raw = F.regexp_extract_all(F.concat(F.lit("\t"), "line_text"), F.lit(rf"\t({_FIELD})"), 1)
-    unquoted = _with_fields(records, raw).withColumns(
+    if not quoted:
+        fields = F.split("line_text", "\t", len(columns) + 1)
+        return _typed_records(_with_fields(lines, fields), columns, unclosed=F.lit(False))
+    unquoted = _with_fields(lines, split_fields("line_text")).withColumns(
         {
-            "unclosed": F.element_at("fields", -1).rlike(rf'\A"{_QUOTED}\z'),
-            "fields": F.transform("fields", _unquote),
+            "unclosed": is_unclosed(F.element_at("fields", -1)),
+            "fields": F.transform("fields", unquote),
         }
     )
     return _typed_records(unquoted, columns, F.col("unclosed")).drop("unclosed")
@@ -103,9 +91,3 @@ def _typed_records(records: DataFrame, columns: Sequence[str], unclosed: Column)
     }
     reason = F.coalesce(*[F.when(faults[reason], reason) for reason in REASONS])
     return records.withColumns(typed).withColumn("reason", reason).drop("fields")
-
-
-def _unquote(field: Column) -> Column:
-    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED})"(.*)', part) for part in (1, 2))
-    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.when(field.startswith('"'), unquoted).otherwise(field)

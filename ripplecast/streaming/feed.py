@@ -10,7 +10,7 @@ from ripplecast.schema import COUNTS, POST_KEY, TARGETS
 from ripplecast.skew import LookupTable
 from ripplecast.sources.keyed_table import KeyedTable
 from ripplecast.sources.versions import VersionedFolder
-from ripplecast.streaming.runner import UpsertJob, holds_batch
+from ripplecast.streaming.runner import UpsertJob, holds_batch, without_resends
 
 _FIELDS = ["post_time", *COUNTS]
 
@@ -22,9 +22,7 @@ class LatestCounts(UpsertJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return (
-            identified(feed)
-            .drop("content")
-            .dropDuplicates(["feed_id"])
+            without_resends(identified(feed).drop("content"), ["feed_id"])
             .groupBy(*POST_KEY)
             .agg(current_report(_FIELDS), F.count("*").alias("reports"))
             .select(*POST_KEY, "report.*", "reports")

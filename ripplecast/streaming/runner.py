@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ripplecast.skew import task_count
+from ripplecast.skew import merge_copies, task_count
 from ripplecast.sources.keyed_table import KeyedTable
 from ripplecast.sources.versions import VersionedFolder
 
@@ -106,6 +106,14 @@ class UpsertJob(StreamJob):
         return rows.groupBy(*self.keys).agg(*sums)
 
 
+def without_resends(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first of all rows with equal ``keys``.
+
+    Spark would shuffle every copy to the task that owns the key, so they are merged beforehand.
+    """
+    return merge_copies(stream).drop("copies").dropDuplicates(list(keys))
+
+
 def holds_batch(folder: VersionedFolder, batch_id: int) -> bool:
     """Whether the micro-batch has been committed to ``folder``."""
     version = folder.latest()

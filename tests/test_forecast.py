@@ -121,6 +121,13 @@ def test_a_run_from_files_keeps_the_order_of_the_lines(spark, files, configure,
     assert (len(list(folder.glob("part-*"))) == 1) == single_file
 
 
+def test_a_quoted_run_takes_lines_inside_quotes_as_text(spark, files):
+    new_posts = Path(files[1])
+    new_posts.write_text(new_posts.read_text().replace("text", '"see\nx\ty\t20150801\tz"'))
+    finished = run_forecast_from_files(spark, *files, CUTOFF, quoted=True)
+    assert result_lines(finished.report["submission_path"]) == RESULT
+
+
 def test_a_strict_run_fails_on_a_bad_line(spark, files):
     with pytest.raises(RejectedRecordsError):
         run_forecast_from_files(spark, *files, CUTOFF, strict=True)

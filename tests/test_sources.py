@@ -8,13 +8,8 @@ import pytest
 
 from ripplecast.operators.submissions import check_submissions, final_predictions
 from ripplecast.schema import LABELED_COLUMNS, POST_KEY, PREDICTIONS
-from ripplecast.sources.ingest import (
-    RejectedRecordsError,
-    load_labeled_files,
-    load_quoted_files,
-    load_unlabeled_files,
-)
-from ripplecast.sources.lines import read_deliveries, read_lines, read_whole_files
+from ripplecast.sources.ingest import RejectedRecordsError, load_labeled_files, load_unlabeled_files
+from ripplecast.sources.lines import read_deliveries, read_lines
 from ripplecast.sources.positions import first_per_group, up_to_row
 from ripplecast.sources.results import publish_results, read_submissions
 from ripplecast.sources.tables import table_path
@@ -113,14 +108,14 @@ def test_a_failed_strict_load_leaves_the_last_load_in_force(spark, tmp_path):
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_quoted_files_round_trip_through_a_csv_writer(spark, tmp_path, quoting):
     contents = [*PHRASES, 'a "b" c', '""', "".join(PHRASES) * 300, '"' * 20_000]
-    with open(tmp_path / "archive", "w", newline="", encoding="utf-8") as file:
+    with open(tmp_path / "labeled.txt", "w", newline="", encoding="utf-8") as file:
         writer = csv.writer(file, delimiter="\t", quoting=quoting)
         writer.writerows(["u", at, "20150601", 1, 2, 3, text] for at, text in enumerate(contents))
         file.write(f'u\topen\t20150601\t1\t2\t3\t"never closed\n{GOOD_LINE}\n')
-    load = load_quoted_files(read_whole_files(spark, str(tmp_path / "archive")), f"{tmp_path}/out")
-    assert load.posts.columns == ["folder", "file_name", *LABELED_COLUMNS]
-    assert bag(load.posts, "mid", "content") == Counter(zip(map(str, range(99)), contents))
-    assert list(bag(load.quarantine, "file_name", "reason")) == [("archive", "unclosed_quote")]
+    load = load_labeled_files(spark, str(tmp_path), f"{tmp_path}/out", quoted=True)
+    assert load.posts.columns == ["folder", "file_name", "line_no", *LABELED_COLUMNS]
+    assert bag(load.posts, "line_no", "content") == Counter(enumerate(contents, start=1))
+    assert list(bag(load.quarantine, "file_name", "reason")) == [("labeled.txt", "unclosed_quote")]
 
 
 @pytest.mark.parametrize("limit", [0, 4, 2500, 10**6])
