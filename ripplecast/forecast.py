@@ -33,7 +33,7 @@ from ripplecast.schema import COUNTS, POST_KEY, PREDICTIONS
 from ripplecast.skew import LookupTable
 from ripplecast.sources.ingest import load_labeled_files, load_unlabeled_files
 from ripplecast.sources.lines import WHOLE_FILE
-from ripplecast.sources.positions import position_columns, up_to_row
+from ripplecast.sources.positions import find_head, position_columns
 from ripplecast.sources.reports import write_report
 from ripplecast.sources.results import write_results
 from ripplecast.sources.versions import VersionedFolder
@@ -170,8 +170,7 @@ def current_report(spark: SparkSession, output_dir: str) -> dict[str, Any]:
 
 
 def _capped(posts: DataFrame, limit: int | None) -> DataFrame:
-    kept = None if limit is None else up_to_row(posts, limit)
-    return posts if kept is None else posts.where(kept)
+    return posts if limit is None else posts.where(find_head(posts, limit).within)
 
 
 def _score(validation: DataFrame, candidates: list[str], metric: Metric) -> Scores:

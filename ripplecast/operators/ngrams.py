@@ -121,7 +121,8 @@ def gram_lift(posts: DataFrame, min_posts: int = 20) -> DataFrame:
         .select("uid", "residual", text_or_empty().alias("text"))
         .withColumn("spread", F.xxhash64("text", F.spark_partition_id()))
         .repartitionByRange(task_count(posts.sparkSession), "uid", "spread")
-        .sortWithinPartitions("uid")
+        # The order is total, so that a task which runs again cuts the same batches.
+        .sortWithinPartitions("uid", "spread", "residual")
     )
     schema = "code bigint, posts bigint, residual double, authors bigint, edge_uid string"
     sums = [F.sum(name).alias(name) for name in ("posts", "residual", "authors")]

@@ -5,8 +5,6 @@ then fit in one *tile* of ``tile_size`` triplets and are solved in a single row.
 authors beyond that are cut into tiles and searched by repeated Spark passes, with the same result.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -18,17 +16,22 @@ from ripplecast.functions.counts import double_literal
 from ripplecast.functions.metric import DEFAULT_METRIC, Metric
 from ripplecast.functions.outcomes import Outcomes, climb, floored_medians
 from ripplecast.operators import histograms as H
+from ripplecast.operators.tiles import (
+    BOX_HIGH,
+    BOX_LOW,
+    TRIPLET_SCHEMA,
+    AuthorTiles,
+    as_boxes,
+    as_matrix,
+)
 from ripplecast.schema import COUNTS, PREDICTIONS, per_target
-from ripplecast.skew import LookupTable, task_count
+from ripplecast.skew import LookupTable
 from ripplecast.storage import checkpoint, stage
 
 TILE_SIZE = 16_384
 # How many moves ahead one pass explores for a wide author: 6,017 triplets.
 CLIMB_RADIUS = 16
 
-_LOW, _HIGH = per_target("{}_low"), per_target("{}_high")
-_TRIPLET_SCHEMA = ", ".join(per_target("{}_pred bigint"))
-
 
 def best_observed_triplets(
     posts: DataFrame, metric: Metric = DEFAULT_METRIC, tile_size: int = TILE_SIZE
@@ -40,7 +43,7 @@ def best_observed_triplets(
         passed = Outcomes(triplets, weights, metric).passed_weight(triplets)
         return [*triplets[passed.argmax()], len(tile), passed.max(), weights.sum()]
 
-    history = _History.of(posts, metric, tile_size)
+    history = AuthorTiles.of(posts, metric, tile_size)
     figures = ["candidates", "passed_weight", "total_weight"]
     best = history.solve_narrow(solve, figures)
     if history.wide_authors.row_count:
@@ -66,7 +69,7 @@ def climb_triplets(
         peak, *progress = climb(floored_medians(triplets, copies), weigh)
         return [*peak, *progress, weights.sum()]
 
-    history = _History.of(posts, metric, tile_size)
+    history = AuthorTiles.of(posts, metric, tile_size)
     figures = ["moves", "start_weight", "passed_weight", "total_weight"]
     peaks = history.solve_narrow(solve, figures)
     if history.wide_authors.row_count:
@@ -75,105 +78,7 @@ def climb_triplets(
     return peaks.withColumns({name: F.col(name).cast("int") for name in [*PREDICTIONS, "moves"]})
 
 
-@dataclass(frozen=True)
-class _History:
-    """Each author's distinct triplets with their ``weight`` and ``copies``."""
-
-    triplets: DataFrame
-    wide_authors: LookupTable
-    metric: Metric
-    tile_size: int
-
-    @classmethod
-    def of(cls, posts: DataFrame, metric: Metric, tile_size: int) -> "_History":
-        if not metric.absolute:
-            raise ValueError("Under signed deviations the best prediction is always 0, 0, 0")
-        triplets = checkpoint(
-            posts.where("uid IS NOT NULL")
-            .withColumns({count: F.col(count).cast("bigint") for count in COUNTS})
-            .groupBy("uid", *COUNTS)
-            .agg(F.sum(metric.weight()).alias("weight"), F.count("*").alias("copies"))
-        )
-        sizes = triplets.groupBy("uid").agg(
-            F.count("*").alias("candidates"),
-            F.sum("weight").alias("total_weight"),
-            F.expr(f"ceil(count(*) / {tile_size}) AS tiles"),
-        )
-        return cls(triplets, LookupTable(sizes.where("tiles > 1")), metric, tile_size)
-
-    def wide_triplets(self) -> DataFrame:
-        return checkpoint(self.wide_authors.attach(self.triplets, "left_semi"))
-
-    def solve_narrow(
-        self, solve: Callable[[np.ndarray], list[int]], figures: Sequence[str]
-    ) -> DataFrame:
-        """Calls ``solve`` on each narrow author's sorted tile, for a triplet and ``figures``."""
-        names = [*PREDICTIONS, *figures]
-        fields = [*COUNTS, "weight", "copies"]
-
-        def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows = batch["tile"].flatten().flatten().to_numpy().reshape(-1, len(fields))
-                ends = np.cumsum(batch["tile"].value_lengths().to_numpy())
-                found = np.array([solve(tile) for tile in np.split(rows, ends[:-1])], np.int64)
-                yield pa.record_batch([batch["uid"], *map(pa.array, found.T)], ["uid", *names])
-
-        schema = ", ".join(["uid string", *(f"{name} bigint" for name in names)])
-        return (
-            self.wide_authors.attach(self.triplets, "left_anti")
-            .repartition(task_count(self.triplets.sparkSession), "uid")
-            .groupBy("uid")
-            .agg(F.sort_array(F.collect_list(F.array(*fields))).alias("tile"))
-            .mapInArrow(solve_batches, schema)
-        )
-
-    def weigh(self, truths: DataFrame, boxes: DataFrame) -> DataFrame:
-        """Per box, the ``passed_weight`` of its prediction and a ``bound`` for any within it.
-
-        A task meets one tile of an author's triplets with one tile of the author's boxes.
-        """
-        metric = self.metric
-
-        def weigh_tiles(tile: pa.Table, probes: pa.Table) -> pa.Table:
-            outcomes = Outcomes(_matrix(tile, COUNTS), tile["weight"].to_numpy(), metric)
-            point, low, high = (_matrix(probes, names) for names in (PREDICTIONS, _LOW, _HIGH))
-            passed = bound = outcomes.passed_weight(point)
-            if (low != high).any():
-                bound = outcomes.passable_weight(low, high)
-            keys = {name: probes[name] for name in ["uid", *PREDICTIONS]}
-            return pa.table({**keys, "passed_weight": passed, "bound": bound})
-
-        def own_tile(names: Sequence[str], tiles: str) -> Column:
-            return F.pmod(F.xxhash64(*names), tiles)
-
-        def every_tile(tiles: str) -> Column:
-            return F.expr(f"explode(sequence(0L, {tiles} - 1))")
-
-        grid = LookupTable(
-            boxes.groupBy("uid")
-            .agg(F.expr(f"ceil(count(*) / {self.tile_size}) AS box_tiles"))
-            .join(self.wide_authors.table.select("uid", "tiles"), "uid")
-        )
-        left = grid.attach(truths, "inner").withColumns(
-            {"tile": own_tile(COUNTS, "tiles"), "box_tile": every_tile("box_tiles")}
-        )
-        right = grid.attach(boxes, "inner").withColumns(
-            {"tile": every_tile("tiles"), "box_tile": own_tile(PREDICTIONS, "box_tiles")}
-        )
-        tasks, keys = task_count(boxes.sparkSession), ["uid", "tile", "box_tile"]
-        # Both sides descend from one table, and a cogroup needs columns that it can tell apart.
-        right = right.toDF(*right.columns)
-        left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (left, right))
-        schema = f"uid string, {_TRIPLET_SCHEMA}, passed_weight bigint, bound bigint"
-        return (
-            left.cogroup(right)
-            .applyInArrow(weigh_tiles, schema)
-            .groupBy("uid", *PREDICTIONS)
-            .agg(F.sum("passed_weight").alias("passed_weight"), F.sum("bound").alias("bound"))
-        )
-
-
-def _branch_and_bound(history: _History) -> DataFrame:
+def _branch_and_bound(history: AuthorTiles) -> DataFrame:
     """The best observed triplet of each wide author, without trying every one on every other.
 
     Candidates are grouped into boxes of a logarithmic grid, each represented by its smallest. A box
@@ -195,24 +100,25 @@ def _branch_and_bound(history: _History) -> DataFrame:
             .groupBy("uid", *cell)
             .agg(
                 *[smallest[name].alias(name) for name in PREDICTIONS],
-                *[F.min(value).alias(name) for value, name in zip(PREDICTIONS, _LOW)],
-                *[F.max(value).alias(name) for value, name in zip(PREDICTIONS, _HIGH)],
+                *[F.min(value).alias(name) for value, name in zip(PREDICTIONS, BOX_LOW)],
+                *[F.max(value).alias(name) for value, name in zip(PREDICTIONS, BOX_HIGH)],
             )
         )
         weighed = checkpoint(history.weigh(truths, boxes.drop(*cell)))
-        promising = weighed.join(_leaders(weighed), "uid").where(_merit("bound") <= F.col("leader"))
+        rivals = LookupTable(_leaders(weighed)).attach(weighed)
+        promising = rivals.where(_merit("bound") <= F.col("leader"))
         kept = live.withColumns(grid).join(promising.withColumns(grid), ["uid", *cell], "left_semi")
         live, width = stage(kept.drop(*cell)), width / 2
-    leaders = _leaders(history.weigh(truths, _as_boxes(live))).select("uid", "leader.*")
+    leaders = _leaders(history.weigh(truths, as_boxes(live))).select("uid", "leader.*")
     return leaders.withColumn("passed_weight", -F.col("minus_weight"))
 
 
-def _climb_in_passes(history: _History, radius: int) -> DataFrame:
+def _climb_in_passes(history: AuthorTiles, radius: int) -> DataFrame:
     """Climbs for wide authors: a pass weighs all triplets within ``radius`` moves, then walks."""
 
     def walk(near: pa.Table) -> pa.Table:
         before = near.slice(0, 1).to_pylist()[0]
-        weighed = map(tuple, _matrix(near, PREDICTIONS))
+        weighed = map(tuple, as_matrix(near, PREDICTIONS))
         weights = dict(zip(weighed, near["passed_weight"].to_numpy()))
         peak, moves, first, last = climb(
             np.array(before["origin"]),
@@ -225,7 +131,7 @@ def _climb_in_passes(history: _History, radius: int) -> DataFrame:
         return pa.Table.from_pylist([{**after, "passed_weight": last, "goes_on": moves == radius}])
 
     schema = (
-        f"uid string, {_TRIPLET_SCHEMA}, moves bigint, start_weight bigint, passed_weight bigint, "
+        f"uid string, {TRIPLET_SCHEMA}, moves bigint, start_weight bigint, passed_weight bigint, "
         "goes_on boolean"
     )
     truths = history.wide_triplets()
@@ -245,7 +151,7 @@ def _climb_in_passes(history: _History, radius: int) -> DataFrame:
         distance = " + ".join(f"abs({name} - origin[{at}])" for at, name in enumerate(PREDICTIONS))
         near = near.where(f"{distance} <= {radius}").select("uid", *PREDICTIONS)
         walked = stage(
-            history.weigh(truths, _as_boxes(near))
+            history.weigh(truths, as_boxes(near))
             .join(origins.select("uid", "origin", "moves", "start_weight"), "uid")
             .groupBy("uid")
             .applyInArrow(walk, schema)
@@ -255,11 +161,6 @@ def _climb_in_passes(history: _History, radius: int) -> DataFrame:
     return reduce(DataFrame.unionByName, settled)
 
 
-def _as_boxes(points: DataFrame) -> DataFrame:
-    corners = zip(_LOW + _HIGH, 2 * PREDICTIONS)
-    return points.withColumns({corner: F.col(name) for corner, name in corners})
-
-
 def _merit(weight: str) -> Column:
     """Sorts the heaviest first and, among equals, the smallest triplet."""
     return F.struct((-F.col(weight)).alias("minus_weight"), *PREDICTIONS)
@@ -267,7 +168,3 @@ def _merit(weight: str) -> Column:
 
 def _leaders(weighed: DataFrame) -> DataFrame:
     return weighed.groupBy("uid").agg(F.min(_merit("passed_weight")).alias("leader"))
-
-
-def _matrix(table: pa.Table, names: Sequence[str]) -> np.ndarray:
-    return np.column_stack([table[name].to_numpy() for name in names])

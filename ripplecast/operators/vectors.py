@@ -75,8 +75,8 @@ def with_text_vectors(posts: DataFrame, gram_hash: str = DEFAULT_GRAM_HASH) -> D
 def design_matrix(features: DataFrame, gram_hash: str = DEFAULT_GRAM_HASH) -> DataFrame:
     """Adds to a feature table one sparse ``features`` vector of 65,566 entries per post.
 
-    Entries 0 to 29 are the unscaled numeric features and the rest the text vector. The same
-    comes in plain columns too: ``size``, ``numeric_values``, ``text_indices`` and ``text_values``.
+    Entries 0 to 29 are the unscaled numeric features and the rest the text vector. The vector
+    also comes as plain columns: ``size``, ``numeric_values``, ``text_indices`` and ``text_values``.
     """
     text = text_vector(gram_hash=gram_hash, first_bucket=len(NUMERIC_FEATURES))
     hashed = features.withColumn("text", text).withColumn("gram_count", F.col("text.gram_count"))

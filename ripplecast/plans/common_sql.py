@@ -42,6 +42,11 @@ def recent_counts(history: str) -> str:
         GROUP BY uid)"""
 
 
+def recent_predictions(history: str) -> str:
+    """Per author, the three predictions from :func:`recent_counts`."""
+    return f"(SELECT uid, {scaled_quantiles()} FROM {recent_counts(history)})"
+
+
 def precision(size: str = "abs") -> str:
     """A post's precision; an empty ``size`` keeps the deviations' signs."""
     forward, comment, like = (
@@ -62,8 +67,8 @@ def holdout(labeled: str = "labeled_posts") -> str:
         SELECT 'mean' AS model, uid, {COUNT_COLUMNS}, {ROUNDED_MEANS}
         FROM validation LEFT JOIN means USING (uid)
         UNION ALL
-        SELECT 'quantile', uid, {COUNT_COLUMNS}, {scaled_quantiles()}
-        FROM validation LEFT JOIN recent USING (uid)),
+        SELECT 'quantile', uid, {COUNT_COLUMNS}, {PREDICTIONS_OR_ZERO}
+        FROM validation LEFT JOIN {recent_predictions("fit")} USING (uid)),
     scores AS (
         SELECT model, {POST_TALLIES}, {INDICATOR}, {MATH_SIGN},
                row_number() OVER (ORDER BY indicator_precision DESC, model DESC) = 1 AS is_selected
@@ -94,6 +99,7 @@ def numbered(posts: str) -> str:
 
 COUNT_COLUMNS = each("{t}_count")
 PREDICTION_COLUMNS = each("{t}_pred")
+PREDICTIONS_OR_ZERO = each("coalesce({t}_pred, 0) AS {t}_pred")
 SORTED_COUNTS = each("list_sort(list({t}_count)) AS {t}_values")
 MEANS = each("(sum({t}_count)::DOUBLE / count(*))::FLOAT AS {t}_mean")
 ROUNDED_MEANS = each(to_count("{t}_mean") + " AS {t}_pred")

@@ -1,6 +1,11 @@
 """DuckDB statements of the queries in :mod:`ripplecast.plans.runs`."""
 
-from ripplecast.plans.common_sql import ROUNDED_MEANS, holdout, recent_counts, scaled_quantiles
+from ripplecast.plans.common_sql import (
+    PREDICTIONS_OR_ZERO,
+    ROUNDED_MEANS,
+    holdout,
+    recent_predictions,
+)
 from ripplecast.plans.loading_sql import ACCEPTED_UNLABELED_LINES, INGEST_LABELED_FILES
 
 
@@ -10,8 +15,8 @@ def _final_predictions(labeled: str, unlabeled: str, ids: str) -> str:
     asked AS (FROM new_posts, (SELECT model FROM scores WHERE is_selected))
     SELECT {ids}, model, {ROUNDED_MEANS} FROM asked LEFT JOIN means USING (uid) WHERE model = 'mean'
     UNION ALL
-    SELECT {ids}, model, {scaled_quantiles()}
-    FROM asked LEFT JOIN {recent_counts("history")} USING (uid) WHERE model = 'quantile'"""
+    SELECT {ids}, model, {PREDICTIONS_OR_ZERO}
+    FROM asked LEFT JOIN {recent_predictions("history")} USING (uid) WHERE model = 'quantile'"""
 
 
 _FOLD_SIZES = """

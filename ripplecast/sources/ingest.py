@@ -11,7 +11,7 @@ from ripplecast.functions.calendar import calendar_parts
 from ripplecast.schema import LABELED_COLUMNS, UNLABELED_COLUMNS
 from ripplecast.skew import use_all_cores
 from ripplecast.sources.lines import WHOLE_FILE, quoted_lines, read_deliveries, read_lines
-from ripplecast.sources.positions import position_columns, up_to_row
+from ripplecast.sources.positions import find_head, position_columns
 from ripplecast.sources.records import accepted_posts, parse_lines
 from ripplecast.sources.versions import Version, VersionedFolder
 from ripplecast.storage import observe
@@ -110,14 +110,14 @@ def _parse(
 ) -> DataFrame:
     """The records up to the ``max_posts``-th valid one, found in a growing share of the lines."""
     if max_posts is None:
-        return parse_lines(lines, columns, quoted)
+        return parse_lines(use_all_cores(lines), columns, quoted)
     asked = 2 * max_posts
     while True:
-        leading = up_to_row(lines, asked)
-        records = parse_lines(lines if leading is None else lines.where(leading), columns, quoted)
-        kept = up_to_row(accepted_posts(records), max_posts)
-        if kept is not None:
-            return records.where(kept)
-        if leading is None:
+        read = find_head(lines, asked)
+        records = parse_lines(use_all_cores(lines.where(read.within)), columns, quoted)
+        if read.size <= max_posts:
             return records
+        valid = find_head(accepted_posts(records), max_posts)
+        if valid.size == max_posts or read.size < asked:
+            return records.where(valid.within)
         asked *= 4

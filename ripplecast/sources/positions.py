@@ -5,7 +5,7 @@ lines, and only single pages are put in order.
 """
 
 from collections.abc import Mapping, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,35 +17,41 @@ POSITION_COLUMNS = [*FILE_COLUMNS, "line_no"]
 LINES_PER_PAGE = 50_000
 
 
+class Head(NamedTuple):
+    """Some first rows: a filter on their positions, and how many they are."""
+
+    within: Column
+    size: int
+
+
 def position_columns(rows: DataFrame) -> list[str]:
     """The columns that order ``rows`` as their files did; none if they come from no files."""
     return [name for name in POSITION_COLUMNS if name in rows.columns]
 
 
-def up_to_row(rows: DataFrame, number: int) -> Column | None:
-    """A filter for the positions up to that of the ``number``-th row; None if there are fewer.
+def find_head(rows: DataFrame, limit: int) -> Head:
+    """The first ``limit`` rows in file order, or all if there are fewer.
 
-    It compares positions with constants, so a Parquet scan skips what lies beyond.
+    The filter compares positions with constants, so a Parquet scan skips what lies beyond.
     """
-    *files, _ = _file_order(rows, number)
-    if number == 0:
-        return F.lit(False)
-    # Every page holds a row, so the wanted one is on one of the first ``number`` pages.
-    pages = _page_sizes(rows, files).orderBy(*files, "page").limit(number)
-    last = (
-        _with_earlier_rows(pages, (), files)
-        .where(f"{number} BETWEEN earlier + 1 AND earlier + size")
-        .first()
-    )
-    if last is None:
-        return None
+    *files, _ = _file_order(rows, limit)
+    if limit == 0:
+        return Head(F.lit(False), 0)
+    # Every page holds a row, so the head ends on one of the first ``limit`` pages.
+    pages = _page_sizes(rows, files).orderBy(*files, "page").limit(limit)
+    reached = _with_earlier_rows(pages, (), files).where(F.col("earlier") < limit)
+    last = reached.orderBy(F.desc("earlier")).first()
+    available = last.earlier + last.size if last else 0
+    if available < limit:
+        return Head(F.lit(True), available)
+
     position = {name: last[name] for name in files}
     first_line = last.page * LINES_PER_PAGE
     on_page = rows.where(F.col("line_no").between(first_line, first_line + LINES_PER_PAGE - 1))
     for name, value in position.items():
         on_page = on_page.where(F.col(name) == value)
-    line = on_page.select("line_no").orderBy("line_no").offset(number - last.earlier - 1).first()
-    return _at_or_before({**position, **line.asDict()})
+    line = on_page.select("line_no").orderBy("line_no").offset(limit - last.earlier - 1).first()
+    return Head(_at_or_before({**position, **line.asDict()}), limit)
 
 
 def first_per_group(rows: DataFrame, limit: int, per: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from ripplecast.operators.submissions import check_submissions, final_prediction
 from ripplecast.schema import LABELED_COLUMNS, POST_KEY, PREDICTIONS
 from ripplecast.sources.ingest import RejectedRecordsError, load_labeled_files, load_unlabeled_files
 from ripplecast.sources.lines import read_deliveries, read_lines
-from ripplecast.sources.positions import first_per_group, up_to_row
+from ripplecast.sources.positions import find_head, first_per_group
 from ripplecast.sources.results import publish_results, read_submissions
 from ripplecast.sources.tables import table_path
 from ripplecast.sources.versions import VersionedFolder
@@ -132,8 +132,9 @@ def test_first_posts_follow_file_order(spark, limit, per):
     )
     assert bag(first_per_group(posts.repartition(5), limit, per)) == expected
     if not per:
-        kept = up_to_row(posts.repartition(5), limit)
-        assert bag(posts if kept is None else posts.where(kept)) == Counter(r[:3] for r in expected)
+        head = find_head(posts.repartition(5), limit)
+        assert head.size == expected.total()
+        assert bag(posts.where(head.within)) == Counter(row[:3] for row in expected)
 
 
 @pytest.mark.parametrize(("max_posts", "last_line"), [(0, 0), (1, 1), (2, 31), (3, 32), (9, 33)])
