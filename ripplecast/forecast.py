@@ -63,25 +63,16 @@ class RunOptions:
 class ForecastRun:
     """A finished run.
 
-    ``posts`` has a row per validation and unlabeled post with its ``fold``, the winning ``model``
-    and its predictions. ``base_*`` is the history winner and, if it was trained, ``text_*`` the
-    text model.
+    ``predictions`` are the rows of the result. ``posts`` is for looking closer: the validation and
+    the unlabeled posts by ``fold``, which also have the history winner as ``base_*`` and, if it was
+    trained, the text model as ``text_*``.
     """
 
+    predictions: DataFrame
     posts: DataFrame
     report: dict[str, Any]
     report_path: str
 
-    @property
-    def predictions(self) -> DataFrame:
-        """The rows of the unlabeled posts, which the result holds."""
-        return self.posts.where("fold = 'unlabeled'")
-
-    @property
-    def validation(self) -> DataFrame:
-        """The rows of the validation posts, which also have their true counts."""
-        return self.posts.where("fold = 'validation'")
-
 
 def run_forecast(
     labeled: DataFrame,
@@ -104,10 +95,10 @@ def run_forecast(
     winner = _winner(scores)
     final = map(F.col, candidate_columns("blend" if winner == "blend" else "base"))
     posts = posts.withColumns({"model": F.lit(winner), **dict(zip(PREDICTIONS, final))})
+    predictions = posts.where("fold = 'unlabeled'").select(*order, *POST_KEY, "model", *PREDICTIONS)
 
     with VersionedFolder(labeled.sparkSession, output_dir).publish() as version:
         result_path = f"{version.path}/{RESULT_FOLDER}"
-        predictions = posts.where("fold = 'unlabeled'")
         written = write_results(predictions, result_path, order, options.single_file)
         report = {
             "train_rows": folds.fit_rows,
@@ -120,7 +111,7 @@ def run_forecast(
         }
         report_path = f"{version.path}/{REPORT_FILE}"
         write_report(labeled.sparkSession, report_path, report)
-    return ForecastRun(posts, report, report_path)
+    return ForecastRun(predictions, posts, report, report_path)
 
 
 def run_forecast_from_files(
@@ -201,7 +192,7 @@ def _predict_from_history(
         unlabeled=predict_by_author(unlabeled, final),
     )
     names = dict(zip(candidate_columns(winner), candidate_columns("base")))
-    return scores, posts.withColumnsRenamed(names)
+    return scores, posts.withColumnsRenamed(names).drop(*fitted.table.drop("uid").columns)
 
 
 def _blend_with_text_model(

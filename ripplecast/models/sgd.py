@@ -13,7 +13,7 @@ from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ripplecast.functions.grams import DEFAULT_GRAM_HASH, row_sums
 from ripplecast.models.blocks import DENSE_WIDTH, Block, Summary, TrainingBlocks
@@ -22,10 +22,10 @@ from ripplecast.models.loss import DEFAULT_PENALTY, huber_losses, huber_slopes,
 from ripplecast.models.scales import FeatureScales, measure_scales
 from ripplecast.operators.features import complete_features, with_post_features
 from ripplecast.schema import LABELED_COLUMNS, TARGETS, TEXT_BUCKETS
-from ripplecast.skew import LookupTable, shuffle_rows
+from ripplecast.skew import LookupTable, shuffle_rows, task_count
 
-# A partition needs enough rows to descend on, and few enough to be a task of ordinary length.
-MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 5_000, 250_000
+# The rows that a partition needs to descend on, and those that make it a long task.
+MIN_PARTITION_ROWS, LONG_PARTITION_ROWS = 5_000, 250_000
 MIN_BATCH_ROWS, MAX_BATCH_ROWS = 256, 2048
 # A task holds this many mini-batches at a time and visits them in a seeded random order.
 SHUFFLE_WINDOW = 64
@@ -72,14 +72,14 @@ def fit_text_models(
 
     All settings and targets share each pass over the data.
     """
-    cores = posts.sparkSession.sparkContext.defaultParallelism
-    fewest = max(math.ceil(rows / MAX_PARTITION_ROWS), 1)
-    partitions = max(min(rows // MIN_PARTITION_ROWS, cores), fewest)
-    batch_rows = min(max(rows // partitions // SHUFFLE_WINDOW, MIN_BATCH_ROWS), MAX_BATCH_ROWS)
-    steps_per_epoch = math.ceil(rows / partitions / batch_rows)
+    partitions = _partition_count(posts.sparkSession, rows)
+    partition_rows = math.ceil(rows / partitions)
+    batch_rows = min(max(partition_rows // SHUFFLE_WINDOW, MIN_BATCH_ROWS), MAX_BATCH_ROWS)
+    steps_per_epoch = math.ceil(partition_rows / batch_rows)
 
     posts = posts.select(*LABELED_COLUMNS)
-    shuffled = shuffle_rows(profiles.attach(posts), posts, partitions)
+    copies_together = max(partition_rows, MIN_PARTITION_ROWS) // 5
+    shuffled = shuffle_rows(profiles.attach(posts), posts, partitions, copies_together)
     features = complete_features(with_post_features(shuffled))
     with TrainingBlocks(features, batch_rows, gram_hash) as blocks:
         scales, targets = measure_scales(blocks), range(len(TARGETS))
@@ -99,6 +99,13 @@ def fit_text_models(
     ]
 
 
+def _partition_count(spark: SparkSession, rows: int) -> int:
+    """One per core if the rows suffice, and more for a large table, up to the session's limit."""
+    to_use_cores = min(rows // MIN_PARTITION_ROWS, spark.sparkContext.defaultParallelism)
+    to_keep_tasks_short = min(math.ceil(rows / LONG_PARTITION_ROWS), task_count(spark))
+    return max(to_use_cores, to_keep_tasks_short, 1)
+
+
 class _Weights(NamedTuple):
     """One target's weights. Those of the text are single precision, to fit a processor's cache."""
 

@@ -18,14 +18,12 @@ _FOLD_SIZES = ["train_rows", "validation_rows", "predict_rows"]
 
 def forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlabeled posts as predicted by the history predictor that validates best."""
-    run = _run_on_tables(spark, data_dir, RunOptions())
-    return run.predictions.select(*POST_KEY, "model", *PREDICTIONS)
+    return _run_on_tables(spark, data_dir, RunOptions()).predictions
 
 
 def forecast_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default run from delivered lines, with each prediction's position in the input."""
-    run = _run_on_lines(spark, data_dir, RunOptions())
-    return run.predictions.select("file_name", "line_no", *POST_KEY, "model", *PREDICTIONS)
+    return _run_on_lines(spark, data_dir, RunOptions()).predictions
 
 
 def forecast_run_with_text_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +36,8 @@ def forecast_run_with_text_model(spark: SparkSession, data_dir: str) -> DataFram
 def tune_text_blend_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much weight the text model deserves beside the history winner, in steps of 5%."""
     run = _run_on_tables(spark, data_dir, RunOptions(text_model=True))
-    return search_blend_weights(run.validation, *map(candidate_columns, ["base", "text"]))
+    validation = run.posts.where("fold = 'validation'")
+    return search_blend_weights(validation, *map(candidate_columns, ["base", "text"]))
 
 
 def forecast_run_capped(spark: SparkSession, data_dir: str) -> DataFrame:

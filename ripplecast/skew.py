@@ -91,7 +91,7 @@ def salted_join(
 
 
 def shuffle_rows(
-    rows: DataFrame, source: DataFrame, partitions: int, rows_per_salt: int = 1000
+    rows: DataFrame, source: DataFrame, partitions: int, rows_per_salt: int
 ) -> DataFrame:
     """Deals ``rows``, which add columns to ``source``, to even partitions in pseudo-random order.
 
