@@ -21,15 +21,15 @@ class EmptyFoldError(ValueError):
 
 @dataclass(frozen=True)
 class Folds:
-    """A history whose fit and validation folds are known to hold rows."""
+    """A history and its two folds, with their sizes and latest times."""
 
     history: DataFrame
     fit: DataFrame
     validation: DataFrame
     fit_rows: int
     validation_rows: int
-    fit_end: datetime
-    history_end: datetime
+    fit_end: datetime | None
+    history_end: datetime | None
 
 
 def fold_name(cutoff: Moment = DEFAULT_CUTOFF) -> Column:
@@ -66,12 +66,15 @@ def require_rows(cutoff: Moment, **sizes: int) -> None:
             raise EmptyFoldError(f"The {fold} fold is empty with the cutoff {cutoff}")
 
 
-def split_by_time(posts: DataFrame, cutoff: Moment = DEFAULT_CUTOFF) -> Folds:
-    """Splits a history, reading its time column once to check that both folds have rows."""
+def split_by_time(
+    posts: DataFrame, cutoff: Moment = DEFAULT_CUTOFF, allow_empty: bool = False
+) -> Folds:
+    """Splits a history, reading its time column once; fails on an empty fold unless allowed."""
     time = F.col("post_time")
     fit_end = F.max(F.when(time < wall_clock(cutoff), time))
     summary = posts.agg(*fold_sizes(cutoff).values(), fit_end, F.max(time)).first()
-    require_rows(cutoff, fit=summary[0], validation=summary[1])
+    if not allow_empty:
+        require_rows(cutoff, fit=summary[0], validation=summary[1])
     history = posts.where(time.isNotNull())
     return Folds(history, fit_fold(posts, cutoff), validation_fold(posts, cutoff), *summary)
 

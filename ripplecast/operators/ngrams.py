@@ -18,9 +18,10 @@ from ripplecast.functions.calendar import month_start
 from ripplecast.functions.grams import GRAM_HASHES, count_grams, gram_codes, gram_strings, sliced
 from ripplecast.functions.text import text_or_empty
 from ripplecast.operators.engagement import with_residuals
+from ripplecast.operators.folds import union_posts
 from ripplecast.schema import NUMERIC_FEATURES
 from ripplecast.skew import task_count, use_all_cores
-from ripplecast.storage import checkpoint_and_measure
+from ripplecast.storage import checkpoint_and_measure, local_rows
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -99,8 +100,9 @@ def monthly_cardinalities(posts: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg(name, True)).alias(name)
         for name in ("distinct_authors", "distinct_posts", "distinct_grams")
     ]
+    even_if_empty = local_rows(posts.sparkSession, [(0,)], "posts bigint")
     return (
-        ids.unionByName(grams, allowMissingColumns=True)
+        union_posts(ids, grams, even_if_empty)
         .withColumn("period", F.expr("explode(array('all', left(string(month), 7)))"))
         .where("period IS NOT NULL")
         .groupBy("period")

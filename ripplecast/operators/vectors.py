@@ -17,6 +17,7 @@ from ripplecast.functions.grams import (
 )
 from ripplecast.functions.text import text_or_empty
 from ripplecast.operators.features import numeric_values
+from ripplecast.operators.folds import EmptyFoldError
 from ripplecast.schema import MODEL_WIDTH, NUMERIC_FEATURES
 from ripplecast.skew import use_all_cores
 
@@ -88,6 +89,8 @@ def fit_vectorizer(vectorizer: Vectorizer, fit_posts: DataFrame) -> Transformer:
     """Lets a vectorizer that learns from text see the fit posts, and no others."""
     if isinstance(vectorizer, Transformer):
         return vectorizer
+    if fit_posts.isEmpty():
+        raise EmptyFoldError("There are no posts for the vectorizer to learn from")
     return vectorizer.fit(use_all_cores(fit_posts.select(text_or_empty().alias("content"))))
 
 

@@ -75,7 +75,7 @@ SELECT coalesce(weekday_no, -1)::INT AS dayofweek, coalesce(hour_no, -1)::INT AS
        count(*) AS posts, count(DISTINCT uid) AS authors, {each("avg({t}_count) AS {t}_mean")},
        median({TOTAL}) AS total_median, avg(({TOTAL} > 0)::INT) AS nonzero_rate
 FROM (SELECT *, isodow(post_time) - 1 AS weekday_no, hour(post_time) AS hour_no FROM labeled_posts)
-WHERE post_time IS NOT NULL GROUP BY CUBE (weekday_no, hour_no)"""
+WHERE post_time IS NOT NULL GROUP BY CUBE (weekday_no, hour_no) HAVING count(*) > 0"""
 
 ENGAGEMENT_BY_TEXT_SIGNAL = f"""
 SELECT signal_name, regexp_matches(coalesce(content, ''), pattern) AS is_present, count(*) AS posts,

@@ -8,7 +8,7 @@ from ripplecast.operators.history import PostHistory
 from ripplecast.operators.sampling import sample_by_author
 from ripplecast.schema import LABELED_COLUMNS, POST_KEY
 from ripplecast.sources.ingest import load_archive, load_labeled_files, load_unlabeled_files
-from ripplecast.sources.lines import read_deliveries
+from ripplecast.sources.lines import chosen_files
 from ripplecast.sources.positions import first_per_group
 from ripplecast.sources.records import accepted_posts, audit_files, parse_lines
 from ripplecast.sources.tables import read_table, table_path
@@ -40,8 +40,9 @@ def audit_labeled_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def head_posts(spark: SparkSession, data_dir: str, limit: int = 400) -> DataFrame:
     """A preview of each delivery: its first valid posts, counted across its shards."""
-    lines = read_deliveries(spark, table_path(data_dir, "labeled_lines"))
-    first = first_per_group(accepted_posts(parse_lines(lines, LABELED_COLUMNS)), limit, ["folder"])
+    lines = read_table(spark, data_dir, "labeled_lines")
+    records = parse_lines(chosen_files(lines).attach(lines, "left_semi"), LABELED_COLUMNS)
+    first = first_per_group(accepted_posts(records), limit, ["folder"])
     return first.select("folder", "post_no", "file_name", "line_no", *POST_KEY, "post_time")
 
 

@@ -65,7 +65,8 @@ def score_triplet_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_by_author_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both predictors on the posts of unseen, lapsed and active authors."""
-    scores = holdout.segment_scores(_folds(spark, data_dir))
+    folds = split_by_time(read_table(spark, data_dir, "labeled_posts"), allow_empty=True)
+    scores = holdout.segment_scores(folds)
     return scores.select("model", "segment", *_POST_TALLIES, "indicator_precision")
 
 

@@ -35,26 +35,18 @@ def read_deliveries(
     """
     if is_table(path):
         lines = spark.read.schema(TABLE_SCHEMAS["labeled_lines"]).parquet(path)
-        return delivered_lines(lines, whole_file)
-    storage = Storage(spark, path)
-    shards = [escape_glob(prefix) + "*" for prefix in _shard_prefixes(whole_file)]
-    chosen: list[str] = []
-    for pattern in [escape_glob(whole_file), *shards]:
-        served = {file.rpartition("/")[0] for file in chosen}
-        files = storage.glob(f"{path}/{pattern}", files_only=True)
-        chosen += [file for file in files if file.rpartition("/")[0] not in served]
-    if not chosen:
-        raise FileNotFoundError(f"Neither {whole_file} nor its shards are in {path}")
-    return _read_text_files(spark, [escape_glob(file) for file in chosen], quoted)
+        files = chosen_files(lines, whole_file)
+        if files.row_count:
+            return files.attach(lines, "left_semi")
+    elif paths := _chosen_paths(Storage(spark, path), path, whole_file):
+        return _read_text_files(spark, [escape_glob(file) for file in paths], quoted)
+    raise FileNotFoundError(f"Neither {whole_file} nor its shards are in {path}")
 
 
-def delivered_lines(lines: DataFrame, whole_file: str = WHOLE_FILE) -> DataFrame:
-    """The rows of a line table that :func:`read_deliveries` would read; fails if there are none."""
+def chosen_files(lines: DataFrame, whole_file: str = WHOLE_FILE) -> LookupTable:
+    """The files of a line table that a load reads."""
     files = mark_chosen_files(lines.select(*FILE_COLUMNS).distinct(), whole_file)
-    chosen = LookupTable(files.where("is_chosen").select(*FILE_COLUMNS), FILE_COLUMNS)
-    if not chosen.row_count:
-        raise FileNotFoundError(f"Neither {whole_file} nor its shards are among the lines")
-    return chosen.attach(lines, "left_semi")
+    return LookupTable(files.where("is_chosen").select(*FILE_COLUMNS), FILE_COLUMNS)
 
 
 def mark_chosen_files(files: DataFrame, whole_file: str = WHOLE_FILE) -> DataFrame:
@@ -101,6 +93,16 @@ def number_lines(located: DataFrame) -> DataFrame:
     return shifted.selectExpr(*FILE_COLUMNS, "counter + shift AS line_no", "line_text")
 
 
+def _chosen_paths(storage: Storage, folders: str, whole_file: str) -> list[str]:
+    shards = [escape_glob(prefix) + "*" for prefix in _shard_prefixes(whole_file)]
+    chosen: list[str] = []
+    for pattern in [escape_glob(whole_file), *shards]:
+        served = {file.rpartition("/")[0] for file in chosen}
+        files = storage.glob(f"{folders}/{pattern}", files_only=True)
+        chosen += [file for file in files if file.rpartition("/")[0] not in served]
+    return chosen
+
+
 def _read_text_files(spark: SparkSession, paths: Sequence[str], quoted: bool) -> DataFrame:
     """Many tasks share a large plain file. A quoted one can only be read from its start."""
     located = located_lines(spark.read.text(list(paths), wholetext=quoted))

@@ -65,6 +65,12 @@ def awkward_dir(awkward_tables, tmp_path_factory):
     return awkward.write_tables(awkward_tables, tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(awkward_tables, tmp_path_factory):
+    empty = {name: [] for name in awkward_tables}
+    return awkward.write_tables(empty, tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(scope="session")
 def awkward_posts(spark, awkward_dir):
     return read_table(spark, awkward_dir, "labeled_posts")

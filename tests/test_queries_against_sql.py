@@ -95,6 +95,8 @@ def test_when_all_but_the_history_is_empty(spark, history_only_dir, name):
     [
         "author_recent_quantiles",
         "predict_recent_quantile",
+        "score_by_author_history",
+        "engagement_by_calendar",
         "backtest_monthly",
         "backtest_daily_refresh",
         "feature_drift",
@@ -104,3 +106,8 @@ def test_when_all_but_the_history_is_empty(spark, history_only_dir, name):
 def test_when_no_post_is_older_than_another(spark, awkward_tables, tmp_path, name, time):
     posts = [{**post, "post_time": time} for post in awkward_tables["labeled_posts"]]
     _check(spark, name, awkward.write_tables({**awkward_tables, "labeled_posts": posts}, tmp_path))
+
+
+@pytest.mark.parametrize("name", ["head_posts", "audit_labeled_files", "char_ngram_counts"])
+def test_when_all_tables_are_empty(spark, empty_dir, name):
+    _check(spark, name, empty_dir)

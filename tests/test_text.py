@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ripplecast.functions import grams
 from ripplecast.operators import vectors
 from ripplecast.operators.features import feature_table
+from ripplecast.operators.folds import EmptyFoldError
 from ripplecast.operators.profiles import author_profiles
 from ripplecast.plans import features, text
 from ripplecast.schema import MODEL_WIDTH, NUMERIC_FEATURES, TEXT_BUCKETS
@@ -180,3 +181,9 @@ def test_the_token_vectorizer_gives_unit_text_vectors_in_all_folds(spark, awkwar
         assert round(np.linalg.norm(dense[30:]), 9) in (0, 1)
     assert len({row.size for row in rows}) == 1
     assert numeric == bag(features.feature_table(spark, awkward_dir))
+
+
+def test_without_posts_there_is_nothing_to_count_or_to_learn_from(spark, empty_dir):
+    assert list(bag(text.approx_monthly_cardinalities(spark, empty_dir))) == [("all", 0, 0, 0, 0)]
+    with pytest.raises(EmptyFoldError):
+        features.design_matrix_custom_vectorizer(spark, empty_dir)
