@@ -97,8 +97,8 @@ def mixed_buckets(codes: np.ndarray) -> np.ndarray:
 def md5_buckets(codes: np.ndarray) -> np.ndarray:
     """The first two bytes of each gram's MD5: slower, but any tool can reproduce it."""
     numbered = pc.dictionary_encode(codes)
-    grams = gram_strings(numbered.dictionary.to_numpy()).cast(pa.binary())
-    digests = b"".join([hashlib.md5(gram).digest() for gram in np.asarray(grams)])
+    grams = np.asarray(gram_strings(numbered.dictionary.to_numpy()).cast(pa.binary()))
+    digests = b"".join([hashlib.md5(gram, usedforsecurity=False).digest() for gram in grams])
     return np.frombuffer(digests, ">u2")[::8].astype(np.uint16)[numbered.indices.to_numpy()]
 
 

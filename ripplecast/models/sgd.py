@@ -36,8 +36,8 @@ class SgdSettings:
     """How to train. The three targets use ``seed``, ``seed + 1`` and ``seed + 2``.
 
     Step ``t`` is ``step_size / t ** 0.25`` of an approximate Newton step. Training ends once an
-    epoch lowers the objective by less than ``tolerance``; an epoch that raises it is undone and
-    repeated with half the step.
+    epoch lowers the objective by less than ``tolerance``; after one that raises it, training goes
+    back halfway and halves the step.
     """
 
     penalty: float = DEFAULT_PENALTY

@@ -194,6 +194,15 @@ def test_validation_counts_and_input_layout_do_not_reach_the_model(spark, awkwar
     assert loaded.gram_hash == first.model.gram_hash
 
 
+def test_profiles_too_large_to_broadcast_give_the_same_model(awkward_posts, configure):
+    folds = split_by_time(awkward_posts)
+    broadcast = train_text_predictor(folds)
+    configure("spark.sql.adaptive.autoBroadcastJoinThreshold", -1)
+    shuffled = train_text_predictor(folds)
+    assert broadcast.profiles.fits_broadcast and not shuffled.profiles.fits_broadcast
+    assert np.array_equal(broadcast.model.weights, shuffled.model.weights)
+
+
 @pytest.mark.parametrize("weights", [[1.0, 2.0], [float("inf")]])
 def test_a_weight_table_with_repeats_or_infinities_is_rejected(spark, weights):
     rows = [("like", 0, weight) for weight in weights]
