@@ -2,23 +2,59 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ripplecast.llm.frames import read_corpus_table
+from ripplecast.llm.decontamination import flag_contamination
+from ripplecast.llm.frames import in_fold, read_corpus_table
+from ripplecast.llm.jaccard import jaccard_classes
+from ripplecast.llm.language_model import fit_language_model, score_documents
 from ripplecast.llm.licenses import scan_licenses
 from ripplecast.llm.mixing import mix_corpus
+from ripplecast.llm.substrings import cut_repeated_passages
+from ripplecast.llm.toxicity import fit_toxicity, score_toxicity
 from ripplecast.skew import use_all_cores
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, with a split for every core."""
-    return use_all_cores(read_corpus_table(spark, data_dir, "documents"))
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a classifier that never saw the labels of a held-out fifth."""
+    docs, held_out = _documents(spark, data_dir), in_fold(0)
+    model = fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names, with the place and wording of each notice."""
-    return scan_licenses(read_documents(spark, data_dir)).select("doc_id", "licenses", "findings")
+    return scan_licenses(_documents(spark, data_dir)).select("doc_id", "licenses", "findings")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's calibrated chance of entering a flatter mixture, and whether it was drawn."""
-    mixed = mix_corpus(read_documents(spark, data_dir))
+    mixed = mix_corpus(_documents(spark, data_dir))
     return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "selected")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the passages that earlier documents have, and what was cut."""
+    cut = cut_repeated_passages(_documents(spark, data_dir))
+    return cut.select("doc_id", "n_removed_words", "passages", "text")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with its slots filled anew."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    return flag_contamination(docs, benchmark).drop("text")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, and how many documents it links with."""
+    return jaccard_classes(_documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a model of all but a held-out fifth of the corpus."""
+    docs = _documents(spark, data_dir).withColumn("held_out", in_fold(1))
+    return score_documents(docs, fit_language_model(docs, ~docs.held_out), ["doc_id", "held_out"])
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return use_all_cores(read_corpus_table(spark, data_dir, "documents"))

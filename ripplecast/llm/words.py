@@ -100,7 +100,8 @@ def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callabl
         parts = list(slice_ranges(_byte_lengths(columns[0]))) or [slice(0, 0)]
         return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
 
-    return F.arrow_udf(evaluate, result_type)
+    # Marked so only to keep Spark from running it a second time for a filter on its result.
+    return F.arrow_udf(evaluate, result_type).asNondeterministic()
 
 
 def _byte_lengths(texts: pa.Array) -> np.ndarray:
