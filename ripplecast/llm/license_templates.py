@@ -62,10 +62,13 @@ TEMPLATES = (
 )
 
 # Every template holds one of these, so only the text around them needs a closer look.
-CUES = "licen[cs]e|rights reserved|permission|public domain|creative commons|cc[ -]by|cc0"
+CUES = r"licen[cs]e|rights\W+reserved|permission|public\W+domain|creative\W+commons|cc\W+by|cc0"
 
 # Words that make it another license, or none, when they are added or left out. So do numbers.
 DECISIVE_WORDS = frozenset(
     "not no non never only except without commercial noncommercial noderivatives sharealike "
     "nc nd sa lesser affero mit apache bsd isc mozilla mpl gnu gpl lgpl agpl cc".split()
 )
+
+# A notice that follows one of these within three words denies what it seems to grant.
+DENIALS = frozenset(["not", "never", "longer"])

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ripplecast.llm.license_templates import CUES, DECISIVE_WORDS, TEMPLATES
+from ripplecast.llm.license_templates import CUES, DECISIVE_WORDS, DENIALS, TEMPLATES
 
 _FINDING = pa.struct(
     {
@@ -35,8 +35,10 @@ _FINDINGS_DDL = (
     "missing_words array<string>, added_words array<string>>>"
 )
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W_]+")
-_COMPRESSION_LEVEL = 6
-_MIN_BYTES_SAVED = 4
+# These leave unmatched bytes uncoded. With entropy coding, its noise would drown a short notice.
+_COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 5}
+# Zstandard skips the last bytes of its input and stores a block that barely shrinks as it is.
+_PADDING = bytes(64)
 # A long stretch of cues is examined in overlapping blocks of this many margins.
 _MARGINS_PER_BLOCK = 8
 
@@ -59,7 +61,7 @@ def scan_licenses(
     are the sorted names of the findings that are not altered.
 
     Null and empty texts get empty lists. Every row stays, repeated ones too. Among templates that
-    fit equally well, the one that saves more bytes wins, then the earlier one.
+    fit equally well, the one that ranks higher wins, then the earlier one.
     """
     if uncued := [name for name, wording in templates if not re.search(cues, wording, re.I)]:
         raise ValueError(f"No cue would lead to the templates of {uncued}")
@@ -114,6 +116,8 @@ class _Scanner:
         self._margin = 3 * max(len(wording) for _, wording in templates) // 2
         self._plain = _compressor([])
         self._primed = [_compressor(wording) for wording in self._wordings]
+        own = zip(self._wordings, self._primed)
+        self._best_case = [max(*self._savings(wording, [primed]), 1) for wording, primed in own]
 
     def scan(self, text: str) -> list[dict]:
         """The notices in ``text``, in order. Of two that overlap, the earlier and longer stays."""
@@ -160,20 +164,28 @@ class _Scanner:
         yield from self._notices(text, ends, end)
 
     def _rank(self, words: list[str]) -> list[tuple[int, int]]:
-        """The templates that save most on these words, with the bytes that each saves."""
-        block = " ".join(words).encode()
+        """The templates that save most of what they could on these words, and the bytes saved.
+
+        Plain savings would favour long templates, which match a few bytes of anything.
+        """
+        savings = self._savings(words, self._primed)
+        ranked = sorted(enumerate(savings), key=lambda entry: -entry[1] / self._best_case[entry[0]])
+        return [(template, saved) for template, saved in ranked[: self._winners] if saved > 0]
+
+    def _savings(self, words: list[str], primed: list[zstandard.ZstdCompressor]) -> list[int]:
+        block = _as_bytes(words)
         alone = len(self._plain.compress(block))
-        savings = [alone - len(compressor.compress(block)) for compressor in self._primed]
-        ranked = sorted(enumerate(savings), key=lambda entry: -entry[1])[: self._winners]
-        return [(template, saved) for template, saved in ranked if saved >= _MIN_BYTES_SAVED]
+        return [alone - len(compressor.compress(block)) for compressor in primed]
+
+
+def _as_bytes(words: list[str]) -> bytes:
+    return f" {' '.join(words)} ".encode() + _PADDING
 
 
 def _compressor(wording: list[str]) -> zstandard.ZstdCompressor:
-    # Zstandard does not index a dictionary's last eight bytes, hence the padding.
-    content = f" {' '.join(wording)} ".encode() + bytes(8)
-    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(level=_COMPRESSION_LEVEL)
-    return zstandard.ZstdCompressor(level=_COMPRESSION_LEVEL, dict_data=dictionary)
+    dictionary = zstandard.ZstdCompressionDict(_as_bytes(wording), zstandard.DICT_TYPE_RAWCONTENT)
+    parameters = zstandard.ZstdCompressionParameters(**_COMPRESSION)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
 def _compare(wording: list[str], words: list[str]) -> _Comparison:
@@ -187,5 +199,6 @@ def _compare(wording: list[str], words: list[str]) -> _Comparison:
     in_block = {offset + run.b + step for run in runs for step in range(run.size)}
     first, last = min(in_block, default=0), max(in_block, default=-1)
     missing = [word for at, word in enumerate(wording) if at not in in_wording]
-    added = [words[at] for at in range(first, last + 1) if at not in in_block]
+    added = [word for word in words[max(first - 3, 0) : first] if word in DENIALS]
+    added += [words[at] for at in range(first, last + 1) if at not in in_block]
     return _Comparison(first, last, len(in_block), missing, added)
