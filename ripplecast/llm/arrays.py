@@ -113,6 +113,9 @@ class KeyIndex:
         slot_starts = np.arange(1 << bits, dtype=np.uint64) << self._shift
         self._first_of_slot = np.searchsorted(self._keys, slot_starts).astype(np.int32)
 
+    def __len__(self) -> int:
+        return len(self._keys) - 1
+
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key in the list, or -1."""
         keys = keys.view(np.uint64)

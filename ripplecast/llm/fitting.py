@@ -4,13 +4,19 @@ from collections import deque
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ripplecast.llm.arrays import row_sums
-from ripplecast.llm.frames import settle
+from ripplecast.llm.arrays import from_lists, row_sums, to_lists, to_structs
+from ripplecast.llm.frames import settle, with_fields
+from ripplecast.llm.words import text_function
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+# The places, the bounds and the values of some sparse rows.
+Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+SPARSE_COLUMNS = "places array<int>, values array<float>"
 
 _REMEMBERED_STEPS = 8
 _SUFFICIENT_DECREASE = 1e-4
@@ -31,14 +37,29 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
     return settle(texts.groupBy("lot", "label").agg(F.min("text").alias("text")))
 
 
+def sparse_columns(places: np.ndarray, bounds: np.ndarray, values: np.ndarray) -> pa.StructArray:
+    """Sparse rows in the form of ``SPARSE_COLUMNS``."""
+    places, values = places.astype(np.int32), values.astype(np.float32)
+    return to_structs(places=to_lists(places, bounds), values=to_lists(values, bounds))
+
+
+def encode_sample(sample: DataFrame, encode: Callable[[pa.Array], Entries]) -> DataFrame:
+    """Replaces ``text`` by the ``SPARSE_COLUMNS`` of its features."""
+    features = text_function(lambda texts: sparse_columns(*encode(texts)), SPARSE_COLUMNS)
+    return with_fields(sample, features("text")).drop("text")
+
+
 class SparseRows:
     """A matrix of ``width`` columns, given by the places and values of each row's entries."""
 
-    def __init__(
-        self, places: np.ndarray, bounds: np.ndarray, values: np.ndarray | float, width: int
-    ):
+    def __init__(self, places: np.ndarray, bounds: np.ndarray, values: np.ndarray, width: int):
         self._places, self._bounds, self._values, self._width = places, bounds, values, width
 
+    @classmethod
+    def from_table(cls, table: pa.Table, width: int) -> "SparseRows":
+        """The matrix in a table's ``SPARSE_COLUMNS``."""
+        return cls(*from_lists(table["places"]), from_lists(table["values"])[0], width)
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with one weight per column."""
         return row_sums(weights[self._places] * self._values, self._bounds)
@@ -55,6 +76,11 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def dot(left: np.ndarray, right: np.ndarray) -> float:
+    """The inner product. BLAS would start threads, which on a busy machine take far longer."""
+    return np.einsum("i,i", left, right)
+
+
 def minimize(
     objective: Objective, start: np.ndarray, floor: np.ndarray, max_steps: int
 ) -> np.ndarray:
@@ -69,7 +95,7 @@ def minimize(
         while length > _SHORTEST_STEP:
             trial = np.maximum(point + length * direction, floor)
             trial_value, trial_gradient = objective(trial)
-            if trial_value <= value + _SUFFICIENT_DECREASE * min(gradient @ (trial - point), 0):
+            if trial_value <= value + _SUFFICIENT_DECREASE * min(dot(gradient, trial - point), 0):
                 break
             length /= 2
         gain = value - trial_value
@@ -86,15 +112,15 @@ def minimize(
 def _divide_by_curvature(gradient: np.ndarray, history: deque, is_free: np.ndarray) -> np.ndarray:
     """The two-loop recursion, within the coordinates that may move."""
     pairs = [(step * is_free, change * is_free) for step, change in history]
-    pairs = [(step, change) for step, change in pairs if step @ change > 0]
+    pairs = [(step, change, dot(step, change)) for step, change in pairs if dot(step, change) > 0]
     if not pairs:
-        return gradient / max(np.linalg.norm(gradient), 1)
+        return gradient / max(np.sqrt(dot(gradient, gradient)), 1)
     shares = []
-    for step, change in reversed(pairs):
-        shares.append(step @ gradient / (step @ change))
+    for step, change, curvature in reversed(pairs):
+        shares.append(dot(step, gradient) / curvature)
         gradient = gradient - shares[-1] * change
-    step, change = pairs[-1]
-    gradient = gradient * (step @ change) / (change @ change)
-    for step, change in pairs:
-        gradient = gradient + (shares.pop() - change @ gradient / (step @ change)) * step
+    _, change, curvature = pairs[-1]
+    gradient = gradient * (curvature / dot(change, change))
+    for step, change, curvature in pairs:
+        gradient = gradient + (shares.pop() - dot(change, gradient) / curvature) * step
     return gradient

@@ -15,16 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ripplecast.llm.arrays import (
-    from_lists,
-    mix,
-    row_numbers,
-    run_bounds,
-    to_lists,
-    to_structs,
-    window_hashes,
+from ripplecast.llm.arrays import mix, row_numbers, run_bounds, to_structs, window_hashes
+from ripplecast.llm.fitting import (
+    Entries,
+    SparseRows,
+    dot,
+    encode_sample,
+    labelled_sample,
+    minimize,
+    sigmoid,
 )
-from ripplecast.llm.fitting import SparseRows, labelled_sample, minimize, sigmoid
 from ripplecast.llm.frames import settle, with_fields
 from ripplecast.llm.words import Words, split_words, text_function
 
@@ -101,7 +101,7 @@ def fit_quality(
         by_lower, by_upper = sigmoid(-above) + squeeze, -sigmoid(-below) - squeeze
         by_edge = np.bincount(levels, by_lower)[1:] + np.bincount(levels, by_upper)[:-1]
         by_weight = settings.ridge * weights - examples.weighted_sum(by_lower + by_upper)
-        loss = losses.sum() + settings.ridge / 2 * weights @ weights
+        loss = losses.sum() + settings.ridge / 2 * dot(weights, weights)
         return loss, np.concatenate([by_edge[::-1].cumsum()[::-1], by_weight])
 
     shares_below = np.bincount(levels).cumsum()[:-1] / len(levels)
@@ -134,7 +134,7 @@ def grade_documents(
     return with_fields(docs, text_function(grade, schema)("text"))
 
 
-def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def text_features(texts: pa.Array) -> Entries:
     """The places, bounds and values of each text's features. Each counted kind has length 1."""
     words = split_words(texts)
     hashes, outlines = words.hashes(), _word_outlines(words)
@@ -148,7 +148,7 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     rows, _, values = map(np.concatenate, zip(*kinds))
     order = np.argsort(rows, kind="stable")
     bounds = rows[order].searchsorted(np.arange(len(texts) + 1))
-    return places[order].astype(np.int32), bounds, values[order].astype(np.float32)
+    return places[order], bounds, values[order]
 
 
 def _word_outlines(words: Words) -> np.ndarray:
@@ -184,17 +184,11 @@ def _levels(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
 def _collect_examples(
     docs: DataFrame, ratings: DataFrame, settings: QualitySettings
 ) -> tuple[SparseRows, np.ndarray]:
-    def featurize(texts: pa.Array) -> pa.Array:
-        places, bounds, values = text_features(texts)
-        return to_structs(places=to_lists(places, bounds), values=to_lists(values, bounds))
-
     sample = labelled_sample(docs, ratings, "grade", settings.max_rows)
-    features = text_function(featurize, "places array<int>, values array<float>")("text")
-    rows = settle(with_fields(sample, features).drop("text"))
+    rows = settle(encode_sample(sample, text_features))
     sizes = rows.select("lot", F.size("places").alias("entries")).toArrow().sort_by("lot")
     fitting = np.count_nonzero(sizes["entries"].to_numpy().cumsum() <= settings.max_entries)
     if fitting < len(sizes):
         rows = rows.where(F.col("lot") < sizes["lot"][fitting].as_py())
     table = rows.toArrow().sort_by("lot")
-    matrix = SparseRows(*from_lists(table["places"]), from_lists(table["values"])[0], WIDTH)
-    return matrix, table["label"].to_numpy()
+    return SparseRows.from_table(table, WIDTH), table["label"].to_numpy()

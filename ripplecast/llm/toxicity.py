@@ -4,9 +4,9 @@ Labelled abuse mentions some groups more than others, so a plain classifier lear
 mention itself. Here each labelled sentence that names a group is paired with copies that name the
 others, and training penalizes the squared difference of their scores.
 
-The model is logistic regression on which hashed words, word beginnings and word pairs a text has.
-Weights are never negative, so an insult counts as much in a long text as in a short one, and
-cannot be hidden under harmless words.
+The model is logistic regression on the log counts of hashed words, word beginnings and word pairs.
+Their weights are never negative, so no choice of harmless words hides an insult. Only a text's log
+length can speak for it, since a long text holds more look-alikes by chance.
 """
 
 import re
@@ -20,18 +20,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripplecast.llm.arrays import (
-    KeyIndex,
-    bounds_of,
-    distinct_by_row,
-    from_lists,
-    row_numbers,
-    row_sums,
-    to_lists,
-    window_hashes,
-)
+from ripplecast.llm.arrays import KeyIndex, distinct_by_row, row_numbers, window_hashes
 from ripplecast.llm.counting import count_keys
-from ripplecast.llm.fitting import SparseRows, labelled_sample, minimize, sigmoid
+from ripplecast.llm.fitting import (
+    SPARSE_COLUMNS,
+    Entries,
+    SparseRows,
+    encode_sample,
+    labelled_sample,
+    minimize,
+    sigmoid,
+    sparse_columns,
+)
 from ripplecast.llm.words import ALPHANUMERIC, split_words, text_function
 
 # Neutral names of groups of people. The terms of one line can take each other's place.
@@ -51,6 +51,7 @@ IDENTITY_TERMS = (
 _STEM_BYTES = (4, 5, 6)
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _PAIRS_AT_ONCE = 64
+_TYPICAL_BYTES = 1000
 
 
 @dataclass(frozen=True)
@@ -65,9 +66,9 @@ class ToxicitySettings:
 
     max_rows: int = 20_000
     max_features: int = 2048
-    min_evidence: float = 10.83
+    min_evidence: float = 7.88
     pairing: float = 1.0
-    lasso: float = 0.1
+    lasso: float = 0.3
     ridge: float = 0.02
     max_steps: int = 300
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
@@ -75,7 +76,7 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hashed features, their weights, and the logit of a text that has none of them."""
+    """Hashed features, their weights followed by that of length, and the logit of no text."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -86,8 +87,8 @@ class ToxicityModel:
         index, weights, bias = KeyIndex(self.features), self.weights, self.bias
 
         def chances(texts: pa.Array) -> pa.Array:
-            places, bounds = _features_present(texts, index)
-            return pa.array(sigmoid(bias + row_sums(weights[places], bounds)))
+            rows = SparseRows(*_encode(texts, index), len(weights))
+            return pa.array(sigmoid(bias + rows.times(weights)))
 
         return text_function(chances, "double")(text)
 
@@ -103,12 +104,11 @@ def fit_toxicity(
     sample = labelled_sample(docs, labels, "toxic", settings.max_rows)
     features = _select_features(sample, settings)
     index = KeyIndex(features)
-    present = text_function(lambda texts: to_lists(*_features_present(texts, index)), "array<int>")
-    rows = sample.select("lot", "label", present("text").alias("places")).toArrow().sort_by("lot")
-    is_toxic = rows["label"].to_numpy() > 0
-    examples = SparseRows(*from_lists(rows["places"]), 1.0, len(features))
-    swaps, swap_shares = _counterfactual_changes(sample, index, len(features), settings)
-    pairing = settings.pairing * len(rows) * swap_shares
+    rows = encode_sample(sample, lambda texts: _encode(texts, index)).toArrow().sort_by("lot")
+    changes = _counterfactual_changes(sample, index, settings)
+    examples, swaps = (SparseRows.from_table(own, len(index) + 1) for own in (rows, changes))
+    is_toxic, swap_counts = rows["label"].to_numpy() > 0, changes["count"].to_numpy()
+    pairing = settings.pairing * len(rows) * swap_counts / max(swap_counts.sum(), 1)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         bias, weights = point[0], point[1:]
@@ -121,16 +121,15 @@ def fit_toxicity(
         slopes = slopes + settings.lasso + settings.ridge * weights
         return loss, np.append(errors.sum() + sigmoid(bias), slopes)
 
-    floor = np.append(-np.log(len(rows) + 2), np.zeros(len(features)))
+    floor = np.append(-np.log(len(rows) + 2), np.zeros(len(index) + 1))
     best = minimize(objective, np.zeros_like(floor), floor, settings.max_steps)
-    is_used = best[1:] > 0
-    return ToxicityModel(features[is_used], best[1:][is_used], float(best[0]))
+    return ToxicityModel(features, best[1:], float(best[0]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Adds, or replaces, ``score`` and ``predicted``, which is 1 from ``threshold`` on.
 
-    Every row stays, repeated ones too, with no shuffle. Null and empty texts get the lowest score.
+    Every row stays, repeated ones too, with no shuffle. A null text scores like an empty one.
     """
     scored = docs.withColumn("score", model.score("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -174,12 +173,17 @@ def _distinct_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, bounds
 
 
-def _features_present(texts: pa.Array, index: KeyIndex) -> tuple[np.ndarray, np.ndarray]:
-    """The places in ``index`` of each text's features, and their bounds."""
+def _encode(texts: pa.Array, index: KeyIndex) -> Entries:
+    """One plus the log count of each feature in ``index``, and then minus the log length."""
     found = [(rows, index.find(hashes)) for rows, hashes in _features(texts)]
     rows, places = map(np.concatenate, zip(*((own[at >= 0], at[at >= 0]) for own, at in found)))
-    places, _, bounds = distinct_by_row(rows, places, len(texts))
-    return places, bounds
+    places, counts, bounds = distinct_by_row(rows, places, len(texts))
+    lengths = pc.binary_length(texts).fill_null(0).to_numpy() / _TYPICAL_BYTES
+    return (
+        np.insert(places, bounds[1:], len(index)),
+        bounds + np.arange(len(bounds)),
+        np.insert(1 + np.log(counts), bounds[1:], -np.log1p(lengths)),
+    )
 
 
 def _select_features(sample: DataFrame, settings: ToxicitySettings) -> np.ndarray:
@@ -201,27 +205,26 @@ def _select_features(sample: DataFrame, settings: ToxicitySettings) -> np.ndarra
 
 
 def _counterfactual_changes(
-    sample: DataFrame, index: KeyIndex, width: int, settings: ToxicitySettings
-) -> tuple[SparseRows, np.ndarray]:
-    """The features that a swap removes (-1) and adds (+1), and the share of swaps that do so."""
+    sample: DataFrame, index: KeyIndex, settings: ToxicitySettings
+) -> pa.Table:
+    """The most common ways in which a swap changes a sentence's features, with their ``count``."""
+
+    def differences(pairs: list[tuple[str, str]]) -> pa.RecordBatch:
+        change = np.zeros((len(pairs), len(index) + 1))
+        for sign, sentences in zip((-1, 1), zip(*pairs)):
+            places, bounds, values = _encode(pa.array(sentences), index)
+            change[row_numbers(bounds), places] += sign * values
+        rows, places = np.nonzero(change[:, :-1])
+        bounds = rows.searchsorted(np.arange(len(pairs) + 1))
+        columns = sparse_columns(places, bounds, change[rows, places])
+        return pa.RecordBatch.from_struct_array(columns)
 
     def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = counterfactual_pairs(batch["text"], settings.identity_terms)
             while some := list(islice(pairs, _PAIRS_AT_ONCE)):
-                sides = [to_lists(*_features_present(pa.array(side), index)) for side in zip(*some)]
-                before, after = (list(map(set, side.to_pylist())) for side in sides)
-                removed = [sorted(old - new) for old, new in zip(before, after)]
-                added = [sorted(new - old) for old, new in zip(before, after)]
-                columns = [pa.array(column, sides[0].type) for column in (removed, added)]
-                yield pa.record_batch(columns, ["removed", "added"])
-
-    swaps = sample.select("text").mapInArrow(changes, "removed array<int>, added array<int>")
-    counted = swaps.groupBy("removed", "added").count()
-    kinds = counted.orderBy(F.desc("count"), "removed", "added").take(settings.max_rows)
-    places = np.array([place for kind in kinds for place in kind.removed + kind.added], int)
-    lengths = np.array([(len(kind.removed), len(kind.added)) for kind in kinds], int).reshape(-1, 2)
-    signs = np.repeat(np.tile([-1.0, 1.0], len(kinds)), lengths.ravel())
-    counts = np.array([kind["count"] for kind in kinds], float)
-    matrix = SparseRows(places, bounds_of(lengths.sum(axis=1)), signs, width)
-    return matrix, counts / max(counts.sum(), 1)
+                yield differences(some)
+
+    swaps = sample.select("text").mapInArrow(changes, SPARSE_COLUMNS)
+    counted = swaps.groupBy(swaps.columns).count()
+    return counted.orderBy(F.desc("count"), *swaps.columns).limit(settings.max_rows).toArrow()
