@@ -8,6 +8,7 @@ import gzip
 import io
 import json
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -72,14 +73,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The ``path``, ``record_no`` and ``record`` of each record in plain or gzipped WARC files.
 
     A task holds one stored file at a time, which Spark limits to 2 GB, and inflates it as it goes.
+    Where compressed data breaks off, a null record stands for the rest of the file.
     """
 
     def records_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for name, content in (pair for batch in batches for pair in zip(*batch.columns)):
-            stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-            if stream.peek(2).startswith(b"\x1f\x8b"):
-                stream = gzip.GzipFile(fileobj=stream, mode="rb")
-            for number, record in enumerate(split_records(stream)):
+            for number, record in enumerate(_file_records(content.as_buffer())):
                 yield {"path": name.as_py(), "record_no": number, "record": record}
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
@@ -97,6 +96,16 @@ def write_derivatives(derivatives: DataFrame, path: str, compression: str = "gzi
     whole.write.partitionBy("warc_type").text(path, compression=compression, lineSep=end)
 
 
+def _file_records(content: pa.Buffer) -> Iterator[bytes | None]:
+    stream = io.BufferedReader(pa.BufferReader(content))
+    if stream.peek(2).startswith(b"\x1f\x8b"):
+        stream = gzip.GzipFile(fileobj=stream, mode="rb")
+    try:
+        yield from split_records(stream)
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        yield None
+
+
 def _derive(data: bytes) -> Iterator[dict]:
     origin = {}
     try:
@@ -212,7 +221,7 @@ def _to_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBa
     held, size = [], 0
     for row in rows:
         held.append(row)
-        size += len(row.get("record", b"")) + _BYTES_PER_ROW
+        size += len(row.get("record") or b"") + _BYTES_PER_ROW
         if size >= _BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(held, schema)
             held, size = [], 0

@@ -112,7 +112,7 @@ def decode_body(response: Message) -> str:
         text = body.decode(charset[1] if charset else "utf-8", "replace")
     except (LookupError, UnicodeError):
         text = body.decode(errors="replace")
-    return text.removeprefix("﻿")
+    return text.removeprefix("\N{BYTE ORDER MARK}")
 
 
 def _content_length(record: Message) -> int:
