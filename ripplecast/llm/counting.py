@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ripplecast.llm.words import text_slices
 
-_KEYS_AT_ONCE = 1 << 22
+_KEYS_AT_ONCE = 1 << 21
 
 
 def count_keys(
