@@ -27,7 +27,6 @@ from ripplecast.llm.arrays import (
     row_numbers,
     row_sums,
     run_bounds,
-    to_lists,
     to_structs,
     window_hashes,
 )
@@ -163,16 +162,12 @@ def _shared_shingles(docs: DataFrame, records: DataFrame, settings: JaccardSetti
         frequency = np.minimum(np.repeat(lengths, lengths), _TOP_FREQUENCY)
         frequency[postings["role"] != WHOLE] = _TOP_FREQUENCY
         shared = np.flatnonzero((frequency > 1) & (postings["role"] != COPY))
-        shared = shared[np.argsort(postings["record"][shared], kind="stable")]
-        owners = postings["record"][shared]
-        bounds = run_bounds(owners)
         tokens = frequency[shared] << KEY_BITS | postings["key"][shared]
-        return pa.table({"record": owners[bounds[:-1]], "tokens": to_lists(tokens, bounds)})
+        return pa.table({"record": postings["record"][shared], "token": tokens})
 
-    schema = "record bigint, tokens array<bigint>"
-    parts = invert(docs.select("text"), extract, {"record": np.int64}, keep_shared, schema)
-    tokens = F.sort_array(F.array_distinct(F.flatten(F.collect_set("tokens"))))
-    gathered = parts.groupBy("record").agg(tokens.alias("tokens"))
+    schema = "record bigint, token bigint"
+    shared = invert(docs.select("text"), extract, {"record": np.int64}, keep_shared, schema)
+    gathered = shared.groupBy("record").agg(F.sort_array(F.collect_set("token")).alias("tokens"))
     # A partner must have all but ``prefix - 1`` of the tokens, and so one of the first ``prefix``.
     least_overlap = F.expr(f"({settings.min_percent} * size + 99) div 100")
     prefix = (F.size("tokens") - least_overlap + 1).cast("int")
