@@ -77,12 +77,13 @@ def invert(
         key = postings["key_high"].astype(np.int64) << 32 | postings["key_low"]
         return reduce({"key": key, **{name: postings[name] for name in ["role", *fields]}})
 
-    packed = ", ".join(["destination bigint", *(f"`{name}` binary" for name in types)])
+    packed = ", ".join(["destination int", *(f"`{name}` binary" for name in types)])
     rows = docs.mapInArrow(ship, packed)
     for stride in strides[1:]:
         arrived = rows.repartition(tasks, "destination", F.spark_partition_id() % stride)
         rows = arrived.sortWithinPartitions("destination").mapInArrow(forward(stride), packed)
-    return rows.groupBy("destination").applyInArrow(receive, schema)
+    dealt = rows.repartitionById(tasks, "destination")
+    return dealt.groupBy("destination").applyInArrow(receive, schema)
 
 
 def repeated(postings: Postings, *order: str) -> Postings:
@@ -167,7 +168,7 @@ def _pack(postings: Postings, types: Mapping[str, type], stride: int) -> pa.Reco
     destination = postings["bucket"] // stride
     order = np.argsort(destination.astype(np.min_scalar_type(destination.max())), kind="stable")
     bounds = run_bounds(destination[order])
-    columns = {"destination": destination[order[bounds[:-1]]].astype(np.int64)}
+    columns = {"destination": destination[order[bounds[:-1]]].astype(np.int32)}
     for name, dtype in types.items():
         values = postings[name].astype(dtype, copy=False)[order]
         offsets = (bounds * values.itemsize).astype(np.int32)
