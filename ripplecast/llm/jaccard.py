@@ -49,7 +49,7 @@ class JaccardSettings:
 
     shingle_words: int = 5
     min_percent: int = 75
-    shard_records: int = 256
+    shard_records: int = 128
     shard_shingles: int = 1 << 19
 
     def __post_init__(self) -> None:
