@@ -7,7 +7,8 @@
 3. Only the words at those places are fetched from both documents, and their exact Jaccard
    similarity is computed for every subsequence of the minimum length.
 4. A passage can be a mosaic of fragments that were first seen apart, and so match none of their
-   first places. What fails step 3 is therefore also grouped by its exact words.
+   first places. What collides under every function and still fails step 3 is therefore also
+   grouped by its exact words.
 
 Verbatim repeats always collide under every function. A lone subsequence at the default threshold
 passes step 2 with a chance of 97%, and longer or closer ones more surely.
@@ -42,8 +43,9 @@ from ripplecast.skew import LookupTable, salted_join
 _PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "source_id": pa.int64()})
 _PASSAGES = "array<struct<start bigint, end bigint, source_id bigint>>"
 # The subsequences of ``doc`` that start at words ``first`` to ``last`` resemble those that start
-# ``shift`` words later in ``source``.
-_ALIGNMENT = "doc bigint, source bigint, shift int, first int, last int"
+# ``shift`` words later in ``source``. One function's windows cover a text once, so only the
+# first function's alignments are ``in_charge`` of passing subsequences on to the last step.
+_ALIGNMENT = "doc bigint, source bigint, shift int, first int, last int, in_charge boolean"
 
 # A long match is verified in pieces of about this many words.
 _PIECE_WORDS = 1024
@@ -121,9 +123,10 @@ def _collisions(texts: DataFrame, settings: PassageSettings) -> DataFrame:
         shingles, bounds = window_hashes(words.hashes(), words.bounds, settings.shingle_words)
         windows = compact_windows(shingles, bounds, multipliers, settings.width)
         function, text, left, center, right = windows
+        min_hashes = mix(shingles[bounds[text] + center] + multipliers[function])
         # Longer passages are unions of the shortest, so only the starts of those are kept.
         return {
-            "key": mix(shingles[bounds[text] + center] + multipliers[function]),
+            "key": min_hashes << 1 | (function == 0),
             "doc": batch["doc"].to_numpy()[text],
             "center": center.astype(np.int32),
             "to_first": np.minimum(center - left, settings.width - 1).astype(reach),
@@ -143,6 +146,7 @@ def _collisions(texts: DataFrame, settings: PassageSettings) -> DataFrame:
                 "shift": source["center"] - own["center"],
                 "first": own["center"] - own["to_first"].astype(np.int32),
                 "last": own["center"] - own["to_last"].astype(np.int32),
+                "in_charge": own["key"] & 1 == 1,
             }
         )
 
@@ -153,16 +157,22 @@ def _join_intervals(collisions: DataFrame, settings: PassageSettings) -> DataFra
     """The collisions that overlap under enough functions, merged along each alignment."""
 
     def join(rows: pa.RecordBatch) -> pa.RecordBatch:
-        columns = [column.to_numpy() for column in rows.columns]
-        doc, _, _, first, last = columns
+        columns = [column.to_numpy(zero_copy_only=False) for column in rows.columns]
+        doc, source, _, first, last, in_charge = columns
         # A function's windows do not overlap, so the depth at a start counts functions.
         apart = row_numbers(run_bounds(doc)) << 32
-        is_deep = overlap_enough(apart + first, apart + last, settings.min_collisions)
-        doc, source, shift, first, last = (column[is_deep] for column in columns)
+        is_enough, is_all = (
+            overlap_enough(apart + first, apart + last, depth)
+            for depth in (settings.min_collisions, settings.hash_functions)
+        )
+        in_charge &= is_all
+        is_wanted = is_enough & (doc != source) | in_charge
+        doc, source, shift, first, last, in_charge = (column[is_wanted] for column in columns)
         stretch = np.cumsum(np.diff(first, prepend=0) > 2 * settings.width)
         heads = run_bounds(doc, source, shift, stretch, first // _PIECE_WORDS)[:-1]
         merged = [doc[heads], source[heads], shift[heads], first[heads]]
-        return pa.record_batch([*merged, np.maximum.reduceat(last, heads)], rows.column_names)
+        merged += [np.maximum.reduceat(column, heads) for column in (last, in_charge)]
+        return pa.record_batch(merged, rows.column_names)
 
     ordered = collisions.repartition("doc").sortWithinPartitions("doc", "source", "shift", "first")
     return ordered.mapInArrow(lambda batches: map(join, _whole_documents(batches)), _ALIGNMENT)
@@ -256,14 +266,15 @@ def _verify(pieces: DataFrame, settings: PassageSettings) -> DataFrame:
             source_id=source[piece[heads]],
         )
         wording = window_hashes(own, bounds, settings.width)[0].view(np.int64)
-        left_open = to_structs(start=start[~is_repeat], wording=wording[~is_repeat])
+        is_open = ~is_repeat & rows["in_charge"].to_numpy(zero_copy_only=False)[piece]
+        left_open = to_structs(start=start[is_open], wording=wording[is_open])
         numbers = np.arange(len(rows) + 1)
         return pa.record_batch(
             {
                 "key": rows["doc_key"],
                 "doc": doc,
                 "passages": to_lists(passages, piece[heads].searchsorted(numbers)),
-                "open": to_lists(left_open, piece[~is_repeat].searchsorted(numbers)),
+                "open": to_lists(left_open, piece[is_open].searchsorted(numbers)),
             }
         )
 
