@@ -35,10 +35,10 @@ def engagement_weight(cap: int = WEIGHT_CAP) -> Column:
 def clip_round(value: Column) -> Column:
     """The nearest valid count. Null and negatives give 0, and NaN is an error.
 
-    Values beyond the int range saturate, so that one absurd history cannot fail a whole run.
+    Values beyond the int range saturate, so that one absurd history cannot fail a whole run. A
+    run reports how many did, and a strict one fails.
     """
-    number = F.nanvl(value, F.expr("raise_error('A prediction is not a number')"))
-    return F.rint(F.least(F.greatest(number, F.lit(0.0)), F.lit(MAX_INT))).cast("int")
+    return F.rint(_clip(value, MAX_INT)).cast("int")
 
 
 def log_target(count: Column | str) -> Column:
@@ -47,8 +47,8 @@ def log_target(count: Column | str) -> Column:
 
 
 def inverse_log_target(score: Column | str, max_count: int = MAX_MODEL_COUNT) -> Column:
-    """A model score as an unrounded count between 0 and ``max_count``."""
-    return F.expm1(F.least(F.greatest(score, F.lit(0.0)), F.lit(math.log1p(max_count))))
+    """A model score as an unrounded count between 0 and ``max_count``; NaN is an error."""
+    return F.expm1(_clip(score, math.log1p(max_count)))
 
 
 def scale_prediction(prediction: Column, factor: Column | float) -> Column:
@@ -59,3 +59,8 @@ def scale_prediction(prediction: Column, factor: Column | float) -> Column:
 def blend_prediction(left: Column, right: Column, right_weight: Column | float) -> Column:
     """The weighted mean of two predictions, as a count again."""
     return clip_round(left * (1.0 - right_weight) + right * right_weight)
+
+
+def _clip(value: Column | str, highest: float) -> Column:
+    number = F.nanvl(value, F.expr("raise_error('A prediction is not a number')"))
+    return F.least(F.greatest(number, F.lit(0.0)), F.lit(highest))

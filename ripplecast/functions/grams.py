@@ -6,7 +6,6 @@ The grams are those of ``text.char_ngrams``. Each is one int64 ``code`` with 21
 point, plus one so that none is 0.
 """
 
-import hashlib
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -15,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ripplecast.schema import TEXT_BUCKETS
+from ripplecast.functions.md5 import leading_bits
 
 CHARACTERS_PER_SLICE = 1_000_000
 _POINT_BITS = 21
@@ -56,7 +55,7 @@ def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def gram_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row and the code of every 2-gram and 3-gram in non-null texts."""
-    rows, points = _code_points(texts)
+    rows, points = _collapse_spaces(*code_points(texts))
     points = points.astype(np.int64) + 1
     pairs = points[:-1] << _POINT_BITS | points[1:]
     triples = pairs[:-1] << _POINT_BITS | points[2:]
@@ -79,7 +78,11 @@ def gram_strings(codes: np.ndarray) -> pa.StringArray:
 
 def count_grams(texts: pa.Array) -> GramCounts:
     """How often each text holds each of its grams, ordered by gram and then by text."""
-    rows, codes = gram_codes(texts)
+    return count_codes(*gram_codes(texts))
+
+
+def count_codes(rows: np.ndarray, codes: np.ndarray) -> GramCounts:
+    """:func:`count_grams` for the result of :func:`gram_codes`."""
     numbered = pc.dictionary_encode(codes)
     grams = numbered.indices.to_numpy().astype(np.int64)
     entries, counts = np.unique(grams << 32 | rows, return_counts=True)
@@ -97,9 +100,7 @@ def mixed_buckets(codes: np.ndarray) -> np.ndarray:
 def md5_buckets(codes: np.ndarray) -> np.ndarray:
     """The first two bytes of each gram's MD5: slower, but any tool can reproduce it."""
     numbered = pc.dictionary_encode(codes)
-    grams = np.asarray(gram_strings(numbered.dictionary.to_numpy()).cast(pa.binary()))
-    digests = b"".join([hashlib.md5(gram, usedforsecurity=False).digest() for gram in grams])
-    return np.frombuffer(digests, ">u2")[::8].astype(np.uint16)[numbered.indices.to_numpy()]
+    return leading_bits(gram_strings(numbered.dictionary.to_numpy()))[numbered.indices.to_numpy()]
 
 
 GRAM_HASHES = {"mix": mixed_buckets, "md5": md5_buckets}
@@ -109,12 +110,17 @@ DEFAULT_GRAM_HASH = "mix"
 def hash_texts(texts: pa.Array, gram_hash: str = DEFAULT_GRAM_HASH) -> TextVectors:
     """Each text's gram counts per bucket, and those counts scaled to Euclidean length 1."""
     rows, codes = gram_codes(texts)
-    narrowest = np.uint32 if len(texts) * TEXT_BUCKETS <= 2**32 else np.int64
-    cells = rows.astype(narrowest) * TEXT_BUCKETS + GRAM_HASHES[gram_hash](codes)
-    entries, counts = np.unique(cells, return_counts=True)
-    sizes = np.bincount(entries // TEXT_BUCKETS, minlength=len(texts))
+    return unit_vectors(rows, GRAM_HASHES[gram_hash](codes), len(texts))
+
+
+def unit_vectors(rows: np.ndarray, buckets: np.ndarray, row_count: int) -> TextVectors:
+    """Counts the unsigned ``buckets`` of each row, and scales the counts to length 1."""
+    bits = 8 * buckets.itemsize
+    narrowest = np.uint32 if row_count << bits < 2**32 else np.int64
+    entries, counts = np.unique(rows.astype(narrowest) << bits | buckets, return_counts=True)
+    sizes = np.bincount(entries >> bits, minlength=row_count)
     lengths = np.sqrt(row_sums(counts * counts, sizes))
-    return TextVectors(sizes, entries.astype(np.uint16), counts, counts / lengths.repeat(sizes))
+    return TextVectors(sizes, entries.astype(buckets.dtype), counts, counts / lengths.repeat(sizes))
 
 
 def row_sums(entries: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -124,11 +130,15 @@ def row_sums(entries: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and code point of every character, a run of white space counting as one space."""
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and code point of every character of non-null texts."""
     joined = "".join(texts.to_numpy(zero_copy_only=False))
     points = np.frombuffer(joined.encode("utf-32-le"), "<i4").copy()
-    rows = np.arange(len(texts), dtype=np.int32).repeat(pc.utf8_length(texts).to_numpy())
+    return np.arange(len(texts), dtype=np.int32).repeat(pc.utf8_length(texts).to_numpy()), points
+
+
+def _collapse_spaces(rows: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Turns each run of white space into one space."""
     is_space = _IS_SPACE.take(points, mode="clip")
     followed = np.flatnonzero(is_space[:-1] & is_space[1:] & (rows[:-1] == rows[1:]))
     points[followed] = ord(" ")

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 
 class Form(NamedTuple):
-    """One way to write a signal: fixed characters, then perhaps a regular expression."""
+    """One way to write a signal: fixed characters, perhaps a regular expression, a fixed end."""
 
     start: str
     rest: str = ""
+    end: str = ""
 
 
 # The forms of each text signal, no two of which can overlap. \p{Nd} is any Unicode digit,
@@ -20,7 +21,7 @@ SIGNALS = {
     "url": [Form("http://"), Form("https://"), Form("t.cn/")],
     "mention": [Form("@")],
     "hashtag": [Form("#")],
-    "bracket_emoji": [Form("[", r"[^\]]++\]")],
+    "bracket_emoji": [Form("[", r"[^\]]++", "]")],
     "exclam": [Form("!"), Form("！")],
     "question": [Form("?"), Form("？")],
     "stock_tag": [
@@ -78,7 +79,10 @@ def char_ngrams(text: Column | str = "content") -> Column:
 def _occurrences(form: Form, text: str) -> str:
     """Fixed characters are found in the raw bytes, which spares most texts a regular expression."""
     if form.rest:
-        matches = rf"regexp_count({text}, r'\Q{form.start}\E{form.rest}')"
+        # Every start after the last end would search the rest of the text in vain.
+        tail = f"length(substring_index({text}, '{form.end}', -1))"
+        searched = f"left({text}, length({text}) - {tail})" if form.end else text
+        matches = rf"regexp_count({searched}, r'\Q{form.start}\E{form.rest}\Q{form.end}\E')"
         return f"if(contains({text}, '{form.start}'), {matches}, 0)"
     one_byte_shorter = " " * (len(form.start.encode()) - 1)
     shortened = f"replace({text}, '{form.start}', '{one_byte_shorter}')"

@@ -1,19 +1,27 @@
 """Model input: hashed text vectors, and the design matrix that puts the numeric features first."""
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, Pipeline, Transformer
-from pyspark.ml.feature import IDF, HashingTF, Normalizer, RegexTokenizer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, RegexTokenizer, VectorAssembler
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from ripplecast.functions.grams import (
     DEFAULT_GRAM_HASH,
-    count_grams,
+    GRAM_HASHES,
+    code_points,
+    count_codes,
+    gram_codes,
     hash_texts,
     row_sums,
+    sliced,
     text_slices,
+    unit_vectors,
 )
 from ripplecast.functions.text import text_or_empty
 from ripplecast.operators.features import numeric_values
@@ -22,55 +30,44 @@ from ripplecast.schema import MODEL_WIDTH, NUMERIC_FEATURES
 from ripplecast.skew import use_all_cores
 
 Vectorizer = Estimator | Transformer
+# Turns a feature table into a design matrix.
+Design = Callable[[DataFrame], DataFrame]
 
+_FIRST_TEXT_ENTRY = len(NUMERIC_FEATURES)
+_SPARSE_PARTS = "indices", "values"
 _VECTOR_FIELDS = (
-    "gram_count int, buckets array<int>, bucket_counts array<int>, bucket_values array<double>"
+    "gram_count int, distinct_grams int, "
+    "buckets array<int>, bucket_counts array<int>, bucket_values array<double>"
 )
 
 
-def distinct_gram_count(text: str = "content") -> Column:
-    """The number of different grams in a text."""
-
-    @F.arrow_udf("int")
-    def count_distinct(texts: pa.Array) -> pa.Array:
-        parts = [texts[part] for part in text_slices(texts)]
-        counts = [np.bincount(count_grams(part).row, minlength=len(part)) for part in parts]
-        return pa.array(np.concatenate(counts), pa.int32())
-
-    return count_distinct(text_or_empty(text))
-
+def text_vector(text: str = "content", gram_hash: str = DEFAULT_GRAM_HASH) -> Column:
+    """A struct of a text's ascending ``buckets``, ``bucket_counts`` and unit ``bucket_values``.
 
-def text_vector(
-    text: str = "content", gram_hash: str = DEFAULT_GRAM_HASH, first_bucket: int = 0
-) -> Column:
-    """A struct: ``gram_count``, ascending ``buckets``, ``bucket_counts``, unit ``bucket_values``.
-
-    Hashing needs no vocabulary, so this is a plain map: no shuffle, and the same in every fold.
+    It also has ``gram_count`` and ``distinct_grams``. Hashing needs no vocabulary, so this is a
+    plain map: no shuffle, and the same in every fold.
     """
 
     def vectorize(texts: pa.Array) -> pa.StructArray:
-        vectors = hash_texts(texts, gram_hash)
-        offsets = np.append(0, vectors.sizes).cumsum(dtype=np.int32)
-        entries = {
-            "buckets": vectors.bucket.astype(np.int32) + first_bucket,
-            "bucket_counts": vectors.count.astype(np.int32),
-            "bucket_values": vectors.value,
-        }
-        lists = [pa.ListArray.from_arrays(offsets, values) for values in entries.values()]
-        totals = pa.array(row_sums(entries["bucket_counts"], vectors.sizes))
-        return pa.StructArray.from_arrays([totals, *lists], ["gram_count", *entries])
-
-    @F.arrow_udf(_VECTOR_FIELDS)
-    def hashed_grams(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([vectorize(texts[part]) for part in text_slices(texts)])
+        rows, codes = gram_codes(texts)
+        vectors = unit_vectors(rows, GRAM_HASHES[gram_hash](codes), len(texts))
+        counts = vectors.count.astype(np.int32)
+        distinct = np.bincount(count_codes(rows, codes).row, minlength=len(texts))
+        return _struct(
+            gram_count=row_sums(counts, vectors.sizes),
+            distinct_grams=distinct.astype(np.int32),
+            buckets=_lists(vectors.bucket.astype(np.int32), vectors.sizes),
+            bucket_counts=_lists(counts, vectors.sizes),
+            bucket_values=_lists(vectors.value, vectors.sizes),
+        )
 
-    return hashed_grams(text_or_empty(text))
+    return _by_slices(vectorize, _VECTOR_FIELDS)(text_or_empty(text))
 
 
 def with_text_vectors(posts: DataFrame, gram_hash: str = DEFAULT_GRAM_HASH) -> DataFrame:
-    """Adds ``distinct_grams`` and the fields of :func:`text_vector`."""
-    added = {"distinct_grams": distinct_gram_count(), "vector": text_vector(gram_hash=gram_hash)}
-    return use_all_cores(posts).withColumns(added).select("*", "vector.*").drop("vector")
+    """Adds the fields of :func:`text_vector`."""
+    hashed = use_all_cores(posts).withColumn("vector", text_vector(gram_hash=gram_hash))
+    return hashed.select("*", "vector.*").drop("vector")
 
 
 def design_matrix(features: DataFrame, gram_hash: str = DEFAULT_GRAM_HASH) -> DataFrame:
@@ -79,10 +76,24 @@ def design_matrix(features: DataFrame, gram_hash: str = DEFAULT_GRAM_HASH) -> Da
     Entries 0 to 29 are the unscaled numeric features and the rest the text vector. The vector
     also comes as plain columns: ``size``, ``numeric_values``, ``text_indices`` and ``text_values``.
     """
-    text = text_vector(gram_hash=gram_hash, first_bucket=len(NUMERIC_FEATURES))
-    hashed = features.withColumn("text", text).withColumn("gram_count", F.col("text.gram_count"))
-    entries = F.col("text.buckets"), F.col("text.bucket_values")
-    return _assemble(hashed, F.lit(MODEL_WIDTH), *entries).drop("text")
+
+    def assemble(texts: pa.Array, numeric: pa.Array) -> pa.StructArray:
+        text = hash_texts(texts, gram_hash)
+        before_text = (text.sizes.cumsum() - text.sizes).repeat(_FIRST_TEXT_ENTRY)
+        places = np.tile(np.arange(_FIRST_TEXT_ENTRY), len(texts))
+        indices = np.insert(text.bucket.astype(np.int32) + _FIRST_TEXT_ENTRY, before_text, places)
+        values = np.insert(text.value, before_text, numeric.flatten().to_numpy())
+        return _struct(
+            gram_count=row_sums(text.count, text.sizes).astype(np.int32),
+            features=_sparse_vectors(MODEL_WIDTH, text.sizes + _FIRST_TEXT_ENTRY, indices, values),
+        )
+
+    fields = StructType().add("gram_count", "integer").add("features", VectorUDT())
+    row = _by_slices(assemble, fields)(text_or_empty(), numeric_values())
+    assembled = features.withColumn("row", row).select("*", "row.*").drop("row")
+    stored = F.unwrap_udt("features")
+    text = (F.slice(stored[part], _FIRST_TEXT_ENTRY + 1, MODEL_WIDTH) for part in _SPARSE_PARTS)
+    return _with_plain_columns(assembled, stored["size"], *text)
 
 
 def fit_vectorizer(vectorizer: Vectorizer, fit_posts: DataFrame) -> Transformer:
@@ -100,12 +111,57 @@ def custom_design_matrix(features: DataFrame, vectorizer: Transformer) -> DataFr
     ``vectorizer`` reads ``content``, which is never null, and adds a vector ``text_vector``.
     """
     vectorized = vectorizer.transform(features.withColumn("content", text_or_empty()))
-    unwrapped = vectorized.select(*features.columns, F.unwrap_udt("text_vector").alias("text"))
+    text = F.unwrap_udt("text_vector")
     # A dense vector stores neither its size nor indices.
-    first = len(NUMERIC_FEATURES)
-    size = F.coalesce("text.size", F.size("text.values")) + first
-    indices = F.transform("text.values", lambda _, at: F.nvl(F.get("text.indices", at), at) + first)
-    return _assemble(unwrapped, size, indices, F.col("text.values")).drop("text")
+    size = F.coalesce(text["size"], F.size(text["values"]))
+    probe = vectorizer.transform(features.sparkSession.sql("SELECT '' AS content"))
+    width = {"ml_attr": {"num_attrs": probe.select(size).first()[0]}}
+    sized = vectorized.select(*features.columns, "text_vector").withMetadata("text_vector", width)
+    assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, "text_vector"], outputCol="features")
+    assembled = assembler.transform(sized).withColumn("text", text)
+    indices = F.transform(
+        "text.values", lambda _, at: F.nvl(F.get("text.indices", at), at) + _FIRST_TEXT_ENTRY
+    )
+    matrix = _with_plain_columns(assembled, size + _FIRST_TEXT_ENTRY, indices, F.col("text.values"))
+    return matrix.drop("text", "text_vector")
+
+
+class CharacterCounts(Estimator):
+    """A vectorizer that counts the code points that it was fitted on, scaled to length 1."""
+
+    def _fit(self, dataset: DataFrame) -> "CharacterCounter":
+        def distinct_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in sliced(batches):
+                yield pa.record_batch({"point": np.unique(code_points(batch["text"])[1])})
+
+        seen = dataset.selectExpr("content AS text").mapInArrow(distinct_points, "point int")
+        return CharacterCounter(np.sort(seen.distinct().toArrow()["point"].to_numpy()))
+
+
+class CharacterCounter(Transformer):
+    """Entry ``i`` of its ``text_vector`` stands for ``points[i]``; Unicode bounds their number."""
+
+    def __init__(self, points: np.ndarray):
+        super().__init__()
+        self.points = points
+
+    def index_by_code_point(self, weights: DataFrame) -> DataFrame:
+        """Renumbers the text entries of a weight table as 30 plus their code point."""
+        indices = np.append(np.arange(-1, _FIRST_TEXT_ENTRY), _FIRST_TEXT_ENTRY + self.points)
+        renumber = F.arrow_udf(lambda old: pa.array(indices[old.to_numpy() + 1]), "bigint")
+        return weights.withColumn("feature_index", renumber("feature_index"))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        known = self.points
+
+        def count(texts: pa.Array) -> pa.StructArray:
+            rows, points = code_points(texts)
+            is_known = np.isin(points, known)
+            entries = known.searchsorted(points[is_known]).astype(np.uint32)
+            found = unit_vectors(rows[is_known], entries, len(texts))
+            return _sparse_vectors(len(known), found.sizes, found.bucket, found.value)
+
+        return dataset.withColumn("text_vector", _by_slices(count, VectorUDT())("content"))
 
 
 def token_tfidf(buckets: int = 2**14) -> Pipeline:
@@ -121,24 +177,43 @@ def token_tfidf(buckets: int = 2**14) -> Pipeline:
     )
 
 
-def _assemble(
-    features: DataFrame, size: Column, text_indices: Column, text_values: Column
+def _with_plain_columns(
+    assembled: DataFrame, size: Column, text_indices: Column, text_values: Column
 ) -> DataFrame:
-    # Spark cannot cast the struct that stores a sparse vector to one, but Arrow carries it over.
-    @F.arrow_udf(VectorUDT())
-    def as_vector(stored: pa.Array) -> pa.Array:
-        return stored
-
-    stored = F.expr(
-        f"""struct(0Y AS type, size,
-                   concat(sequence(0, {len(NUMERIC_FEATURES) - 1}), text_indices) AS indices,
-                   concat(CAST(numeric_values AS array<double>), text_values) AS values)"""
-    )
     parts = {
         "size": size,
         "numeric_values": numeric_values(),
         "text_indices": text_indices,
         "text_values": text_values,
     }
-    with_parts = features.withColumns(parts).drop(*NUMERIC_FEATURES)
-    return with_parts.withColumn("features", as_vector(stored))
+    return assembled.withColumns(parts).drop(*NUMERIC_FEATURES)
+
+
+def _by_slices(compute: Callable[..., pa.Array], result: DataType | str) -> Callable[..., Column]:
+    """A column function that hands ``compute`` bounded slices of a text and any other columns."""
+
+    def evaluate(*columns: pa.Array) -> pa.Array:
+        parts = text_slices(columns[0])
+        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
+
+    return F.arrow_udf(evaluate, result)
+
+
+def _sparse_vectors(
+    width: int, sizes: np.ndarray, indices: np.ndarray, values: np.ndarray
+) -> pa.StructArray:
+    """The form in which Spark stores sparse vectors."""
+    return _struct(
+        type=np.zeros(len(sizes), np.int8),
+        size=np.full(len(sizes), width, np.int32),
+        indices=_lists(indices.astype(np.int32), sizes),
+        values=_lists(values, sizes),
+    )
+
+
+def _lists(entries: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, sizes).cumsum(dtype=np.int32), entries)
+
+
+def _struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+import time
 from datetime import date, datetime
 
 import pytest
@@ -33,9 +34,10 @@ def test_counts_are_rounded_half_to_even_and_kept_in_range(evaluate):
     assert evaluate(counts.clip_round, values, "double") == [0, 0, 2, 2, 0, LARGEST]
 
 
-def test_a_prediction_that_is_not_a_number_is_an_error(evaluate):
+@pytest.mark.parametrize("function", [counts.clip_round, counts.inverse_log_target])
+def test_a_prediction_that_is_not_a_number_is_an_error(evaluate, function):
     with pytest.raises(PySparkException, match="not a number"):
-        evaluate(counts.clip_round, [float("nan")], "double")
+        evaluate(function, [float("nan")], "double")
 
 
 def test_scaling_and_blending_use_doubles(evaluate):
@@ -136,3 +138,11 @@ def test_no_posts_have_no_score(spark):
 def test_an_unknown_sign_mode_is_rejected(spark):
     with pytest.raises(ValueError, match="sign mode"):
         weighted_precision("step")
+
+
+def test_unclosed_brackets_are_counted_in_linear_time(evaluate):
+    texts = ["[a][]x[[b]]", "[" * 300_000, "[a]" + "[" * 300_000, "[" * 300_000 + "]", "]["]
+    started = time.perf_counter()
+    found = evaluate(lambda _: text.signal_count("bracket_emoji", "x"), texts, "string")
+    assert found == [2, 0, 1, 1, 0]
+    assert time.perf_counter() - started < 10
