@@ -22,6 +22,10 @@ class Storage:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        """Whether ``path`` is a file or a folder."""
+        return self._files.exists(self._path(path))
+
     def is_file(self, path: str) -> bool:
         """Whether ``path`` exists and is not a folder."""
         return self._files.isFile(self._path(path))
@@ -48,16 +52,25 @@ class Storage:
 
     def write_text(self, path: str, text: str) -> None:
         """Creates a small UTF-8 file that appears whole or not at all."""
-        if self.is_file(path):
-            raise FileExistsError(path)
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path(path)):
-            raise OSError(f"Could not create {path}")
+        self.rename(draft, path)
+
+    def make_folder(self, path: str) -> None:
+        """Creates a folder and its parents, unless they exist."""
+        self._files.mkdirs(self._path(path))
+
+    def rename(self, source: str, target: str) -> None:
+        """Moves a file or folder to a path that must be free."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        self.make_folder(target.rpartition("/")[0])
+        if not self._files.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not move {source} to {target}")
 
 
 def escape_glob(path: str) -> str:
