@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from datetime import date, datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ripplecast.functions.calendar import Moment, month_start, wall_clock
@@ -74,16 +74,27 @@ def daily_backtest(
     nearest, farthest = settling_days + 1, settling_days + rule.recent_days
     dated = posts.select("uid", "post_time", *COUNTS, F.to_date("post_time").alias("post_date"))
     scored = validation_fold(dated, start)
-    posting_days = scored.groupBy("uid").agg(F.collect_set("post_date").alias("posting_days"))
+
+    def period(days_before: int) -> Column:
+        return F.floor((F.unix_date("post_date") - days_before) / rule.recent_days)
+
+    # A day's history lies in at most two periods of its length, so few days are listed for each.
+    periods = F.explode(F.array(period(nearest), period(farthest))).alias("period")
+    posting_days = (
+        scored.select(*keys, periods)
+        .groupBy("uid", "period")
+        .agg(F.collect_set("post_date").alias("posting_days"))
+    )
+    served_days = F.filter(
+        "posting_days", lambda day: F.datediff(day, "post_date").between(nearest, farthest)
+    )
 
     history_start = F.date_sub(F.to_date(wall_clock(start)), farthest).cast("timestamp_ntz")
     history = dated.where(F.isnotnull("uid") & (F.col("post_time") >= history_start))
     served = (
-        LookupTable(posting_days)
-        .attach(H.histogram(history, keys, COUNTS), "inner")
-        .withColumnRenamed("post_date", "history_date")
-        .withColumn("post_date", F.explode("posting_days"))
-        .where(F.datediff("post_date", "history_date").between(nearest, farthest))
+        LookupTable(posting_days, ["uid", "period"])
+        .attach(H.histogram(history, keys, COUNTS).withColumn("period", period(0)), "inner")
+        .withColumn("post_date", F.explode(served_days))
         .groupBy(*keys, "measure", "value")
         .agg(F.sum("frequency").alias("frequency"))
     )
@@ -118,7 +129,14 @@ def _means_before(posts: DataFrame) -> DataFrame:
 
 def _recent_before(posts: DataFrame, fit_ends: Mapping[date, datetime], days: int) -> DataFrame:
     """Each post once for every later ``month_start`` whose recent window holds it."""
-    entries = ", ".join(f"struct('{month}', '{end}')" for month, end in fit_ends.items())
-    fits = F.expr(f"array({entries})").cast("array<struct<month_start date, end timestamp_ntz>>")
+    # A calendar month is only looked up in the windows that overlap it.
+    windows = {end.date().replace(day=1): [] for end in fit_ends.values()}
+    for month, end in fit_ends.items():
+        first = date.fromordinal(max(end.toordinal() - days, 1)).replace(day=1)
+        for overlapped in (own for own in windows if first <= own <= end.date()):
+            windows[overlapped].append(f"struct('{month}', '{end}')")
+    entries = ", ".join(f"'{own}', array({', '.join(fits)})" for own, fits in windows.items())
+    kind = "map<date, array<struct<month_start date, end timestamp_ntz>>>"
+    fits = F.try_element_at(F.expr(f"map({entries})").cast(kind), "month_start")
     is_inside = is_recent(days, F.col("end")) & (F.col("post_time") <= F.col("end"))
     return posts.select("uid", "post_time", *COUNTS, F.inline(fits)).where(is_inside)
