@@ -1,5 +1,7 @@
 """Typed values from the text fields of delivered files. A field that is not valid gives null."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,7 +42,22 @@ def parse_count(field: Column) -> Column:
     return F.when(field.rlike(r"\A\d+\z"), field.try_cast("int"))
 
 
-def parse_time(field: Column) -> Column:
-    """A real ``yyyy-MM-dd HH:mm:ss``, or midnight of a real ``yyyyMMdd``."""
+def parse_time(field: Column, formats: Sequence[str] = ()) -> Column:
+    """A real time in the first of ``formats`` that fits, ``yyyy-MM-dd HH:mm:ss`` or ``yyyyMMdd``.
+
+    Formats are Spark's datetime patterns. A date alone means midnight.
+    """
     dashed = F.regexp_replace(field, _COMPACT_DATE, "$1-$2-$3")
-    return F.when(field.rlike(_TIME_SHAPES), dashed.try_cast("timestamp_ntz"))
+    usual = F.when(field.rlike(_TIME_SHAPES), dashed.try_cast("timestamp_ntz"))
+    others = (F.from_csv(field, "time timestamp_ntz", _time_options(each)) for each in formats)
+    return F.coalesce(*(parsed["time"] for parsed in others), usual)
+
+
+def format_time(time: Column | str, time_format: str) -> Column:
+    """A wall-clock time as the field that :func:`parse_time` reads with that format."""
+    return F.to_csv(F.struct(time), _time_options(time_format))
+
+
+def _time_options(time_format: str) -> dict[str, str]:
+    # Spark's other pattern functions go through the session's zone, which lacks some hours.
+    return {"timestampNTZFormat": time_format, "sep": "\t", "quote": ""}

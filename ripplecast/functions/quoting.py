@@ -29,6 +29,18 @@ def is_unclosed(field: Column) -> Column:
     return field.rlike(rf'\A"{_INSIDE}\z')
 
 
+def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+    """Whether a quote is open at the end of a line, given whether one was at its start."""
+    whole = F.concat(F.lit('"'), line) if starts_inside else line
+    return whole.rlike(rf'\A(?:{_FIELD}\t)*+"{_INSIDE}\z')
+
+
+def quote(text: Column | str) -> Column:
+    """The field that stands for a text; null is an empty field."""
+    mark = F.lit('"')
+    return F.coalesce(F.concat(mark, F.replace(text, mark, F.lit('""')), mark), F.lit(""))
+
+
 def unquote(field: Column) -> Column:
     """The text that a field stands for."""
     inside, after = (F.regexp_extract(field, rf'(?s)\A"({_INSIDE})"(.*)', part) for part in (1, 2))

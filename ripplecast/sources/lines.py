@@ -2,16 +2,18 @@
 
 Every reader takes either text files or a Parquet line table that was captured from them earlier.
 With ``quoted``, a "line" is a whole record of the quoted dialect, which may hold line breaks.
+In a text file it has the number of the line on which it starts.
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ripplecast.functions.quoting import split_records
+from ripplecast.functions.quoting import ends_inside_quotes, split_records
 from ripplecast.skew import LookupTable
-from ripplecast.sources.positions import FILE_COLUMNS
+from ripplecast.sources.positions import FILE_COLUMNS, POSITION_COLUMNS
 from ripplecast.sources.tables import TABLE_SCHEMAS, is_table
 from ripplecast.storage import Storage, escape_glob, stage
 
@@ -22,25 +24,44 @@ def read_lines(spark: SparkSession, path: str, quoted: bool = False) -> DataFram
     """The lines of a text file, folder or pattern, or the rows of a line table of one folder."""
     if is_table(path):
         return spark.read.schema(TABLE_SCHEMAS["unlabeled_lines"]).parquet(path)
-    return _read_text_files(spark, [path], quoted)
+    return _read_text(spark, [path], quoted)
 
 
 def read_deliveries(
     spark: SparkSession, path: str, whole_file: str = WHOLE_FILE, quoted: bool = False
 ) -> DataFrame:
-    """The lines that count in one or more delivery folders, or in a line table of them.
+    """The lines of :func:`delivered_files`, or those that count in a line table of deliveries."""
+    if not is_table(path):
+        return read_files(spark, delivered_files(spark, path, whole_file), quoted)
+    lines = spark.read.schema(TABLE_SCHEMAS["labeled_lines"]).parquet(path)
+    files = chosen_files(lines, whole_file)
+    if not files.row_count:
+        raise FileNotFoundError(f"Neither {whole_file} nor its shards are in {path}")
+    return files.attach(lines, "left_semi")
 
-    A folder delivers its whole file or, failing that, the file's shards. Leftovers and backups
-    beside them are not opened. Fails if no folder delivers anything.
+
+def delivered_files(spark: SparkSession, path: str, whole_file: str = WHOLE_FILE) -> list[str]:
+    """The files that count for a path or pattern, in file order; fails if there are none.
+
+    A folder delivers its ``whole_file`` or, failing that, the file's shards. Any other path names
+    the whole file itself. Leftovers and backups beside them are not opened.
     """
-    if is_table(path):
-        lines = spark.read.schema(TABLE_SCHEMAS["labeled_lines"]).parquet(path)
-        files = chosen_files(lines, whole_file)
-        if files.row_count:
-            return files.attach(lines, "left_semi")
-    elif paths := _chosen_paths(Storage(spark, path), path, whole_file):
-        return _read_text_files(spark, [escape_glob(file) for file in paths], quoted)
-    raise FileNotFoundError(f"Neither {whole_file} nor its shards are in {path}")
+    storage, (folder, _, name) = Storage(spark, path), path.rstrip("/").rpartition("/")
+    files = _chosen_paths(storage, path, escape_glob(whole_file))
+    files = files or _chosen_paths(storage, folder or ".", name)
+    if not files:
+        raise FileNotFoundError(f"{path} is no file, has no shards, and holds no {whole_file}")
+    return _in_file_order(files)
+
+
+def listed_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that :func:`read_lines` would read, in file order."""
+    return _in_file_order([unquote(uri) for uri in spark.read.text(path).inputFiles()])
+
+
+def read_files(spark: SparkSession, files: Sequence[str], quoted: bool = False) -> DataFrame:
+    """The lines of exactly these text files."""
+    return _read_text(spark, [escape_glob(file) for file in files], quoted)
 
 
 def chosen_files(lines: DataFrame, whole_file: str = WHOLE_FILE) -> LookupTable:
@@ -94,21 +115,69 @@ def number_lines(located: DataFrame) -> DataFrame:
 
 
 def _chosen_paths(storage: Storage, folders: str, whole_file: str) -> list[str]:
-    shards = [escape_glob(prefix) + "*" for prefix in _shard_prefixes(whole_file)]
     chosen: list[str] = []
-    for pattern in [escape_glob(whole_file), *shards]:
+    for pattern in [whole_file, *(f"{prefix}*" for prefix in _shard_prefixes(whole_file))]:
         served = {file.rpartition("/")[0] for file in chosen}
         files = storage.glob(f"{folders}/{pattern}", files_only=True)
         chosen += [file for file in files if file.rpartition("/")[0] not in served]
     return chosen
 
 
-def _read_text_files(spark: SparkSession, paths: Sequence[str], quoted: bool) -> DataFrame:
-    """Many tasks share a large plain file. A quoted one can only be read from its start."""
-    located = located_lines(spark.read.text(list(paths), wholetext=quoted))
-    if quoted:
-        return quoted_lines(located.select(*_file_columns(), F.col("line_text").alias("body")))
-    return number_lines(located)
+def _in_file_order(files: list[str]) -> list[str]:
+    return sorted(files, key=lambda file: file.rpartition("/"))
+
+
+def _read_text(spark: SparkSession, patterns: list[str], quoted: bool) -> DataFrame:
+    """Many tasks share a large file, in either dialect."""
+    if not quoted:
+        return number_lines(located_lines(spark.read.text(patterns)))
+    # Lines keep their endings, which are part of the text inside quotes.
+    ended = r"regexp_extract_all(concat(line_text, '\n'), r'[^\r\n]*+(?:\r\n?|\n)', 0)"
+    located = located_lines(spark.read.text(patterns, lineSep="\n"))
+    return _join_quoted(number_lines(located.withColumn("line_text", F.expr(f"explode({ended})"))))
+
+
+def _join_quoted(lines: DataFrame) -> DataFrame:
+    """Joins the lines of each record that spans several. Only those are brought together."""
+    spanning = LookupTable(_spanning_lines(lines), POSITION_COLUMNS)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    joined = (
+        spanning.attach(lines, "inner")
+        .groupBy(*FILE_COLUMNS, F.col("first").alias("line_no"))
+        .agg(F.array_join(in_order, "").alias("line_text"))
+    )
+    records = spanning.attach(lines, "left_anti").unionByName(joined)
+    unended = F.expr(r"trim(TRAILING '\r\n' FROM line_text)")
+    return records.withColumn("line_text", unended).where("line_text != ''")
+
+
+def _spanning_lines(lines: DataFrame) -> DataFrame:
+    """The position of every line of a record that has several, and the record's ``first`` line.
+
+    Each line is read both ways, as if a quote were open at its start and as if none were. If both
+    end alike, the line settles the state; if it opens a quote or else closes one, it flips it. So
+    only two bits of the lines that have quotes need to be put in order.
+    """
+    text, in_order = F.col("line_text"), Window.partitionBy(*FILE_COLUMNS).orderBy("line_no")
+    marks = lines.where(text.contains('"')).select(
+        *POSITION_COLUMNS,
+        ends_inside_quotes(text, starts_inside=False).alias("opens"),
+        ends_inside_quotes(text, starts_inside=True).alias("stays"),
+    )
+    past_the_end = lines.groupBy(*FILE_COLUMNS).agg(
+        F.max("line_no") + 1, F.lit(False).alias("opens"), F.lit(False).alias("stays")
+    )
+    settled = F.last(F.expr("if(opens = stays, int(opens) - flips, NULL)"), ignorenulls=True)
+    return (
+        marks.union(past_the_end)
+        .withColumn("flips", F.count_if(F.expr("opens AND NOT stays")).over(in_order))
+        .withColumn("is_open", (F.zeroifnull(settled.over(in_order)) + F.col("flips")) % 2 == 1)
+        .withColumn("was_open", F.lag("is_open", default=False).over(in_order))
+        .where("is_open != was_open")
+        .withColumn("last", F.lead("line_no").over(in_order))
+        .where("is_open")
+        .selectExpr(*FILE_COLUMNS, "line_no AS first", "explode(sequence(line_no, last)) line_no")
+    )
 
 
 def _file_columns() -> list[Column]:

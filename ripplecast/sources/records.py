@@ -22,27 +22,28 @@ REASONS = ["empty", "unclosed_quote", "long", "bad_count", "bad_time"]
 _FIELD_PARSERS = {
     "uid": parse_text,
     "mid": parse_text,
-    "post_time": parse_time,
     **dict.fromkeys(COUNTS, parse_count),
     "content": lambda field: text_or_empty(parse_text(field)),
 }
 
 
-def parse_lines(lines: DataFrame, columns: Sequence[str], quoted: bool = False) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, columns: Sequence[str], quoted: bool = False, time_formats: Sequence[str] = ()
+) -> DataFrame:
     """Adds the typed ``columns`` and a ``reason`` to each line.
 
     Unless the lines are records of the ``quoted`` dialect, quotes are ordinary characters.
     """
     if not quoted:
         fields = F.split("line_text", "\t", len(columns) + 1)
-        return _typed_records(_with_fields(lines, fields), columns, unclosed=F.lit(False))
+        return _typed_records(_with_fields(lines, fields), columns, F.lit(False), time_formats)
     unquoted = _with_fields(lines, split_fields("line_text")).withColumns(
         {
             "unclosed": is_unclosed(F.element_at("fields", -1)),
             "fields": F.transform("fields", unquote),
         }
     )
-    return _typed_records(unquoted, columns, F.col("unclosed")).drop("unclosed")
+    return _typed_records(unquoted, columns, F.col("unclosed"), time_formats).drop("unclosed")
 
 
 def accepted_posts(records: DataFrame) -> DataFrame:
@@ -79,8 +80,11 @@ def _with_fields(records: DataFrame, fields: Column) -> DataFrame:
     return records.withColumn("fields", F.explode_outer(F.array(fields)))
 
 
-def _typed_records(records: DataFrame, columns: Sequence[str], unclosed: Column) -> DataFrame:
-    typed = {name: _FIELD_PARSERS[name](F.get("fields", at)) for at, name in enumerate(columns)}
+def _typed_records(
+    records: DataFrame, columns: Sequence[str], unclosed: Column, time_formats: Sequence[str]
+) -> DataFrame:
+    parsers = {**_FIELD_PARSERS, "post_time": lambda field: parse_time(field, time_formats)}
+    typed = {name: parsers[name](F.get("fields", at)) for at, name in enumerate(columns)}
     missing_counts = [f"{count} IS NULL" for count in COUNTS if count in columns]
     faults = {
         "empty": F.col("line_text") == "",

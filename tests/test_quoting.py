@@ -1,10 +1,12 @@
 """The quoted dialect's patterns against reading one character at a time, on all short texts."""
 
 from itertools import product
+from random import Random
 
 from pyspark.sql import functions as F
 
 from ripplecast.functions.quoting import is_unclosed, split_fields, split_records, unquote
+from ripplecast.sources.lines import quoted_lines, read_lines
 from ripplecast.storage import local_rows
 from tests.rows import dicts
 
@@ -44,3 +46,18 @@ def test_every_text_of_up_to_seven_characters(spark):
     table = local_rows(spark, bodies, "body string").repartition(4)
     for row in dicts(table.withColumn("records", records)):
         assert row["records"] == _read(row["body"]), repr(row["body"])
+
+
+def test_files_read_in_small_splits_have_the_records_of_the_whole(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 2048)
+    random = Random(5)
+    # The ending closes any quote that the random text has left open.
+    bodies = [(name, "".join(random.choices('""\t\r\na', k=9000)) + 'a"') for name in "ab"]
+    for name, body in bodies:
+        (tmp_path / name).write_bytes(body.encode())
+    whole = quoted_lines(local_rows(spark, bodies, "file_name string, body string"))
+    split, whole = (
+        lines.orderBy("file_name", "line_no").select("file_name", "line_text").collect()
+        for lines in (read_lines(spark, str(tmp_path), quoted=True), whole)
+    )
+    assert split == whole and len(whole) > 1000
