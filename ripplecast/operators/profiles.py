@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ripplecast.functions.calendar import month_start
@@ -39,14 +39,17 @@ def author_quantiles(history: DataFrame, level: float) -> DataFrame:
     return count_quantiles(H.histogram(authored(history), ["uid"], COUNTS), ["uid"], level)
 
 
-def count_quantiles(counted: DataFrame, keys: Sequence[str], level: float) -> DataFrame:
-    """Per group of a histogram of the counts, ``recent_posts`` and ``<target>_quantile``."""
+def count_quantiles(
+    counted: DataFrame, keys: Sequence[str], level: float, *more: Column
+) -> DataFrame:
+    """Per group of a histogram, ``recent_posts``, ``<target>_quantile`` and ``more`` aggregates."""
     return (
         H.rank_values(counted, keys)
         .groupBy(*keys)
         .agg(
             H.group_size().alias("recent_posts"),
             *[H.quantile(MEASURES[name], level).alias(f"{name}_quantile") for name in TARGETS],
+            *more,
         )
     )
 

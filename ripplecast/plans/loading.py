@@ -7,10 +7,15 @@ from ripplecast.operators.folds import stack_folds, store_folds, summarize_folds
 from ripplecast.operators.history import PostHistory
 from ripplecast.operators.sampling import sample_by_author
 from ripplecast.schema import LABELED_COLUMNS, POST_KEY
-from ripplecast.sources.ingest import load_archive, load_labeled_files, load_unlabeled_files
+from ripplecast.sources.ingest import (
+    load_archive,
+    load_labeled_files,
+    load_unlabeled_files,
+    preview_deliveries,
+)
 from ripplecast.sources.lines import chosen_files
-from ripplecast.sources.positions import first_per_group
-from ripplecast.sources.records import accepted_posts, audit_files, parse_lines
+from ripplecast.sources.records import audit_files
+from ripplecast.sources.shards import export_shards
 from ripplecast.sources.tables import read_table, table_path
 from ripplecast.storage import new_work_folder
 
@@ -41,11 +46,21 @@ def audit_labeled_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def head_posts(spark: SparkSession, data_dir: str, limit: int = 400) -> DataFrame:
     """A preview of each delivery: its first valid posts, counted across its shards."""
     lines = read_table(spark, data_dir, "labeled_lines")
-    records = parse_lines(chosen_files(lines).attach(lines, "left_semi"), LABELED_COLUMNS)
-    first = first_per_group(accepted_posts(records), limit, ["folder"])
+    first = preview_deliveries(chosen_files(lines).attach(lines, "left_semi"), limit)
     return first.select("folder", "post_no", "file_name", "line_no", *POST_KEY, "post_time")
 
 
+def export_history_shards(
+    spark: SparkSession, data_dir: str, time_format: str = "yyyy/MM/dd HH:mm:ss"
+) -> DataFrame:
+    """The history as it loads again after being written as text shards of at most 100 MB."""
+    folder, posts = new_work_folder(spark, "export"), read_table(spark, data_dir, "labeled_posts")
+    path = export_shards(posts, folder, time_format=time_format)
+    reading = {"strict": True, "quoted": True, "time_formats": [time_format]}
+    load = load_labeled_files(spark, path, f"{folder}/loaded", **reading)
+    return load.posts.select("file_name", *LABELED_COLUMNS)
+
+
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the history as folds that can be read alone, and summarizes each."""
     posts = read_table(spark, data_dir, "labeled_posts")

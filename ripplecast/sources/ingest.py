@@ -1,20 +1,34 @@
 """Loading jobs: parse delivered files once, store the good posts and quarantine the rest."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ripplecast.functions.calendar import calendar_parts
 from ripplecast.schema import LABELED_COLUMNS, UNLABELED_COLUMNS
-from ripplecast.skew import use_all_cores
-from ripplecast.sources.lines import WHOLE_FILE, quoted_lines, read_deliveries, read_lines
-from ripplecast.sources.positions import find_head, position_columns
+from ripplecast.skew import LookupTable, use_all_cores
+from ripplecast.sources.lines import (
+    WHOLE_FILE,
+    delivered_files,
+    listed_files,
+    quoted_lines,
+    read_deliveries,
+    read_files,
+    read_lines,
+)
+from ripplecast.sources.positions import find_head, first_per_group, position_columns
 from ripplecast.sources.records import accepted_posts, parse_lines
-from ripplecast.sources.versions import Version, VersionedFolder
-from ripplecast.storage import observe
+from ripplecast.sources.tables import is_table
+from ripplecast.sources.versions import VersionedFolder
+from ripplecast.storage import Storage, observe, stage
+
+Parser = Callable[[DataFrame], DataFrame]
+
+# Two tabs and a date: no valid line is shorter.
+_LEAST_POST_BYTES = 8
 
 
 class RejectedRecordsError(ValueError):
@@ -28,6 +42,12 @@ class Load:
     posts: DataFrame
     quarantine: DataFrame
 
+    @classmethod
+    def from_stored(cls, accepted: DataFrame, rejected: DataFrame) -> "Load":
+        """From scans of what :func:`write_records` wrote; statistics skip the other status."""
+        faults = rejected.select(*position_columns(rejected), "line_text", "reason")
+        return cls(accepted_posts(accepted), faults.where("reason IS NOT NULL"))
+
 
 def load_labeled_files(
     spark: SparkSession,
@@ -38,13 +58,20 @@ def load_labeled_files(
     quoted: bool = False,
     max_posts: int | None = None,
     whole_file: str = WHOLE_FILE,
+    time_formats: Sequence[str] = (),
 ) -> Load:
-    """Loads delivery folders of labeled posts, whole or sharded, into one table.
+    """Loads a file or delivery folders of labeled posts, whole or sharded, into one table.
 
-    With ``max_posts`` the load ends at that many valid posts, counted in file order.
+    With ``max_posts`` the load ends at that many valid posts, counted in file order, and opens no
+    later file. ``time_formats`` are accepted beside the usual two.
     """
-    lines = read_deliveries(spark, path, whole_file, quoted)
-    return store_records(_parse(lines, LABELED_COLUMNS, quoted, max_posts), output_dir, strict)
+    parse = partial(parse_lines, columns=LABELED_COLUMNS, quoted=quoted, time_formats=time_formats)
+    if max_posts is None or is_table(path):
+        records, _ = _parse(read_deliveries(spark, path, whole_file, quoted), parse, max_posts)
+    else:
+        files = delivered_files(spark, path, whole_file)
+        records = _parse_first_files(spark, files, quoted, parse, max_posts)
+    return store_records(records, output_dir, strict)
 
 
 def load_unlabeled_files(
@@ -55,9 +82,15 @@ def load_unlabeled_files(
     strict: bool = False,
     quoted: bool = False,
     max_posts: int | None = None,
+    time_formats: Sequence[str] = (),
 ) -> Load:
     """Loads files of posts to predict, adding the calendar parts of their times."""
-    records = _parse(read_lines(spark, path, quoted), UNLABELED_COLUMNS, quoted, max_posts)
+    columns = UNLABELED_COLUMNS
+    parse = partial(parse_lines, columns=columns, quoted=quoted, time_formats=time_formats)
+    if max_posts is None or is_table(path) or not (files := listed_files(spark, path)):
+        records, _ = _parse(read_lines(spark, path, quoted), parse, max_posts)
+    else:
+        records = _parse_first_files(spark, files, quoted, parse, max_posts)
     return store_records(records.withColumns(calendar_parts()), output_dir, strict)
 
 
@@ -67,22 +100,44 @@ def load_archive(files: DataFrame, output_dir: str, *, strict: bool = False) ->
     return store_records(records, output_dir, strict)
 
 
+def preview_deliveries(lines: DataFrame, limit: int) -> DataFrame:
+    """The first ``limit`` valid posts of each folder of labeled lines, with their ``post_no``.
+
+    Only a folder's first lines are parsed, and more of them only if too few were valid.
+    """
+    asked, found = 2 * limit, []
+    while True:
+        first_lines = first_per_group(lines, asked, ["folder"]).drop("post_no")
+        records = stage(parse_lines(first_lines, LABELED_COLUMNS).drop("line_text"))
+        is_short = F.expr(f"count(*) = {asked} AND count_if(reason IS NULL) < {limit} AS is_short")
+        short = LookupTable(records.groupBy("folder").agg(is_short).where("is_short"), ["folder"])
+        found.append(short.attach(accepted_posts(records), "left_anti"))
+        if not short.row_count:
+            return first_per_group(reduce(DataFrame.unionByName, found), limit, ["folder"])
+        lines, asked = short.attach(lines, "left_semi"), 4 * asked
+
+
 def store_records(records: DataFrame, output_dir: str, strict: bool = False) -> Load:
     """Publishes parsed records as the next version of ``output_dir``.
 
     A strict load that rejects anything publishes nothing; its error says where to look.
     """
     with VersionedFolder(records.sparkSession, output_dir).publish() as version:
-        write_records(records, version)
+        version.notes.update(write_records(records, version.path))
         if strict and version.notes["rejected"]:
             raise RejectedRecordsError(
                 f"{version.notes['rejected']} rejected, see {version.path}/status=rejected"
             )
-    return read_load(records.sparkSession, [version.path], records.schema)
+    reader = records.sparkSession.read.schema(records.schema)
+    stored = reader.parquet(version.path, recursiveFileLookup=True)
+    return Load.from_stored(stored, stored)
 
 
-def write_records(records: DataFrame, version: Version) -> None:
-    """Writes ``status=accepted`` and ``status=rejected`` in one pass, skipping empty lines."""
+def write_records(records: DataFrame, path: str) -> dict[str, int]:
+    """Writes ``status=accepted`` and ``status=rejected`` in one pass, skipping empty lines.
+
+    Returns the number of ``records`` and of those ``rejected``.
+    """
     rejected = F.isnotnull("reason")
     labelled = records.where("reason IS DISTINCT FROM 'empty'").withColumns(
         {
@@ -91,33 +146,43 @@ def write_records(records: DataFrame, version: Version) -> None:
         }
     )
     counted, counts = observe(labelled, records=F.count("*"), rejected=F.count("reason"))
-    counted.write.partitionBy("status").parquet(version.path)
-    version.notes.update(counts.get, schema=records.schema.jsonValue())
+    counted.write.partitionBy("status").parquet(path)
+    return counts.get
 
 
-def read_load(spark: SparkSession, paths: Sequence[str], schema: StructType) -> Load:
-    """Reads folders that :func:`write_records` wrote; file statistics skip the other status."""
-    stored = spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-    rejected = stored.where("reason IS NOT NULL")
-    return Load(
-        posts=stored.where("reason IS NULL").drop("reason", "line_text"),
-        quarantine=rejected.select(*position_columns(stored), "line_text", "reason"),
-    )
+def _parse(lines: DataFrame, parse: Parser, max_posts: int | None) -> tuple[DataFrame, bool]:
+    """The records up to the ``max_posts``-th valid one, and whether it is known to be among them.
 
-
-def _parse(
-    lines: DataFrame, columns: Sequence[str], quoted: bool, max_posts: int | None
-) -> DataFrame:
-    """The records up to the ``max_posts``-th valid one, found in a growing share of the lines."""
+    It is looked for in a growing share of the lines.
+    """
     if max_posts is None:
-        return parse_lines(use_all_cores(lines), columns, quoted)
+        return parse(use_all_cores(lines)), False
     asked = 2 * max_posts
     while True:
         read = find_head(lines, asked)
-        records = parse_lines(use_all_cores(lines.where(read.within)), columns, quoted)
+        records = parse(use_all_cores(lines.where(read.within)))
         if read.size <= max_posts:
-            return records
+            return records, False
         valid = find_head(accepted_posts(records), max_posts)
         if valid.size == max_posts or read.size < asked:
-            return records.where(valid.within)
+            return records.where(valid.within), valid.size == max_posts
         asked *= 4
+
+
+def _parse_first_files(
+    spark: SparkSession, files: Sequence[str], quoted: bool, parse: Parser, budget: int
+) -> DataFrame:
+    """Opens files in order until the budget is spent, together those too small to spend it."""
+    storage, parts, group, group_bytes = Storage(spark, files[0]), [], [], 0
+    for file in files:
+        group.append(file)
+        group_bytes += storage.size(file)
+        if group_bytes < budget * _LEAST_POST_BYTES and file != files[-1]:
+            continue
+        records, is_spent = _parse(read_files(spark, group, quoted), parse, budget)
+        parts.append(records)
+        budget -= budget if is_spent else accepted_posts(records).count()
+        if not budget:
+            break
+        group, group_bytes = [], 0
+    return reduce(DataFrame.unionByName, parts)

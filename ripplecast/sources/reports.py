@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ripplecast.storage import Storage
 
 REPORT_SCHEMA = """
-    train_rows bigint, validation_rows bigint, predict_rows bigint,
+    train_rows bigint, validation_rows bigint, predict_rows bigint, capped_predictions bigint,
     validation_start string, submission_path string, selected_model string,
     indicator_precision double, indicator_passed_posts bigint,
     math_sign_precision double, math_sign_passed_posts bigint,

@@ -2,15 +2,19 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ripplecast.functions.counts import MAX_INT
 from ripplecast.schema import POST_KEY, PREDICTIONS
 from ripplecast.sources.lines import read_lines
+from ripplecast.sources.outputs import replace_outputs
 from ripplecast.sources.positions import position_columns
-from ripplecast.sources.versions import VersionedFolder
-from ripplecast.storage import observe
+from ripplecast.storage import observe, stage
+
+RESULT_FOLDER = "result"
 
 _WELL_FORMED = r"\A[^\t]++\t[^\t]++\t\d{1,9},\d{1,9},\d{1,9}\z"
 
@@ -21,29 +25,39 @@ def result_line() -> Column:
     return F.concat_ws("\t", *ids, F.concat_ws(",", *PREDICTIONS))
 
 
+class Written(NamedTuple):
+    """How many ``lines`` a result has, and how many of its numbers are ``capped`` at the limit."""
+
+    lines: int
+    capped: int
+
+
 def write_results(
     predictions: DataFrame, path: str, order: Sequence[str] = (), single_file: bool = False
-) -> int:
-    """Writes one line per row into a new folder, and returns their number.
+) -> Written:
+    """Writes one line per row into a new folder.
 
     With ``order``, the part files follow each other in that order when taken by name.
     ``single_file`` sends the finished lines through one writer, so it suits small results only.
     """
-    lines = predictions.select(*order, result_line().alias("line_text"))
+    capped = sum((F.col(name) == MAX_INT).cast("int") for name in PREDICTIONS)
+    lines = predictions.select(*order, result_line().alias("line_text"), capped.alias("capped"))
     if single_file:
         lines = lines.repartition(1)
     if order:
-        lines = lines.sortWithinPartitions(*order) if single_file else lines.orderBy(*order)
-    counted, observation = observe(lines.select("line_text"), lines=F.count("*"))
-    counted.write.text(path)
-    return observation.get["lines"]
+        # Sorting over many tasks reads its input twice, first to choose their ranges.
+        lines = lines.sortWithinPartitions(*order) if single_file else stage(lines).orderBy(*order)
+    counted, totals = observe(lines, lines=F.count("*"), capped=F.zeroifnull(F.sum("capped")))
+    counted.select("line_text").write.text(path)
+    return Written(**totals.get)
 
 
 def publish_results(predictions: DataFrame, output_dir: str, single_file: bool = False) -> str:
-    """Replaces the result in ``output_dir`` by a new version, and returns that version's path."""
-    with VersionedFolder(predictions.sparkSession, output_dir).publish() as version:
-        write_results(predictions, version.path, position_columns(predictions), single_file)
-    return version.path
+    """Replaces the ``result`` folder of ``output_dir``, and returns its path."""
+    with replace_outputs(predictions.sparkSession, output_dir, [RESULT_FOLDER]) as draft:
+        order = position_columns(predictions)
+        write_results(predictions, f"{draft}/{RESULT_FOLDER}", order, single_file)
+    return f"{output_dir}/{RESULT_FOLDER}"
 
 
 def read_submissions(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:

@@ -6,7 +6,7 @@ leaves the previous ones in force. A folder has one writer at a time.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -38,23 +38,30 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
         self.storage = Storage(spark, root)
+        self._last_seen = 0
 
     def names(self) -> Iterator[str]:
         """The names of all versions, committed or not, newest first."""
         pattern = f"{escape_glob(self.root)}/v{'[0-9]' * _DIGITS}"
         return (path.rpartition("/")[2] for path in self.storage.glob(pattern))
 
-    def committed(self) -> Iterator[str]:
-        """The paths of the committed versions, newest first."""
-        paths = (f"{self.root}/{name}" for name in self.names())
-        return (path for path in paths if self.storage.is_file(f"{path}/{COMMIT_FILE}"))
-
     def latest(self) -> Version | None:
         """The version in force, or None before the first commit."""
-        path = next(self.committed(), None)
-        if path is None:
-            return None
-        return Version(path, json.loads(self.storage.read_text(f"{path}/{COMMIT_FILE}")))
+        for path in map(self._path, range(self._last_number(), 0, -1)):
+            if self.storage.is_file(f"{path}/{COMMIT_FILE}"):
+                return Version(path, json.loads(self.storage.read_text(f"{path}/{COMMIT_FILE}")))
+        return None
+
+    def holds_batch(self, batch_id: int) -> bool:
+        """Whether a micro-batch has been committed, for a folder whose commits note that."""
+        version = self.latest()
+        return version is not None and version.notes["batch_id"] >= batch_id
+
+    def superseded(self, needed: Collection[str]) -> list[str]:
+        """The folders of older versions other than those ``needed``, for a retention job."""
+        current = self.current().name
+        stale = (name for name in self.names() if name < current and name not in needed)
+        return [f"{self.root}/{name}" for name in stale]
 
     def current(self) -> Version:
         """The version in force; fails before the first commit."""
@@ -66,7 +73,17 @@ class VersionedFolder:
     @contextmanager
     def publish(self, **notes: Any) -> Iterator[Version]:
         """Yields a new version to write into, and commits it unless the block raises."""
-        number = int(next(self.names(), "v0")[1:]) + 1
-        version = Version(f"{self.root}/v{number:0{_DIGITS}d}", notes)
+        version = Version(self._path(self._last_number() + 1), notes)
         yield version
         self.storage.write_text(f"{version.path}/{COMMIT_FILE}", json.dumps(version.notes))
+
+    def _last_number(self) -> int:
+        """Lists the folder once and then only looks ahead, so a stream does not slow with age."""
+        if not self.storage.exists(self._path(self._last_seen)):
+            self._last_seen = int(next(self.names(), "v0")[1:])
+        while self.storage.exists(self._path(self._last_seen + 1)):
+            self._last_seen += 1
+        return self._last_seen
+
+    def _path(self, number: int) -> str:
+        return f"{self.root}/v{number:0{_DIGITS}d}"

@@ -1,7 +1,8 @@
 """Stateless jobs on new posts: load them as their files land, and predict them as they arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from ripplecast.operators.predictors import (
     DEFAULT_RULE,
@@ -11,11 +12,11 @@ from ripplecast.operators.predictors import (
 )
 from ripplecast.schema import POST_KEY, PREDICTIONS, UNLABELED_COLUMNS
 from ripplecast.skew import LookupTable
-from ripplecast.sources.ingest import Load, read_load, write_records
+from ripplecast.sources.ingest import Load, write_records
 from ripplecast.sources.lines import located_lines, number_lines
+from ripplecast.sources.outputs import AppendedOutputs
 from ripplecast.sources.records import parse_lines
-from ripplecast.sources.results import write_results
-from ripplecast.sources.versions import VersionedFolder
+from ripplecast.sources.results import RESULT_FOLDER, write_results
 from ripplecast.streaming.runner import StreamJob
 
 
@@ -25,27 +26,37 @@ def stream_text_files(spark: SparkSession, path: str, files_per_batch: int = 100
 
 
 class IngestPosts(StreamJob):
-    """Appends each valid line of unlabeled posts to a typed table, and quarantines the others.
+    """Appends each valid line of unlabeled posts to ``posts/``, and the others to ``quarantine/``.
 
-    The source is :func:`stream_text_files` or a streamed line table.
+    Both are plain Parquet tables. The source is :func:`stream_text_files` or a streamed line table.
     """
 
+    _FOLDERS = {"status=rejected": "quarantine", "status=accepted": "posts"}
+
+    def __init__(self, spark: SparkSession, root: str, time_formats: Sequence[str] = ()):
+        super().__init__(spark, root)
+        self._time_formats = time_formats
+
     @property
-    def output(self) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.root}/records")
+    def output(self) -> AppendedOutputs:
+        return AppendedOutputs(self.spark, self.root, self._FOLDERS)
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch if "line_no" in batch.columns else number_lines(batch)
-        with self.output.publish(batch_id=batch_id) as version:
-            write_records(parse_lines(lines, UNLABELED_COLUMNS), version)
+        records = parse_lines(lines, UNLABELED_COLUMNS, time_formats=self._time_formats)
+        with self.output.append(batch_id) as draft:
+            write_records(records, draft)
+            # An empty file tells readers the schema of a table that has no rows yet.
+            for part in self._FOLDERS if batch_id == 0 else ():
+                records.limit(0).write.parquet(f"{draft}/{part}", mode="append")
 
     def load(self) -> Load:
         """All posts and all quarantined lines so far."""
-        schema = StructType.fromJson(self.output.current().notes["schema"])
-        return read_load(self.spark, list(self.output.committed()), schema)
+        folders = (f"{self.root}/{name}" for name in ("posts", "quarantine"))
+        return Load.from_stored(*(self.spark.read.parquet(path).drop("batch") for path in folders))
 
     def read(self) -> DataFrame:
         return self.load().posts
@@ -54,8 +65,8 @@ class IngestPosts(StreamJob):
 class PredictPosts(StreamJob):
     """Predicts each arriving post from the recent quantiles of a stored history.
 
-    The quantiles are computed once, when the job is created. Each micro-batch adds a version to
-    ``predictions/`` that holds its ``result`` lines and the same predictions as typed ``rows``.
+    The quantiles are computed once, when the job is created. Predictions are appended to
+    ``result/`` as lines, and to ``rows/`` as a Parquet table.
     """
 
     def __init__(self, history: DataFrame, root: str, rule: QuantileRule = DEFAULT_RULE):
@@ -64,25 +75,18 @@ class PredictPosts(StreamJob):
         self._per_author = LookupTable(per_author.select("uid", "recent_posts", *PREDICTIONS))
 
     @property
-    def output(self) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.root}/predictions")
+    def output(self) -> AppendedOutputs:
+        return AppendedOutputs(self.spark, self.root, {"rows": "rows", "lines": RESULT_FOLDER})
 
     def transform(self, posts: DataFrame) -> DataFrame:
         return posts.select(*POST_KEY, "post_time")
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         predicted = predict_by_author(batch, self._per_author)
-        schema = predicted.schema
-        with self.output.publish(batch_id=batch_id, schema=schema.jsonValue()) as version:
-            predicted.write.parquet(f"{version.path}/rows")
-            stored = self.spark.read.schema(schema).parquet(f"{version.path}/rows")
-            write_results(stored, f"{version.path}/result")
-
-    def result_paths(self) -> list[str]:
-        """The folders of result lines so far, oldest first."""
-        return sorted(f"{path}/result" for path in self.output.committed())
+        with self.output.append(batch_id) as draft:
+            predicted.write.parquet(f"{draft}/rows")
+            stored = self.spark.read.schema(predicted.schema).parquet(f"{draft}/rows")
+            write_results(stored, f"{draft}/lines")
 
     def read(self) -> DataFrame:
-        schema = StructType.fromJson(self.output.current().notes["schema"])
-        paths = [f"{path}/rows" for path in self.output.committed()]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.parquet(f"{self.root}/rows").drop("batch")

@@ -1,19 +1,19 @@
 """Jobs that keep per-author tables current as labeled posts arrive."""
 
-from collections.abc import Sequence
+import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ripplecast.operators.folds import is_recent
-from ripplecast.operators.predictors import DEFAULT_RULE, QuantileRule, quantile_predictions
-from ripplecast.operators.profiles import MEASURES, authored
+from ripplecast.operators import histograms as H
+from ripplecast.operators.folds import is_recent, union_posts
+from ripplecast.operators.predictors import DEFAULT_RULE, QuantileRule, scale_quantiles
+from ripplecast.operators.profiles import MEASURES, authored, count_quantiles
 from ripplecast.schema import COUNTS, PREDICTIONS, TARGETS
 from ripplecast.skew import LookupTable
-from ripplecast.sources.versions import VersionedFolder
-from ripplecast.storage import observe
-from ripplecast.streaming.runner import UpsertJob, holds_batch
+from ripplecast.storage import escape_glob, stage
+from ripplecast.streaming.runner import UpsertJob
 
 # The end of a log without posts. Times are noted as ISO text, which sorts as they do.
 _BEFORE_ALL = "0001-01-01 00:00:00"
@@ -42,59 +42,63 @@ class AuthorProfiles(UpsertJob):
 class RecentQuantiles(UpsertJob):
     """Each author's recent-quantile prediction, as the window follows the latest post of all.
 
-    The window also moves for silent authors, which keyed state would not notice, and one author's
-    window may be too large for a state row. So posts are kept in a log that gains a part with each
-    micro-batch. Once it has ``max_parts`` they are merged, without the posts that have expired.
+    The window also moves for silent authors, which keyed state would not notice. So the table keeps
+    each author's histogram of the window, and a log keeps the posts by day. A micro-batch adds the
+    posts that enter, and reads from the log only the days that the window's start passes through.
     Only authors who gain or lose a post are recomputed; one who has none left is removed.
     """
 
     keys = ["uid"]
     output_mode = "append"
 
-    def __init__(
-        self, spark: SparkSession, root: str, rule: QuantileRule = DEFAULT_RULE, max_parts: int = 16
-    ):
+    def __init__(self, spark: SparkSession, root: str, rule: QuantileRule = DEFAULT_RULE):
         super().__init__(spark, root)
-        self.log = VersionedFolder(spark, f"{root}/log")
         self._rule = rule
-        self._max_parts = max_parts
 
     def transform(self, posts: DataFrame) -> DataFrame:
         return posts.where("post_time IS NOT NULL").select("uid", "post_time", *COUNTS)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        if not holds_batch(self.log, batch_id):
-            self._append_to_log(batch, batch_id)
-        notes, days = self.log.current().notes, self._rule.recent_days
-        logged = self._read_log(notes["parts"], batch.schema)
-        was_inside, is_inside = (is_recent(days, notes[end]) for end in ("previous_end", "end"))
-
-        entered = self._read_log(notes["parts"][-1:], batch.schema).where(is_inside)
-        expired = logged.where(was_inside & ~is_inside)
-        authors = LookupTable(entered.unionByName(expired).select("uid").dropna().distinct())
-
-        theirs = authors.attach(logged, "left_semi")
-        current = quantile_predictions(theirs, self._rule, notes["end"])
-        self.table.upsert(
-            authors.table.join(current, "uid", "left").select("uid", "recent_posts", *PREDICTIONS),
-            delete_where=F.isnull("recent_posts"),
-            batch_id=batch_id,
-        )
-
-    def _append_to_log(self, batch: DataFrame, batch_id: int) -> None:
-        before = self.log.latest()
-        parts, end = (before.notes["parts"], before.notes["end"]) if before else ([], _BEFORE_ALL)
-        with self.log.publish(batch_id=batch_id, previous_end=end) as version:
-            if len(parts) >= self._max_parts:
-                is_inside = is_recent(self._rule.recent_days, end)
-                earlier = self._read_log(parts, batch.schema).where(is_inside)
-                earlier.write.parquet(f"{version.path}/earlier")
-                parts = [f"{version.name}/earlier"]
-            observed, latest = observe(batch, time=F.max("post_time").cast("string"))
-            observed.write.parquet(f"{version.path}/new")
-            version.notes["parts"] = [*parts, f"{version.name}/new"]
-            version.notes["end"] = max(end, latest.get["time"] or end)
-
-    def _read_log(self, parts: Sequence[str], schema: StructType) -> DataFrame:
-        paths = [f"{self.log.root}/{part}" for part in parts]
-        return self.spark.read.schema(schema).parquet(*paths)
+        before, days = self.table.folder.latest(), self._rule.recent_days
+        log, old_end = (before.notes["log"], before.notes["end"]) if before else ({}, _BEFORE_ALL)
+        end = max(old_end, batch.agg(F.max("post_time").cast("string")).first()[0] or old_end)
+        first_day = date.fromisoformat(end[:10]).toordinal() - days
+        ages = {day: first_day - date.fromisoformat(day).toordinal() for day in log}
+
+        entered = batch.where(F.isnotnull("uid") & is_recent(days, end))
+        moved = entered.withColumn("sign", F.lit(1))
+        passed = [f"{self.root}/{part}" for day in log if ages[day] >= 0 for part in log[day]]
+        if passed and end > old_end:
+            logged = batch.sparkSession.read.schema(batch.schema).parquet(*passed)
+            expired = logged.where(is_recent(days, old_end) & ~is_recent(days, end))
+            moved = moved.unionByName(expired.withColumn("sign", F.lit(-1)))
+
+        # Parts of the log count only once the table's commit names them.
+        log = {day: parts for day, parts in log.items() if ages[day] <= 0}
+        for day, part in self._write_by_day(entered).items():
+            log.setdefault(day, []).append(part)
+        changed = self._recompute(stage(H.histogram(moved, ["uid"], COUNTS, "sign")))
+        self.table.upsert(changed, F.isnull("recent_posts"), batch_id=batch_id, log=log, end=end)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("histogram")
+
+    def _write_by_day(self, posts: DataFrame) -> dict[str, str]:
+        folder = f"log/{uuid.uuid4().hex}"
+        dated = posts.withColumn("day", F.to_date("post_time").cast("string"))
+        dated.write.partitionBy("day").parquet(f"{self.root}/{folder}")
+        written = self.table.folder.storage.glob(f"{escape_glob(self.root)}/{folder}/day=*")
+        return {day: f"{folder}/day={day}" for day in (path.rpartition("=")[2] for path in written)}
+
+    def _recompute(self, changes: DataFrame) -> DataFrame:
+        """The new row of each author whose histogram ``changes``; all null if nothing is left."""
+        authors = LookupTable(changes.select("uid").distinct())
+        if self.table.exists():
+            stored = authors.attach(self.table.read().select("uid", "histogram"), "left_semi")
+            both = union_posts(changes, stored.select("uid", F.inline("histogram")))
+            summed = both.groupBy("uid", "measure", "value").sum("frequency")
+            changes = summed.toDF(*changes.columns).where("frequency > 0")
+        entries = F.collect_list(F.struct("measure", "value", "frequency")).alias("histogram")
+        quantiles = count_quantiles(changes, ["uid"], self._rule.level, entries)
+        current = authors.table.join(scale_quantiles(quantiles, self._rule), "uid", "left")
+        return current.select("uid", "recent_posts", *PREDICTIONS, "histogram")

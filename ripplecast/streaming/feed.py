@@ -1,18 +1,25 @@
 """Jobs on the feed of count reports, which may be resent, late or out of order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ripplecast.functions.counts import total_interactions
 from ripplecast.operators.alignment import identified
-from ripplecast.operators.history import current_report, current_reports
+from ripplecast.operators.history import REPORT_ORDER, current_report
 from ripplecast.schema import COUNTS, POST_KEY, TARGETS
-from ripplecast.skew import LookupTable
-from ripplecast.sources.keyed_table import KeyedTable
-from ripplecast.sources.versions import VersionedFolder
-from ripplecast.streaming.runner import UpsertJob, holds_batch, without_resends
+from ripplecast.streaming.runner import UpsertJob, without_resends
 
 _FIELDS = ["post_time", *COUNTS]
+# A report as numbers that sort as reports do: its order, whether it has a day, the day, the counts.
+_REPORT = f"""array(
+    timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', counted_at), feed_id,
+    int(post_time IS NOT NULL), nvl(unix_date(to_date(post_time)), 0), {", ".join(COUNTS)})"""
+_HAS_DAY, _DAY, _FIRST_COUNT = 2, 3, 4
 
 
 class LatestCounts(UpsertJob):
@@ -33,43 +40,47 @@ class LatestCounts(UpsertJob):
 class DailyEngagement(UpsertJob):
     """Posts and summed counts per posting day, in which a recount replaces the earlier count.
 
-    The state store decides which report is current. A table of what has been counted lets each
-    micro-batch take a changed post's old counts out and put the new ones in.
+    A post's state is its current report. When a newer one arrives, the state gives out the old
+    counts to take away and the new ones to add, so a micro-batch touches only its own posts.
     """
 
     keys = ["post_date"]
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.counted = KeyedTable(spark, f"{root}/counted", POST_KEY)
-
-    @property
-    def output(self) -> VersionedFolder:
-        return self.counted.folder
-
     def transform(self, feed: DataFrame) -> DataFrame:
-        return current_reports(feed, _FIELDS).select(*POST_KEY, *_FIELDS)
+        reports = identified(feed).select(*POST_KEY, *REPORT_ORDER, F.expr(_REPORT).alias("report"))
+        fewer = reports.mapInArrow(_latest_in_each_batch, reports.schema).drop(*REPORT_ORDER)
+        return fewer.groupBy(*POST_KEY).applyInPandasWithState(
+            _replace_report,
+            "sign int, report array<bigint>",
+            "report array<bigint>",
+            self.output_mode,
+            GroupStateTimeout.NoTimeout,
+        )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        changed = LookupTable(batch, POST_KEY)
-        # The totals go first: they need the old counts, which the second commit replaces.
-        if not holds_batch(self.table.folder, batch_id):
-            changes = _contributions(changed.table, 1)
-            if self.counted.exists():
-                replaced = changed.attach(self.counted.read(), "left_semi")
-                changes = changes.unionByName(_contributions(replaced, -1))
-            totals = self.added_to_table(changes).where("posts > 0")
-            self.table.replace(totals, batch_id=batch_id)
-        self.counted.upsert(changed.table, batch_id=batch_id)
-
-
-def _contributions(posts: DataFrame, sign: int) -> DataFrame:
-    amounts = {
-        "posts": F.lit(1),
-        "zero_posts": total_interactions() == 0,
-        **{f"{target}s": F.col(count) for target, count in zip(TARGETS, COUNTS)},
-    }
-    return posts.where("post_time IS NOT NULL").select(
-        F.to_date("post_time").alias("post_date"),
-        *[(amount.cast("bigint") * sign).alias(name) for name, amount in amounts.items()],
-    )
+        counts = {f"{name}s": f"report[{at}]" for at, name in enumerate(TARGETS, _FIRST_COUNT)}
+        amounts = {"posts": "1L", "zero_posts": f"bigint({' + '.join(counts.values())} = 0)"}
+        changes = batch.where(f"report[{_HAS_DAY}] = 1").selectExpr(
+            f"date_from_unix_date(int(report[{_DAY}])) AS post_date",
+            *(f"sign * {amount} AS {name}" for name, amount in (amounts | counts).items()),
+        )
+        self.table.replace(self.added_to_table(changes).where("posts > 0"), batch_id=batch_id)
+
+
+def _latest_in_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The map side of finding current reports, which keeps a much-reported post from one task."""
+    for batch in batches:
+        ordered = batch.sort_by([(name, "ascending") for name in REPORT_ORDER])
+        numbered = pa.table(ordered).append_column("row", pa.array(np.arange(len(batch))))
+        last = numbered.group_by(POST_KEY, use_threads=False).aggregate([("row", "max")])
+        yield ordered.take(last["row_max"].to_numpy())
+
+
+def _replace_report(
+    _: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    newest = max(report.tolist() for rows in arrivals for report in rows["report"].array)
+    old = list(state.getOption or ())
+    if [newest] > old:
+        state.update((newest,))
+        yield pd.DataFrame({"sign": [1, -1][: 1 + len(old)], "report": [newest, *old]})

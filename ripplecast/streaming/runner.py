@@ -1,4 +1,4 @@
-"""Running a stream whose micro-batches are committed to versioned folders exactly once."""
+"""Running a stream whose micro-batches are each committed exactly once."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ripplecast.skew import merge_copies, task_count
 from ripplecast.sources.keyed_table import KeyedTable
+from ripplecast.sources.outputs import AppendedOutputs
 from ripplecast.sources.versions import VersionedFolder
 
 # No row is dropped for lateness, so state only grows. It belongs on disk rather than on the heap.
@@ -56,8 +57,8 @@ class StreamJob(ABC):
 
     @property
     @abstractmethod
-    def output(self) -> VersionedFolder:
-        """The folder that a micro-batch commits to last."""
+    def output(self) -> VersionedFolder | AppendedOutputs:
+        """Where a micro-batch is committed."""
 
     @abstractmethod
     def transform(self, *sources: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ class StreamJob(ABC):
         """The result as of the last committed micro-batch."""
 
     def _commit_once(self, batch: DataFrame, batch_id: int) -> None:
-        if holds_batch(self.output, batch_id):
+        if self.output.holds_batch(batch_id):
             # Stateful operators save their state only if the batch is read.
             batch.write.format("noop").mode("append").save()
         else:
@@ -114,12 +115,6 @@ def without_resends(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return merge_copies(stream).drop("copies").dropDuplicates(list(keys))
 
 
-def holds_batch(folder: VersionedFolder, batch_id: int) -> bool:
-    """Whether the micro-batch has been committed to ``folder``."""
-    version = folder.latest()
-    return version is not None and version.notes["batch_id"] >= batch_id
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Applies the settings that the session leaves open. A query copies them as it starts."""

@@ -121,5 +121,5 @@ def test_an_export_replaces_the_earlier_one(spark, tmp_path):
     given = forecasts(spark, ("x", "u", "m", (0, 0, 0)), ("x", "u", "new", (3, 2, 1)))
     for posts in [[("u", "old")], [("u", "new"), (None, None)]]:
         export_best(validation, unlabeled(spark, *posts), given, str(tmp_path), single_file=True)
-    lines = result_lines(VersionedFolder(spark, str(tmp_path)).current().path)
+    lines = result_lines(tmp_path / "result")
     assert sorted(lines) == ["\t\t0,0,0", "u\tnew\t3,2,1"]

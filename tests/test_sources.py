@@ -3,19 +3,28 @@
 import csv
 import gzip
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 
+from ripplecast.functions.fields import MISSING_MARKERS
 from ripplecast.operators.submissions import check_submissions, final_predictions
 from ripplecast.schema import LABELED_COLUMNS, POST_KEY, PREDICTIONS
-from ripplecast.sources.ingest import RejectedRecordsError, load_labeled_files, load_unlabeled_files
+from ripplecast.sources.ingest import (
+    RejectedRecordsError,
+    load_labeled_files,
+    load_unlabeled_files,
+    preview_deliveries,
+)
 from ripplecast.sources.lines import read_deliveries, read_lines
 from ripplecast.sources.positions import find_head, first_per_group
 from ripplecast.sources.results import publish_results, read_submissions
-from ripplecast.sources.tables import table_path
+from ripplecast.sources.shards import export_shards
+from ripplecast.sources.tables import TABLE_SCHEMAS, table_path
 from ripplecast.sources.versions import VersionedFolder
+from ripplecast.storage import local_rows
 from tests.awkward import PHRASES
-from tests.rows import bag, forecasts, unlabeled
+from tests.rows import bag, dicts, forecasts, unlabeled
 
 GOOD_LINE = "u\tm\t20150601\t1\t2\t3\ttext"
 
@@ -106,7 +115,8 @@ def test_a_failed_strict_load_leaves_the_last_load_in_force(spark, tmp_path):
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-def test_quoted_files_round_trip_through_a_csv_writer(spark, tmp_path, quoting):
+def test_quoted_files_round_trip_through_a_csv_writer(spark, tmp_path, configure, quoting):
+    configure("spark.sql.files.maxPartitionBytes", 16_384)
     contents = [*PHRASES, 'a "b" c', '""', "".join(PHRASES) * 300, '"' * 20_000]
     with open(tmp_path / "labeled.txt", "w", newline="", encoding="utf-8") as file:
         writer = csv.writer(file, delimiter="\t", quoting=quoting)
@@ -114,7 +124,7 @@ def test_quoted_files_round_trip_through_a_csv_writer(spark, tmp_path, quoting):
         file.write(f'u\topen\t20150601\t1\t2\t3\t"never closed\n{GOOD_LINE}\n')
     load = load_labeled_files(spark, str(tmp_path), f"{tmp_path}/out", quoted=True)
     assert load.posts.columns == ["folder", "file_name", "line_no", *LABELED_COLUMNS]
-    assert bag(load.posts, "line_no", "content") == Counter(enumerate(contents, start=1))
+    assert [post.content for post in load.posts.orderBy("line_no").collect()] == contents
     assert list(bag(load.quarantine, "file_name", "reason")) == [("labeled.txt", "unclosed_quote")]
 
 
@@ -146,6 +156,64 @@ def test_a_capped_load_ends_at_its_last_post(spark, tmp_path, max_posts, last_li
     assert seen == Counter((number,) for number in range(1, last_line + 1))
 
 
+def test_a_capped_load_opens_no_file_past_its_budget(spark, tmp_path):
+    _write(tmp_path / "labeled.partaa", GOOD_LINE, "bad")
+    _write(tmp_path / "labeled.partab", GOOD_LINE, GOOD_LINE)
+    _write(tmp_path / "labeled.partac.gz", "not gzip, so reading it would fail")
+    for budget in (2, 3):
+        load = load_labeled_files(spark, str(tmp_path), f"{tmp_path}/out", max_posts=budget)
+        assert load.posts.count() == budget
+
+
+def test_a_preview_looks_further_only_where_too_few_lines_are_valid(spark):
+    texts = {"clean": [GOOD_LINE] * 50, "dirty": ["bad"] * 30 + [GOOD_LINE] * 3, "no": ["bad"] * 4}
+    rows = [(name, "f", *line) for name, own in texts.items() for line in enumerate(own, start=1)]
+    preview = preview_deliveries(local_rows(spark, rows, TABLE_SCHEMAS["labeled_lines"]), 2)
+    expected = [("clean", 1, 1), ("clean", 2, 2), ("dirty", 1, 31), ("dirty", 2, 32)]
+    assert bag(preview, "folder", "post_no", "line_no") == Counter(expected)
+
+
+def test_a_file_path_loads_that_file_or_its_shards_in_the_callers_time_formats(spark, tmp_path):
+    def load():
+        formats = ["yyyy-MM-dd", "dd.MM.yyyy, HH:mm"]
+        loaded = load_labeled_files(spark, path, f"{tmp_path}/out", time_formats=formats)
+        return [str(post.post_time) for post in loaded.posts.orderBy("line_no").collect()]
+
+    path, times = f"{tmp_path}/train.txt", ["2015-07-01", "08.03.2015, 02:30", "2015-02-30", "2015"]
+    _write(tmp_path / "train.txt.part1", GOOD_LINE)
+    assert load() == ["2015-06-01 00:00:00"]
+    _write(tmp_path / "train.txt", *(GOOD_LINE.replace("20150601", time) for time in times))
+    assert load() == ["2015-07-01 00:00:00", "2015-03-08 02:30:00"]
+
+
+def test_exported_shards_are_small_whole_and_replaced_by_a_rerun(spark, awkward_posts, tmp_path):
+    def round_trip(posts, max_bytes):
+        path = export_shards(posts, str(tmp_path), "h.txt", "yyyy/MM/dd HH:mm:ss", max_bytes)
+        reading = {"strict": True, "quoted": True, "time_formats": ["yyyy/MM/dd HH:mm:ss"]}
+        return load_labeled_files(spark, path, f"{tmp_path}/out", **reading).posts
+
+    def text(value):
+        return None if value in MISSING_MARKERS else value
+
+    extremes = [
+        ("\N{BYTE ORDER MARK}u", " m\t", datetime.min, 1, 2, 3, '\r\n"\\\r'),
+        ("NA", "", datetime.max, 1, 2, 3, "x" * 9000),
+    ]
+    posts = awkward_posts.union(local_rows(spark, extremes, TABLE_SCHEMAS["labeled_posts"]))
+    loaded = round_trip(posts, 8000)
+    assert Counter(tuple(row.values()) for row in dicts(loaded.select(LABELED_COLUMNS))) == Counter(
+        (text(uid), text(mid), time.replace(microsecond=0), *counts, text(content) or "")
+        for uid, mid, time, *counts, content in map(dict.values, dicts(posts))
+        if time
+    )
+    records = bag(loaded, "file_name")
+    sizes = {path.name: path.stat().st_size for path in tmp_path.glob("shards/h.txt.part*")}
+    assert len(sizes) > 3 and all(sizes[name] <= 8000 or records[name,] == 1 for name in sizes)
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert bag(quarantine) == bag(posts.where("post_time IS NULL"))
+    assert round_trip(posts.limit(0), 8000).count() == 0
+
+
 def test_result_files_round_trip(spark, tmp_path):
     predicted = forecasts(spark, ("x", '甲 "a"', "m,1", (1, 0, 30)), ("x", "b", "n", (0, 0, 0)))
     lines = read_submissions(spark, {"mine": publish_results(predicted, str(tmp_path))})

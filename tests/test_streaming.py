@@ -17,7 +17,7 @@ from ripplecast.streaming.feed import DailyEngagement, LatestCounts
 from ripplecast.streaming.scores import DailyScores
 from tests.awkward import write_table
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import bag, result_lines
+from tests.rows import bag
 
 JOBS = {
     IngestPosts: (["unlabeled_lines"], streams_sql.STREAM_INGEST_POSTS),
@@ -46,7 +46,7 @@ def test_stops_around_commits_lose_and_double_nothing(
     spark, awkward_tables, awkward_dir, awkward_posts, tmp_path, deliver, monkeypatch, kind
 ):
     names, sql = JOBS[kind]
-    write_text = Storage.write_text
+    rename = Storage.rename
 
     def catch_up():
         job = kind(awkward_posts if kind is PredictPosts else spark, f"{tmp_path}/job")
@@ -56,7 +56,7 @@ def test_stops_around_commits_lose_and_double_nothing(
         raise InterruptedError
 
     def stop_after_commit(*arguments):
-        write_text(*arguments)
+        rename(*arguments)
         raise InterruptedError
 
     for part, stop in enumerate([None, stop_after_commit, stop_before_commit]):
@@ -66,7 +66,7 @@ def test_stops_around_commits_lose_and_double_nothing(
             catch_up()
             continue
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(Storage, "write_text", stop)
+            patch.setattr(Storage, "rename", stop)
             catch_up()
     assert_same_rows(catch_up().toArrow(), run_sql(sql, awkward_dir))
 
@@ -76,9 +76,8 @@ def _post(uid, month, day, count, **others):
     return {"uid": uid, "mid": "m", "post_time": time, **dict.fromkeys(COUNTS, count), **others}
 
 
-@pytest.mark.parametrize("max_parts", [2, 16])
-def test_the_window_moves_for_silent_authors_too(spark, tmp_path, deliver, max_parts):
-    job = RecentQuantiles(spark, f"{tmp_path}/job", max_parts=max_parts)
+def test_the_window_moves_for_silent_authors_and_reads_only_its_edge(spark, tmp_path, deliver):
+    job = RecentQuantiles(spark, f"{tmp_path}/job")
 
     def after(*posts):
         deliver("labeled_posts", list(posts))
@@ -88,8 +87,13 @@ def test_the_window_moves_for_silent_authors_too(spark, tmp_path, deliver, max_p
     assert after() == {}
     first = [_post("a", 6, 1, 0), _post("a", 6, 20, 100), _post("b", 6, 2, 7)]
     assert after(*first) == {"a": (2, 58), "b": (1, 7)}
+    # A day in the middle of the window is made unreadable while it should not be needed.
+    (inner_day,) = tmp_path.glob("job/log/*/day=2015-06-20/part-*")
+    intact = inner_day.read_bytes()
+    inner_day.write_bytes(bytes(len(intact)))
     assert after(_post(None, 7, 10, 0)) == {"a": (1, 100)}
     assert after(_post("b", 6, 9, 1), _post("b", 6, 10, 3)) == {"a": (1, 100), "b": (1, 3)}
+    inner_day.write_bytes(intact)
     assert after(_post("c", 12, 1, 2)) == {"c": (1, 2)}
 
 
@@ -100,6 +104,20 @@ def test_a_recount_can_move_a_post_and_empty_a_day(spark, tmp_path, deliver):
     job = DailyEngagement(spark, f"{tmp_path}/job")
     totals = job.catch_up(stream_table(spark, str(tmp_path), "post_feed", files_per_batch=1))
     assert list(bag(totals)) == [(datetime(2015, 7, 2).date(), 1, 0, 4, 4, 4)]
+    assert {path.name for path in (tmp_path / "job").iterdir()} == {"checkpoint", "table"}
+
+
+def test_one_posts_differing_rows_spread_over_state_partitions(spark, tmp_path, deliver, configure):
+    configure("spark.sql.shuffle.partitions", 8)
+    deliver("labeled_posts", [_post("a", 7, 1, count) for count in range(400)])
+    deliver("outside_forecasts", [])
+    streams = [stream_table(spark, str(tmp_path), name) for name in JOBS[DailyScores][0]]
+    DailyScores(spark, f"{tmp_path}/job").catch_up(*streams)
+    state = spark.read.load(f"{tmp_path}/job/checkpoint", "statestore", joinSide="left")
+    sizes = bag(state, "partition_id")
+    assert sizes.total() == 400 and max(sizes.values()) < 250
+    with pytest.raises(ValueError, match="salts"):
+        DailyScores(spark, f"{tmp_path}/job", salts=9)
 
 
 def test_text_files_are_loaded_as_they_land(spark, tmp_path):
@@ -113,13 +131,17 @@ def test_text_files_are_loaded_as_they_land(spark, tmp_path):
     assert rejected == {("a", 3, "bad_time"): 1, ("b", 3, "bad_time"): 1}
 
 
-def test_predictions_are_appended_as_result_lines(
-    spark, awkward_tables, awkward_posts, tmp_path, deliver
+def test_a_plain_read_finds_each_result_line_once_after_a_stop(
+    spark, awkward_tables, awkward_posts, tmp_path, deliver, monkeypatch
 ):
     for part in range(2):
         deliver("unlabeled_posts", awkward_tables["unlabeled_posts"][part::2])
     job = PredictPosts(awkward_posts, f"{tmp_path}/job")
-    predicted = job.catch_up(stream_table(spark, str(tmp_path), "unlabeled_posts", 1))
-    lines = [line for path in job.result_paths() for line in result_lines(path)]
-    assert len(lines) == len(awkward_tables["unlabeled_posts"])
-    assert sorted(lines) == sorted(row[0] for row in predicted.select(result_line()).collect())
+    posts = stream_table(spark, str(tmp_path), "unlabeled_posts", 1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Storage, "rename", None)
+        job.catch_up(posts)
+    predicted = job.catch_up(posts)
+    lines = bag(spark.read.text(f"{tmp_path}/job/result"), "value")
+    assert lines.total() == len(awkward_tables["unlabeled_posts"])
+    assert lines == bag(predicted.select(result_line()))
