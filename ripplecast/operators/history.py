@@ -14,7 +14,9 @@ from ripplecast.operators.profiles import author_profiles
 from ripplecast.schema import COUNTS, LABELED_COLUMNS, POST_KEY
 from ripplecast.skew import LookupTable
 from ripplecast.sources.keyed_table import KeyedTable
+from ripplecast.sources.rewritten_table import RewrittenTable
 from ripplecast.sources.versions import VersionedFolder
+from ripplecast.storage import stage
 
 REPORT_ORDER = ["counted_at", "feed_id"]
 _POST_FIELDS = ["post_time", *COUNTS, "content"]
@@ -38,23 +40,32 @@ def recounted(history: DataFrame, feed: DataFrame) -> DataFrame:
     return unreported.unionByName(reports.table)
 
 
+def posts_of_named_authors(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """The ids and counts of the authors whom a feed reports on, stored for the steps after it."""
+    named = LookupTable(identified(feed).select("uid").distinct())
+    return stage(named.attach(history.select(*POST_KEY, *COUNTS), "left_semi"))
+
+
 class PostHistory:
     """The stored labeled posts. Each row records the report that it came from, if any."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = KeyedTable(spark, f"{root}/posts", POST_KEY)
+        self.table = RewrittenTable(spark, f"{root}/posts", POST_KEY)
         self.quarantine = VersionedFolder(spark, f"{root}/quarantine")
 
     def create(self, posts: DataFrame) -> None:
         """Starts the history from loaded posts, repeats and null ids included."""
-        no_report = ["CAST(NULL AS timestamp_ntz) AS counted_at", "CAST(NULL AS bigint) AS feed_id"]
-        self.table.replace(posts.selectExpr(*LABELED_COLUMNS, *no_report, "'kept' AS outcome"))
+        self.table.replace(_unreported(posts))
+
+    def append(self, posts: DataFrame) -> None:
+        """Adds newly delivered posts, even if the history has them already."""
+        self.table.append(_unreported(posts))
 
     def merge(self, feed: DataFrame) -> None:
         """Replaces or adds each post whose current report is newer than the stored one.
 
-        Only those posts are written. Merging a feed again, or an older one, changes no post.
-        Reports without ids go to a new version of the quarantine folder.
+        Only the files that hold a replaced post are rewritten. Merging a feed again, or an older
+        one, changes no post. Reports without ids go to a new version of the quarantine folder.
         """
         with self.quarantine.publish() as version:
             feed.where("uid IS NULL OR mid IS NULL").write.parquet(version.path)
@@ -65,12 +76,13 @@ class PostHistory:
             .agg(current_report([]))
         )
         is_new = F.isnull("report")
-        self.table.upsert(
+        changes = (
             reports.table.join(stored, POST_KEY, "left")
             .where(is_new | (F.struct(*REPORT_ORDER) > F.col("report")))
             .withColumn("outcome", F.when(is_new, "inserted").otherwise("updated"))
             .drop("report")
         )
+        self.table.upsert(stage(changes))
 
     def read(self) -> DataFrame:
         """The current rows; ``outcome`` says what a merge last did to each."""
@@ -93,10 +105,20 @@ class ProfileStore:
         A recount can lower a maximum or move a median, so these authors start from their posts
         again. The others are not aggregated or rewritten.
         """
-        named = LookupTable(identified(feed).select("uid").distinct())
-        profiles = author_profiles(named.attach(history, "left_semi"))
-        self.table.upsert(profiles.withColumn("is_refreshed", F.lit(True)))
+        self._recompute(posts_of_named_authors(history, feed))
+
+    def apply_feed(self, history: DataFrame, feed: DataFrame) -> None:
+        """Like :meth:`refresh`, for a ``history`` that has not taken the feed in."""
+        self._recompute(recounted(posts_of_named_authors(history, feed), feed))
 
     def read(self) -> DataFrame:
         """The current profiles; ``is_refreshed`` marks those touched since the last rebuild."""
         return self.table.read()
+
+    def _recompute(self, posts: DataFrame) -> None:
+        self.table.upsert(author_profiles(posts).withColumn("is_refreshed", F.lit(True)))
+
+
+def _unreported(posts: DataFrame) -> DataFrame:
+    no_report = ["CAST(NULL AS timestamp_ntz) AS counted_at", "CAST(NULL AS bigint) AS feed_id"]
+    return posts.selectExpr(*LABELED_COLUMNS, *no_report, "'kept' AS outcome")

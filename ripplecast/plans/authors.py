@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ripplecast.operators import profiles
 from ripplecast.operators.folds import fit_fold, recent_window
-from ripplecast.operators.history import ProfileStore, recounted
+from ripplecast.operators.history import ProfileStore
 from ripplecast.operators.predictors import DEFAULT_RULE
 from ripplecast.schema import AUTHOR_FEATURES, POST_KEY
 from ripplecast.sources.tables import read_table
@@ -44,5 +44,5 @@ def refresh_author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "post_feed")
     store = ProfileStore(spark, new_work_folder(spark, "profiles"))
     store.rebuild(history)
-    store.refresh(recounted(history, feed), feed)
+    store.apply_feed(history, feed)
     return store.read()

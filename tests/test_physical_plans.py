@@ -43,6 +43,21 @@ def test_row_by_row_queries_do_not_shuffle_posts(explain, name):
     assert not re.search(r"\bExchange", explain(name))
 
 
+@pytest.fixture
+def no_broadcasts(configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.autoBroadcastJoinThreshold", -1)
+
+
+def test_a_merged_history_is_read_by_a_plain_scan(explain, no_broadcasts):
+    assert not re.search("Exchange|Join|Sort", explain("upsert_post_history"))
+
+
+@pytest.mark.parametrize("name", ["feature_table", "design_matrix", "apply_linear_model"])
+def test_large_profiles_cost_one_shuffle_of_each_side(explain, no_broadcasts, name):
+    assert re.findall(r"\bExchange (\w+\(\w+)", explain(name)) == ["hashpartitioning(uid"] * 2
+
+
 @pytest.mark.parametrize(
     "name", ["feature_table", "feature_drift", "feature_target_correlations", "design_matrix"]
 )

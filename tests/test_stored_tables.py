@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ripplecast.operators.history import PostHistory, ProfileStore
 from ripplecast.operators.profiles import author_profiles
 from ripplecast.sources.keyed_table import KeyedTable
+from ripplecast.sources.rewritten_table import RewrittenTable
 from ripplecast.sources.tables import read_table
 from ripplecast.storage import Storage, local_rows, new_work_folder, shared_folder, stage
 from tests.rows import bag
@@ -28,6 +29,21 @@ def test_upserts_and_deletes_behave_like_a_dictionary(spark, tmp_path, base_rows
     assert stale and not any(path in file for path in stale for file in table.read().inputFiles())
 
 
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
+    table = RewrittenTable(spark, str(tmp_path), ["key"], max_parts=3)
+    table.replace(spark.range(0, 400, 1, 4).selectExpr("id AS key", "id AS value"))
+    expected = {key: key for key in range(400)}
+    for step, (keys, written) in enumerate([([5, 7], 100), ([-1], 1), ([5, 399], 201), ([], None)]):
+        table.upsert(local_rows(spark, [(key, -step) for key in keys], "key bigint, value bigint"))
+        expected.update(dict.fromkeys(keys, -step))
+        assert bag(table.read()) == Counter(expected.items())
+        assert written in (None, spark.read.parquet(table.folder.current().path).count())
+        assert len(table.folder.current().notes["parts"]) <= 3
+    live = {file for (file,) in bag(table.read(), "_metadata.file_path")}
+    stale = table.superseded()
+    assert stale and not any(path in file for path in stale for file in live)
+
+
 def test_work_goes_to_the_shared_folder(spark):
     shared = shared_folder(spark).removeprefix("file:")
     assert shared in new_work_folder(spark, "job") != new_work_folder(spark, "job")
@@ -85,6 +101,18 @@ def test_a_stop_before_the_commit_leaves_the_old_history(history, feed, monkeypa
     assert set(bag(history.read(), "outcome")) == {("kept",), ("updated",), ("inserted",)}
 
 
+def test_recounts_are_applied_to_the_named_authors_only(
+    spark, awkward_posts, feed, tmp_path, monkeypatch
+):
+    seen = []
+    monkeypatch.setattr(
+        "ripplecast.operators.history.recounted", lambda posts, _: seen.append(posts) or posts
+    )
+    one_report = feed.dropna(subset=["uid", "mid"]).orderBy("feed_id").limit(1)
+    ProfileStore(spark, str(tmp_path)).apply_feed(awkward_posts, one_report)
+    assert set(bag(seen[0], "uid")) <= set(bag(one_report, "uid"))
+
+
 def test_refreshed_profiles_equal_a_rebuild_however_often_applied(spark, history, feed, tmp_path):
     store = ProfileStore(spark, f"{tmp_path}/profiles")
     store.rebuild(history.read())
