@@ -5,6 +5,7 @@ import json
 from collections.abc import Sequence
 
 from ripplecast.forecast import RunOptions, run_forecast_from_files
+from ripplecast.models.sgd import SgdSettings
 from ripplecast.plans import all_queries
 from ripplecast.session import build_session
 from ripplecast.sources.lines import WHOLE_FILE
@@ -36,15 +37,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _add_forecast_arguments(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument
-    add("labeled", help="delivery folder of labeled posts, or a pattern of such folders")
+    add("labeled", help="file or delivery folder of labeled posts, or a pattern of them")
     add("unlabeled", help="file, folder or pattern of the posts to predict")
     add("output", help="folder for the result, the report and quarantined lines")
     add("--cutoff", required=True, help="where the validation fold starts, such as 2015-07-01")
     add("--whole-file", default=WHOLE_FILE, help="name of the labeled file in a delivery")
-    add("--strict", action="store_true", help="fail on a bad line instead of quarantining it")
+    add("--strict", action="store_true", help="fail on a bad line or a prediction beyond an int")
     add("--quoted", action="store_true", help="fields in quotes may hold tabs and line breaks")
+    add("--time-format", action="append", default=[], help="a further format, such as yyyy-MM-dd")
     add("--text-model", action="store_true", help="also try a blend with the text regressors")
-    add("--seed", type=int, default=RunOptions.seed, help="seed of the text regressors")
+    add("--seed", type=int, default=SgdSettings.seed, help="seed of the text regressors")
+    add("--shards", type=int, default=SgdSettings.shards, help="tasks that train the regressors")
     add("--max-labeled-rows", type=int, help="trial run on the first labeled posts")
     add("--max-unlabeled-rows", type=int, help="trial run on the first posts to predict")
     add("--single-file", action="store_true", help="write the result as one part file")
@@ -53,7 +56,7 @@ def _add_forecast_arguments(parser: argparse.ArgumentParser) -> None:
 def _forecast(given: argparse.Namespace) -> None:
     options = RunOptions(
         text_model=given.text_model,
-        seed=given.seed,
+        training=SgdSettings(seed=given.seed, shards=given.shards),
         max_labeled_rows=given.max_labeled_rows,
         max_unlabeled_rows=given.max_unlabeled_rows,
         single_file=given.single_file,
@@ -68,6 +71,7 @@ def _forecast(given: argparse.Namespace) -> None:
         strict=given.strict,
         quoted=given.quoted,
         whole_file=given.whole_file,
+        time_formats=given.time_format,
     )
     print(json.dumps(run.report, ensure_ascii=False, indent=2))
 

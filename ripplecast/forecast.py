@@ -1,10 +1,11 @@
 """The forecast run: validate the candidates on a hold-out, then predict new posts with the winner.
 
-A run publishes ``result/`` and ``validation_report.json`` together as the next version of its
-output folder. A rerun replaces both at once, and a run that stops leaves the last pair in force.
+A run puts ``result/`` and ``validation_report.json`` in its output folder. A rerun replaces both
+when it has finished, and the report is only ever there beside its own result.
 """
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -12,9 +13,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ripplecast.functions.calendar import Moment
-from ripplecast.functions.counts import blend_prediction
+from ripplecast.functions.counts import MAX_INT, blend_prediction
 from ripplecast.functions.metric import DEFAULT_METRIC, Metric
-from ripplecast.models.experiments import train_text_predictor
+from ripplecast.models.predictor import train_text_predictor
 from ripplecast.models.sgd import SgdSettings
 from ripplecast.operators.blending import BLEND_WEIGHT
 from ripplecast.operators.folds import Folds, split_by_time, stack_folds
@@ -33,13 +34,12 @@ from ripplecast.schema import COUNTS, POST_KEY, PREDICTIONS
 from ripplecast.skew import LookupTable
 from ripplecast.sources.ingest import load_labeled_files, load_unlabeled_files
 from ripplecast.sources.lines import WHOLE_FILE
+from ripplecast.sources.outputs import replace_outputs
 from ripplecast.sources.positions import find_head, position_columns
 from ripplecast.sources.reports import write_report
-from ripplecast.sources.results import write_results
-from ripplecast.sources.versions import VersionedFolder
-from ripplecast.storage import stage
+from ripplecast.sources.results import RESULT_FOLDER, write_results
+from ripplecast.storage import Storage, stage
 
-RESULT_FOLDER = "result"
 REPORT_FILE = "validation_report.json"
 
 Scores = dict[str, Row]
@@ -47,10 +47,14 @@ Scores = dict[str, Row]
 
 @dataclass(frozen=True)
 class RunOptions:
-    """What a run may vary. The row caps keep the first posts in file order, before the split."""
+    """What a run may vary. The row caps keep the first posts in file order, before the split.
+
+    A prediction that reaches the limit of an int is counted in the report; ``strict`` fails on it.
+    """
 
     text_model: bool = False
-    seed: int = 42
+    training: SgdSettings = SgdSettings()
+    strict: bool = False
     blend_weight: float = BLEND_WEIGHT
     max_labeled_rows: int | None = None
     max_unlabeled_rows: int | None = None
@@ -97,21 +101,22 @@ def run_forecast(
     posts = posts.withColumns({"model": F.lit(winner), **dict(zip(PREDICTIONS, final))})
     predictions = posts.where("fold = 'unlabeled'").select(*order, *POST_KEY, "model", *PREDICTIONS)
 
-    with VersionedFolder(labeled.sparkSession, output_dir).publish() as version:
-        result_path = f"{version.path}/{RESULT_FOLDER}"
-        written = write_results(predictions, result_path, order, options.single_file)
+    with replace_outputs(labeled.sparkSession, output_dir, [RESULT_FOLDER, REPORT_FILE]) as draft:
+        written = write_results(predictions, f"{draft}/{RESULT_FOLDER}", order, options.single_file)
+        if options.strict and written.capped:
+            raise OverflowError(f"{written.capped} predictions reach the limit of {MAX_INT}")
         report = {
             "train_rows": folds.fit_rows,
             "validation_rows": folds.validation_rows,
-            "predict_rows": written,
+            "predict_rows": written.lines,
+            "capped_predictions": written.capped,
             "validation_start": str(cutoff),
-            "submission_path": result_path,
+            "submission_path": f"{output_dir}/{RESULT_FOLDER}",
             **_describe_scores(scores),
             "notes": _notes(options),
         }
-        report_path = f"{version.path}/{REPORT_FILE}"
-        write_report(labeled.sparkSession, report_path, report)
-    return ForecastRun(predictions, posts, report, report_path)
+        write_report(labeled.sparkSession, f"{draft}/{REPORT_FILE}", report)
+    return ForecastRun(predictions, posts, report, f"{output_dir}/{REPORT_FILE}")
 
 
 def run_forecast_from_files(
@@ -125,39 +130,65 @@ def run_forecast_from_files(
     strict: bool = False,
     quoted: bool = False,
     whole_file: str = WHOLE_FILE,
+    time_formats: Sequence[str] = (),
 ) -> ForecastRun:
     """Loads delivered files and runs on them; the result keeps the order of the unlabeled lines.
 
-    ``labeled_path`` names delivery folders that hold ``whole_file`` or its shards. Loaded posts and
-    quarantined lines are kept under ``labeled/`` and ``unlabeled/`` in the output folder. With
-    ``strict``, a rejected line fails the run. With ``quoted``, fields in quotes may hold tabs and
-    line breaks. Row caps end the loads early.
+    ``labeled_path`` names a file or its shards, or delivery folders that hold ``whole_file`` or its
+    shards. Loaded posts and quarantined lines are kept under ``labeled/`` and ``unlabeled/`` in the
+    output folder. With ``strict``, a rejected line or a capped prediction fails the run. With
+    ``quoted``, fields in quotes may hold tabs and line breaks. Row caps end the loads early.
     """
+    strict = strict or options.strict
+    reading = {"strict": strict, "quoted": quoted, "time_formats": time_formats}
     labeled = load_labeled_files(
         spark,
         labeled_path,
         f"{output_dir}/labeled",
-        strict=strict,
-        quoted=quoted,
         max_posts=options.max_labeled_rows,
         whole_file=whole_file,
+        **reading,
     )
     unlabeled = load_unlabeled_files(
         spark,
         unlabeled_path,
         f"{output_dir}/unlabeled",
-        strict=strict,
-        quoted=quoted,
         max_posts=options.max_unlabeled_rows,
+        **reading,
     )
-    already_capped = replace(options, max_labeled_rows=None, max_unlabeled_rows=None)
+    already_capped = replace(options, strict=strict, max_labeled_rows=None, max_unlabeled_rows=None)
     return run_forecast(labeled.posts, unlabeled.posts, output_dir, cutoff, already_capped)
 
 
+def validate_with_text_model(folds: Folds, options: RunOptions = RunOptions()) -> DataFrame:
+    """The validation posts with a run's ``base_*``, ``text_*`` and ``blend_*``, and no outputs."""
+    scores, fitted = _validate_history(folds, options)
+    posts = predict_by_author(stack_folds(validation=folds.validation), fitted)
+    return _blend_with_text_model(folds, _keep_as_base(posts, _winner(scores), fitted), [], options)
+
+
+def prediction_changes(previous: ForecastRun, current: ForecastRun) -> DataFrame:
+    """The predictions of ``current`` beside those of an earlier run on the same posts.
+
+    Neither run may use the text model, so that all posts of an author are predicted alike.
+    """
+    if "blend" in (previous.report["selected_model"], current.report["selected_model"]):
+        raise ValueError("Predictions of the text model cannot be compared by author")
+    by_author = previous.predictions.select("uid", *PREDICTIONS).distinct()
+    before = candidate_columns("previous")
+    return predict_by_author(current.predictions, as_candidate(by_author, "previous")).select(
+        *POST_KEY,
+        F.lit(previous.report["selected_model"]).alias("previous_model"),
+        *before,
+        "model",
+        *PREDICTIONS,
+        (F.array(*before) != F.array(*PREDICTIONS)).alias("is_changed"),
+    )
+
+
 def current_report(spark: SparkSession, output_dir: str) -> dict[str, Any]:
-    """The report of the last finished run. Its ``submission_path`` is the result in force."""
-    outputs = VersionedFolder(spark, output_dir)
-    return json.loads(outputs.storage.read_text(f"{outputs.current().path}/{REPORT_FILE}"))
+    """The report of the last finished run."""
+    return json.loads(Storage(spark, output_dir).read_text(f"{output_dir}/{REPORT_FILE}"))
 
 
 def _capped(posts: DataFrame, limit: int | None) -> DataFrame:
@@ -174,13 +205,22 @@ def _winner(scores: Scores) -> str:
     return max(reversed(scores), key=lambda name: scores[name].passed_weight)
 
 
+def _validate_history(folds: Folds, options: RunOptions) -> tuple[Scores, LookupTable]:
+    fitted = LookupTable(history_candidates(folds.fit, options.rule, folds.fit_end))
+    truths = folds.validation.select("uid", *COUNTS)
+    return _score(predict_by_author(truths, fitted), HISTORY_CANDIDATES, options.metric), fitted
+
+
+def _keep_as_base(posts: DataFrame, winner: str, fitted: LookupTable) -> DataFrame:
+    names = dict(zip(candidate_columns(winner), candidate_columns("base")))
+    return posts.withColumnsRenamed(names).drop(*fitted.table.drop("uid").columns)
+
+
 def _predict_from_history(
     folds: Folds, unlabeled: DataFrame, options: RunOptions
 ) -> tuple[Scores, DataFrame]:
     """Scores the history predictors, and gives both sets of posts the winner's ``base_*``."""
-    fitted = LookupTable(history_candidates(folds.fit, options.rule, folds.fit_end))
-    truths = folds.validation.select("uid", *COUNTS)
-    scores = _score(predict_by_author(truths, fitted), HISTORY_CANDIDATES, options.metric)
+    scores, fitted = _validate_history(folds, options)
     winner, final = _winner(scores), fitted
     if winner == "quantile":
         # Recency is its point, so its window moves on to the end of all history. The mean stays
@@ -191,15 +231,14 @@ def _predict_from_history(
         validation=predict_by_author(folds.validation, fitted),
         unlabeled=predict_by_author(unlabeled, final),
     )
-    names = dict(zip(candidate_columns(winner), candidate_columns("base")))
-    return scores, posts.withColumnsRenamed(names).drop(*fitted.table.drop("uid").columns)
+    return scores, _keep_as_base(posts, winner, fitted)
 
 
 def _blend_with_text_model(
     folds: Folds, posts: DataFrame, order: list[str], options: RunOptions
 ) -> DataFrame:
     """Adds ``text_*`` and ``blend_*``. The result is staged, so each text is hashed once."""
-    predictor = train_text_predictor(folds, SgdSettings(seed=options.seed))
+    predictor = train_text_predictor(folds, options.training)
     base, text, blend = map(candidate_columns, ["base", "text", "blend"])
     blends = [
         blend_prediction(F.col(left), F.col(right), options.blend_weight).alias(name)
@@ -236,7 +275,7 @@ def _notes(options: RunOptions) -> list[str]:
     ]
     if options.text_model:
         notes.append(
-            f"'blend' gives the text model (seed {options.seed}) a weight of "
+            f"'blend' gives the text model (seed {options.training.seed}) a weight of "
             f"{options.blend_weight} beside the history winner, and wins unless it scores worse."
         )
     return notes

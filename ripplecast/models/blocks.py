@@ -13,15 +13,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripplecast.functions.counts import engagement_weight, log_target
-from ripplecast.functions.grams import DEFAULT_GRAM_HASH, hash_texts, sliced
+from ripplecast.functions.grams import DEFAULT_GRAM_HASH, TextVectors, hash_texts, sliced
 from ripplecast.functions.text import text_or_empty
 from ripplecast.operators.features import numeric_values
 from ripplecast.operators.folds import EmptyFoldError
-from ripplecast.schema import COUNTS, NUMERIC_FEATURES
+from ripplecast.schema import COUNTS, NUMERIC_FEATURES, TEXT_BUCKETS
 
 # The intercept's constant 1, then the numeric features.
 DENSE_WIDTH = 1 + len(NUMERIC_FEATURES)
@@ -33,7 +33,6 @@ _STORED_TYPES = {
     "labels": np.float64,
     "weight": np.float32,
     "sizes": np.int32,
-    "bucket": np.uint16,
     "value": np.float32,
 }
 
@@ -57,27 +56,52 @@ def add_summaries(parts: Sequence[Summary]) -> Summary:
     return tuple(map(sum, zip(*parts)))
 
 
+def model_inputs(features: DataFrame, gram_hash: str | None) -> dict[str, Column]:
+    """What a model reads of a design matrix or of a feature table, whose text needs a hash."""
+    if "text_indices" in features.columns:
+        entries = {name: F.col(name) for name in ("text_indices", "text_values")}
+        return {"numeric": F.col("numeric_values"), "text": F.lit(""), **entries}
+    return {"numeric": numeric_values(), "text": text_or_empty() if gram_hash else F.lit("")}
+
+
+def text_entries(rows: pa.RecordBatch, gram_hash: str | None) -> TextVectors:
+    """The text part of some rows of :func:`model_inputs`."""
+    if "text_indices" not in rows.column_names:
+        return hash_texts(rows["text"], gram_hash or DEFAULT_GRAM_HASH)
+    buckets = rows["text_indices"].flatten().to_numpy() - len(NUMERIC_FEATURES)
+    values = rows["text_values"].flatten().to_numpy()
+    return TextVectors(rows["text_values"].value_lengths().to_numpy(), buckets, values, values)
+
+
 class TrainingBlocks:
-    """A feature table with true counts, cached for as long as the ``with`` block lasts.
+    """A feature table or design matrix with true counts, cached while the ``with`` block lasts.
 
     The cache keeps its lineage, so the blocks of a lost executor are rebuilt. Without a
-    ``gram_hash`` the text is not read.
+    ``gram_hash`` a feature table's text is not read.
     """
 
-    def __init__(self, features: DataFrame, block_rows: int, gram_hash: str | None = None):
+    def __init__(
+        self,
+        features: DataFrame,
+        block_rows: int,
+        gram_hash: str | None = None,
+        text_width: int = TEXT_BUCKETS,
+    ):
+        self.text_width = text_width
+        types = self._types = {**_STORED_TYPES, "bucket": np.min_scalar_type(text_width - 1)}
+
         def pack(batches: Batches) -> Batches:
             for batch in sliced(batches):
                 blocks = math.ceil(len(batch) / block_rows)
                 edges = np.linspace(0, len(batch), blocks + 1, dtype=int)
                 parts = [batch[start:stop] for start, stop in pairwise(edges)]
-                yield pa.RecordBatch.from_pylist([_pack(part, gram_hash) for part in parts])
+                yield pa.RecordBatch.from_pylist([_pack(part, gram_hash, types) for part in parts])
 
         self._blocks = features.select(
-            numeric_values().alias("numeric"),
+            *(column.alias(name) for name, column in model_inputs(features, gram_hash).items()),
             F.array(*map(log_target, COUNTS)).alias("labels"),
             engagement_weight().alias("weight"),
-            (text_or_empty() if gram_hash else F.lit("")).alias("text"),
-        ).mapInArrow(pack, ", ".join(f"{name} binary" for name in _STORED_TYPES))
+        ).mapInArrow(pack, ", ".join(f"{name} binary" for name in types))
 
     def __enter__(self) -> "TrainingBlocks":
         self._partitions = self._blocks.persist().rdd.getNumPartitions()
@@ -96,13 +120,14 @@ class TrainingBlocks:
         Summaries are merged in a tree and in a fixed order, so no node receives more than
         ``FAN_IN`` of them and a rerun gives the same bits.
         """
+        types = self._types
 
         def merged(parts: pa.Table) -> Summary:
             ordered = parts.sort_by("node")["summary"]
             return merge([pickle.loads(summary.as_buffer()) for summary in ordered])
 
         def leaf(batches: Batches) -> Batches:
-            blocks = (_unpack(stored) for batch in batches for stored in batch.to_pylist())
+            blocks = (_unpack(stored, types) for batch in batches for stored in batch.to_pylist())
             summary = pickle.dumps(summarize(blocks))
             yield pa.record_batch({"node": [TaskContext.get().partitionId()], "summary": [summary]})
 
@@ -121,19 +146,18 @@ class TrainingBlocks:
         return merged(level.toArrow())
 
 
-def _pack(rows: pa.RecordBatch, gram_hash: str | None) -> dict[str, bytes]:
-    text = hash_texts(rows["text"], gram_hash or DEFAULT_GRAM_HASH)
+def _pack(rows: pa.RecordBatch, gram_hash: str | None, types: dict) -> dict[str, bytes]:
     arrays = {
         "numeric": rows["numeric"].flatten().to_numpy(),
         "labels": rows["labels"].flatten().to_numpy(),
         "weight": rows["weight"].to_numpy(),
-        **text._asdict(),
+        **text_entries(rows, gram_hash)._asdict(),
     }
-    return {name: arrays[name].astype(kind).tobytes() for name, kind in _STORED_TYPES.items()}
+    return {name: arrays[name].astype(kind).tobytes() for name, kind in types.items()}
 
 
-def _unpack(stored: dict[str, bytes]) -> Block:
-    arrays = {name: np.frombuffer(stored[name], kind) for name, kind in _STORED_TYPES.items()}
+def _unpack(stored: dict[str, bytes], types: dict) -> Block:
+    arrays = {name: np.frombuffer(stored[name], kind) for name, kind in types.items()}
     rows = len(arrays["weight"])
     return Block(
         dense=np.hstack([np.ones((rows, 1)), arrays["numeric"].reshape(rows, -1)]),

@@ -1,11 +1,10 @@
-"""Training on a time split, and experiments that train many models side by side.
+"""Experiments that train many models side by side on a time split.
 
 Author features always come from the fit fold, so validation counts never reach a model. A fit
 post's features do include its own counts; :func:`compare_training_histories` shows the cost.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from itertools import product
 from statistics import fmean
 
@@ -38,25 +37,6 @@ ABLATIONS = {
 }
 
 
-@dataclass(frozen=True)
-class TextPredictor:
-    """A linear model together with the author profiles that its features come from."""
-
-    model: LinearModel
-    profiles: LookupTable
-
-    def predict(self, posts: DataFrame) -> DataFrame:
-        """Adds ``<target>_score`` and ``<target>_pred`` to posts."""
-        return self.model.predict(feature_table(posts, self.profiles)).drop(*NUMERIC_FEATURES)
-
-
-def train_text_predictor(folds: Folds, settings: SgdSettings = SgdSettings()) -> TextPredictor:
-    """Trains the three regressors on the fit fold's numeric and hashed text features."""
-    profiles = LookupTable(author_profiles(folds.fit))
-    (fit,) = fit_text_models(folds.fit, profiles, folds.fit_rows, [settings])
-    return TextPredictor(fit.model, profiles)
-
-
 def search_text_settings(
     folds: Folds,
     penalties: Sequence[float] = (0.0001, 0.0005, 0.005),
@@ -70,7 +50,7 @@ def search_text_settings(
     """
     profiles = LookupTable(author_profiles(folds.fit))
     grid = [SgdSettings(*values) for values in product(penalties, step_sizes, seeds)]
-    fits = fit_text_models(folds.fit, profiles, folds.fit_rows, grid)
+    fits = fit_text_models(folds.fit, profiles, grid)
     summaries = [
         (no, each.penalty, each.step_size, each.seed, max(fit.epochs), fmean(fit.objectives))
         for no, (each, fit) in enumerate(zip(grid, fits))

@@ -1,5 +1,6 @@
 """Linear models of ln(1 + count): their table form, their scores and their predictions."""
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,11 +16,9 @@ from ripplecast.functions.counts import (
     inverse_log_target,
     log_target,
 )
-from ripplecast.functions.grams import hash_texts, row_sums, text_slices
-from ripplecast.functions.text import text_or_empty
-from ripplecast.models.blocks import DENSE_WIDTH
+from ripplecast.functions.grams import GRAM_HASHES, row_sums, text_slices
+from ripplecast.models.blocks import DENSE_WIDTH, model_inputs, text_entries
 from ripplecast.models.loss import huber_loss
-from ripplecast.operators.features import numeric_values
 from ripplecast.schema import MODEL_WIDTH, PREDICTIONS, TARGETS, per_target
 from ripplecast.storage import local_rows
 
@@ -32,8 +31,9 @@ STORED_GRAM_HASH = "md5"
 class LinearModel:
     """One row of ``weights`` per target: the intercept, the numeric features, the text buckets.
 
-    A model without a ``gram_hash`` has no text weights. Its size is fixed, 1.6 MB at most, so it
-    travels to the tasks and scoring needs no shuffle.
+    A model with a ``gram_hash`` scores a feature table, hashing its text. One without scores a
+    design matrix, or has no text weights. Its size does not grow with the data, so it travels to
+    the tasks and scoring needs no shuffle.
     """
 
     weights: np.ndarray
@@ -41,16 +41,18 @@ class LinearModel:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "LinearModel":
-        """Loads rows of ``target_name, feature_index, weight``; index -1 is the intercept."""
-        if "gram_hash" not in table.columns:
-            table = table.withColumn("gram_hash", F.lit(STORED_GRAM_HASH))
+        """Loads rows of ``target_name, feature_index, weight``; index -1 is the intercept.
+
+        A weight beyond the last text bucket is an error, and one of another target a warning.
+        """
+        is_target = F.col("target_name").isin(TARGETS)
+        if stray := table.where(~is_known_weight()).orderBy(is_target.desc()).first():
+            if stray.target_name in TARGETS:
+                raise ValueError(f"The weight table has the unknown index {stray.feature_index}")
+            warnings.warn(f"Ignoring the weights of targets like {stray.target_name}", stacklevel=2)
         weights = np.zeros((len(TARGETS), 1 + MODEL_WIDTH))
-        stored = (
-            table.where(F.col("target_name").isin(TARGETS))
-            .where(F.col("feature_index").between(-1, MODEL_WIDTH - 1))
-            .limit(weights.size + 1)  # One more than a model can have is sure to be a repeat.
-            .toArrow()
-        )
+        # One row more than a model can have is sure to be a repeat.
+        stored = table.where(is_target).limit(weights.size + 1).toArrow()
         targets = pc.index_in(stored["target_name"], pa.array(TARGETS)).to_numpy()
         cells = targets * weights.shape[1] + stored["feature_index"].to_numpy() + 1
         if len(np.unique(cells)) < len(cells):
@@ -58,30 +60,47 @@ class LinearModel:
         weights.flat[cells] = stored["weight"].to_numpy()
         if not np.isfinite(weights).all():
             raise ValueError("The weight table holds a weight that is null or not finite")
-        return cls(weights, stored["gram_hash"][0].as_py() if len(stored) else None)
+        return cls(weights, stored_gram_hash(table))
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """The form that :meth:`from_table` reads. Weights of 0 are left out, intercepts never."""
+    def to_table(self, spark: SparkSession, pruned: bool = True) -> DataFrame:
+        """The form that :meth:`from_table` reads; if ``pruned``, without weights of 0."""
         rows = local_rows(spark, list(zip(TARGETS, self.weights)), "name string, row array<double>")
         return (
             rows.select("name", F.posexplode("row"))
-            .where("col != 0 OR pos = 0")
+            .where(f"col != 0 OR pos = 0 OR NOT {pruned}")
             .selectExpr("name AS target_name", "pos - 1L AS feature_index", "col AS weight")
             .withColumn("gram_hash", F.lit(self.gram_hash).cast("string"))
         )
 
     def score(self, features: DataFrame) -> DataFrame:
         """Adds the three unclipped ``<target>_score`` columns to a feature table."""
-        return _with_scores(features.withColumn("scores", _linear_scores([self])), first="0")
+        return _with_scores(features.withColumn("scores", _linear_scores(features, [self])), "0")
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Adds the scores, and the whole counts from 0 to 50,000 that they stand for."""
         return with_predictions(self.score(features))
 
 
+def is_known_weight() -> Column:
+    """Whether a row of a weight table belongs to one of the three targets and to a feature."""
+    is_feature = F.col("feature_index").between(-1, MODEL_WIDTH - 1)
+    return (F.col("target_name").isin(TARGETS) & is_feature).eqNullSafe(True)
+
+
+def stored_gram_hash(table: DataFrame) -> str:
+    """The hash that a weight table names in its ``gram_hash`` column, if it has one."""
+    if "gram_hash" not in table.columns:
+        return STORED_GRAM_HASH
+    named = F.coalesce("gram_hash", F.lit(STORED_GRAM_HASH))
+    first, last = table.agg(F.min(named), F.max(named)).first()
+    if first != last or first not in {None, *GRAM_HASHES}:
+        raise ValueError(f"The weight table must name one of the hashes {list(GRAM_HASHES)}")
+    return first or STORED_GRAM_HASH
+
+
 def score_side_by_side(features: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
     """One scored row per post and ``model_no``. Each text is hashed once for all models."""
-    numbered = features.withColumn("scores", _linear_scores(models)).withColumn(
+    numbered = features.withColumn("scores", _linear_scores(features, models)).withColumn(
         "model_no", F.expr(f"explode(sequence(0, {len(models) - 1}))")
     )
     return _with_scores(numbered, first=f"model_no * {len(TARGETS)}")
@@ -104,7 +123,7 @@ def _with_scores(rows: DataFrame, first: str) -> DataFrame:
     return rows.withColumns(scores).drop("scores")
 
 
-def _linear_scores(models: Sequence[LinearModel]) -> Column:
+def _linear_scores(features: DataFrame, models: Sequence[LinearModel]) -> Column:
     """An array with a score per model and target.
 
     Each row is summed by itself rather than by a matrix product, whose rounding would depend on
@@ -112,16 +131,19 @@ def _linear_scores(models: Sequence[LinearModel]) -> Column:
     """
     (gram_hash,) = {model.gram_hash for model in models}
     weights = np.concatenate([model.weights for model in models])
+    inputs = model_inputs(features, gram_hash)
+    names = list(inputs)
 
     @F.arrow_udf("array<double>")
-    def linear_scores(numeric: pa.Array, texts: pa.Array) -> pa.Array:
-        values = numeric.flatten().to_numpy().reshape(len(numeric), -1)
+    def linear_scores(*columns: pa.Array) -> pa.Array:
+        rows = pa.record_batch(list(columns), names)
+        values = rows["numeric"].flatten().to_numpy().reshape(len(rows), -1)
         scores = np.array([row[0] + (values * row[1:DENSE_WIDTH]).sum(axis=1) for row in weights])
-        for part in text_slices(texts) if gram_hash else ():
-            text = hash_texts(texts[part], gram_hash)
+        for part in text_slices(rows["text"]) if weights.shape[1] > DENSE_WIDTH else ():
+            text = text_entries(rows[part], gram_hash)
             for found, row in zip(scores[:, part], weights[:, DENSE_WIDTH:]):
                 found += row_sums(text.value * row.take(text.bucket), text.sizes)
         offsets = np.arange(0, scores.size + 1, len(weights), dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, scores.T.ravel())
 
-    return linear_scores(numeric_values(), text_or_empty() if gram_hash else F.lit(""))
+    return linear_scores(*inputs.values())

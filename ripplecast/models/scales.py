@@ -7,6 +7,7 @@ Demmel, Grigori, Hoemmen and Langou, 2012).
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ from ripplecast.functions.grams import row_sums
 from ripplecast.models.blocks import DENSE_WIDTH, Block, Summary, TrainingBlocks
 from ripplecast.models.loss import TYPICAL_CURVATURE, penalties
 from ripplecast.operators.folds import EmptyFoldError
-from ripplecast.schema import NUMERIC_FEATURES, TARGETS, TEXT_BUCKETS
+from ripplecast.schema import NUMERIC_FEATURES, TARGETS
 
 
 class Start(NamedTuple):
@@ -53,16 +54,16 @@ class FeatureScales(NamedTuple):
 
 def measure_scales(blocks: TrainingBlocks) -> FeatureScales:
     """One pass over the training posts; fails if there are none."""
-    rows, triangle, text = blocks.aggregate(_summarize, _merge)
+    rows, triangle, text = blocks.aggregate(partial(_summarize, blocks.text_width), _merge)
     if not rows:
         raise EmptyFoldError("There are no posts to train on")
     per_row = TYPICAL_CURVATURE / rows
     return FeatureScales(int(rows), triangle * np.sqrt(per_row), text * per_row)
 
 
-def _summarize(blocks: Iterator[Block]) -> Summary:
+def _summarize(text_width: int, blocks: Iterator[Block]) -> Summary:
     width = DENSE_WIDTH + len(TARGETS)
-    rows, triangle, text = np.array(0), np.zeros((width, width)), np.zeros(TEXT_BUCKETS)
+    rows, triangle, text = np.array(0), np.zeros((width, width)), np.zeros(text_width)
     for block in blocks:
         rows += len(block.weight)
         weighted = np.hstack([block.dense, block.labels]) * np.sqrt(block.weight)[:, None]

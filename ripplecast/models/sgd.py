@@ -1,8 +1,8 @@
 """Training on numeric and hashed text features by distributed, averaged SGD.
 
 This is iterative parameter mixing (Zinkevich et al., 2010; McDonald, Hall and Mann, 2010). In an
-epoch every partition descends from the shared weights over its own mini-batches and averages its
-iterates (Polyak and Juditsky, 1992); the partitions' results are then averaged by size. Steps are
+epoch every shard descends from the shared weights over its own mini-batches and averages its
+iterates (Polyak and Juditsky, 1992); the shards' results are then averaged by size. Steps are
 scaled by the features' curvature, so the features themselves stay unscaled.
 """
 
@@ -13,7 +13,7 @@ from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ripplecast.functions.grams import DEFAULT_GRAM_HASH, row_sums
 from ripplecast.models.blocks import DENSE_WIDTH, Block, Summary, TrainingBlocks
@@ -21,23 +21,24 @@ from ripplecast.models.linear import LinearModel
 from ripplecast.models.loss import DEFAULT_PENALTY, huber_losses, huber_slopes, penalties
 from ripplecast.models.scales import FeatureScales, measure_scales
 from ripplecast.operators.features import complete_features, with_post_features
-from ripplecast.schema import LABELED_COLUMNS, TARGETS, TEXT_BUCKETS
-from ripplecast.skew import LookupTable, shuffle_rows, task_count
+from ripplecast.operators.vectors import Design
+from ripplecast.schema import LABELED_COLUMNS, NUMERIC_FEATURES, TARGETS, TEXT_BUCKETS
+from ripplecast.skew import LookupTable, deal_rows
 
-# The rows that a partition needs to descend on, and those that make it a long task.
-MIN_PARTITION_ROWS, LONG_PARTITION_ROWS = 5_000, 250_000
-MIN_BATCH_ROWS, MAX_BATCH_ROWS = 256, 2048
 # A task holds this many mini-batches at a time and visits them in a seeded random order.
 SHUFFLE_WINDOW = 64
 
 
 @dataclass(frozen=True)
 class SgdSettings:
-    """How to train. The three targets use ``seed``, ``seed + 1`` and ``seed + 2``.
+    """How to train. These and the posts fix the model, whatever the cluster and the input's layout.
 
-    Step ``t`` is ``step_size / t ** 0.25`` of an approximate Newton step. Training ends once an
-    epoch lowers the objective by less than ``tolerance``; after one that raises it, training goes
-    back halfway and halves the step.
+    Posts are dealt by hash to ``shards``, each of which is one task: a large history wants about as
+    many as there are cores. The three targets use ``seed``, ``seed + 1`` and ``seed + 2``.
+
+    Step ``t`` takes up to ``batch_rows`` posts and is ``step_size / t ** 0.25`` of an approximate
+    Newton step. Training ends once an epoch lowers the objective by less than ``tolerance``; after
+    one that raises it, training goes back halfway and halves the step.
     """
 
     penalty: float = DEFAULT_PENALTY
@@ -45,10 +46,12 @@ class SgdSettings:
     seed: int = 42
     max_epochs: int = 15
     tolerance: float = 0.001
+    shards: int = 8
+    batch_rows: int = 256
 
     def __post_init__(self) -> None:
-        if self.penalty <= 0 or self.step_size <= 0 or self.max_epochs < 1:
-            raise ValueError(f"The penalty, step size and epochs must be positive: {self}")
+        if min(self.penalty, self.step_size, self.max_epochs, self.shards, self.batch_rows) <= 0:
+            raise ValueError(f"The penalty, the step size and all counts must be positive: {self}")
 
 
 @dataclass(frozen=True)
@@ -64,30 +67,34 @@ class TextFit:
 def fit_text_models(
     posts: DataFrame,
     profiles: LookupTable,
-    rows: int,
     settings: Sequence[SgdSettings],
-    gram_hash: str = DEFAULT_GRAM_HASH,
+    design: Design | None = None,
 ) -> list[TextFit]:
-    """Trains a model per setting on about ``rows`` labeled posts and their authors' profiles.
+    """Trains a model per setting on labeled posts and their authors' profiles.
 
-    All settings and targets share each pass over the data.
+    The input is the matrix that ``design`` makes of their feature table, or else the table itself
+    with its n-grams hashed. All settings and targets share each pass over the data, so the settings
+    must agree on shards and batch size.
     """
-    partitions = _partition_count(posts.sparkSession, rows)
-    partition_rows = math.ceil(rows / partitions)
-    batch_rows = min(max(partition_rows // SHUFFLE_WINDOW, MIN_BATCH_ROWS), MAX_BATCH_ROWS)
-    steps_per_epoch = math.ceil(partition_rows / batch_rows)
-
+    (shards, batch_rows), *others = {(each.shards, each.batch_rows) for each in settings}
+    if others:
+        raise ValueError("Settings that are trained side by side need equal shards and batches")
     posts = posts.select(*LABELED_COLUMNS)
-    copies_together = max(partition_rows, MIN_PARTITION_ROWS) // 5
-    shuffled = shuffle_rows(profiles.attach(posts), posts, partitions, copies_together)
-    features = complete_features(with_post_features(shuffled))
-    with TrainingBlocks(features, batch_rows, gram_hash) as blocks:
+    dealt = deal_rows(profiles.attach(posts), posts.drop("content"), shards)
+    features = complete_features(with_post_features(dealt))
+    gram_hash, text_width = DEFAULT_GRAM_HASH, TEXT_BUCKETS
+    if design:
+        blank = complete_features(posts.sparkSession.sql("SELECT '' AS content"))
+        text_width = design(blank).select("size").first()[0] - len(NUMERIC_FEATURES)
+        features, gram_hash = design(features), None
+    with TrainingBlocks(features, batch_rows, gram_hash, text_width) as blocks:
         scales, targets = measure_scales(blocks), range(len(TARGETS))
+        steps_per_epoch = math.ceil(scales.rows / shards / batch_rows)
         grid = [[_Run(each, target, scales) for target in targets] for each in settings]
         while active := [run for runs in grid for run in runs if not run.is_done]:
             outcomes = _run_epoch(blocks, [run.next_epoch(steps_per_epoch) for run in active])
-            for run, loss, *change in zip(active, *outcomes):
-                run.conclude_epoch(loss / scales.rows, np.concatenate(change) / scales.rows)
+            for run, outcome in zip(active, outcomes):
+                run.conclude_epoch(*(part / scales.rows for part in outcome))
     return [
         TextFit(
             settings=each,
@@ -99,13 +106,6 @@ def fit_text_models(
     ]
 
 
-def _partition_count(spark: SparkSession, rows: int) -> int:
-    """One per core if the rows suffice, and more for a large table, up to the session's limit."""
-    to_use_cores = min(rows // MIN_PARTITION_ROWS, spark.sparkContext.defaultParallelism)
-    to_keep_tasks_short = min(math.ceil(rows / LONG_PARTITION_ROWS), task_count(spark))
-    return max(to_use_cores, to_keep_tasks_short, 1)
-
-
 class _Weights(NamedTuple):
     """One target's weights. Those of the text are single precision, to fit a processor's cache."""
 
@@ -113,8 +113,9 @@ class _Weights(NamedTuple):
     text: np.ndarray
 
     def scores(self, block: Block) -> np.ndarray:
-        text_scores = row_sums(block.value * self.text.take(block.bucket), block.sizes)
-        return block.dense @ self.dense + text_scores
+        terms = self.text.take(block.bucket, mode="wrap")
+        terms *= block.value
+        return block.dense @ self.dense + row_sums(terms, block.sizes)
 
 
 class _Epoch(NamedTuple):
@@ -135,7 +136,7 @@ class _Run:
 
     def __init__(self, settings: SgdSettings, target: int, scales: FeatureScales):
         start = scales.start(settings.penalty)
-        self.best = self._trial = np.concatenate([start.weights[target], np.zeros(TEXT_BUCKETS)])
+        self.best = self._trial = np.pad(start.weights[target], (0, len(scales.text_curvature)))
         self.objective, self.epochs, self.is_done = math.inf, 0, False
         self._settings, self._target, self._step_size = settings, target, settings.step_size
         self._dense_basis, self._text_curvature = start.basis, scales.text_curvature
@@ -153,29 +154,37 @@ class _Run:
             text_curvature=self._text_curvature,
         )
 
-    def conclude_epoch(self, mean_loss: float, change: np.ndarray) -> None:
-        """Takes the loss of the weights that the epoch began with, and the mean change to them."""
+    def conclude_epoch(self, mean_loss: np.ndarray, *change: np.ndarray) -> None:
+        """Takes the loss of the weights that the epoch began with, and the mean change to them.
+
+        The last epoch's outcome is thus judged by one more pass, which takes no steps.
+        """
         settings = self._settings
         objective = float(mean_loss + settings.penalty / 2 * np.square(self._trial[1:]).sum())
         gain = self.objective - objective
         if gain >= 0:
             self.best, self.objective = self._trial, objective
-            self._trial = self.best + change
+        if not self._step_size:
+            self.is_done = True
+            return
+        if gain >= 0:
+            self._trial = self.best + np.concatenate(change)
         else:
             self._trial = (self.best + self._trial) / 2
             self._step_size /= 2
         self.epochs += 1
-        self.is_done = abs(gain) < settings.tolerance or self.epochs == settings.max_epochs
+        if abs(gain) < settings.tolerance or self.epochs == settings.max_epochs:
+            self._step_size = 0.0
 
 
 class _Descent:
-    """One task's share of an :class:`_Epoch`."""
+    """One shard's share of an :class:`_Epoch`."""
 
     def __init__(self, epoch: _Epoch):
         self._epoch, self._random = epoch, np.random.default_rng(epoch.seed)
         self._weights = _Weights(*map(np.copy, epoch.start))
         self._average = _Weights(*map(np.copy, epoch.start))
-        self._text_scale = (1 / (epoch.text_curvature + epoch.penalty)).astype(np.float32)
+        self._text_scale = 1 / (epoch.text_curvature.astype(np.float32) + epoch.penalty)
         self._steps, self._rows, self._loss = 0, 0, 0.0
 
     def visit(self, window: Sequence[Block]) -> None:
@@ -186,13 +195,14 @@ class _Descent:
             labels = block.labels[:, self._epoch.target]
             self._rows += len(labels)
             self._loss += block.weight @ huber_losses(self._epoch.start.scores(block) - labels)
-            slopes = block.weight * huber_slopes(self._weights.scores(block) - labels)
-            self._step(block, slopes / full_rows, self._epoch.penalty * len(labels) / full_rows)
+            if self._epoch.step_size:
+                slopes = block.weight * huber_slopes(self._weights.scores(block) - labels)
+                self._step(block, slopes / full_rows, self._epoch.penalty * len(labels) / full_rows)
 
     def outcome(self) -> Summary:
         """The summed starting loss, then the dense and the text change times the number of rows."""
         changes = (self._rows * (new - old) for new, old in zip(self._average, self._epoch.start))
-        return np.array(self._loss), *changes
+        return np.array(self._loss), *(changes if self._epoch.step_size else np.empty((2, 0)))
 
     def _step(self, block: Block, slopes: np.ndarray, penalty: float) -> None:
         self._steps += 1
@@ -202,24 +212,27 @@ class _Descent:
         dense_gradient = slopes @ block.dense + penalties(penalty, DENSE_WIDTH) * dense
         dense -= step * (basis @ (dense_gradient @ basis))
 
-        text_gradient = penalty * text
-        pulls = block.value * slopes.astype(np.float32).repeat(block.sizes)
-        np.add.at(text_gradient, block.bucket, pulls)
-        text -= step * self._text_scale * text_gradient
+        text_move = step * penalty * text
+        pulls = (step * slopes).astype(np.float32).repeat(block.sizes)
+        np.add.at(text_move, block.bucket, np.multiply(pulls, block.value, out=pulls))
+        text -= np.multiply(text_move, self._text_scale, out=text_move)
 
         # An average of the iterates in which each weighs as much as its step number.
         for average, current in zip(self._average, self._weights):
-            average += (current - average) * (2 / (self._steps + 1))
+            average -= current
+            average *= (self._steps - 1) / (self._steps + 1)
+            average += current
 
 
-def _run_epoch(blocks: TrainingBlocks, epochs: Sequence[_Epoch]) -> Summary:
-    """One Spark job: the summed parts of :meth:`_Descent.outcome`, each with a row per epoch."""
+def _run_epoch(blocks: TrainingBlocks, epochs: Sequence[_Epoch]) -> list[Summary]:
+    """One Spark job: for each epoch, :meth:`_Descent.outcome` summed over the shards."""
 
-    def descend(partition: Iterator[Block]) -> Summary:
+    def descend(shard: Iterator[Block]) -> Summary:
         descents = [_Descent(epoch) for epoch in epochs]
-        while window := list(islice(partition, SHUFFLE_WINDOW)):
+        while window := list(islice(shard, SHUFFLE_WINDOW)):
             for descent in descents:
                 descent.visit(window)
-        return tuple(map(np.stack, zip(*(descent.outcome() for descent in descents))))
+        return tuple(part for descent in descents for part in descent.outcome())
 
-    return blocks.aggregate(descend)
+    parts = blocks.aggregate(descend)
+    return [parts[first : first + 3] for first in range(0, len(parts), 3)]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripplecast.schema import COUNTS, POST_KEY, PREDICTIONS
-from ripplecast.skew import balanced_join
+from ripplecast.skew import salted_join
 
 
 class MisalignedForecastsError(ValueError):
@@ -32,7 +32,7 @@ def matched_panels(labeled: DataFrame, forecasts: DataFrame) -> DataFrame:
     """
     panel = F.sort_array(F.collect_set(F.struct("forecaster", *PREDICTIONS)))
     panels = forecasts.groupBy(*POST_KEY).agg(panel.alias("panel"))
-    return balanced_join(identified(labeled).select(*POST_KEY, *COUNTS), panels, POST_KEY)
+    return salted_join(identified(labeled).select(*POST_KEY, *COUNTS), panels, POST_KEY)
 
 
 def match_forecasts(labeled: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -103,4 +103,4 @@ def align_predictions(posts: DataFrame, predictions: DataFrame) -> DataFrame:
     checked = {
         name: F.expr(f"if(found = 1, {name}, raise_error({complaint}))") for name in PREDICTIONS
     }
-    return balanced_join(posts, counted, POST_KEY, "left").withColumns(checked).drop("found")
+    return salted_join(posts, counted, POST_KEY, "left").withColumns(checked).drop("found")

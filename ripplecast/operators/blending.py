@@ -19,7 +19,7 @@ from ripplecast.operators.alignment import (
 from ripplecast.operators.folds import EmptyFoldError
 from ripplecast.operators.scoring import score, tally
 from ripplecast.schema import COUNTS, POST_KEY, PREDICTIONS
-from ripplecast.skew import balanced_join
+from ripplecast.skew import salted_join
 from ripplecast.sources.results import publish_results
 from ripplecast.sources.versions import VersionedFolder
 from ripplecast.storage import checkpoint, checkpoint_and_measure, local_rows
@@ -166,7 +166,7 @@ def export_best(
     winner = best_forecaster(validation, forecasts, metric)
     own = distinct_forecasts(forecasts.where(F.col("forecaster") == winner)).drop("forecaster")
     added = {"forecaster": F.lit(winner), "has_forecast": F.isnotnull(PREDICTIONS[0])}
-    paired = balanced_join(posts, own, POST_KEY, "left")
+    paired = salted_join(posts, own, POST_KEY, "left")
     predicted = paired.withColumns(added).fillna(0, PREDICTIONS)
     publish_results(predicted, output_dir, single_file)
     return predicted

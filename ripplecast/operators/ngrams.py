@@ -140,25 +140,26 @@ def gram_lift(posts: DataFrame, min_posts: int = 20) -> DataFrame:
     )
 
 
-def explain_buckets(weights: DataFrame, posts: DataFrame, gram_hash: str = "md5") -> DataFrame:
+def explain_buckets(weights: DataFrame, posts: DataFrame, gram_hash: str) -> DataFrame:
     """Each text weight of a stored model with the grams of ``posts`` that fall into its bucket.
 
-    Grams are counted first, so each different one is hashed once.
+    ``gram_hash`` must be the model's own. Grams are counted first, so each is hashed once.
     """
 
     @F.arrow_udf("bigint")
     def bucket_of(codes: pa.Array) -> pa.Array:
         return pa.array(GRAM_HASHES[gram_hash](codes.to_numpy()), pa.int64())
 
+    in_spark = {"md5": F.expr("bigint(conv(left(md5(gram), 4), 16, 10))")}
+    bucket = in_spark.get(gram_hash, bucket_of.asNondeterministic()("code"))
     first_bucket = len(NUMERIC_FEATURES)
     text_weights = weights.where(F.col("feature_index") >= first_bucket)
     top = F.expr("min(struct(-occurrences AS rank, gram))")
     buckets = (
         _code_frequencies(posts)
-        # Unless it is marked so, Spark moves the join, and the hashing with it, before the count.
-        .withColumn("feature_index", bucket_of.asNondeterministic()("code") + first_bucket)
-        .join(text_weights, "feature_index", "left_semi")
         .withColumn("gram", _spelled("code"))
+        .withColumn("feature_index", bucket + first_bucket)
+        .join(text_weights, "feature_index", "left_semi")
         .groupBy("feature_index")
         .agg(
             F.count("*").alias("distinct_grams"),
@@ -183,7 +184,8 @@ def _spelled(code: str) -> Column:
     def spell_grams(codes: pa.Array) -> pa.Array:
         return gram_strings(codes.to_numpy())
 
-    return spell_grams(code)
+    # Unless marked so, Spark would move a later join, and the spelling with it, before the count.
+    return spell_grams.asNondeterministic()(code)
 
 
 def _code_frequencies(posts: DataFrame) -> DataFrame:

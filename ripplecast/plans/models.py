@@ -1,13 +1,18 @@
 """Queries that train, tune and apply the linear models."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ripplecast.models import experiments
 from ripplecast.models.linear import SCORE_COLUMNS, LinearModel
+from ripplecast.models.predictor import promote, train_text_predictor
 from ripplecast.operators.features import feature_table
 from ripplecast.operators.folds import both_folds, fit_fold, split_by_time, stack_folds
 from ripplecast.operators.profiles import author_profiles
+from ripplecast.operators.vectors import CharacterCounts, custom_design_matrix, fit_vectorizer
 from ripplecast.schema import COUNTS, POST_KEY, PREDICTIONS
+from ripplecast.sources.results import publish_results
 from ripplecast.sources.tables import read_table
 from ripplecast.storage import new_work_folder
 
@@ -23,7 +28,7 @@ def apply_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_huber_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trains the text regressors, writes their weight table and scores both folds."""
     posts = read_table(spark, data_dir, "labeled_posts")
-    predictor = experiments.train_text_predictor(split_by_time(posts))
+    predictor = train_text_predictor(split_by_time(posts))
     predictor.model.to_table(spark).write.parquet(new_work_folder(spark, "model-weights"))
     return predictor.predict(both_folds(posts)).select("fold", *POST_KEY, *COUNTS, *SCORE_COLUMNS)
 
@@ -33,10 +38,35 @@ def predict_text_model(spark: SparkSession, data_dir: str) -> DataFrame:
     folds = split_by_time(read_table(spark, data_dir, "labeled_posts"))
     unlabeled = read_table(spark, data_dir, "unlabeled_posts")
     posts = stack_folds(validation=folds.validation, unlabeled=unlabeled)
-    predicted = experiments.train_text_predictor(folds).predict(posts)
+    predicted = train_text_predictor(folds).predict(posts)
     return predicted.select("fold", *POST_KEY, *COUNTS, *PREDICTIONS)
 
 
+def promote_text_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrains the text regressors, and predicts with them unless the stored model is better."""
+    return promote(
+        split_by_time(read_table(spark, data_dir, "labeled_posts")),
+        read_table(spark, data_dir, "unlabeled_posts"),
+        read_table(spark, data_dir, "model_weights"),
+        new_work_folder(spark, "promotion"),
+    )
+
+
+def train_on_custom_vectorizer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights and losses of the regressors on character counts, which also predict the new posts.
+
+    A character's ``feature_index`` is 30 plus its code point.
+    """
+    folds = split_by_time(read_table(spark, data_dir, "labeled_posts"))
+    counter = fit_vectorizer(CharacterCounts(), folds.fit)
+    design = partial(custom_design_matrix, vectorizer=counter)
+    predictor = train_text_predictor(folds, design=design)
+    predicted = predictor.predict(read_table(spark, data_dir, "unlabeled_posts"))
+    publish_results(predicted, new_work_folder(spark, "character-model"))
+    weights = predictor.model.to_table(spark, pruned=False).drop("gram_hash")
+    return counter.index_by_code_point(weights).join(predictor.losses(folds), "target_name")
+
+
 def tune_text_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text regressors under twelve mixes of penalty, step size and seed, the best marked."""
     folds = split_by_time(read_table(spark, data_dir, "labeled_posts"))

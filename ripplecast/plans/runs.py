@@ -2,12 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ripplecast.forecast import ForecastRun, RunOptions, run_forecast, run_forecast_from_files
+from ripplecast.forecast import (
+    ForecastRun,
+    RunOptions,
+    prediction_changes,
+    run_forecast,
+    run_forecast_from_files,
+    validate_with_text_model,
+)
 from ripplecast.operators.blending import search_blend_weights
-from ripplecast.operators.folds import DEFAULT_CUTOFF
+from ripplecast.operators.folds import DEFAULT_CUTOFF, split_by_time
+from ripplecast.operators.history import PostHistory
 from ripplecast.operators.predictors import HISTORY_CANDIDATES, candidate_columns
 from ripplecast.operators.scoring import SCORES
 from ripplecast.schema import COUNTS, POST_KEY, PREDICTIONS
+from ripplecast.sources.ingest import load_labeled_files
 from ripplecast.sources.reports import read_report
 from ripplecast.sources.tables import read_table, table_path
 from ripplecast.storage import new_work_folder
@@ -35,11 +44,30 @@ def forecast_run_with_text_model(spark: SparkSession, data_dir: str) -> DataFram
 
 def tune_text_blend_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much weight the text model deserves beside the history winner, in steps of 5%."""
-    run = _run_on_tables(spark, data_dir, RunOptions(text_model=True))
-    validation = run.posts.where("fold = 'validation'")
+    folds = split_by_time(read_table(spark, data_dir, "labeled_posts"))
+    validation = validate_with_text_model(folds)
     return search_blend_weights(validation, *map(candidate_columns, ["base", "text"]))
 
 
+def refresh_published_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which predictions change when deliveries and recounts join the history and the run repeats.
+
+    The second run replaces the first one's result and report at the same paths.
+    """
+    folder = new_work_folder(spark, "recurring-run")
+    labeled = read_table(spark, data_dir, "labeled_posts")
+    unlabeled = read_table(spark, data_dir, "unlabeled_posts")
+    first = run_forecast(labeled, unlabeled, folder, DEFAULT_CUTOFF)
+
+    history = PostHistory(spark, f"{folder}/history")
+    history.create(labeled)
+    deliveries = table_path(data_dir, "labeled_lines")
+    history.append(load_labeled_files(spark, deliveries, f"{folder}/labeled").posts)
+    history.merge(read_table(spark, data_dir, "post_feed"))
+    second = run_forecast(history.read(), unlabeled, folder, DEFAULT_CUTOFF)
+    return prediction_changes(first, second)
+
+
 def forecast_run_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of a trial run on the first 200,000 labeled and 50,000 unlabeled posts."""
     run = _run_on_lines(spark, data_dir, TRIAL_OPTIONS)
@@ -57,7 +85,7 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
         for score in SCORES
     ]
     report = read_report(spark, run.report_path).selectExpr("*", *flattened)
-    return report.drop("submission_path", "candidate_metrics", "notes")
+    return report.drop("capped_predictions", "submission_path", "candidate_metrics", "notes")
 
 
 def _run_on_tables(spark: SparkSession, data_dir: str, options: RunOptions) -> ForecastRun:

@@ -1,8 +1,11 @@
 """DuckDB statements of the queries in :mod:`ripplecast.plans.runs`."""
 
 from ripplecast.plans.common_sql import (
+    COUNT_COLUMNS,
+    CURRENT_REPORTS,
     PREDICTIONS_OR_ZERO,
     ROUNDED_MEANS,
+    each,
     holdout,
     recent_predictions,
 )
@@ -29,6 +32,21 @@ FORECAST_RUN_FROM_FILES = _final_predictions(
     INGEST_LABELED_FILES, ACCEPTED_UNLABELED_LINES, "file_name, line_no, uid, mid"
 )
 
+_POST = f"uid, mid, post_time, {COUNT_COLUMNS}"
+_REFRESHED_HISTORY = f"""
+WITH {CURRENT_REPORTS},
+delivered AS (
+    SELECT {_POST} FROM labeled_posts UNION ALL SELECT {_POST} FROM ({INGEST_LABELED_FILES}))
+FROM delivered ANTI JOIN reports USING (uid, mid) UNION ALL SELECT {_POST} FROM reports"""
+
+REFRESH_PUBLISHED_FORECAST = f"""
+SELECT now.uid, now.mid, old.model AS previous_model, {each("old.{t}_pred AS previous_{t}")},
+       now.model, {each("now.{t}_pred")},
+       [{each("old.{t}_pred")}] <> [{each("now.{t}_pred")}] AS is_changed
+FROM ({_final_predictions(_REFRESHED_HISTORY, "FROM unlabeled_posts", "uid, mid")}) now
+JOIN (SELECT DISTINCT * FROM ({FORECAST_RUN})) old
+  ON now.uid IS NOT DISTINCT FROM old.uid AND now.mid IS NOT DISTINCT FROM old.mid"""
+
 FORECAST_RUN_CAPPED = f"""
 WITH history AS ({INGEST_LABELED_FILES} ORDER BY folder, file_name, line_no LIMIT 200000),
 new_posts AS ({ACCEPTED_UNLABELED_LINES} ORDER BY file_name, line_no LIMIT 50000),

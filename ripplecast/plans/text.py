@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ripplecast.models.linear import stored_gram_hash
 from ripplecast.operators import ngrams
 from ripplecast.operators.vectors import with_text_vectors
 from ripplecast.schema import POST_KEY
@@ -37,6 +38,6 @@ def ngram_engagement_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_model_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The n-grams behind each text weight of the stored model, and how many collide there."""
-    return ngrams.explain_buckets(
-        read_table(spark, data_dir, "model_weights"), read_table(spark, data_dir, "labeled_posts")
-    )
+    weights = read_table(spark, data_dir, "model_weights")
+    posts = read_table(spark, data_dir, "labeled_posts")
+    return ngrams.explain_buckets(weights, posts, stored_gram_hash(weights))

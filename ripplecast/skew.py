@@ -51,20 +51,6 @@ class LookupTable:
         return salted_join(rows, self.table.hint("merge"), self.keys, how)
 
 
-def balanced_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An equi-join of ``rows``, whose keys may be hot, with a table of a few rows per key.
-
-    A table that Spark reckons small enough to broadcast is left to Spark, as ``rows`` then stay
-    where they are. Any other goes through :func:`salted_join`.
-    """
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(estimate)) <= _byte_setting(table.sparkSession, _ESTIMATED_LIMIT):
-        return rows.join(table, list(keys), how)
-    return salted_join(rows, table, keys, how)
-
-
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -90,19 +76,30 @@ def salted_join(
     return _with_salt(rows, hot, keys).join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def shuffle_rows(
-    rows: DataFrame, source: DataFrame, partitions: int, rows_per_salt: int
+def deal_rows(
+    rows: DataFrame, identities: DataFrame, shards: int, max_copies: int = ROWS_PER_SALT
 ) -> DataFrame:
-    """Deals ``rows``, which add columns to ``source``, to even partitions in pseudo-random order.
+    """Deals ``rows`` to even partitions in an order that follows from their values alone.
 
-    The deal follows from the values of the source's columns and not from how the input is laid out,
-    except that about ``rows_per_salt`` or more copies of a row are split.
+    ``identities`` has a few cheap columns of the same rows. Where over ``max_copies`` rows agree in
+    them, copies are counted and made anew in every shard, since no hash could tell them apart.
     """
-    keys = source.columns
-    hot = _hot_keys(source, keys, rows_per_salt)
-    salted = rows.withColumn("_salt", F.expr("0L")) if hot is None else _with_salt(rows, hot, keys)
-    place = F.xxhash64(*keys, "_salt")
-    return salted.repartition(partitions, place).sortWithinPartitions(place).drop("_salt")
+    identity, columns = F.xxhash64(*identities.columns), rows.columns
+    counts = identities.groupBy(identity.alias("_key")).count().where(F.col("count") > max_copies)
+    hot = [row[0] for row in counts.orderBy(F.desc("count"), "_key").take(MAX_HOT_KEYS)]
+    dealt = rows.where(~identity.isin(hot)).selectExpr("*", "0L AS _turn", "1L AS _copies")
+    if hot:
+        counted = rows.where(identity.isin(hot)).groupBy(*columns).agg(F.count("*").alias("_all"))
+        turns = counted.selectExpr("*", f"explode(sequence(0L, least(_all, {shards}) - 1)) _turn")
+        share = f"(_all - _turn + {shards - 1}) DIV {shards} AS _copies"
+        dealt = dealt.unionByName(turns.selectExpr(*columns, "_turn", share))
+    shard = (F.pmod(F.xxhash64(*columns), F.lit(shards)) + F.col("_turn")).cast("int")
+    return (
+        dealt.repartitionById(shards, shard)
+        .withColumn("_copy", F.expr("explode(sequence(1L, _copies))"))
+        .sortWithinPartitions(F.xxhash64(*columns, "_turn", "_copy"))
+        .select(*columns)
+    )
 
 
 def merge_copies(rows: DataFrame) -> DataFrame:
@@ -129,7 +126,8 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
+    # The JVM's own array, so that a large table's file names are counted without being fetched.
+    files = rows._jdf.inputFiles()
     if len(files) >= cores:
         return rows
     size = sum(Storage(spark, path).size(path) for path in map(unquote, files))

@@ -20,7 +20,7 @@ TABLE_SCHEMAS = {
         "forecaster string, uid string, mid string, issued_at timestamp_ntz, "
         "forward_pred int, comment_pred int, like_pred int"
     ),
-    "model_weights": "target_name string, feature_index bigint, weight double",
+    "model_weights": "target_name string, feature_index bigint, weight double, gram_hash string",
 }
 
 

@@ -10,7 +10,10 @@ from ripplecast.__main__ import main
 from ripplecast.forecast import RunOptions, current_report, run_forecast, run_forecast_from_files
 from ripplecast.operators.folds import EmptyFoldError, store_folds
 from ripplecast.sources.ingest import RejectedRecordsError
+from ripplecast.sources.outputs import replace_outputs
 from ripplecast.sources.versions import VersionedFolder
+from ripplecast.storage import Storage
+from tests.awkward import LARGEST
 from tests.golden import CUTOFF, HISTORY
 from tests.rows import labeled, result_lines, unlabeled
 
@@ -49,6 +52,7 @@ def test_a_winning_quantile_is_recomputed_over_both_folds(run):
         "train_rows": 7,
         "validation_rows": 5,
         "predict_rows": 5,
+        "capped_predictions": 0,
         "validation_start": CUTOFF,
         "selected_model": "quantile",
         "indicator_precision": 117 / 133,
@@ -87,6 +91,14 @@ def test_an_empty_fold_fails_and_publishes_nothing(spark, run, tmp_path, cutoff)
     with pytest.raises(EmptyFoldError):
         store_folds(labeled(spark, *HISTORY), str(tmp_path), cutoff)
     assert VersionedFolder(spark, str(tmp_path)).latest() is None
+    assert not (tmp_path / "result").exists()
+
+
+def test_predictions_beyond_an_int_are_reported_or_fail_a_strict_run(run):
+    history = [("a", "m", time, (LARGEST, 0, 0)) for time in ("2015-06-30", "2015-07-02")]
+    assert run(history).report["capped_predictions"] == 1
+    with pytest.raises(OverflowError, match="1 predictions"):
+        run(history, strict=True)
 
 
 def test_each_stored_fold_can_be_read_alone(spark, tmp_path):
@@ -109,6 +121,29 @@ def test_a_stop_keeps_the_old_outputs_and_a_rerun_replaces_both(spark, run, tmp_
     run(new_posts=NEW_POSTS[:1])
     report = current_report(spark, str(tmp_path))
     assert (report["predict_rows"], result_lines(report["submission_path"])) == (1, RESULT[:1])
+    assert report["submission_path"] == first["submission_path"] == f"{tmp_path}/result"
+
+
+@pytest.mark.parametrize("renames", range(4))
+def test_a_stop_between_renames_never_mixes_old_and_new(spark, tmp_path, monkeypatch, renames):
+    def publish(text):
+        with replace_outputs(spark, str(tmp_path), ["result", "report"]) as draft:
+            Path(draft).mkdir(parents=True)
+            for name in ("result", "report"):
+                Path(draft, name).write_text(text)
+
+    def visible():
+        return {path.name: path.read_text() for path in tmp_path.glob("re*")}
+
+    publish("old")
+    allowed = iter([Storage.rename] * renames)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Storage, "rename", lambda *paths: next(allowed, None)(*paths))
+        publish("stopped")
+    states = [{"result": "old", "report": "old"}, {"result": "old"}, {}, {"result": "stopped"}]
+    assert visible() == states[renames]
+    publish("new")
+    assert visible() == {"result": "new", "report": "new"}
 
 
 @pytest.mark.parametrize("single_file", [False, True])

@@ -9,13 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ripplecast.models.blocks import FAN_IN, TrainingBlocks
-from ripplecast.models.experiments import (
-    ABLATIONS,
-    compare_training_histories,
-    train_text_predictor,
-)
+from ripplecast.models.experiments import ABLATIONS, compare_training_histories
 from ripplecast.models.linear import SCORE_COLUMNS, LinearModel
 from ripplecast.models.newton import NotConvergedError, fit_numeric_models
+from ripplecast.models.predictor import train_text_predictor
 from ripplecast.models.scales import measure_scales
 from ripplecast.operators.features import feature_table
 from ripplecast.operators.folds import EmptyFoldError, both_folds, fit_fold, split_by_time
@@ -205,7 +202,7 @@ def test_profiles_too_large_to_broadcast_give_the_same_model(awkward_posts, conf
 
 @pytest.mark.parametrize("weights", [[1.0, 2.0], [float("inf")]])
 def test_a_weight_table_with_repeats_or_infinities_is_rejected(spark, weights):
-    rows = [("like", 0, weight) for weight in weights]
+    rows = [("like", 0, weight, None) for weight in weights]
     with pytest.raises(ValueError, match="weight table"):
         LinearModel.from_table(local_rows(spark, rows, TABLE_SCHEMAS["model_weights"]))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ripplecast.operators.alignment import match_forecasts
 from ripplecast.schema import COUNTS
-from ripplecast.skew import LookupTable, merge_copies, salted_join, shuffle_rows
+from ripplecast.skew import LookupTable, deal_rows, merge_copies, salted_join
 from tests.rows import bag, forecasts
 
 ROWS = 30_000
@@ -57,10 +57,11 @@ def test_copies_of_one_post_are_matched_by_several_tasks(spark, many_tasks):
     assert _largest_share(matched) < 1 / 3
 
 
-def test_shuffled_copies_fill_even_partitions(rows):
-    shuffled = shuffle_rows(rows, rows, partitions=10, rows_per_salt=100)
-    assert bag(shuffled) == bag(rows)
-    assert _largest_share(shuffled) < 1 / 5
+def test_dealt_copies_fill_even_shards_whatever_the_layout(rows):
+    dealt, again = (deal_rows(own, own, 10, max_copies=100) for own in (rows, rows.repartition(3)))
+    assert bag(dealt) == bag(rows)
+    assert _largest_share(dealt) < 1 / 9
+    assert dealt.collect() == again.collect()
 
 
 def test_merged_copies_leave_one_row_per_task(rows):
