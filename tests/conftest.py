@@ -47,7 +47,7 @@ def configure(spark):
 
 @pytest.fixture(scope="session")
 def tables_root():
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR names no sample tables")
 
 
 @pytest.fixture(scope="session")
