@@ -65,14 +65,15 @@ def similar_subsequences(
     shared = sum(_distinct_counts(keys, len(own), width) for keys in (mine, theirs)) - union
 
     at = mine & ((1 << _POSITION_BITS) - 1)
-    nearest = np.append(theirs, ~np.uint64(0))[theirs.searchsorted(mine - np.minimum(at, width - 1))]
+    earliest = mine - np.minimum(at, width - 1)
+    nearest = np.append(theirs, ~np.uint64(0))[theirs.searchsorted(earliest)]
     is_matched = np.zeros(len(own) + width - 1, bool)
     is_matched[at.view(np.int64)] = nearest < mine + width
     return (100 * shared >= percent * union) & is_matched[: len(own)] & is_matched[width - 1 :]
 
 
 def _distinct_counts(keys: np.ndarray, length: int, width: int) -> np.ndarray:
-    """The distinct tokens among ``width`` positions from each, given sorted (token, position) keys."""
+    """The distinct tokens in the ``width`` positions from each, by sorted (token, place) keys."""
     at = (keys & ((1 << _POSITION_BITS) - 1)).view(np.int64)
     counts_from = np.maximum(at - width + 1, 0)
     again = np.flatnonzero((keys[1:] ^ keys[:-1]) >> _POSITION_BITS == 0)

@@ -111,7 +111,8 @@ def _item_windows(items: DataFrame, settings: LeakSettings) -> DataFrame:
 
     choices = dict.fromkeys(range(settings.shortest_item, settings.window), whole_items)
     windows = _windows(items, {**choices, settings.window: every})
-    return windows.where(f"size(filter(tokens, t -> t.kind = {LITERAL})) >= {settings.min_literals}")
+    literals = F.filter("tokens", lambda token: token["kind"] == LITERAL)
+    return windows.where(F.size(literals) >= settings.min_literals)
 
 
 def _windows(
@@ -164,7 +165,8 @@ def _consistent_alignments(matches: DataFrame) -> DataFrame:
         "*",
         "start - item_start AS offset",
         """explode(transform(tokens, (token, i) -> named_struct(
-            'at', item_start + i, 'kind', token.kind, 'was', item_tokens[i].value, 'now', token.value
+            'at', item_start + i, 'kind', token.kind,
+            'was', item_tokens[i].value, 'now', token.value
         ))) AS pair""",
     )
     aligned = paired.groupBy("key", "item_key", "reading", "item_length", "offset")

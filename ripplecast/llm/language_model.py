@@ -147,7 +147,8 @@ def score_documents(
         shares[lexicon.word_symbols[places] >= 0] = 1
         logs = network.log_probabilities(weights, network.contexts(symbols, bounds), symbols)
         lacking = places < 0
-        rare, times, ends = distinct_by_row(row_numbers(bounds)[lacking], words[lacking], len(texts))
+        rows = row_numbers(bounds)[lacking]
+        rare, times, ends = distinct_by_row(rows, words[lacking], len(texts))
         return to_structs(
             n_tokens=np.diff(bounds),
             n_known=row_sums(counts > 0, bounds, np.int64),

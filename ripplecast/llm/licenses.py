@@ -56,7 +56,7 @@ def scan_licenses(
     ``winners`` that compress a block best are compared with it, ignoring case and punctuation.
 
     ``findings`` lists each notice that agrees with a template in ``min_agreement`` of their words:
-    its place in code points, the bytes saved, the differing words, and a verdict. That is ``exact``,
+    its place in code points, the bytes saved, the differing words, and a verdict: ``exact``,
     ``variant``, or ``altered`` if a number or a decisive word such as "not" differs. ``licenses``
     are the sorted names of the findings that are not altered.
 

@@ -46,11 +46,11 @@ def invert(
     reduce: Callable[[Postings], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Groups all postings of ``docs`` into buckets by key and returns what ``reduce`` makes of each.
+    """Groups the postings of ``docs`` into buckets by key, and applies ``reduce`` to each bucket.
 
     ``extract`` gives a batch's postings: a well-mixed 64-bit ``key`` and the ``fields``, which
     order the postings of a key and begin with the document. ``reduce`` gets those fields, the last
-    ``KEY_BITS`` of ``key``, and ``role``. A bucket always sees the first posting of each of its keys.
+    ``KEY_BITS`` of ``key``, and ``role``. A bucket always sees each of its keys' first posting.
     """
     tasks = task_count(docs.sparkSession)
     total, hot_keys, hot_counts = _probe(docs, extract)
@@ -87,7 +87,7 @@ def invert(
 
 
 def repeated(postings: Postings, *order: str) -> Postings:
-    """The postings whose key has others, sorted by key and ``order``, and once for each of these."""
+    """The postings whose key has others, sorted and made distinct by key and ``order``."""
     by_key = np.argsort(postings["key"])
     lengths = np.diff(run_bounds(postings["key"][by_key]))
     kept = by_key[np.repeat(lengths > 1, lengths) | (postings["role"][by_key] != WHOLE)]
@@ -104,7 +104,7 @@ def take(postings: Postings, which: np.ndarray) -> Postings:
 def _probe(
     docs: DataFrame, extract: Callable[[pa.RecordBatch], Postings]
 ) -> tuple[int, np.ndarray, np.ndarray]:
-    """Estimates the postings in all and of each hot key. That decides where they go, not whether."""
+    """Estimates the postings in all and per hot key, which decides where they go, not whether."""
 
     def some_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(TaskContext.get().partitionId())

@@ -138,7 +138,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 def counterfactual_pairs(
     texts: pa.Array, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 ) -> Iterator[tuple[str, str]]:
-    """Each sentence that names a group, beside each copy that swaps the name with one of its peers."""
+    """Each sentence that names a group, beside each copy that swaps the name with a peer."""
     peers = {term: group for group in identity_terms for term in group}
     if not peers:
         return

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ripplecast.llm.arrays import GOLDEN, bounds_of, mix, ranges, row_numbers, row_sums, run_bounds
 
-# Which UTF-8 bytes belong to words: all but ASCII white space, or only digits, letters and non-ASCII.
+# The UTF-8 bytes of words: all but ASCII white space, or only digits, letters and non-ASCII.
 NON_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 ALPHANUMERIC = bytes(bytes([byte]).isalnum() or byte > 127 for byte in range(256))
 

@@ -9,7 +9,7 @@ from ripplecast.llm.frames import CORPUS_SCHEMAS
 from ripplecast.storage import local_rows
 
 # Names that the operators use for working columns or results.
-CLASHING = ["key", "value", "row", "doc", "label", "lot", "count", "size", "record", "word", "start"]
+CLASHING = "key value row doc label lot count size record word start".split()
 _ASCII_LOWER = {capital: capital + 32 for capital in range(ord("A"), ord("Z") + 1)}
 
 

@@ -1,4 +1,4 @@
-"""The toxicity and quality classifiers, on held-out texts. All sentences and ratings are made up."""
+"""The toxicity and quality classifiers on held-out texts. All sentences and labels are made up."""
 
 import random
 
@@ -49,7 +49,8 @@ def fair_model(biased):
 
 
 def scores(spark, model, *sentences):
-    return [row.score for row in score_toxicity(texts(spark, enumerate(sentences)), model).collect()]
+    scored = score_toxicity(texts(spark, enumerate(sentences)), model)
+    return [row.score for row in scored.collect()]
 
 
 def test_pairing_removes_the_false_positive_and_keeps_the_insult(spark, biased, fair_model):
@@ -100,7 +101,7 @@ def quality_model(spark):
 
 def test_held_out_grades_are_recovered_in_order(spark, quality_model):
     truths = [1, 2, 4, 5] * 15
-    held_out = texts(spark, [(at, rated_text(grade, f"new{at}")) for at, grade in enumerate(truths)])
+    held_out = texts(spark, [(at, rated_text(own, f"new{at}")) for at, own in enumerate(truths)])
     graded = grade_documents(held_out, quality_model, min_grade=4).collect()
     assert quality_model.grades.tolist() == [1, 2, 4, 5]
     assert (np.diff(quality_model.thresholds) > 0).all()

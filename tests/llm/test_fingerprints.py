@@ -18,7 +18,8 @@ def lines(numbers):
 
 
 def fingerprints(spark, *values):
-    return [row.fingerprint for row in fingerprint_documents(texts(spark, enumerate(values))).collect()]
+    docs = fingerprint_documents(texts(spark, enumerate(values)))
+    return [row.fingerprint for row in docs.collect()]
 
 
 def test_order_and_blank_lines_do_not_matter_but_repeats_and_wording_do(spark):

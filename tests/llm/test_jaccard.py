@@ -78,7 +78,8 @@ ODD_ROWS = [
 
 
 def classes(spark, rows, settings=JaccardSettings()):
-    return Counter(map(tuple, jaccard_classes(with_clashes(texts(spark, rows)), settings).collect()))
+    docs = with_clashes(texts(spark, rows))
+    return Counter(map(tuple, jaccard_classes(docs, settings).collect()))
 
 
 def test_classes_and_links_equal_brute_force(spark):

@@ -32,7 +32,8 @@ def test_wording_differences_decide_between_variant_and_altered(spark):
     )
     (found,) = variant.findings
     assert (variant.licenses, found.verdict) == (["MIT"], "variant")
-    assert (found.missing_words, found.added_words) == (["associated", "documentation"], ["related"])
+    assert found.missing_words == ["associated", "documentation"]
+    assert found.added_words == ["related"]
     assert (altered.licenses, altered.findings[0].verdict) == ([], "altered")
     assert mention.findings == []
 

@@ -47,7 +47,7 @@ def test_all_margins_are_met_exactly_in_expectation_and_closely_in_the_draw(docs
         assert shares(rows, dimension, "selected") == pytest.approx(wanted, abs=0.02)
 
     def drawn(table, seed):
-        return {row.doc_id for row in draw_documents(table, mixture, seed).where("selected").collect()}
+        return set(draw_documents(table, mixture, seed).where("selected").collect())
 
     assert drawn(docs.repartition(7), 0) == drawn(docs, 0) != drawn(docs, 1)
 

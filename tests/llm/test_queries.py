@@ -18,7 +18,7 @@ def run_sql(sql, folder):
 
 
 def column_pairs(folder, table, key, value):
-    return dict(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=[key, value]).to_pydict().values()))
+    return {row[key]: row[value] for row in pq.read_table(f"{folder}/{table}.parquet").to_pylist()}
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +58,8 @@ def test_every_verbatim_repeat_is_cut_and_every_cut_is_like_its_source(spark, sa
         assert words_of(row.text) == [word for at, word in enumerate(words) if at not in cut]
         for start, _, source_id in row.passages:
             own, source = shingles_of(words[start : start + 50]), words_of(texts[source_id])
-            others = (shingles_of(source[max(end - 50, 0) : end]) for end in range(len(source) + 50))
+            ends = range(len(source) + 50)
+            others = (shingles_of(source[max(end - 50, 0) : end]) for end in ends)
             assert source_id < row.doc_id
             assert any(4 * len(own & other) >= 3 * len(own | other) for other in others)
 
@@ -83,7 +84,7 @@ def test_licenses_are_those_that_a_plain_search_finds(spark, sample_dir, texts):
         "LicenseRef-All-Rights-Reserved": "All rights reserved",
         "MIT": "MIT License",
     }
-    found = {row.doc_id: row.licenses for row in queries.license_notices(spark, sample_dir).collect()}
+    found = dict(queries.license_notices(spark, sample_dir).select("doc_id", "licenses").collect())
     assert any(found.values()) and found == {
         doc_id: [name for name, phrase in phrases.items() if phrase in text]
         for doc_id, text in texts.items()

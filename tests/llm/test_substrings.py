@@ -49,7 +49,8 @@ def test_every_long_subsequence_lies_in_one_window_that_holds_its_min_hash(rows,
 
 
 def test_a_text_of_one_repeated_token_has_few_windows():
-    windows = compact_windows(np.ones(200_000, np.uint64), np.array([0, 200_000]), np.uint64([1]), 46)
+    tokens = np.ones(200_000, np.uint64)
+    windows = compact_windows(tokens, np.array([0, len(tokens)]), np.uint64([1]), 46)
     assert windows.shape[1] < 10_000
 
 
@@ -120,8 +121,8 @@ def test_mosaics_of_common_fragments_lose_every_verbatim_repeat_and_nothing_unli
     for doc_id, text in rows:
         words = words_of(text)
         own = [frozenset(shingles_of(words[at : at + 20], 3)) for at in range(len(words) - 19)]
-        alike = [at for at, a in enumerate(own) if any(4 * len(a & b) >= 3 * len(a | b) for b in earlier)]
-        allowed[doc_id] = {at + step for at in alike for step in range(20)}
+        alike = [any(4 * len(a & b) >= 3 * len(a | b) for b in earlier) for a in own]
+        allowed[doc_id] = {at + step for at in np.flatnonzero(alike) for step in range(20)}
         earlier.update(own)
     assert sum(map(len, required.values())) > 1000
     for row in cut:

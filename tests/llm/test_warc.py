@@ -64,7 +64,8 @@ def test_the_digest_of_nothing_is_the_well_known_one():
 
 def test_chunks_compression_and_character_sets_are_undone(spark):
     packed = gzip.compress(PAGE.encode("latin-1"))
-    chunked = b"".join(b"%x\r\n%b\r\n" % (len(part), part) for part in (packed[:9], packed[9:], b""))
+    chunks = packed[:9], packed[9:], b""
+    chunked = b"".join(b"%x\r\n%b\r\n" % (len(chunk), chunk) for chunk in chunks)
     headers = "Transfer-Encoding: chunked", "Content-Encoding: gzip"
     source = response("a", chunked, *headers, "Content-Type: text/html; charset=ISO-8859-1")
     assert parse_record(bytes(derive(spark, source).collect()[1].record)).body.decode() == TEXT
@@ -101,7 +102,8 @@ def test_files_round_trip_even_if_a_payload_looks_like_a_record(spark, tmp_path)
     (tmp_path / "in/plain.warc").write_bytes(records[0] + b"stray line\r\n" + records[1])
     (tmp_path / "in/members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     archived = read_archives(spark, str(tmp_path / "in"))
-    assert sorted(row.record for row in archived.collect()) == sorted([*records * 2, b"stray line\r\n"])
+    expected = [*records * 2, b"stray line\r\n"]
+    assert sorted(row.record for row in archived.collect()) == sorted(expected)
 
     derivatives = build_derivatives(archived)
     write_derivatives(derivatives, str(tmp_path / "out"))
