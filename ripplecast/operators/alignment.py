@@ -4,12 +4,14 @@ Forecasters and submissions are *sources* of predictions. There are a handful of
 posts there are, so one post's predictions from all sources fit in a row.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripplecast.schema import COUNTS, POST_KEY, PREDICTIONS
 from ripplecast.skew import salted_join
 
+MAX_SOURCES = 10_000
+
 
 class MisalignedForecastsError(ValueError):
     """A post has no prediction, or more than one."""
@@ -53,9 +55,17 @@ def source_pairs(panels: DataFrame, source: str) -> DataFrame:
     )
 
 
+def source_names(predictions: DataFrame, source: str) -> Column:
+    """The sorted values of ``source``. Every task gets them, so over ``MAX_SOURCES`` fail."""
+    names = F.sort_array(F.collect_list(source))
+    complaint = F.raise_error(f"There are more than {MAX_SOURCES} values of {source}")
+    some = predictions.select(source).distinct().limit(MAX_SOURCES + 1)
+    return some.agg(F.when(F.count("*") <= MAX_SOURCES, names).otherwise(complaint)).scalar()
+
+
 def for_each_source(rows: DataFrame, predictions: DataFrame, source: str) -> DataFrame:
     """``rows`` once for every ``source`` that occurs in ``predictions``."""
-    names = predictions.agg(F.collect_set(source)).scalar()
+    names = source_names(predictions, source)
     return rows.withColumn(source, names).withColumn(source, F.explode(source))
 
 

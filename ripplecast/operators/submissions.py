@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripplecast.functions.counts import clip_round
-from ripplecast.operators.alignment import for_each_source, identified, source_pairs
+from ripplecast.operators.alignment import for_each_source, identified, source_names, source_pairs
 from ripplecast.operators.folds import union_posts
 from ripplecast.schema import POST_KEY, PREDICTIONS, TARGETS
 from ripplecast.skew import LookupTable
@@ -76,12 +76,7 @@ def final_predictions(lines: DataFrame) -> DataFrame:
 
 def submission_differences(lines: DataFrame) -> DataFrame:
     """For each two submissions, which posts they share and how far their numbers differ."""
-    everyone = (
-        parse_result_lines(lines)
-        .where("is_well_formed")
-        .agg(F.sort_array(F.collect_set("submission")))
-        .scalar()
-    )
+    everyone = source_names(parse_result_lines(lines).where("is_well_formed"), "submission")
     entry = F.struct("submission", F.struct(*PREDICTIONS))
     panels = (
         final_predictions(lines)
