@@ -6,17 +6,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from ripplecast.sources.tables import TABLE_SCHEMAS, table_path
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Runs DuckDB SQL with the tables in ``data_dir`` as views."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+                connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
