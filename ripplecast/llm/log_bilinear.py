@@ -125,7 +125,8 @@ class Network:
         noise_classes: np.ndarray,
     ) -> np.ndarray:
         """The gradient of the contrastive loss. Each row's first candidate is the true symbol."""
-        weights, total = self._views(table), np.zeros_like(table)
+        # With the dtype object of an unpickled array, indexed addition is twenty times slower.
+        weights, total = self._views(table), np.zeros(table.shape, table.dtype.type)
         gradient = self._views(total)
         embedded = _embed(weights, contexts)
         predicted = embedded @ weights.mixing
