@@ -4,10 +4,10 @@ Each paragraph (a line that is not empty) is hashed to a wide vector, and a fing
 of its paragraphs' vectors modulo 2^16, in Base64. Order therefore does not matter, repeats do, and
 paragraphs or whole documents can be added and taken away without the rest of the text.
 
-The vector's first lanes are uniform and make unequal multisets differ. The others are +1 or -1,
-so that their sums are also a sketch of the multiset (Alon, Matias and Szegedy, 1996), from which
-:func:`likeness` estimates how much two documents share. It is a checksum, not a signature: it is
-not sized to resist forged collisions.
+The vector's first lanes are uniform and make unequal multisets differ. The others are a count
+sketch of the paragraph's word shingles (Charikar, Chen and Farach-Colton, 2002), so that
+:func:`likeness` can estimate how much wording two documents share, even if every paragraph was
+edited. It is a checksum, not a signature: it is not sized to resist forged collisions.
 """
 
 import base64
@@ -19,15 +19,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripplecast.llm.arrays import bounds_of, from_lists, row_sums
+from ripplecast.llm.arrays import bounds_of, from_lists, row_numbers, row_sums
 from ripplecast.llm.frames import look_up, unused_name
+from ripplecast.llm.jaccard import shingle_sets
 from ripplecast.llm.words import text_function
 
 CHECK_LANES = 32
-SIGN_LANES = 256
-LANES = CHECK_LANES + SIGN_LANES
+SKETCH_LANES = 256
+LANES = CHECK_LANES + SKETCH_LANES
+SHINGLE_WORDS = 5
 
-_DIGEST_BYTES = 2 * CHECK_LANES + SIGN_LANES // 8
 _PARAGRAPHS_AT_ONCE = 1 << 14
 _SALTS = 64
 
@@ -38,9 +39,11 @@ def fingerprint(text: Column | str) -> Column:
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
-    """The cosine of two documents' paragraph counts, from their fingerprints alone: 0 to 1.
+    """The cosine of two documents' shingle counts, from their fingerprints alone: 0 to 1.
 
-    The standard error is at most 1/16. Equal fingerprints give exactly 1; null counts as empty.
+    A shingle counts once per paragraph, and a shorter paragraph is one shingle. The standard error
+    is about 1/16, as long as no shingle is in 2^15 paragraphs, where its lane wraps around. Equal
+    fingerprints give exactly 1; null counts as empty.
     """
 
     def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
@@ -116,10 +119,12 @@ def _sum_paragraphs(texts: pa.Array) -> np.ndarray:
 
 
 def _paragraph_vectors(paragraphs: list[bytes]) -> np.ndarray:
-    digests = b"".join([hashlib.shake_128(line).digest(_DIGEST_BYTES) for line in paragraphs])
-    table = np.frombuffer(digests, np.uint8).reshape(-1, _DIGEST_BYTES)
-    bits = np.unpackbits(table[:, 2 * CHECK_LANES :], axis=1).astype(np.uint16)
-    return np.hstack([table[:, : 2 * CHECK_LANES].view("<u2"), 2 * bits - 1])
+    digests = b"".join([hashlib.shake_128(line).digest(2 * CHECK_LANES) for line in paragraphs])
+    shingles, bounds = shingle_sets(pa.array(paragraphs).view(pa.string()), SHINGLE_WORDS)
+    cells = row_numbers(bounds) * SKETCH_LANES + (shingles % SKETCH_LANES).view(np.int64)
+    sketches = np.zeros((len(paragraphs), SKETCH_LANES), np.uint16)
+    np.add.at(sketches.reshape(-1), cells, 2 * (shingles >> 63).astype(np.uint16) - 1)
+    return np.hstack([np.frombuffer(digests, "<u2").reshape(-1, CHECK_LANES), sketches])
 
 
 def _sum_by_key(table: pa.Table, keys: list[str]) -> pa.Table:

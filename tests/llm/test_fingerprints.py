@@ -10,7 +10,7 @@ from ripplecast.llm.fingerprints import (
     sum_fingerprints,
 )
 from ripplecast.storage import local_rows
-from tests.llm.corpus import assert_clashes_kept, texts, with_clashes
+from tests.llm.corpus import assert_clashes_kept, prose, texts, with_clashes
 
 
 def lines(numbers):
@@ -42,6 +42,15 @@ def test_likeness_estimates_the_shared_part(spark):
     assert (found[0], found[4], found[5]) == (1, 1, 0)
 
 
+def test_likeness_sees_into_an_edited_paragraph(spark):
+    start, end, other = (prose(200, seed) for seed in range(3))
+    edits = [f"{start} changed {end}", f"{start} {other}", other, " \t"]
+    table = local_rows(spark, [(f"{start} {end}", edit) for edit in edits], "a string, b string")
+    found = [row[0] for row in table.select(likeness(fingerprint("a"), fingerprint("b"))).collect()]
+    assert 0.95 < found[0] < 1
+    assert found[1:] == pytest.approx([0.5, 0, 0], abs=0.15)
+
+
 def test_edits_give_the_fingerprint_of_the_edited_text(spark):
     rows = [(1, "a\nb\nc"), (2, "a"), (3, None), (4, "x"), (4, "x"), (None, "y")]
     stored = fingerprint_documents(with_clashes(texts(spark, rows), "fingerprint")).drop("text")
