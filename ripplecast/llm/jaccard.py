@@ -8,10 +8,12 @@
 4. Where shards meet, each record searches the other shard's inverted lists with DivideSkip.
 
 A meeting reports link counts and a spanning forest, never pairs. Counting the links inside a group
-of different but similar texts takes time quadratic in its size, spread over bounded tasks.
+of different but similar texts takes time quadratic in its size, spread over bounded tasks. Dropping
+duplicates needs only the components, so it stops searching inside a group once that is connected.
 Shingles and sets are compared by hashes of at least 48 and 64 bits.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,13 +46,15 @@ _TOP_FREQUENCY = (1 << (63 - KEY_BITS)) - 1
 class JaccardSettings:
     """Two documents link if their sets of ``shingle_words`` words overlap by ``min_percent``.
 
-    The size of a shard decides how the work is cut up, never the result.
+    The other settings decide how the work is cut up, never the result. Connecting groups ahead of
+    the search takes extra steps, which pay once similar texts fill over ``crowd_shards`` shards.
     """
 
     shingle_words: int = 5
     min_percent: int = 75
     shard_records: int = 128
     shard_shingles: int = 1 << 19
+    crowd_shards: int = 64
 
     def __post_init__(self) -> None:
         if not 0 < self.min_percent <= 100:
@@ -66,7 +70,7 @@ def jaccard_classes(docs: DataFrame, settings: JaccardSettings = JaccardSettings
     counts the other rows that link directly, repeats of the row included. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    classes = _classify(docs, settings)
+    classes = _classify(docs, settings, _all_links)
     component = F.col("leader.doc_id").alias("component_id")
     return classes.select("member.doc_id", "n_shingles", component, "n_links")
 
@@ -79,7 +83,7 @@ def drop_near_duplicates(
     The smallest ``doc_id`` stays, null counting as largest and a hash of the text breaking ties;
     if that row is repeated, it stays once. Rows without words link with nothing and all stay.
     """
-    linked = _classify(docs, settings).where("n_links > 0")
+    linked = _classify(docs, settings, _spanning_links).where("n_links > 0")
     fates = linked.groupBy("member.key").agg(
         F.expr("any(member = leader) AS value"), F.count("*").alias("repeats")
     )
@@ -108,8 +112,15 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _classify(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Each row as a ``member``, beside the first member of its component, its ``leader``."""
+def _classify(
+    docs: DataFrame,
+    settings: JaccardSettings,
+    find_links: Callable[[DataFrame, JaccardSettings], DataFrame],
+) -> DataFrame:
+    """Each row as a ``member``, beside the first member of its component, its ``leader``.
+
+    ``n_links`` counts a row's exact copies and the links that ``find_links`` reports for it.
+    """
 
     def identify(texts: pa.Array) -> pa.Array:
         shingles, bounds = shingle_sets(texts, settings.shingle_words)
@@ -127,7 +138,8 @@ def _classify(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
         F.min("member").alias("leader"),
     )
     records = settle(records)
-    found = settle(_search(_shard(_shared_shingles(docs, records, settings), settings), settings))
+    housed = _shared_shingles(docs, records, settings).withColumn("home", _min_hash())
+    found = settle(find_links(_shard(housed, settings), settings))
     roots = connected_components(found.select("record", "root")).toDF("record", "root")
     links = found.groupBy("record").agg(F.sum("links").alias("links"))
     rooted = records.join(roots, "record", "left").join(links, "record", "left")
@@ -175,30 +187,96 @@ def _shared_shingles(docs: DataFrame, records: DataFrame, settings: JaccardSetti
     return settle(sized.withColumn("prefix", prefix).where("prefix > 0"))
 
 
+def _min_hash() -> Column:
+    """The min-hash of a record's more common tokens, which its near copies mostly share."""
+    return F.expr("array_min(transform(slice(tokens, prefix, size(tokens)), t -> xxhash64(t)))")
+
+
 def _shard(records: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Adds ``shard``: records with the same min-hash share one, or several if they are many."""
-    common = "slice(tokens, prefix, size(tokens))"
-    housed = records.withColumn("home", F.expr(f"array_min(transform({common}, t -> xxhash64(t)))"))
+    """Sets ``shard``: one per ``home`` or, where that is crowded, one per numbered ``part``."""
     load = F.greatest(
         F.count("*") / settings.shard_records, F.sum(F.size("tokens")) / settings.shard_shingles
     )
-    crowded = housed.groupBy("home").agg(F.ceil(load).alias("parts")).where("parts > 1")
-    counted = LookupTable(crowded, ["home"]).attach(housed)
-    shard = F.xxhash64("home", F.pmod("record", "parts"))
-    return settle(counted.withColumn("shard", shard).drop("home", "parts"))
+    crowded = records.groupBy("home").agg(F.ceil(load).alias("parts")).where("parts > 1")
+    counted = LookupTable(crowded, ["home"]).attach(records)
+    parted = counted.withColumn("part", F.pmod("record", "parts")).drop("parts")
+    return settle(parted.withColumn("shard", F.xxhash64("home", "part")))
 
 
-def _search(records: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """For each linked record of each meeting of shards, its ``links`` and its ``root`` there."""
-    rarest = records.selectExpr("shard", "explode(slice(tokens, 1, prefix)) AS token").distinct()
+def _all_links(records: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """:func:`_search` wherever a link could be, so that each is counted once."""
+    return _search(records, _meetings(records), settings)
+
+
+def _spanning_links(records: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Enough links to give the components of :func:`_all_links`.
+
+    Each clan moves into shards of its own, which meet everyone but each other.
+    """
+    if records.where(F.col("part") >= settings.crowd_shards).count() == 0:
+        return _all_links(records, settings)
+    crowd = records.where("part IS NOT NULL")
+    members = _clans(crowd, settings)
+    moved = crowd.join(members, "record", "left").withColumn("home", F.coalesce("clan", "home"))
+    records = records.where("part IS NULL").unionByName(
+        _shard(moved, settings), allowMissingColumns=True
+    )
+    meetings = _meetings(records.where("clan IS NULL")).union(_meetings_with_clans(records))
+    known = members.selectExpr("record", "clan AS root", "1L AS links")
+    return _search(records, meetings, settings).union(known)
+
+
+def _clans(crowd: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """The ``clan`` of each ``record`` that a few meetings connect with a shard's worth of others.
+
+    The parts of a home meet along a binary tree and the homes through their first parts, so the
+    number of meetings grows linearly with a group of near copies.
+    """
+    parent = F.xxhash64("home", F.expr("part div 2"))
+    branches = _distinct_pairs(crowd.where("part > 0").withColumn("partner", parent))
+    found = _search(crowd, branches.union(_meetings(crowd.where("part = 0"))), settings)
+    roots = connected_components(found.select("record", "root")).toDF("record", "clan")
+    large = roots.groupBy("clan").count().where(F.col("count") >= settings.shard_records)
+    clans = LookupTable(large.select("clan"), ["clan"])
+    founders = clans.table.selectExpr("clan AS record", "clan")
+    return settle(clans.attach(roots, "left_semi").unionByName(founders))
+
+
+def _meetings(records: DataFrame) -> DataFrame:
+    """The pairs of shards that share one of their records' rarest tokens, and each with itself."""
+    rarest = _rarest_tokens(records, "shard")
     sharing = rarest.toDF("low", "token").join(rarest.toDF("high", "token"), "token")
-    meetings = sharing.where("low <= high").select("low", "high").distinct()
+    return sharing.where("low <= high").select("low", "high").distinct()
+
+
+def _meetings_with_clans(records: DataFrame) -> DataFrame:
+    """Those :func:`_meetings` that pair a clan's shard with one outside that clan."""
+    rarest = _rarest_tokens(records, "shard", "clan")
+    hosts = rarest.where("clan IS NOT NULL").toDF("partner", "host", "token")
+    # Clans are matched before their shards are, so the pairs within one are never formed.
+    visits = rarest.join(hosts.select("host", "token").distinct(), "token")
+    outside = visits.where("clan IS NULL OR clan < host")
+    return _distinct_pairs(outside.join(hosts, ["host", "token"]))
+
+
+def _rarest_tokens(records: DataFrame, *keys: str) -> DataFrame:
+    return records.selectExpr(*keys, "explode(slice(tokens, 1, prefix)) AS token").distinct()
+
+
+def _distinct_pairs(pairs: DataFrame) -> DataFrame:
+    ends = "shard", "partner"
+    return pairs.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).distinct()
+
+
+def _search(records: DataFrame, meetings: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """For each linked record of each meeting of shards, its ``links`` and its ``root`` there."""
     guests = meetings.selectExpr("*", "explode(array_distinct(array(low, high))) AS shard")
 
     def meet(rows: pa.Table) -> pa.Table:
         return _link_records(rows, settings.min_percent)
 
-    gathered = records.drop("prefix").join(guests, "shard").groupBy("low", "high")
+    indexed = records.select("shard", "record", "size", "copies", "tokens")
+    gathered = indexed.join(guests, "shard").groupBy("low", "high")
     return gathered.applyInArrow(meet, "record bigint, root bigint, links bigint")
 
 
