@@ -48,7 +48,7 @@ class LanguageModelSettings:
 
     The ``own_symbols`` most frequent words are symbols of their own. Each of the ``epochs`` goes
     over all training texts in ``merges`` steps; within a step, shards of about ``shard_tokens``
-    descend side by side and their weights are averaged. The counts of the ``shipped_words`` most
+    descend side by side and their weights are averaged. The counts of up to ``shipped_words`` most
     frequent words go to every task and the others are joined, which does not change any score.
     """
 
@@ -189,13 +189,12 @@ def _build_lexicon(counted: DataFrame, settings: LanguageModelSettings) -> Lexic
     def collect(rows: DataFrame) -> list[np.ndarray]:
         return [column.to_numpy() for column in rows.toArrow().columns]
 
-    def top(rows: DataFrame, by: str, limit: int) -> list[np.ndarray]:
-        return collect(rows.orderBy(F.desc(by), "word").limit(limit).select("word", "count"))
-
     words = counted.where(F.col("word") != END_WORD)
     trained = words.where("count > 0")
-    own, own_counts = top(trained, "count", settings.own_symbols)
-    common, common_counts = top(words, "seen", settings.shipped_words)
+    top = trained.orderBy(F.desc("count"), "word").limit(settings.own_symbols)
+    own, own_counts = collect(top.select("word", "count"))
+    shipped = words.where(F.col("seen") > _count_beyond(words, settings.shipped_words))
+    common, common_counts = collect(shipped.select("word", "count"))
     ends = counted.where(F.col("word") == END_WORD).agg(F.sum("count")).first()[0] or 0
     by_spelling = trained.groupBy(F.pmod("word", F.lit(SPELLINGS)))
     spellings, tokens, distinct = collect(by_spelling.agg(F.sum("count"), F.count("*")))
@@ -219,6 +218,17 @@ def _build_lexicon(counted: DataFrame, settings: LanguageModelSettings) -> Lexic
     )
 
 
+def _count_beyond(words: DataFrame, rank: int) -> int:
+    """How often the word after the ``rank`` most frequent is ``seen``, or 0 if there is none.
+
+    It is read off a histogram of the counts. Sorting the words instead would send ``rank`` of them
+    from every partition to one task.
+    """
+    histogram = words.groupBy("seen").count().orderBy(F.desc("seen")).limit(rank + 1).toArrow()
+    beyond = histogram["seen"].to_numpy()[histogram["count"].to_numpy().cumsum() > rank]
+    return int(beyond.max(initial=0))
+
+
 def _train(
     docs: DataFrame,
     tokens: int,

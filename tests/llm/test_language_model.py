@@ -132,3 +132,17 @@ def test_a_model_of_nothing_still_scores(spark):
     (row,) = score_documents(texts(spark, [(1, "new words")]), model).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0)
     assert row.score == pytest.approx(-3 * math.log10(1025))
+
+
+def test_words_that_tie_at_the_shipping_limit_are_all_joined(spark):
+    docs = texts(spark, [(1, "a a a a b b b c c d d e")])
+    models = [
+        fit_language_model(docs, settings=LanguageModelSettings(own_symbols=1, merges=1, **limit))
+        for limit in ({"shipped_words": 3}, {})
+    ]
+    assert [sorted(model.lexicon.word_counts[1:-1]) for model in models] == [
+        [3, 4],
+        [1, 2, 2, 3, 4],
+    ]
+    few, whole = (score_documents(docs, model).first() for model in models)
+    assert tuple(few) == pytest.approx(tuple(whole))
