@@ -72,6 +72,12 @@ def similar_subsequences(
     return (100 * shared >= percent * union) & is_matched[: len(own)] & is_matched[width - 1 :]
 
 
+def distinct_tokens(tokens: np.ndarray, width: int) -> np.ndarray:
+    """How many of the ``width`` tokens from each position are distinct."""
+    keys = tokens.view(np.uint64) << _POSITION_BITS | np.arange(len(tokens), dtype=np.uint64)
+    return _distinct_counts(np.sort(keys), len(tokens), width)
+
+
 def _distinct_counts(keys: np.ndarray, length: int, width: int) -> np.ndarray:
     """The distinct tokens in the ``width`` positions from each, by sorted (token, place) keys."""
     at = (keys & ((1 << _POSITION_BITS) - 1)).view(np.int64)

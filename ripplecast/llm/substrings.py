@@ -6,9 +6,9 @@
 2. An interval join finds the places where a document's subsequences collide under enough functions.
 3. Only the words at those places are fetched from both documents, and their exact Jaccard
    similarity is computed for every subsequence of the minimum length.
-4. A passage can be a mosaic of fragments that were first seen apart, and so match none of their
-   first places. What collides under every function and still fails step 3 is therefore also
-   grouped by its exact words.
+4. The first holders of a passage's min-hashes may only quote fragments of it, and so hide its real
+   source. That source then collides with them too, and has passed step 2 itself. What step 3 leaves
+   uncut is therefore searched for, exactly, among all the places of step 2.
 
 Verbatim repeats always collide under every function. A lone subsequence at the default threshold
 passes step 2 with a chance of 97%, and longer or closer ones more surely.
@@ -34,18 +34,25 @@ from ripplecast.llm.arrays import (
     to_structs,
     window_hashes,
 )
-from ripplecast.llm.compact_windows import compact_windows, overlap_enough, similar_subsequences
+from ripplecast.llm.compact_windows import (
+    compact_windows,
+    distinct_tokens,
+    overlap_enough,
+    similar_subsequences,
+)
 from ripplecast.llm.frames import look_up, settle, unused_name, with_fields
 from ripplecast.llm.postings import COPY, Postings, invert, repeated, take
+from ripplecast.llm.stretches import earliest_sources
 from ripplecast.llm.words import slice_ranges, split_words, text_function, text_slices
-from ripplecast.skew import LookupTable, salted_join
+from ripplecast.skew import LookupTable
 
 _PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "source_id": pa.int64()})
 _PASSAGES = "array<struct<start bigint, end bigint, source_id bigint>>"
 # The subsequences of ``doc`` that start at words ``first`` to ``last`` resemble those that start
-# ``shift`` words later in ``source``. One function's windows cover a text once, so only the
-# first function's alignments are ``in_charge`` of passing subsequences on to the last step.
-_ALIGNMENT = "doc bigint, source bigint, shift int, first int, last int, in_charge boolean"
+# ``shift`` words later in ``source``.
+_ALIGNMENT = "doc bigint, source bigint, shift int, first int, last int"
+# What is known of a span of words: it collides enough, is a repeat, or is one word for word.
+_SUSPECT, _REPEAT, _VERBATIM = range(3)
 
 # A long match is verified in pieces of about this many words.
 _PIECE_WORDS = 1024
@@ -93,9 +100,10 @@ def cut_repeated_passages(
     """
     texts = docs.select(_rank().alias("doc"), _row_key().alias("key"), "text")
     pieces = settle(_join_intervals(_collisions(texts.drop("key"), settings), settings))
-    checked = settle(_verify(_with_excerpts(pieces, texts, settings), settings))
+    across = pieces.where("doc != source")
+    checked = settle(_verify(_with_excerpts(across, texts, settings), settings))
     near = checked.select("key", F.explode("passages").alias("passage"))
-    found = near.union(_verbatim_mosaics(checked, settings))
+    found = near.union(_hidden_repeats(pieces, checked, texts, settings))
     by_row = found.groupBy("key").agg(F.sort_array(F.collect_set("passage")).alias("value"))
 
     cuts = unused_name()
@@ -126,7 +134,7 @@ def _collisions(texts: DataFrame, settings: PassageSettings) -> DataFrame:
         min_hashes = mix(shingles[bounds[text] + center] + multipliers[function])
         # Longer passages are unions of the shortest, so only the starts of those are kept.
         return {
-            "key": min_hashes << 1 | (function == 0),
+            "key": min_hashes,
             "doc": batch["doc"].to_numpy()[text],
             "center": center.astype(np.int32),
             "to_first": np.minimum(center - left, settings.width - 1).astype(reach),
@@ -146,7 +154,6 @@ def _collisions(texts: DataFrame, settings: PassageSettings) -> DataFrame:
                 "shift": source["center"] - own["center"],
                 "first": own["center"] - own["to_first"].astype(np.int32),
                 "last": own["center"] - own["to_last"].astype(np.int32),
-                "in_charge": own["key"] & 1 == 1,
             }
         )
 
@@ -158,20 +165,15 @@ def _join_intervals(collisions: DataFrame, settings: PassageSettings) -> DataFra
 
     def join(rows: pa.RecordBatch) -> pa.RecordBatch:
         columns = [column.to_numpy(zero_copy_only=False) for column in rows.columns]
-        doc, source, _, first, last, in_charge = columns
+        doc, _, _, first, last = columns
         # A function's windows do not overlap, so the depth at a start counts functions.
         apart = row_numbers(run_bounds(doc)) << 32
-        is_enough, is_all = (
-            overlap_enough(apart + first, apart + last, depth)
-            for depth in (settings.min_collisions, settings.hash_functions)
-        )
-        in_charge &= is_all
-        is_wanted = is_enough & (doc != source) | in_charge
-        doc, source, shift, first, last, in_charge = (column[is_wanted] for column in columns)
+        is_enough = overlap_enough(apart + first, apart + last, settings.min_collisions)
+        doc, source, shift, first, last = (column[is_enough] for column in columns)
         stretch = np.cumsum(np.diff(first, prepend=0) > 2 * settings.width)
         heads = run_bounds(doc, source, shift, stretch, first // _PIECE_WORDS)[:-1]
         merged = [doc[heads], source[heads], shift[heads], first[heads]]
-        merged += [np.maximum.reduceat(column, heads) for column in (last, in_charge)]
+        merged.append(np.maximum.reduceat(last, heads))
         return pa.record_batch(merged, rows.column_names)
 
     ordered = collisions.repartition("doc").sortWithinPartitions("doc", "source", "shift", "first")
@@ -240,7 +242,7 @@ def _read_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _verify(pieces: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Each piece's confirmed ``passages``, and the exact hash of each subsequence left ``open``."""
+    """Each piece's confirmed ``passages``, and the parts of them that are ``verbatim``."""
 
     def check(rows: pa.RecordBatch) -> pa.RecordBatch:
         doc, source, shift, first, last = (
@@ -257,24 +259,24 @@ def _verify(pieces: DataFrame, settings: PassageSettings) -> DataFrame:
         (own, bounds), (other, _) = shingles_of("doc", first), shingles_of("source", first + shift)
         similar = similar_subsequences(own, other, settings.width, settings.min_percent)
         piece, start = row_numbers(bounds_of(counts)), ranges(first, counts)
-        is_repeat = similar[ranges(bounds[:-1], counts)] & (doc != source)[piece]
-        runs = run_bounds(piece, is_repeat)
-        heads, tails = runs[:-1][is_repeat[runs[:-1]]], runs[1:][is_repeat[runs[:-1]]] - 1
-        passages = to_structs(
-            start=start[heads],
-            end=start[tails] + settings.min_words,
-            source_id=source[piece[heads]],
-        )
-        wording = window_hashes(own, bounds, settings.width)[0].view(np.int64)
-        is_open = ~is_repeat & rows["in_charge"].to_numpy(zero_copy_only=False)[piece]
-        left_open = to_structs(start=start[is_open], wording=wording[is_open])
-        numbers = np.arange(len(rows) + 1)
+        at, changes = ranges(bounds[:-1], counts), bounds_of(own != other)
+
+        def passages(is_in: np.ndarray) -> pa.ListArray:
+            runs = run_bounds(piece, is_in)
+            heads, tails = runs[:-1][is_in[runs[:-1]]], runs[1:][is_in[runs[:-1]]] - 1
+            found = to_structs(
+                start=start[heads],
+                end=start[tails] + settings.min_words,
+                source_id=source[piece[heads]],
+            )
+            return to_lists(found, piece[heads].searchsorted(np.arange(len(rows) + 1)))
+
         return pa.record_batch(
             {
                 "key": rows["doc_key"],
                 "doc": doc,
-                "passages": to_lists(passages, piece[heads].searchsorted(numbers)),
-                "open": to_lists(left_open, piece[is_open].searchsorted(numbers)),
+                "passages": passages(similar[at]),
+                "verbatim": passages(changes[at + settings.width] == changes[at]),
             }
         )
 
@@ -283,19 +285,78 @@ def _verify(pieces: DataFrame, settings: PassageSettings) -> DataFrame:
             for part in slice_ranges(8 * batch["doc_words"].value_lengths().to_numpy()):
                 yield check(batch[part])
 
-    unconfirmed = "array<struct<start bigint, wording bigint>>"
-    schema = f"key bigint, doc bigint, passages {_PASSAGES}, open {unconfirmed}"
+    schema = f"key bigint, doc bigint, passages {_PASSAGES}, verbatim {_PASSAGES}"
     return pieces.mapInArrow(check_all, schema)
 
 
-def _verbatim_mosaics(checked: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The open subsequences that an earlier document left open too, word for word."""
-    left_open = checked.select("key", "doc", F.inline("open"))
-    holders = F.min("doc").alias("source_id"), F.max("doc").alias("latest")
-    shared = left_open.groupBy("wording").agg(*holders).where("source_id < latest")
-    later = salted_join(left_open, shared, ["wording"]).where("doc > source_id")
+def _hidden_repeats(
+    pieces: DataFrame, checked: DataFrame, texts: DataFrame, settings: PassageSettings
+) -> DataFrame:
+    """The repeats whose source is not the first holder of any min-hash that the two share."""
+
+    def marks(spans: DataFrame, kind: int) -> DataFrame:
+        mark = F.struct(F.lit(kind).alias("kind"), "key", "start", "end")
+        return spans.select("doc", mark.alias("mark"))
+
+    span = {"key": F.lit(0), "start": F.col("first"), "end": F.col("last") + settings.min_words}
+    known = marks(pieces.withColumns(span), _SUSPECT)
+    for kind, column in (_REPEAT, "passages"), (_VERBATIM, "verbatim"):
+        known = known.union(marks(checked.select("doc", "key", F.inline(column)), kind))
+    by_doc = LookupTable(known.groupBy("doc").agg(F.collect_set("mark").alias("marks")), ["doc"])
+    stretches = by_doc.attach(texts, "inner").mapInArrow(
+        lambda batches: _read_stretches(batches, settings),
+        "key bigint, doc bigint, first bigint, shingles array<bigint>, open array<int>, fewest int",
+    )
+    stretches = settle(stretches.withColumn("id", F.xxhash64("key", "first")).distinct())
+    found = earliest_sources(stretches, settings.width, settings.min_percent)
     end = (F.col("start") + settings.min_words).alias("end")
-    return later.select("key", F.struct("start", end, "source_id").alias("passage"))
+    return found.select("key", F.struct("start", end, "source_id").alias("passage"))
+
+
+def _read_stretches(
+    batches: Iterator[pa.RecordBatch], settings: PassageSettings
+) -> Iterator[pa.RecordBatch]:
+    """The runs of suspect subsequences, less verbatim repeats, whose originals stand in."""
+    for batch in text_slices(batches):
+        words = split_words(batch["text"])
+        is_suspect = _marked(batch, words.bounds, _SUSPECT, settings.min_words)
+        is_copy = _marked(batch, words.bounds, _VERBATIM, settings.min_words)
+        at = np.flatnonzero(is_suspect & ~is_copy)
+        if not len(at):
+            continue
+        uncut = bounds_of(~_marked(batch, words.bounds, _REPEAT, 1))
+        is_open = uncut[at + settings.min_words] > uncut[at]
+        text = words.bounds.searchsorted(at, "right") - 1
+        start = at - words.bounds[text]
+        runs = run_bounds(text, at - np.arange(len(at)), start // _PIECE_WORDS)
+        heads, counts = runs[:-1], np.diff(runs)
+        lengths = counts + settings.min_words - 1
+        hashes = words.hashes()[ranges(at[heads], lengths)]
+        shingles, bounds = window_hashes(hashes, bounds_of(lengths), settings.shingle_words)
+        sizes = distinct_tokens(shingles, settings.width)[ranges(bounds[:-1], counts)]
+        columns = {
+            "key": batch["key"].take(text[heads]),
+            "doc": batch["doc"].take(text[heads]),
+            "first": start[heads],
+            "shingles": to_lists(shingles.view(np.int64), bounds),
+            "open": to_lists(ranges(0, counts)[is_open].astype(np.int32), bounds_of(is_open)[runs]),
+            "fewest": np.minimum.reduceat(sizes, heads).astype(np.int32),
+        }
+        yield pa.record_batch(columns)
+
+
+def _marked(batch: pa.RecordBatch, bounds: np.ndarray, kind: int, length: int) -> np.ndarray:
+    """Whether the ``length`` words from each word of the texts lie in a mark of this kind."""
+    text = batch["marks"].value_parent_indices().to_numpy()
+    kinds, key, start, end = (field.to_numpy() for field in batch["marks"].flatten().flatten())
+    # Collisions are known by document only, so they hold for each of its rows.
+    applies = (kinds == kind) & ((kind == _SUSPECT) | (key == batch["key"].to_numpy()[text]))
+    limit = np.maximum(np.diff(bounds) - length + 1, 0)[text]
+    opened, closed = (
+        np.bincount((bounds[text] + edge.clip(0, limit))[applies], minlength=bounds[-1] + 1)
+        for edge in (start, end - length + 1)
+    )
+    return (opened - closed).cumsum()[:-1] > 0
 
 
 def _cut(texts: pa.Array, found: pa.Array) -> pa.Array:

@@ -7,7 +7,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ripplecast.llm import postings
+from ripplecast.llm import postings, stretches
 from ripplecast.llm.arrays import bounds_of, mix
 from ripplecast.llm.compact_windows import compact_windows, overlap_enough, similar_subsequences
 from ripplecast.llm.substrings import PassageSettings, cut_repeated_passages
@@ -129,5 +129,45 @@ def test_mosaics_of_common_fragments_lose_every_verbatim_repeat_and_nothing_unli
         assert required[row.doc_id] <= removed_positions(row) <= allowed[row.doc_id]
 
 
+def near_repeats(rows):
+    """By brute force, the positions that must go, and those that are alike whatever their ends."""
+    required, allowed, earlier = {}, {}, set()
+    for doc_id, text in sorted(rows):
+        words = words_of(text)
+        own = [frozenset(shingles_of(words[at : at + 50])) for at in range(len(words) - 49)]
+        required[doc_id], allowed[doc_id] = set(), set()
+        for at, a in enumerate(own):
+            ends = {tuple(words[at : at + 5]), tuple(words[at + 45 : at + 50])}
+            for b in earlier:
+                if not a.isdisjoint(b) and 4 * len(a & b) >= 3 * len(a | b):
+                    allowed[doc_id].update(range(at, at + 50))
+                    required[doc_id].update(range(at, at + 50) if ends <= b else ())
+        earlier.update(own)
+    return required, allowed
+
+
+def test_near_repeats_behind_earlier_excerpts_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(stretches, "_SOURCES_PER_ROW", 2)
+    rows = []
+    for trial in range(18):
+        # Made up for the test: a passage, excerpts of it, an unlike version and an edited copy.
+        words = made_up_words(60, f"quoted {trial}")
+        excerpts = [words[:30], words[15:45], words[30:]]
+        unlike = [f"other{at}" if at in (20, 27, 34) else word for at, word in enumerate(words)]
+        edit = [["changed"], [], ["extra", words[30]]][trial % 3]
+        for part in [*excerpts, unlike, words, [*words[:30], *edit, *words[31:]]]:
+            margin = 30 if part in excerpts else 3
+            before, after = (prose(margin, f"{side} {len(rows)}") for side in ("before", "after"))
+            rows.append((len(rows), " ".join([before, *part, after])))
+    cut = cut_repeated_passages(texts(spark, rows).repartition(3)).collect()
+
+    required, allowed = near_repeats(rows)
+    assert sum(map(bool, required.values())) >= 12
+    for row in cut:
+        assert required[row.doc_id] <= removed_positions(row) <= allowed[row.doc_id]
+        sources = [row.doc_id - 1] if row.doc_id % 6 == 5 else []
+        assert [passage.source_id for passage in row.passages] == sources
+
+
 def test_an_empty_table_stays_empty(spark):
     assert cut_repeated_passages(texts(spark, [])).collect() == []
