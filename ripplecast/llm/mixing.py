@@ -3,11 +3,12 @@
 Targets are given per dimension, such as source, language and topic, not per combination. One pass
 counts the tokens of each combination. Raking (Deming and Stephan, 1940) then finds one factor per
 level, such that keeping a document with the product of its factors meets all targets at once in
-expectation. A second pass draws the documents. No text is shuffled.
+expectation. A second pass joins the factors to the documents and draws them. No text is shuffled
+unless a dimension has too many levels to broadcast.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,17 +16,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripplecast.llm.arrays import to_structs
-from ripplecast.llm.frames import settle, with_fields
+from ripplecast.llm.arrays import KeyIndex, to_structs
+from ripplecast.llm.frames import look_up, settle, unused_name, with_fields
 from ripplecast.llm.words import split_words, text_function
+from ripplecast.skew import LookupTable
+from ripplecast.storage import local_rows
 
-# The table that is raked has one cell per combination of named levels, whatever the corpus holds.
-MAX_CELLS = 1 << 22
+# Up to this many filled combinations of levels are raked in memory, and more of them by Spark.
+LOCAL_CELLS = 1 << 19
 
 Shares = Mapping[str | None, float]
 
 _TOPICAL_WORD_BYTES = 6
 _MAX_SWEEPS = 500
+# Targets whose gap has not moved for this many sweeps contradict each other.
+_PATIENCE = 20
 _TOLERANCE = 1e-9
 _FACTOR_RANGE = 1e-30, 1e30
 
@@ -34,34 +39,41 @@ _FACTOR_RANGE = 1e-30, 1e30
 class Tempered:
     """Targets in proportion to each level's own tokens to the power ``exponent``.
 
-    1 keeps the corpus as it is and 0 makes all levels equal. The ``levels`` largest get a target
-    each, ties going to the first name; all others, and null, share one.
+    1 keeps the corpus as it is and 0 makes all levels equal. Every level, null too, gets a target.
+    To pool the small ones with null instead, set how many ``levels`` stay apart: the largest, ties
+    going to the first name.
     """
 
     exponent: float = 0.7
-    levels: int = 100
+    levels: int | None = None
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """A factor for each level of each dimension; the level None stands for all that are not named.
+    """For each dimension, a table with the ``key``, ``target`` and ``factor`` of each ``level``.
 
-    ``error`` is the largest gap between a level's expected and its target share. It is about zero
-    unless the targets contradict each other or the corpus cannot supply them.
+    The null level also stands for all that are not listed. ``error`` is the largest gap between a
+    level's expected and its target share. It is about zero unless the targets contradict each other
+    or the corpus cannot supply them.
     """
 
-    factors: Mapping[str, Shares]
-    targets: Mapping[str, Shares]
+    levels: Mapping[str, DataFrame]
     expected_tokens: float
     error: float
 
-    def probability(self) -> Column:
-        """A row's chance of being kept."""
-        product = F.lit(1.0)
-        for dimension, factors in self.factors.items():
-            by_level = F.lit(list(factors.values()))
-            product = product * by_level[_level_number(F.col(dimension), list(factors))]
-        return F.least(product, F.lit(1.0))
+    @property
+    def factors(self) -> dict[str, Shares]:
+        """The factor of every level, collected."""
+        return self._collect("factor")
+
+    @property
+    def targets(self) -> dict[str, Shares]:
+        """The target share of every level, collected."""
+        return self._collect("target")
+
+    def _collect(self, column: str) -> dict[str, Shares]:
+        tables = self.levels.items()
+        return {name: dict(table.select("level", column).collect()) for name, table in tables}
 
 
 def describe_texts(docs: DataFrame, topics: int = 8) -> DataFrame:
@@ -96,24 +108,22 @@ def calibrate(
     keys = [F.col(name).cast("string").alias(column) for name, column in zip(targets, columns)]
     tokens = F.sum(F.greatest("n_tokens", F.lit(0))).alias("tokens")
     counted = settle(docs.groupBy(*keys).agg(tokens))
-    shares = [
-        _tempered(counted, column, target) if isinstance(target, Tempered) else {None: 0, **target}
-        for column, target in zip(columns, targets.values())
-    ]
-    table = _cell_table(counted, columns, shares)
-    wanted = [
-        _normalized(np.array(list(own.values()), float) * (_margin(table, axis) > 0))
-        for axis, own in enumerate(shares)
-    ]
-    factors = rake(table, wanted, token_share * table.sum())
-    kept = _kept_tokens(table, factors)
-    gaps = [np.abs(_normalized(_margin(kept, axis)) - own).max() for axis, own in enumerate(wanted)]
-
-    def by_level(values: Sequence[np.ndarray]) -> dict[str, Shares]:
-        named = [dict(zip(levels, own.tolist())) for levels, own in zip(shares, values)]
-        return dict(zip(targets, named))
-
-    return Mixture(by_level(factors), by_level(wanted), float(kept.sum()), float(max(gaps)))
+    pooled = [_pooled(counted, *pair) for pair in zip(columns, targets.values())]
+    named = counted.select(*map(Column.alias, pooled, columns), "tokens")
+    hashed = [F.xxhash64(column).alias(column) for column in columns]
+    cells = settle(named.groupBy(*hashed).agg(F.sum("tokens").cast("double").alias("tokens")))
+    cell_count, total = cells.agg(F.count("*"), _total("tokens")).first()
+
+    levels = [_levels(named, *pair) for pair in zip(columns, targets.values())]
+    budget = min([token_share * total, *map(_largest_budget, levels)])
+    fit = _rake_in_memory if cell_count <= LOCAL_CELLS else _rake_in_spark
+    levels = fit(cells, levels, budget)
+
+    kept = settle(_with_kept_tokens(cells, [_factor_table(own) for own in levels]))
+    expected = kept.agg(_total("kept")).first()[0]
+    gap = F.zeroifnull(F.max(F.abs(F.col("kept") / (expected or 1) - F.col("target"))))
+    error = max(_margins(kept, *pair).agg(gap).first()[0] for pair in zip(columns, levels))
+    return Mixture(dict(zip(targets, levels)), expected, error)
 
 
 def draw_documents(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -124,7 +134,13 @@ def draw_documents(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFram
     drawn like the others of their levels.
     """
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) / float(1 << 53)
-    weighted = docs.withColumn("probability", mixture.probability())
+    names, product = [unused_name() for _ in mixture.levels], F.lit(1.0)
+    for name, (dimension, levels) in zip(names, mixture.levels.items()):
+        key = F.xxhash64(F.col(dimension).cast("string"))
+        docs = look_up(docs, key, levels.withColumnRenamed("factor", "value"), name)
+        unlisted = levels.where("level IS NULL").agg(_total("factor")).first()[0]
+        product = product * F.coalesce(name, F.lit(unlisted))
+    weighted = docs.withColumn("probability", F.least(product, F.lit(1.0))).drop(*names)
     return weighted.withColumn("selected", draw < F.col("probability"))
 
 
@@ -143,52 +159,134 @@ def rake(table: np.ndarray, shares: Sequence[np.ndarray], budget: float) -> list
     """Factors per axis whose products, cut off at 1, scale ``table`` to margins of these shares."""
     for axis, own in enumerate(shares):
         budget = np.min(_margin(table, axis)[own > 0] / own[own > 0], initial=budget)
+    places = table.nonzero()
+    return _rake_cells(places, table[places], shares, budget)
+
+
+def _pooled(counted: DataFrame, column: str, target: Shares | Tempered) -> Column:
+    """The levels of ``column``, with null for those that ``target`` treats as one."""
+    if not isinstance(target, Tempered):
+        apart = [str(level) for level in target if level is not None]
+    elif target.levels is None:
+        return F.col(column)
+    else:
+        by_level = counted.groupBy(column).agg(F.sum("tokens").alias("tokens")).dropna()
+        apart = [row[0] for row in by_level.orderBy(F.desc("tokens"), column).take(target.levels)]
+    return F.when(F.col(column).isin(apart), F.col(column))
+
+
+def _levels(named: DataFrame, column: str, target: Shares | Tempered) -> DataFrame:
+    """Each ``level`` of a dimension, with its ``key``, its ``tokens`` and its ``target`` share."""
+    levels = named.select(F.col(column).alias("level"), "tokens", F.lit(0.0).alias("weight"))
+    if isinstance(target, Tempered):
+        weight = F.sum("tokens") ** target.exponent
+    else:
+        given = {None: 0, **target}.items()
+        rows = [(None if level is None else str(level), 0, float(share)) for level, share in given]
+        schema = "level string, tokens bigint, weight double"
+        levels, weight = levels.union(local_rows(named.sparkSession, rows, schema)), F.sum("weight")
+    weight = F.when(F.sum("tokens") > 0, weight).otherwise(0.0).alias("weight")
+    levels = settle(levels.groupBy("level").agg(F.sum("tokens").alias("tokens"), weight))
+    share = F.col("weight") / (levels.agg(_total("weight")).first()[0] or 1)
+    return levels.select(F.xxhash64("level").alias("key"), "level", "tokens", share.alias("target"))
+
+
+def _largest_budget(levels: DataFrame) -> float:
+    """The most tokens of which every level can supply its share."""
+    return levels.agg(F.min(F.try_divide("tokens", "target"))).first()[0] or 0.0
+
+
+def _rake_in_memory(cells: DataFrame, levels: list[DataFrame], budget: float) -> list[DataFrame]:
+    """Adds each level's ``factor``. Only numbers are collected, not the names of levels."""
+
+    def arrays(table: DataFrame) -> list[np.ndarray]:
+        return [column.to_numpy() for column in table.toArrow().columns]
+
+    *cell_keys, tokens = arrays(cells)
+    keys, shares = zip(*(arrays(own.select("key", "target")) for own in levels))
+    places = [KeyIndex(own).find(found) for own, found in zip(keys, cell_keys)]
+    factors = _rake_cells(places, tokens, shares, budget)
+    tables = (pa.table({"key": own, "factor": factor}) for own, factor in zip(keys, factors))
+    frames = map(cells.sparkSession.createDataFrame, tables)
+    return [settle(own.join(frame, "key")) for own, frame in zip(levels, frames)]
+
+
+def _rake_cells(
+    places: Sequence[np.ndarray], tokens: np.ndarray, shares: Sequence[np.ndarray], budget: float
+) -> list[np.ndarray]:
     factors = [(own > 0).astype(float) for own in shares]
+
+    def adjust(axis: int) -> float:
+        chance = np.minimum(math.prod(own[at] for own, at in zip(factors, places)), 1)
+        kept, free = (
+            np.bincount(places[axis], tokens * part, len(shares[axis]))
+            for part in (chance, chance * (chance < 1))
+        )
+        gap = budget * shares[axis] - kept
+        # Only the cells that are not yet taken whole can make up for a shortfall.
+        moving = np.where(gap > 0, free, kept)
+        live = moving > 0
+        scaled = factors[axis][live] * (1 + gap[live] / moving[live])
+        factors[axis][live] = np.clip(scaled, *_FACTOR_RANGE)
+        return np.abs(gap).sum()
+
+    _sweep(adjust, range(len(shares)), budget)
+    return factors
+
+
+def _rake_in_spark(cells: DataFrame, levels: list[DataFrame], budget: float) -> list[DataFrame]:
+    """The steps of :func:`_rake_cells` as joins and aggregations, for any number of cells."""
+    levels = [own.withColumn("factor", (F.col("target") > 0).cast("double")) for own in levels]
+    factors = [_factor_table(own) for own in levels]
+    gap = budget * F.col("target") - F.col("kept")
+    moving = F.when(gap > 0, F.col("free")).otherwise(F.col("kept"))
+    lowest, highest = map(F.lit, _FACTOR_RANGE)
+    scaled = F.least(F.greatest(F.col("factor") * (1 + gap / moving), lowest), highest)
+    factor = F.when(moving > 0, scaled).otherwise(F.col("factor"))
+
+    def adjust(axis: int) -> float:
+        margins = _margins(_with_kept_tokens(cells, factors), cells.columns[axis], levels[axis])
+        adjusted = settle(margins.withColumn("factor", factor))
+        levels[axis], factors[axis] = adjusted.drop("kept", "free"), _factor_table(adjusted)
+        return adjusted.agg(_total(F.abs(gap))).first()[0]
+
+    _sweep(adjust, range(len(levels)), budget)
+    return levels
+
+
+def _sweep(adjust: Callable[[int], float], axes: Sequence[int], budget: float) -> None:
+    """Adjusts the axes in turn until the gaps that they report are closed or stay as they are."""
+    gaps = [math.inf] * _PATIENCE
     for _ in range(_MAX_SWEEPS):
-        largest_gap = 0.0
-        for axis, own in enumerate(shares):
-            margin = _margin(_kept_tokens(table, factors), axis)
-            largest_gap = max(largest_gap, np.abs(margin - budget * own).max())
-            live = margin > 0
-            scaled = factors[axis][live] * budget * own[live] / margin[live]
-            factors[axis][live] = np.clip(scaled, *_FACTOR_RANGE)
-        if largest_gap <= _TOLERANCE * budget:
+        gaps.append(sum(map(adjust, axes)))
+        if gaps[-1] <= _TOLERANCE * budget:
+            return
+        if abs(gaps[-1] - gaps[-1 - _PATIENCE]) <= _TOLERANCE * budget:
             break
-    return factors
 
 
-def _tempered(counted: DataFrame, column: str, rule: Tempered) -> Shares:
-    by_level = counted.groupBy(column).agg(F.sum("tokens").alias("tokens"))
-    largest = dict(by_level.dropna().orderBy(F.desc("tokens"), column).take(rule.levels))
-    rest = (counted.agg(F.sum("tokens")).first()[0] or 0) - sum(largest.values())
-    return {level: tokens**rule.exponent for level, tokens in {None: rest, **largest}.items()}
+def _factor_table(levels: DataFrame) -> LookupTable:
+    return LookupTable(levels.select("key", "factor"), ["key"])
 
 
-def _cell_table(counted: DataFrame, columns: list[str], shares: list[Shares]) -> np.ndarray:
-    shape = [len(own) for own in shares]
-    if math.prod(shape) > MAX_CELLS:
-        raise ValueError(f"The targets name more than {MAX_CELLS} combinations of levels")
-    cell = [_level_number(F.col(column), list(own)) for column, own in zip(columns, shares)]
-    filled = counted.groupBy(*map(Column.alias, cell, columns)).sum("tokens").toArrow()
-    *places, tokens = (column.to_numpy() for column in filled.columns)
-    table = np.zeros(shape)
-    table[tuple(places)] = tokens
-    return table
+def _with_kept_tokens(cells: DataFrame, factors: Sequence[LookupTable]) -> DataFrame:
+    rows = cells.withColumn("chance", F.lit(1.0))
+    for column, table in zip(cells.columns, factors):
+        rows = table.attach(rows.withColumn("key", F.col(column)), "inner")
+        rows = rows.withColumn("chance", F.col("chance") * F.col("factor")).drop("key", "factor")
+    return rows.withColumn("kept", F.col("tokens") * F.least("chance", F.lit(1.0)))
 
 
-def _level_number(value: Column, levels: list[str | None]) -> Column:
-    """The place of ``value`` among ``levels``, the first of which is None."""
-    named = F.lit([str(level) for level in levels[1:]]).cast("array<string>")
-    return F.coalesce(F.array_position(named, value.cast("string")), F.lit(0)).cast("int")
+def _margins(kept: DataFrame, column: str, levels: DataFrame) -> DataFrame:
+    """Adds each level's ``kept`` tokens, and the ``free`` ones among them, which could grow."""
+    free = _total(F.when(F.col("chance") < 1, F.col("kept"))).alias("free")
+    sums = kept.groupBy(F.col(column).alias("key")).agg(_total("kept").alias("kept"), free)
+    return levels.join(sums, "key", "left").fillna(0.0, ["kept", "free"])
 
 
-def _kept_tokens(table: np.ndarray, factors: Sequence[np.ndarray]) -> np.ndarray:
-    return table * np.minimum(math.prod(np.ix_(*factors)), 1)
+def _total(values: Column | str) -> Column:
+    return F.coalesce(F.sum(values), F.lit(0.0))
 
 
 def _margin(table: np.ndarray, axis: int) -> np.ndarray:
     return table.sum(axis=tuple(other for other in range(table.ndim) if other != axis))
-
-
-def _normalized(values: np.ndarray) -> np.ndarray:
-    return values / (values.sum() or 1)

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from ripplecast.llm import mixing
 from ripplecast.llm.mixing import Tempered, calibrate, draw_documents, mix_corpus, rake
 from ripplecast.storage import local_rows
 from tests.llm.corpus import assert_clashes_kept, documents, prose, with_clashes
@@ -76,6 +77,24 @@ def test_tempering_pools_the_small_levels(docs):
     assert mixture.targets["source"] == pytest.approx(dict.fromkeys([None, "web", "books"], 1 / 3))
 
 
+def test_each_of_a_thousand_equal_sources_is_drawn_at_one_half(spark):
+    columns = "id AS doc_id", "'a few words' AS text", "'en' AS lang", "'site' || id AS source"
+    rows = mix_corpus(spark.range(1000).selectExpr(*columns)).collect()
+    assert [row.probability for row in rows] == pytest.approx([0.5] * 1000)
+
+
+def test_cells_beyond_memory_are_raked_to_the_same_targets(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "LOCAL_CELLS", 0)
+    sizes = np.arange(1, 151), np.array([1, 3])
+    columns = "id AS doc_id", "'' AS text", "nullif(id DIV 2, 0) AS source", "id % 2 AS lang"
+    table = spark.range(300).selectExpr(*columns, "(id DIV 2 + 1) * (id % 2 * 2 + 1) AS n_tokens")
+    mixture = calibrate(table, dict.fromkeys(["source", "lang"], Tempered()), token_share=0.1)
+    rows = draw_documents(table, mixture).orderBy("doc_id").collect()
+    weights = np.outer(*sizes).ravel() ** 0.7
+    wanted = 0.1 * np.outer(*sizes).sum() * weights / weights.sum()
+    assert [row.n_tokens * row.probability for row in rows] == pytest.approx(wanted.tolist())
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [(1, None), (2, ""), (None, "no id"), (3, prose(100_000, 0)), (4, "two words")]
     twice = documents(spark, rows).union(documents(spark, rows))
