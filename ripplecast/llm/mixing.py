@@ -40,6 +40,8 @@ class Tempered:
     """Targets in proportion to each level's own tokens to the power ``exponent``.
 
     1 keeps the corpus as it is and 0 makes all levels equal. Every level, null too, gets a target.
+    One that cannot fill it is taken whole, and the others share the shortfall.
+
     To pool the small ones with null instead, set how many ``levels`` stay apart: the largest, ties
     going to the first name.
     """
@@ -101,8 +103,9 @@ def calibrate(
 
     Levels are compared as strings, and shares need not add up to 1. The level None takes null and
     all unnamed levels; without it they are left out. The share of a level that has no tokens goes
-    to the others. The mixture holds ``token_share`` of the corpus, or as much as the scarcest level
-    allows, since no document is repeated. Null and negative ``n_tokens`` count as 0.
+    to the others. The mixture holds ``token_share`` of the corpus. No document is repeated, so
+    shares given by hand limit it to what their scarcest level allows; :class:`Tempered` ones never
+    do. Null and negative ``n_tokens`` count as 0.
     """
     columns = [f"dimension_{at}" for at in range(len(targets))]
     keys = [F.col(name).cast("string").alias(column) for name, column in zip(targets, columns)]
@@ -115,7 +118,10 @@ def calibrate(
     cell_count, total = cells.agg(F.count("*"), _total("tokens")).first()
 
     levels = [_levels(named, *pair) for pair in zip(columns, targets.values())]
-    budget = min([token_share * total, *map(_largest_budget, levels)])
+    is_derived = [isinstance(target, Tempered) for target in targets.values()]
+    given = [own for own, derived in zip(levels, is_derived) if not derived]
+    budget = min([min(token_share, 1) * total, *map(_largest_budget, given)])
+    levels = [_clipped(own, budget) if derived else own for own, derived in zip(levels, is_derived)]
     fit = _rake_in_memory if cell_count <= LOCAL_CELLS else _rake_in_spark
     levels = fit(cells, levels, budget)
 
@@ -196,6 +202,20 @@ def _largest_budget(levels: DataFrame) -> float:
     return levels.agg(F.min(F.try_divide("tokens", "target"))).first()[0] or 0.0
 
 
+def _clipped(levels: DataFrame, budget: float) -> DataFrame:
+    """Lowers each ``target`` to what its level can supply, and scales up the others to make 1."""
+    if not budget:
+        return levels
+    supply, scale, whole = F.col("tokens") / budget, 1.0, 0
+    while True:
+        is_whole = supply <= scale * F.col("target")
+        sums = _total(F.when(is_whole, supply)), _total(F.when(~is_whole, F.col("target")))
+        count, supplied, others = levels.agg(F.count_if(is_whole), *sums).first()
+        if count <= whole or not others:
+            return levels.withColumn("target", F.least(supply, scale * F.col("target")))
+        scale, whole = (1 - supplied) / others, count
+
+
 def _rake_in_memory(cells: DataFrame, levels: list[DataFrame], budget: float) -> list[DataFrame]:
     """Adds each level's ``factor``. Only numbers are collected, not the names of levels."""
 
@@ -263,6 +283,9 @@ def _sweep(adjust: Callable[[int], float], axes: Sequence[int], budget: float) -
             return
         if abs(gaps[-1] - gaps[-1 - _PATIENCE]) <= _TOLERANCE * budget:
             break
+    # The targets cannot all be met. Meeting those of one axis still fills the budget.
+    if len(axes) > 1:
+        _sweep(adjust, axes[-1:], budget)
 
 
 def _factor_table(levels: DataFrame) -> LookupTable:

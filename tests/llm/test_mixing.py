@@ -95,6 +95,25 @@ def test_cells_beyond_memory_are_raked_to_the_same_targets(spark, monkeypatch):
     assert [row.n_tokens * row.probability for row in rows] == pytest.approx(wanted.tolist())
 
 
+def test_scarce_tempered_levels_are_taken_whole_and_the_budget_is_still_met(spark):
+    sizes = {**dict.fromkeys(["en", "fr", "de", "es"], 20_000_000), None: 100, "la": 100}
+    rows = [(at, "", lang, tokens) for at, (lang, tokens) in enumerate(sizes.items())]
+    table = local_rows(spark, rows, "doc_id long, text string, lang string, n_tokens long")
+    mixture = calibrate(table, {"lang": Tempered()})
+    assert mixture.expected_tokens == pytest.approx(sum(sizes.values()) / 2)
+    chances = {row.lang: row.probability for row in draw_documents(table, mixture).collect()}
+    common = (40_000_100 - 200) / 80_000_000
+    assert chances == pytest.approx({**dict.fromkeys(sizes, common), None: 1, "la": 1})
+
+
+def test_tempered_targets_that_contradict_each_other_still_fill_the_budget(spark):
+    rows = [("large", "en", 100_000), *((f"site{at}", "fr", 100 + at) for at in range(300))]
+    table = local_rows(spark, rows, "source string, lang string, n_tokens long")
+    mixture = calibrate(table, dict.fromkeys(["source", "lang"], Tempered()))
+    assert mixture.error > 0.01
+    assert mixture.expected_tokens == pytest.approx(sum(row[2] for row in rows) / 2)
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [(1, None), (2, ""), (None, "no id"), (3, prose(100_000, 0)), (4, "two words")]
     twice = documents(spark, rows).union(documents(spark, rows))
