@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripplecast.llm.arrays import ranges, to_lists, to_structs, window_hashes
+from ripplecast.llm.arrays import bounds_of, ranges, to_lists, to_structs, window_hashes
 from ripplecast.llm.frames import look_up, settle, unused_name, with_fields
 from ripplecast.llm.templates import LITERAL, NAME, UNIT, Templates, canonicalize
 from ripplecast.llm.words import text_slices
@@ -37,7 +37,8 @@ class LeakSettings:
     """A document leaks an item if it has ``min_tokens`` of its tokens, or ``min_share`` of them.
 
     Tokens match in windows of ``window``. A shorter item is one window, unless it has fewer than
-    ``shortest_item`` tokens and could be anywhere. A window needs ``min_literals`` ordinary words.
+    ``shortest_item`` tokens and could be anywhere. A window with fewer than ``min_literals``
+    ordinary words says too little as a template, so it matches only with the same slot values.
     """
 
     window: int = 8
@@ -94,7 +95,8 @@ def _find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -
         return passed
 
     texts = docs.select(F.xxhash64("text").alias("key"), "text")
-    found = settle(_windows(texts, {width: might_match for width in widths}).drop("length"))
+    choices = dict.fromkeys(widths, might_match)
+    found = settle(_windows(texts, choices, settings.min_literals).drop("length"))
     of_item = {name: f"item_{name}" for name in ("key", "length", "start", "tokens")}
     matches = salted_join(found, wanted.withColumnsRenamed(of_item), ["window", "reading"])
     leaks = _judge(_consistent_alignments(matches), settings)
@@ -110,19 +112,33 @@ def _item_windows(items: DataFrame, settings: LeakSettings) -> DataFrame:
         return bounds[:-1][np.diff(bounds) == 1]
 
     choices = dict.fromkeys(range(settings.shortest_item, settings.window), whole_items)
-    windows = _windows(items, {**choices, settings.window: every})
-    literals = F.filter("tokens", lambda token: token["kind"] == LITERAL)
-    return windows.where(F.size(literals) >= settings.min_literals)
+    return _windows(items, {**choices, settings.window: every}, settings.min_literals)
+
+
+def _hash_windows(
+    templates: Templates, width: int, min_literals: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all windows and their bounds. With few ordinary words, values are hashed."""
+    windows, bounds = window_hashes(templates.tokens, templates.bounds, width)
+    starts = ranges(templates.bounds[:-1], np.diff(bounds))
+    literals = bounds_of(templates.kinds == LITERAL)
+    bare = np.flatnonzero(literals[starts + width] - literals[starts] < min_literals)
+    widths = np.full(len(bare), width)
+    written = templates.values[ranges(starts[bare], widths)]
+    windows[bare] = window_hashes(written, bounds_of(widths), width)[0]
+    return windows, bounds
 
 
 def _windows(
-    texts: DataFrame, choices: dict[int, Callable[[np.ndarray, np.ndarray], np.ndarray]]
+    texts: DataFrame,
+    choices: dict[int, Callable[[np.ndarray, np.ndarray], np.ndarray]],
+    min_literals: int,
 ) -> DataFrame:
     """For each width, the windows that its function picks from all their hashes and bounds."""
 
     def of_reading(keys: pa.Array, reading: int, templates: Templates) -> Iterator[pa.RecordBatch]:
         for width, choose in choices.items():
-            windows, bounds = window_hashes(templates.tokens, templates.bounds, width)
+            windows, bounds = _hash_windows(templates, width, min_literals)
             chosen = choose(windows, bounds)
             text = bounds.searchsorted(chosen, "right") - 1
             start = chosen - bounds[text]

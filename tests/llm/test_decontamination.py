@@ -72,6 +72,21 @@ def test_dropping_keeps_clean_rows_untouched_without_broadcasts(tables, configur
     assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(CLEAN)
 
 
+def test_items_of_mostly_numbers_are_caught_as_written_and_not_with_other_numbers(spark):
+    total = "Compute 12 + 7 * 3 - 4 / 2 + 9 * 5 - 1"
+    order = "Sort these numbers: 41, 7, 93, 18, 5, 62, 30, 84, 2, 77, 56, 19"
+    benchmark = local_rows(spark, [(1, total), (2, order)], "item_id long, text string")
+    rows = [
+        (1, f"{prose(30, 1)} {total} {prose(30, 2)}"),
+        (2, order.upper()),
+        (3, "Compute 13 + 8 * 4 - 5 / 3 + 1 * 6 - 2"),
+        (4, "Sort these numbers: 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12"),
+    ]
+    flagged = flag_contamination(texts(spark, rows), benchmark).collect()
+    found = {row.doc_id: (row.item_id, row.matched_tokens) for row in flagged if row.contaminated}
+    assert found == {1: (1, 9), 2: (2, 15)}
+
+
 def test_empty_tables(tables):
     docs, benchmark = tables
     assert drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
