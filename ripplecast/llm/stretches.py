@@ -4,27 +4,27 @@ A stretch is a row with an ``id``, its text's ``key`` and ``doc``, the word ``fi
 begins, its ``shingles``, the offsets of the ``open`` subsequences that need a source, and
 ``fewest``, the least number of distinct shingles in any of its subsequences.
 
-A repeat shares its first shingle, the *head*, and its last, the *tail*, with its source. So only
-places that hold both are compared, and each wording once, however many documents have it.
+A repeat shares its first shingle, the *head*, and its last, the *tail*, with its source. The two
+meet under the head's *origin*, the first document that holds it. The shingles of a common phrase
+have one origin, so a stretch is shuffled once per phrase, however many subsequences ask for it.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ripplecast.llm.arrays import bounds_of, from_lists, row_numbers, to_lists
+from ripplecast.llm.arrays import bounds_of, from_lists, ranges, row_numbers, run_bounds, to_lists
 from ripplecast.llm.compact_windows import distinct_tokens
 from ripplecast.llm.frames import settle
+from ripplecast.llm.source_index import SourceIndex
 from ripplecast.llm.words import slice_ranges
 from ripplecast.skew import LookupTable
 
-# The sources with one head and tail are packed into as many rows of this many as they need.
-_SOURCES_PER_ROW = 256
-_PLACES = pa.list_(pa.struct({"head": pa.int64(), "tail": pa.int64(), "at": pa.int32()}))
+# An origin's sources, and its questions, are packed into as many rows of about this many as needed.
+_SOURCES_PER_ROW = 2048
 
 
 def earliest_sources(stretches: DataFrame, width: int, percent: int) -> DataFrame:
@@ -33,52 +33,47 @@ def earliest_sources(stretches: DataFrame, width: int, percent: int) -> DataFram
     It is if its ``width`` shingles have a Jaccard similarity of ``percent`` with as many in a
     stretch of an earlier document, and its head and tail lie in or around those.
     """
-    subsequence = F.slice("shingles", F.col("at") + 1, width)
-    plausible = settle(_plausible(stretches, width, percent))
-    left_open = plausible.withColumn("at", F.explode("open")).select(
-        "key", "doc", (F.col("first") + F.col("at")).alias("start"), subsequence.alias("own")
-    )
-    ends = F.col("own")[0].alias("head"), F.col("own")[width - 1].alias("tail")
-    questions = left_open.groupBy("own").agg(F.max("doc").alias("latest")).select("*", *ends)
-
-    holders = _holders(stretches, left_open.select(*ends), width)
-    sources = holders.groupBy("head", "tail", subsequence.alias("other"))
-    sources = sources.agg(F.min("doc").alias("doc"))
-    rank = F.row_number().over(Window.partitionBy("head", "tail").orderBy("doc", "other"))
-    lots = sources.withColumn("lot", F.floor(rank / _SOURCES_PER_ROW))
-    in_order = F.sort_array(F.collect_list(F.struct("doc", "other"))).alias("sources")
-    lots = lots.groupBy("head", "tail", "lot").agg(in_order)
-
-    def first_alike(found: Column, source: Column) -> Column:
-        shared = F.size(F.array_intersect("own", source["other"]))
-        is_alike = 100 * shared >= percent * F.size(F.array_union("own", source["other"]))
-        is_source = (source["doc"] < F.col("latest")) & is_alike
-        return F.coalesce(found, F.when(is_source, source["doc"]))
-
-    source_id = F.aggregate("sources", F.lit(None).cast("long"), first_alike)
-    wording = F.xxhash64("own").alias("wording")
-    answers = questions.join(lots.hint("merge"), ["head", "tail"]).groupBy(wording)
-    answers = LookupTable(answers.agg(F.min(source_id).alias("source_id")).dropna(), ["wording"])
-    answered = answers.attach(left_open.select("key", "doc", "start", wording), "inner")
-    return answered.where("doc > source_id").select("key", "start", "source_id")
+    left_open = settle(_plausible(stretches, width, percent))
+    left_open = left_open.withColumn("wording", F.xxhash64("shingles"))
+    heads = F.slice("shingles", 1, F.size("shingles") - width + 1)
+    starts = left_open.select("*", F.posexplode(heads).alias("at", "head")).drop("shingles")
+
+    questions = left_open.groupBy("origin", "wording", "shingles").agg(F.max("doc").alias("latest"))
+    sources = _holders(stretches, starts, width).groupBy("origin", "shingles")
+    sources = sources.agg(F.min("doc").alias("doc"), F.min("fewest").alias("fewest"))
+    meetings = _lots(sources, "sources").join(_lots(questions, "questions").hint("merge"), "origin")
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for asked, held in zip(batch["questions"], batch["sources"]):
+                yield _answers(asked.values, held.values, width, percent)
+
+    answers = meetings.mapInArrow(answer, "wording bigint, at int, source_id bigint")
+    answers = settle(answers.groupBy("wording", "at").agg(F.min("source_id").alias("source_id")))
+    answered = LookupTable(answers, ["wording", "at"]).attach(starts, "inner")
+    return answered.where("doc > source_id").selectExpr("key", "first + at AS start", "source_id")
 
 
 def _plausible(stretches: DataFrame, width: int, percent: int) -> DataFrame:
-    """Leaves open only what all earlier documents together have enough shingles of."""
+    """The open subsequences that all earlier documents together have enough shingles of.
+
+    Consecutive ones with the same ``origin`` make one row, which begins at the word ``first``.
+    """
     places = stretches.select("id", "doc", "fewest", F.posexplode("shingles").alias("at", "hash"))
     spread = places.groupBy("hash").agg(
         F.min("doc").alias("earliest"), F.max("doc").alias("latest"), F.min("fewest").alias("size")
     )
     shared = LookupTable(spread.where("earliest < latest").drop("latest"), ["hash"])
     known = shared.attach(places.drop("fewest"), "inner").where("doc > earliest").groupBy("id")
-    known = known.agg(F.collect_list(F.struct("at", "size")).alias("known"))
+    known = known.agg(F.collect_list(F.struct("at", "size", "earliest")).alias("known"))
 
     def narrow(rows: pa.RecordBatch) -> pa.RecordBatch:
         shingles, bounds = from_lists(rows["shingles"])
-        offsets, size = (field.to_numpy() for field in rows["known"].flatten().flatten())
+        offsets, size, earliest = (field.to_numpy() for field in rows["known"].flatten().flatten())
+        at = bounds[rows["known"].value_parent_indices().to_numpy()] + offsets
         # A source that holds a shingle has this many distinct ones or more; 0 if there is none.
-        least = np.zeros(len(shingles), np.int64)
-        least[bounds[rows["known"].value_parent_indices().to_numpy()] + offsets] = size
+        least, origin = np.zeros((2, len(shingles)), np.int64)
+        least[at], origin[at] = size, earliest
         starts, start_bounds = from_lists(rows["open"])
         stretch = row_numbers(start_bounds)
         head = bounds[stretch] + starts
@@ -88,52 +83,77 @@ def _plausible(stretches: DataFrame, width: int, percent: int) -> DataFrame:
         union = distinct_tokens(shingles, width)[head] + np.maximum(least[head] - most_shared, 0)
         stays = (least[head] > 0) & (least[head + width - 1] > 0)
         stays &= 100 * most_shared >= percent * union
-        counts = np.bincount(stretch[stays], minlength=len(rows))
-        rows = rows.select(["key", "doc", "first", "shingles"])
-        rows = rows.append_column("open", to_lists(starts[stays], bounds_of(counts)))
-        return rows.filter(counts > 0)
-
-    schema = "key bigint, doc bigint, first bigint, shingles array<bigint>, open array<int>"
+        stretch, head = stretch[stays], head[stays]
+        runs = run_bounds(stretch, origin[head], head - np.arange(len(head)))
+        stretch, head, lengths = stretch[runs[:-1]], head[runs[:-1]], np.diff(runs) + width - 1
+        columns = {
+            "key": rows["key"].take(stretch),
+            "doc": rows["doc"].take(stretch),
+            "first": rows["first"].to_numpy()[stretch] + head - bounds[stretch],
+            "origin": origin[head],
+            "shingles": to_lists(shingles[ranges(head, lengths)], bounds_of(lengths)),
+        }
+        return pa.record_batch(columns)
+
+    schema = "key bigint, doc bigint, first bigint, origin bigint, shingles array<bigint>"
     marked = stretches.join(known.hint("merge"), "id")
     return marked.mapInArrow(lambda batches: map(narrow, _slices(batches)), schema)
 
 
-def _holders(stretches: DataFrame, ends: DataFrame, width: int) -> DataFrame:
-    """The offset ``at`` of each subsequence that holds a pair of ``ends`` or lies between them."""
-    tails = ends.groupBy("head").agg(F.collect_set("tail").alias("tails"))
-    heads = stretches.select("id", F.explode(F.array_distinct("shingles")).alias("head"))
-    wanted = LookupTable(tails, ["head"]).attach(heads, "inner").groupBy("id")
-    wanted = wanted.agg(F.collect_list(F.struct("head", "tails")).alias("wanted"))
+def _holders(stretches: DataFrame, starts: DataFrame, width: int) -> DataFrame:
+    """The ``shingles`` around a stretch's heads of one ``origin``, if a later document asks."""
+    asked = starts.groupBy("head").agg(
+        F.min("origin").alias("origin"), F.max("doc").alias("latest")
+    )
+    places = stretches.select("id", "doc", F.posexplode("shingles").alias("at", "head"))
+    held = LookupTable(asked, ["head"]).attach(places, "inner").where("doc < latest")
+    # A source begins within reach of the head, and the tail lies within reach of the source's end.
     reach = width - 1
-
-    def places(shingles: list[int], pairs: list[dict]) -> Iterator[tuple[int, int, int]]:
-        # One bit for each offset at which a shingle stands, or stood within reach.
-        behind = defaultdict(int)
-        for at, shingle in enumerate(shingles):
-            behind[shingle] |= ((1 << width) - 1) << at
-        for head, own_tails in map(dict.values, pairs):
-            for tail in behind.keys() & own_tails:
-                around = behind[head] & (behind[tail] >> 2 * reach)
-                inside = (behind[head] & behind[tail]) >> reach
-                starts = (around | inside) & ((1 << (len(shingles) - reach)) - 1)
-                while starts:
-                    at = starts.bit_length() - 1
-                    starts ^= 1 << at
-                    yield head, tail, at
-
-    def locate(rows: pa.RecordBatch) -> pa.RecordBatch:
-        found = (
-            list(places(shingles.values.to_numpy().tolist(), pairs.as_py()))
-            for shingles, pairs in zip(rows["shingles"], rows["wanted"])
-        )
-        return rows.select(["doc", "shingles"]).append_column("places", pa.array(found, _PLACES))
-
-    found = "array<struct<head bigint, tail bigint, at int>>"
-    located = stretches.join(wanted.hint("merge"), "id").mapInArrow(
-        lambda batches: map(locate, _slices(batches)),
-        f"doc bigint, shingles array<bigint>, places {found}",
+    spans = held.groupBy("id", "origin", F.floor(F.col("at") / (8 * width))).agg(
+        F.greatest(F.min("at") - reach, F.lit(0)).alias("start"),
+        (F.max("at") + 3 * reach + 1).alias("end"),
     )
-    return located.select("doc", "shingles", F.inline("places"))
+    around = F.slice("shingles", F.col("start") + 1, F.col("end") - F.col("start"))
+    located = stretches.join(spans.hint("merge"), "id")
+    return located.select("origin", "doc", "fewest", around.alias("shingles"))
+
+
+def _lots(rows: DataFrame, name: str) -> DataFrame:
+    """Packs each origin's rows, whose ``shingles`` differ, into lists called ``name``."""
+    rows = settle(rows)
+    needed = rows.groupBy("origin").agg(F.ceil(F.count("*") / _SOURCES_PER_ROW).alias("lots"))
+    counted = LookupTable(needed.where("lots > 1"), ["origin"]).attach(rows)
+    lot = F.pmod(F.xxhash64("shingles"), F.coalesce("lots", F.lit(1))).alias("lot")
+    packed = F.collect_list(F.struct(*rows.drop("origin").columns)).alias(name)
+    return counted.groupBy("origin", lot).agg(packed).drop("lot")
+
+
+def _answers(
+    questions: pa.StructArray, sources: pa.StructArray, width: int, percent: int
+) -> pa.RecordBatch:
+    """The earliest of some sources for each subsequence of some questions that has one."""
+    sources = sources.sort(by="doc")
+    docs, fewest = (sources.field(name).to_numpy() for name in ("doc", "fewest"))
+    asked, bounds = from_lists(questions.field("shingles"))
+    held, held_bounds = from_lists(sources.field("shingles"))
+    distinct, numbers = np.unique(np.concatenate([asked, held]), return_inverse=True)
+    asked, held = np.split(numbers + 1, [len(asked)])
+    index = SourceIndex(held, held_bounds, fewest, len(distinct), percent)
+
+    counts = np.diff(bounds) - width + 1
+    question, at = row_numbers(bounds_of(counts)), ranges(0, counts)
+    limits = docs.searchsorted(questions.field("latest").to_numpy())[question]
+    found = limits.copy()
+    for part in slice_ranges(np.full(len(at), 8 * width)):
+        own = asked[(bounds[question[part]] + at[part])[:, None] + np.arange(width)]
+        found[part] = index.first_alike(own, limits[part])
+    is_repeat = found < limits
+    columns = {
+        "wording": questions.field("wording").take(question[is_repeat]),
+        "at": at[is_repeat].astype(np.int32),
+        "source_id": docs[found[is_repeat]],
+    }
+    return pa.record_batch(columns)
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
