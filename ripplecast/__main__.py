@@ -47,7 +47,7 @@ def _add_forecast_arguments(parser: argparse.ArgumentParser) -> None:
     add("--time-format", action="append", default=[], help="a further format, such as yyyy-MM-dd")
     add("--text-model", action="store_true", help="also try a blend with the text regressors")
     add("--seed", type=int, default=SgdSettings.seed, help="seed of the text regressors")
-    add("--shards", type=int, default=SgdSettings.shards, help="tasks that train the regressors")
+    add("--shards", type=int, default=SgdSettings.shards, help="least number of training tasks")
     add("--max-labeled-rows", type=int, help="trial run on the first labeled posts")
     add("--max-unlabeled-rows", type=int, help="trial run on the first posts to predict")
     add("--single-file", action="store_true", help="write the result as one part file")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ripplecast.skew import LookupTable
 from ripplecast.sources.tables import table_path
-from ripplecast.storage import stage
+from ripplecast.storage import releasing_shuffles, stage
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -16,8 +16,6 @@ CORPUS_SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the standard corpus tables."""
@@ -59,10 +57,5 @@ def settle(rows: DataFrame) -> DataFrame:
     Later steps then survive lost executors without redoing this one, and a job of several steps
     needs only as much shuffle space as its largest.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with releasing_shuffles(rows.sparkSession):
         return stage(rows)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)

@@ -22,6 +22,7 @@ from ripplecast.functions.text import text_or_empty
 from ripplecast.operators.features import numeric_values
 from ripplecast.operators.folds import EmptyFoldError
 from ripplecast.schema import COUNTS, NUMERIC_FEATURES, TEXT_BUCKETS
+from ripplecast.storage import releasing_shuffles
 
 # The intercept's constant 1, then the numeric features.
 DENSE_WIDTH = 1 + len(NUMERIC_FEATURES)
@@ -118,7 +119,7 @@ class TrainingBlocks:
         """One Spark job: every partition's ``summarize(blocks)``, merged.
 
         Summaries are merged in a tree and in a fixed order, so no node receives more than
-        ``FAN_IN`` of them and a rerun gives the same bits.
+        ``FAN_IN`` of them and a rerun gives the same bits. None stays on disk after the job.
         """
         types = self._types
 
@@ -138,12 +139,13 @@ class TrainingBlocks:
             raise EmptyFoldError("There are no posts to train on")
         schema = "node bigint, summary binary"
         level, nodes = self._blocks.mapInArrow(leaf, schema), self._partitions
-        while nodes > FAN_IN:
-            nodes = math.ceil(nodes / FAN_IN)
-            children = level.withColumn("parent", F.expr(f"node DIV {FAN_IN}"))
-            siblings = children.repartition(nodes, "parent").groupBy("parent")
-            level = siblings.applyInArrow(branch, schema)
-        return merged(level.toArrow())
+        with releasing_shuffles(level.sparkSession):
+            while nodes > FAN_IN:
+                nodes = math.ceil(nodes / FAN_IN)
+                children = level.withColumn("parent", F.expr(f"node DIV {FAN_IN}"))
+                siblings = children.repartition(nodes, "parent").groupBy("parent")
+                level = siblings.applyInArrow(branch, schema)
+            return merged(level.toArrow())
 
 
 def _pack(rows: pa.RecordBatch, gram_hash: str | None, types: dict) -> dict[str, bytes]:

@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ripplecast.functions.grams import DEFAULT_GRAM_HASH, row_sums
 from ripplecast.models.blocks import DENSE_WIDTH, Block, Summary, TrainingBlocks
@@ -27,14 +28,17 @@ from ripplecast.skew import LookupTable, deal_rows
 
 # A task holds this many mini-batches at a time and visits them in a seeded random order.
 SHUFFLE_WINDOW = 64
+# In a block: a post's numeric features, labels and weight, and the two grams of each character.
+_BYTES_PER_POST, _BYTES_PER_CHARACTER = 152, 12
 
 
 @dataclass(frozen=True)
 class SgdSettings:
     """How to train. These and the posts fix the model, whatever the cluster and the input's layout.
 
-    Posts are dealt by hash to ``shards``, each of which is one task: a large history wants about as
-    many as there are cores. The three targets use ``seed``, ``seed + 1`` and ``seed + 2``.
+    Posts are dealt by hash to shards, each of which is one task. Their number is the least multiple
+    of ``shards`` that leaves each about ``shard_bytes`` of hashed posts at most. The three targets
+    use ``seed``, ``seed + 1`` and ``seed + 2``.
 
     Step ``t`` takes up to ``batch_rows`` posts and is ``step_size / t ** 0.25`` of an approximate
     Newton step. Training ends once an epoch lowers the objective by less than ``tolerance``; after
@@ -48,9 +52,11 @@ class SgdSettings:
     tolerance: float = 0.001
     shards: int = 8
     batch_rows: int = 256
+    shard_bytes: int = 128 << 20
 
     def __post_init__(self) -> None:
-        if min(self.penalty, self.step_size, self.max_epochs, self.shards, self.batch_rows) <= 0:
+        counts = self.max_epochs, self.shards, self.batch_rows, self.shard_bytes
+        if min(self.penalty, self.step_size, *counts) <= 0:
             raise ValueError(f"The penalty, the step size and all counts must be positive: {self}")
 
 
@@ -76,10 +82,12 @@ def fit_text_models(
     with its n-grams hashed. All settings and targets share each pass over the data, so the settings
     must agree on shards and batch size.
     """
-    (shards, batch_rows), *others = {(each.shards, each.batch_rows) for each in settings}
+    layouts = {(each.shards, each.shard_bytes, each.batch_rows) for each in settings}
+    (shards, shard_bytes, batch_rows), *others = layouts
     if others:
         raise ValueError("Settings that are trained side by side need equal shards and batches")
     posts = posts.select(*LABELED_COLUMNS)
+    shards *= max(math.ceil(_hashed_bytes(posts) / shard_bytes / shards), 1)
     dealt = deal_rows(profiles.attach(posts), posts.drop("content"), shards)
     features = complete_features(with_post_features(dealt))
     gram_hash, text_width = DEFAULT_GRAM_HASH, TEXT_BUCKETS
@@ -106,6 +114,12 @@ def fit_text_models(
     ]
 
 
+def _hashed_bytes(posts: DataFrame) -> int:
+    """The most that the posts take in blocks of hashed n-grams, however they are stored now."""
+    rows, characters = posts.agg(F.count("*"), F.sum(F.length("content"))).first()
+    return _BYTES_PER_POST * rows + _BYTES_PER_CHARACTER * (characters or 0)
+
+
 class _Weights(NamedTuple):
     """One target's weights. Those of the text are single precision, to fit a processor's cache."""
 
