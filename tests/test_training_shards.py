@@ -13,7 +13,7 @@ from ripplecast.models.scales import measure_scales
 from ripplecast.operators.features import feature_table
 from ripplecast.operators.folds import fit_fold, split_by_time
 from ripplecast.operators.profiles import author_profiles
-from ripplecast.plans import models
+from ripplecast.plans import models, runs
 from ripplecast.sources.tables import TABLE_SCHEMAS
 from ripplecast.storage import local_rows
 from tests.rows import bag
@@ -21,6 +21,7 @@ from tests.shuffles import shuffle_files, shuffled_since
 
 TRAINING_QUERIES = [
     models.fit_huber_regressors,
+    runs.forecast_run_with_text_model,
 ]
 
 
