@@ -27,6 +27,8 @@ Batches = Iterator[pa.RecordBatch]
 
 # HyperLogLog sketches with 2 ** 14 registers have a standard error of 0.8%.
 _SKETCH_BITS = 14
+# Counting grams by post and author takes a few hundred bytes of working memory per character.
+_CHARACTERS_PER_PART = 100_000
 
 
 def gram_frequencies(posts: DataFrame) -> DataFrame:
@@ -115,8 +117,8 @@ def gram_lift(posts: DataFrame, min_posts: int = 20) -> DataFrame:
 
     Counting distinct authors per gram would shuffle a row for nearly every gram of every post.
     Sorting the posts by author is far cheaper: an author then lies within one batch and is counted
-    there. Only those at a batch's ends, such as a hot author spread over many tasks, are named in
-    the shuffle and counted by Spark.
+    there. Only those at a batch's ends or with very much text, such as a hot author spread over
+    many tasks, are named in the shuffle and counted by Spark.
     """
     by_author = (
         with_residuals(posts)
@@ -209,22 +211,36 @@ def _code_frequencies(posts: DataFrame) -> DataFrame:
 
 
 def _sum_grams_by_author(batches: Batches) -> Batches:
-    """Per gram, the sums of a batch's first author, of its inner ones and of its last."""
-    for batch in sliced(batches):
-        author = pc.dictionary_encode(batch["uid"]).indices.to_numpy()
-        edges = sorted({0, *np.searchsorted(author, [1, author[-1]]).tolist(), len(batch)})
-        for start, stop in pairwise(edges):
-            part, is_inner = batch[start:stop], start > 0 and stop < len(batch)
+    """Per gram, the sums of each of the batches' :func:`_author_parts`."""
+    for batch in filter(len, batches):
+        for part, author, is_whole in _author_parts(batch):
             found = count_grams(part["text"])
-            is_first_use = np.diff(found.gram << 32 | author[start + found.row], prepend=-1) > 0
+            is_first_use = np.diff(found.gram << 32 | author[found.row], prepend=-1) > 0
             residuals = np.bincount(found.gram, part["residual"].to_numpy()[found.row])
-            edge_uid = pa.scalar(None, pa.string()) if is_inner else part["uid"][0]
+            edge_uid = pa.scalar(None, pa.string()) if is_whole else part["uid"][0]
             yield pa.record_batch(
                 {
                     "code": found.codes,
                     "posts": np.bincount(found.gram),
                     "residual": pa.array(residuals, pa.float64()),
-                    "authors": np.bincount(found.gram[is_first_use]) * is_inner,
+                    "authors": np.bincount(found.gram[is_first_use]) * is_whole,
                     "edge_uid": pa.repeat(edge_uid, len(found.codes)),
                 }
             )
+
+
+def _author_parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, bool]]:
+    """Short runs of posts sorted by author, their authors' numbers, and whether those are whole.
+
+    A run that is not whole has one author, who is at an end of the batch or wrote too much for one.
+    """
+    author = pc.dictionary_encode(batch["uid"]).indices.to_numpy()
+    lengths = pc.utf8_length(batch["text"]).to_numpy()
+    written = np.bincount(author, lengths)
+    is_whole = written <= _CHARACTERS_PER_PART
+    is_whole[[0, -1]] = False
+    reached = np.where(is_whole[author], written.cumsum()[author], lengths.cumsum())
+    owner = np.where(is_whole[author], -1, author)
+    is_cut = (np.diff(reached // _CHARACTERS_PER_PART) != 0) | (np.diff(owner) != 0)
+    for start, stop in pairwise([0, *(np.flatnonzero(is_cut) + 1).tolist(), len(batch)]):
+        yield batch[start:stop], author[start:stop], is_whole[author[start]]
