@@ -22,6 +22,7 @@ from tests.shuffles import shuffle_files, shuffled_since
 TRAINING_QUERIES = [
     models.fit_huber_regressors,
     runs.forecast_run_with_text_model,
+    models.predict_text_model,
     models.train_on_custom_vectorizer,
 ]
 
