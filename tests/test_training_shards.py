@@ -23,6 +23,7 @@ TRAINING_QUERIES = [
     models.fit_huber_regressors,
     runs.forecast_run_with_text_model,
     models.predict_text_model,
+    models.promote_text_model,
     models.train_on_custom_vectorizer,
 ]
 
