@@ -24,6 +24,7 @@ TRAINING_QUERIES = [
     runs.forecast_run_with_text_model,
     models.predict_text_model,
     models.promote_text_model,
+    runs.tune_text_blend_weight,
     models.train_on_custom_vectorizer,
 ]
 
