@@ -25,6 +25,7 @@ TRAINING_QUERIES = [
     models.predict_text_model,
     models.promote_text_model,
     runs.tune_text_blend_weight,
+    models.tune_text_model,
     models.train_on_custom_vectorizer,
 ]
 
