@@ -74,6 +74,12 @@ def text_entries(rows: pa.RecordBatch, gram_hash: str | None) -> TextVectors:
     return TextVectors(rows["text_values"].value_lengths().to_numpy(), buckets, values, values)
 
 
+def entry_bytes(text_width: int) -> int:
+    """What one text entry takes in a cached block."""
+    types = _stored_types(text_width)
+    return sum(np.dtype(types[name]).itemsize for name in ("bucket", "value"))
+
+
 class TrainingBlocks:
     """A feature table or design matrix with true counts, cached while the ``with`` block lasts.
 
@@ -89,7 +95,7 @@ class TrainingBlocks:
         text_width: int = TEXT_BUCKETS,
     ):
         self.text_width = text_width
-        types = self._types = {**_STORED_TYPES, "bucket": np.min_scalar_type(text_width - 1)}
+        types = self._types = _stored_types(text_width)
 
         def pack(batches: Batches) -> Batches:
             for batch in sliced(batches):
@@ -148,6 +154,10 @@ class TrainingBlocks:
             return merged(level.toArrow())
 
 
+def _stored_types(text_width: int) -> dict:
+    return {**_STORED_TYPES, "bucket": np.min_scalar_type(text_width - 1)}
+
+
 def _pack(rows: pa.RecordBatch, gram_hash: str | None, types: dict) -> dict[str, bytes]:
     arrays = {
         "numeric": rows["numeric"].flatten().to_numpy(),

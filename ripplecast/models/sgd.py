@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripplecast.functions.grams import DEFAULT_GRAM_HASH, row_sums
-from ripplecast.models.blocks import DENSE_WIDTH, Block, Summary, TrainingBlocks
+from ripplecast.models.blocks import DENSE_WIDTH, Block, Summary, TrainingBlocks, entry_bytes
 from ripplecast.models.linear import LinearModel
 from ripplecast.models.loss import DEFAULT_PENALTY, huber_losses, huber_slopes, penalties
 from ripplecast.models.scales import FeatureScales, measure_scales
@@ -37,8 +37,8 @@ class SgdSettings:
     """How to train. These and the posts fix the model, whatever the cluster and the input's layout.
 
     Posts are dealt by hash to shards, each of which is one task. Their number is the least multiple
-    of ``shards`` that leaves each about ``shard_bytes`` of hashed posts at most. The three targets
-    use ``seed``, ``seed + 1`` and ``seed + 2``.
+    of ``shards`` that leaves each about ``shard_bytes`` of hashed posts, or of the caller's design
+    matrix, at most. The three targets use ``seed``, ``seed + 1`` and ``seed + 2``.
 
     Step ``t`` takes up to ``batch_rows`` posts and is ``step_size / t ** 0.25`` of an approximate
     Newton step. Training ends once an epoch lowers the objective by less than ``tolerance``; after
@@ -87,13 +87,16 @@ def fit_text_models(
     if others:
         raise ValueError("Settings that are trained side by side need equal shards and batches")
     posts = posts.select(*LABELED_COLUMNS)
-    shards *= max(math.ceil(_hashed_bytes(posts) / shard_bytes / shards), 1)
-    dealt = deal_rows(profiles.attach(posts), posts.drop("content"), shards)
-    features = complete_features(with_post_features(dealt))
-    gram_hash, text_width = DEFAULT_GRAM_HASH, TEXT_BUCKETS
+    gram_hash, text_width, size = DEFAULT_GRAM_HASH, TEXT_BUCKETS, _hashed_bytes(posts)
     if design:
         blank = complete_features(posts.sparkSession.sql("SELECT '' AS content"))
         text_width = design(blank).select("size").first()[0] - len(NUMERIC_FEATURES)
+        # A task also reads the texts themselves, however few entries they turn into.
+        size = max(size, _matrix_bytes(design(complete_features(posts)), text_width))
+    shards *= max(math.ceil(size / shard_bytes / shards), 1)
+    dealt = deal_rows(profiles.attach(posts), posts.drop("content"), shards)
+    features = complete_features(with_post_features(dealt))
+    if design:
         features, gram_hash = design(features), None
     with TrainingBlocks(features, batch_rows, gram_hash, text_width) as blocks:
         scales, targets = measure_scales(blocks), range(len(TARGETS))
@@ -120,6 +123,12 @@ def _hashed_bytes(posts: DataFrame) -> int:
     return _BYTES_PER_POST * rows + _BYTES_PER_CHARACTER * (characters or 0)
 
 
+def _matrix_bytes(matrix: DataFrame, text_width: int) -> int:
+    """What a design matrix takes in blocks. A text's length says nothing about its entries."""
+    rows, entries = matrix.agg(F.count("*"), F.sum(F.array_size("text_values"))).first()
+    return _BYTES_PER_POST * rows + entry_bytes(text_width) * (entries or 0)
+
+
 class _Weights(NamedTuple):
     """One target's weights. Those of the text are single precision, to fit a processor's cache."""
 

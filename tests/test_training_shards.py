@@ -1,10 +1,14 @@
 """A training task's share of the posts stays bounded as they grow. All posts are made up."""
 
 from datetime import datetime
+from functools import partial
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml import Transformer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from ripplecast.models import sgd
 from ripplecast.models.blocks import FAN_IN, TrainingBlocks
@@ -13,6 +17,7 @@ from ripplecast.models.scales import measure_scales
 from ripplecast.operators.features import feature_table
 from ripplecast.operators.folds import fit_fold, split_by_time
 from ripplecast.operators.profiles import author_profiles
+from ripplecast.operators.vectors import CharacterCounts, custom_design_matrix, fit_vectorizer
 from ripplecast.plans import models, runs
 from ripplecast.sources.tables import TABLE_SCHEMAS
 from ripplecast.storage import local_rows
@@ -34,6 +39,14 @@ class _Dealt(Exception):
     """Ends a training once the size of each shard is known."""
 
 
+class _DenseVectors(Transformer):
+    """Gives every text 300 entries, however short it is, as an embedding does."""
+
+    def _transform(self, dataset):
+        entries = F.array_repeat(1 / F.length("content"), 300)
+        return dataset.withColumn("text_vector", array_to_vector(entries))
+
+
 @pytest.fixture
 def shard_sizes(monkeypatch):
     """Starts a training and gives the bytes of text features that each of its tasks reads."""
@@ -72,6 +85,22 @@ def test_more_or_longer_posts_make_more_shards(spark, shard_sizes, count, repeat
     assert len(sizes) == shards and sizes.max() <= 125_000
 
 
+def test_a_vectorizer_with_more_entries_than_grams_gets_more_shards(spark, shard_sizes):
+    folds = split_by_time(_history(spark, 200))
+    design = partial(custom_design_matrix, vectorizer=_DenseVectors())
+    settings = sgd.SgdSettings(shards=2, shard_bytes=125_000)
+    sizes = shard_sizes(train_text_predictor, folds, settings, design)
+    assert sizes.sum() == 200 * 300 * 6
+    assert len(sizes) == 4 and sizes.max() <= 125_000
+
+
+def test_a_vectorizer_with_few_entries_still_spreads_long_texts(spark, shard_sizes):
+    folds = split_by_time(_history(spark, 200, 80))
+    design = partial(custom_design_matrix, vectorizer=fit_vectorizer(CharacterCounts(), folds.fit))
+    settings = sgd.SgdSettings(shards=2, shard_bytes=125_000)
+    assert len(shard_sizes(train_text_predictor, folds, settings, design)) == 8
+
+
 def test_added_shards_still_learn_a_signal_in_the_text(spark):
     posts, settings = _history(spark, 2000), sgd.SgdSettings(shards=1, shard_bytes=100_000)
     predicted = train_text_predictor(split_by_time(posts), settings).predict(posts)
