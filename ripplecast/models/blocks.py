@@ -148,8 +148,9 @@ class TrainingBlocks:
         with releasing_shuffles(level.sparkSession):
             while nodes > FAN_IN:
                 nodes = math.ceil(nodes / FAN_IN)
-                children = level.withColumn("parent", F.expr(f"node DIV {FAN_IN}"))
-                siblings = children.repartition(nodes, "parent").groupBy("parent")
+                children = level.withColumn("parent", F.expr(f"int(node DIV {FAN_IN})"))
+                # Hashing so few parents would send the children of several to the same task.
+                siblings = children.repartitionById(nodes, "parent").groupBy("parent")
                 level = siblings.applyInArrow(branch, schema)
             return merged(level.toArrow())
 

@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -115,6 +116,19 @@ def test_passes_over_many_shards_leave_no_summaries_on_disk(spark, awkward_posts
         assert shuffled_since(spark, before) == 0
 
 
+@pytest.mark.parametrize("groups", [2, 3])
+def test_each_merging_task_reads_one_group_of_summaries(awkward_posts, groups):
+    def note_the_task(parts):
+        if task := TaskContext.get():
+            return (np.full(len(parts), task.partitionId()),)
+        return (np.concatenate([tasks for (tasks,) in parts]),)
+
+    features = feature_table(awkward_posts, author_profiles(awkward_posts))
+    with TrainingBlocks(features.repartition(groups * FAN_IN), 64) as blocks:
+        (tasks,) = blocks.aggregate(lambda shard: (np.array(len(list(shard))),), note_the_task)
+    assert np.bincount(tasks).tolist() == [FAN_IN] * groups
+
+
 @pytest.mark.parametrize("query", TRAINING_QUERIES)
 def test_queries_add_shards_for_a_large_history(
     spark, awkward_dir, awkward_posts, shard_sizes, monkeypatch, query
