@@ -44,7 +44,7 @@ class _DenseVectors(Transformer):
     """Gives every text 300 entries, however short it is, as an embedding does."""
 
     def _transform(self, dataset):
-        entries = F.array_repeat(1 / F.length("content"), 300)
+        entries = F.array_repeat(1 / F.greatest(F.length("content"), F.lit(1)), 300)
         return dataset.withColumn("text_vector", array_to_vector(entries))
 
 
